@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import CELL
-from panelflow.operators.cells import candidate_figures, latest_cells, names_a_cell, precedence
-from panelflow.operators.responses import accepted_responses, flatten_datanodes
+from panelflow.operators.cells import candidate_figures, latest_cells, response_figures
 from panelflow.sinks.table_store import Table, TableStore
 
 CELLS = Table(
@@ -25,8 +24,7 @@ def start_cell_table(store: TableStore, observations: DataFrame) -> None:
 
 def merge_responses(store: TableStore, responses: DataFrame) -> None:
     """Merge the accepted responses into the table. A figure older than the stored one is ``stale``."""
-    nodes = flatten_datanodes(accepted_responses(responses)).where(names_a_cell())
-    source = latest_cells(nodes.withColumn("precedence", precedence("fetched_at", "response_id")))
+    source = latest_cells(response_figures(responses))
     target = store.read(CELLS).select(*CELL, F.struct("value", "fetched_at").alias("stored"))
 
     fetched = F.struct("value", "precedence.fetched_at")

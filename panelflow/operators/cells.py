@@ -7,6 +7,7 @@ from panelflow.conventions import CELL, READING
 from panelflow.functions.months import is_month
 from panelflow.functions.numbers import as_number, first_non_null, is_missing
 from panelflow.operators.ordering import keep_last
+from panelflow.operators.responses import accepted_responses, flatten_datanodes
 
 
 def coerce_values(observations: DataFrame) -> DataFrame:
@@ -44,6 +45,12 @@ def candidate_figures(observations: DataFrame) -> DataFrame:
     return typed.withColumn("precedence", precedence("fetched_at", "fetch_id"))
 
 
+def response_figures(responses: DataFrame) -> DataFrame:
+    """The same for the data nodes of accepted responses."""
+    nodes = flatten_datanodes(accepted_responses(responses)).where(names_a_cell())
+    return nodes.withColumn("precedence", precedence("fetched_at", "response_id"))
+
+
 def latest_cells(candidates: DataFrame, *carried: str) -> DataFrame:
     """The figure in force for each cell: its ``precedence``, ``value`` and ``carried`` columns."""
     return keep_last(candidates.select(*CELL, "precedence", "value", *carried), CELL, ["precedence"])

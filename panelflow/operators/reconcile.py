@@ -127,6 +127,18 @@ def prefer_current(differenced: DataFrame) -> DataFrame:
     return differenced.withColumns({"value": F.coalesce("cur", "diff"), "method": method})
 
 
+def derive_values(
+    aligned: DataFrame, keys: Sequence[str] = SERIES, reset_yearly: bool = False, **filling
+) -> DataFrame:
+    """All steps before the last repair; ``filling`` goes to ``filled_cumulative``."""
+    return (
+        attach_feb_cumulative(aligned, keys)
+        .withColumn("total", filled_cumulative(**filling))
+        .transform(decumulate, keys, reset_yearly)
+        .transform(prefer_current)
+    )
+
+
 def repair_jan_feb(
     valued: DataFrame,
     jan_weight: float | Column = JAN_WEIGHT,
@@ -165,14 +177,10 @@ def reconcile(
     run across the turn of the year. A weight may be a column, to vary it by series.
     ``zero_is_missing`` applies to the January total only.
     """
-    return (
-        convert_units(aligned, unit_factor)
-        .transform(attach_feb_cumulative, keys)
-        .withColumn("total", filled_cumulative(jan_weight, feb_weight, zero_is_missing))
-        .transform(decumulate, keys, reset_yearly)
-        .transform(prefer_current)
-        .transform(repair_jan_feb, jan_weight, feb_weight)
-    )
+    weights = {"jan_weight": jan_weight, "feb_weight": feb_weight}
+    converted = convert_units(aligned, unit_factor)
+    valued = derive_values(converted, keys, reset_yearly, zero_is_missing=zero_is_missing, **weights)
+    return repair_jan_feb(valued, **weights)
 
 
 def correct(aligned: DataFrame, **repair) -> DataFrame:

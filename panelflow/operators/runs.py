@@ -3,6 +3,8 @@
 A *report* is one energy of one run. All runs are processed together, and none affects another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,10 +128,10 @@ def planned_outputs(checks: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def newest_answers(responses: DataFrame) -> DataFrame:
-    """The ``payload`` of the newest accepted response to each request of a run."""
+def newest_answers(responses: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
+    """The newest accepted response to each request of a run, with its ``carried`` columns."""
     accepted = accepted_responses(responses.where(F.col("run_id").isNotNull()))
-    answers = accepted.select(*REQUEST, "fetched_at", "response_id", "payload")
+    answers = accepted.select(*REQUEST, "fetched_at", "response_id", *carried)
     return keep_last(answers, REQUEST, ["fetched_at", "response_id"])
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelflow.conventions import SERIES
-from panelflow.operators import hierarchy, pivots, series_audits, summaries
+from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, SERIES
+from panelflow.operators import hierarchy, layouts, pivots, series_audits, summaries
+from panelflow.operators.periods import in_period
 from panelflow.plans.dataset import Dataset
 from panelflow.session import materialize
 
@@ -18,6 +19,18 @@ def pivot_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivots.pivot_calendar_months(Dataset(spark, data_dir).series())
 
 
+def first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One value per energy, region name and month; where codes share a name, the smallest's."""
+    return layouts.shown_cells(Dataset(spark, data_dir).zones(), ["energy_type"], priority="reg_code")
+
+
+def wide_report(spark: SparkSession, data_dir: str, newest_first: bool = False) -> DataFrame:
+    """The wide report of all listed regions for the default period, as a table instead of files."""
+    zones = Dataset(spark, data_dir).zones(in_period(DEFAULT_TIME_VALUE), with_labels=True)
+    rows = materialize(zones.select(*layouts.LONG_COLUMNS))
+    return pivots.wide_report(rows, DEFAULT_TIME_LABEL, priority="reg_code", newest_first=newest_first)
+
+
 def energy_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four energies side by side, with their shares and a check against the total."""
     return summaries.energy_mix(Dataset(spark, data_dir).usable_by_region)

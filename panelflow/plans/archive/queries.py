@@ -24,6 +24,12 @@ def coerce_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("fetch_id", "node_pos", "measure", "value", "state").distinct()
 
 
+def select_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly values and year-to-date totals in force, without any other indicator."""
+    latest = cells.latest_cells(Dataset(spark, data_dir).figures, "measure")
+    return latest.select(*SERIES, "sj_code", "measure", "value")
+
+
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figure now in force for each cell, and the fetch it came from."""
     latest = cells.latest_cells(_candidates(spark, data_dir), "sj_name")

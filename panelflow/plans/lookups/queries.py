@@ -20,6 +20,11 @@ def scan_region_file(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return regions.mark_winning_lines(regions.clean_region_lines(read_region_file(spark, path)))
 
 
+def dedupe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code that each region name stands for; a repeated name's last line wins."""
+    return Dataset(spark, data_dir).region_codes
+
+
 def region_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's top-level region at any depth, with broken and circular links marked."""
     return hierarchy.region_ancestry(Dataset(spark, data_dir).regions).drop("shortcuts")

@@ -9,6 +9,7 @@ from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, LONG,
 from panelflow.jobs import delivery
 from panelflow.jobs.reporting import CheckedRuns, check_runs
 from panelflow.operators import layouts, runs
+from panelflow.operators.indicators import indicator_codes
 from panelflow.operators.periods import in_period
 from panelflow.plans.dataset import Dataset
 from panelflow.session import new_folder
@@ -39,16 +40,50 @@ def _export(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str)
     return delivery.read_exported(outputs, root).withColumn("line_no", F.col("line_no").cast("int"))
 
 
+def _requests(data: Dataset) -> DataFrame:
+    requests = runs.plan_requests(runs.parse_runs(data.table("report_runs")), data.region_codes)
+    return requests.where(F.col("reg_pos").isNotNull())
+
+
+def resolve_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each name that a run lists, in request order and with repeats."""
+    data = Dataset(spark, data_dir)
+    names = runs.resolve_regions(runs.parse_runs(data.table("report_runs")), data.region_codes)
+    return names.where(F.col("reg_pos").isNotNull()).select("run_id", "reg_pos", "reg_name", "reg_code")
+
+
 def plan_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's requests, one per listed energy and name, with its month bounds and time label."""
-    data = Dataset(spark, data_dir)
-    requests = runs.plan_requests(runs.parse_runs(data.table("report_runs")), data.region_codes)
-    return requests.where(F.col("reg_pos").isNotNull()).select(
+    return _requests(Dataset(spark, data_dir)).select(
         "run_id", "energy_pos", "reg_pos", "energy_type", "reg_name", "reg_code",
         "time_label", "from_month", "to_month", "tag",
     )
 
 
+def attach_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two indicators that each distinct request for a known region and energy needs."""
+    data = Dataset(spark, data_dir)
+    requests = _requests(data).select(*runs.REQUEST).dropna().distinct()
+    return requests.join(F.broadcast(indicator_codes(data.catalog)), "energy_type").select(
+        *runs.REQUEST, "measure", "zb_code"
+    )
+
+
+def select_requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response that answers each request of a run: the newest accepted one."""
+    data = Dataset(spark, data_dir)
+    answers = runs.newest_answers(data.responses, carried=())
+    return answers.join(_requests(data), list(runs.REQUEST), "left_semi")
+
+
+def filter_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data nodes that answer each requested name within its run's months, overrides applied."""
+    data = Dataset(spark, data_dir)
+    return runs.requested_nodes(_requests(data), data.responses).select(
+        *runs.REQUEST, "reg_name", "node_pos", "zb_code", "sj_code", "value"
+    )
+
+
 def check_report_runs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: int | None = None
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Judge, unwrap, flatten, load and audit the stored responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
+from panelflow.functions.months import period_of, within_bounds
 from panelflow.jobs.loading import load_report, load_responses
 from panelflow.operators import response_audits, responses
 from panelflow.plans.dataset import Dataset
@@ -10,6 +12,8 @@ from panelflow.session import new_folder, write_table
 from panelflow.sinks.table_store import TableStore
 from panelflow.sources.response_files import read_response_folders, write_response_folders
 
+_NODE = ("response_id", "node_pos", *SERIES, "zb_code", "sj_code", "value")
+
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.accepted_responses(Dataset(spark, data_dir).responses)
@@ -20,6 +24,13 @@ def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.accepted_responses(distinct)
 
 
+def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """File the responses in a folder per energy and scan them from there, bodies unchanged."""
+    path = f"{out_dir or new_folder(spark, 'responses')}/files"
+    write_response_folders(Dataset(spark, data_dir).responses, path)
+    return read_response_folders(spark, path)
+
+
 def reject_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The responses that can't be used and why; the table ``quarantine`` keeps their bodies."""
     rejected = responses.rejected_responses(Dataset(spark, data_dir).responses)
@@ -36,6 +47,24 @@ def normalize_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(table, f"{out_dir or new_folder(spark, 'normalized')}/payloads").select(*summary)
 
 
+def extract_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that each accepted response gives to each code of each dimension."""
+    return responses.extract_labels(_accepted(spark, data_dir))
+
+
+def flatten_datanodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates and value of each data node, without labels."""
+    return responses.flatten_datanodes(_accepted_once(spark, data_dir)).select(*_NODE)
+
+
+def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data nodes within the years that their own request asked for, with its ``time_label``."""
+    timed = _accepted_once(spark, data_dir).withColumn("period", period_of(F.col("time_value")))
+    in_range = within_bounds(F.col("sj_code"), F.col("period.from_month"), F.col("period.to_month"))
+    nodes = responses.flatten_datanodes(timed).where(in_range)
+    return nodes.select(*_NODE, F.col("period.label").alias("time_label"))
+
+
 def responses_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """A labelled observation for each data node of each accepted response."""
     return responses.labelled_nodes(_accepted_once(spark, data_dir)).select(

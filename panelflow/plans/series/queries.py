@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, FEB_WEIGHT, JAN_WEIGHT, SERIES
+from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, FEB_WEIGHT, GWH_PER_UNIT, JAN_WEIGHT, SERIES
+from panelflow.functions.numbers import is_missing
 from panelflow.operators import periods, reconcile, splits
-from panelflow.operators.cells import names_a_cell
+from panelflow.operators.cells import names_a_cell, response_figures
+from panelflow.operators.indicators import select_measures
 from panelflow.plans.dataset import Dataset
 from panelflow.session import materialize
 
@@ -37,6 +39,12 @@ def align_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned.select(*_MONTH, "has_cur", "has_cum", "cur", "cum", "feb_cum")
 
 
+def flag_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each month's two measures say nothing, because they are absent, null or zero."""
+    flags = [is_missing(F.col(measure)).alias(f"{measure}_missing") for measure in ("cur", "cum")]
+    return Dataset(spark, data_dir).aligned().select(*_MONTH, "cur", "cum", *flags)
+
+
 def fill_jan_cumulative(
     spark: SparkSession, data_dir: str, jan_weight: float = JAN_WEIGHT, feb_weight: float = FEB_WEIGHT
 ) -> DataFrame:
@@ -56,6 +64,39 @@ def decumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.decumulate(yearly).select(*_MONTH, "total", "prev_month", "diff", "diff_yearly")
 
 
+def prefer_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series before January and February are repaired: reported values, else differences."""
+    return reconcile.derive_values(Dataset(spark, data_dir).aligned()).select(*_MONTH, "value")
+
+
+def repair_jan_feb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Januaries and Februaries that the repair sets, with the value each would have had."""
+    valued = reconcile.derive_values(Dataset(spark, data_dir).aligned())
+    repaired = reconcile.repair_jan_feb(valued.withColumn("unrepaired", F.col("value")))
+    return repaired.where(F.col("method") == "repaired").select(*_MONTH, "feb_cum", "unrepaired", "value")
+
+
+def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published series in the GWh that its label promises, with no other correction."""
+    series = reconcile.reconcile(Dataset(spark, data_dir).aligned(), unit_factor=GWH_PER_UNIT)
+    return series.select(*_MONTH, F.col("value").alias("gwh"))
+
+
+def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series from the archive stacked on those from the stored responses, marked by ``origin``."""
+    data = Dataset(spark, data_dir)
+    origins = {
+        "observations": data.figures,
+        "responses": select_measures(response_figures(data.responses), data.catalog),
+    }
+    aligned = [
+        reconcile.align_measures(figures).withColumn("origin", F.lit(origin))
+        for origin, figures in origins.items()
+    ]
+    series = reconcile.reconcile(DataFrame.unionByName(*aligned), ("origin", *SERIES))
+    return series.select("origin", *_MONTH, "value")
+
+
 def last_n_months(spark: SparkSession, data_dir: str, count: int = 13) -> DataFrame:
     """The series reconciled from only the latest months; ``recency`` 1 is the newest."""
     data = Dataset(spark, data_dir)
@@ -79,6 +120,12 @@ def spread_cumulative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.spread_cumulative_gaps(Dataset(spark, data_dir).aligned())
 
 
+def apply_year_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with the split region's ``ratio`` of its year, and the ``east`` share it gives."""
+    data = Dataset(spark, data_dir)
+    return splits.apply_year_ratio(data.series(), data.split_ratios).select(*_MONTH, "value", "ratio", "east")
+
+
 def split_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listed series by name, with east and west zones added for the split region."""
     return Dataset(spark, data_dir).zones().select(*_MONTH, "zone", "reg_name", "value")
