@@ -10,6 +10,14 @@ READING = (*CELL, "fetched_at", "fetch_id")
 # and of the year-to-date total.
 MEASURE_SUFFIXES = {"cur": "01", "cum": "02"}
 
+# The service's energies: the stem of each one's indicator codes, and its name in report labels.
+ENERGY_CATALOG = {
+    "generation": ("A03010G", "发电量"),
+    "thermal": ("A03010H", "火力"),
+    "wind": ("A03010K", "风力"),
+    "solar": ("A03010L", "太阳能"),
+}
+
 # The energy that totals all sources, and the sources that are also reported on their own.
 TOTAL_ENERGY = "generation"
 SOURCE_ENERGIES = ("thermal", "wind", "solar")

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.conventions import DEFAULT_ENERGIES, DEFAULT_LAYOUT, DEFAULT_TIME_VALUE
+from panelflow.conventions import DEFAULT_ENERGIES, DEFAULT_LAYOUT, DEFAULT_OUTDIR, DEFAULT_TIME_VALUE
 from panelflow.functions.months import period_of
 from panelflow.operators import runs
 from panelflow.operators.regions import codes_by_name
@@ -39,35 +39,38 @@ class ReportInputs:
         """Only the runs, and their responses, whose ``run_id`` passes a test."""
         return replace(self, runs=self.runs.where(test), responses=self.responses.where(test))
 
-    def with_request(
-        self,
-        regions: Sequence[str],
-        energies: Sequence[str] = tuple(DEFAULT_ENERGIES.split(",")),
-        time_value: str = DEFAULT_TIME_VALUE,
-        start_month: str = "",
-        end_month: str = "",
-        layout: str = DEFAULT_LAYOUT,
-        save_long: bool = False,
-    ) -> "ReportInputs":
-        """A single new run, number 0, answered by all stored responses for the same period."""
-        arguments = {
-            "submitted_at": F.current_timestamp(),
-            "reg_names": ",".join(regions),
-            "energies": ",".join(energies),
-            "time_value": time_value,
-            "start_month": start_month,
-            "end_month": end_month,
-            "layout": layout,
-            "save_long": save_long,
-            "outdir": F.lit(None).cast("string"),
-        }
-        run = self.responses.sparkSession.range(0, 1, numPartitions=1).toDF("run_id")
-        same_period = period_of(F.col("time_value")) == period_of(F.lit(time_value))
-        return replace(
-            self,
-            runs=run.withColumns({name: F.lit(value) for name, value in arguments.items()}),
-            responses=self.responses.where(same_period).withColumn("run_id", F.lit(0).cast("bigint")),
-        )
+
+def single_run(
+    responses: DataFrame,
+    regions: str,
+    energies: str = DEFAULT_ENERGIES,
+    time_value: str = DEFAULT_TIME_VALUE,
+    start_month: str = "",
+    end_month: str = "",
+    layout: str = DEFAULT_LAYOUT,
+    save_long: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``runs`` and ``responses`` of one new run, number 0, from comma lists and a period.
+
+    All stored responses for the same period answer it, whichever run fetched them.
+    """
+    arguments = {
+        "submitted_at": F.current_timestamp(),
+        "reg_names": regions,
+        "energies": energies,
+        "time_value": time_value,
+        "start_month": start_month,
+        "end_month": end_month,
+        "layout": layout,
+        "save_long": save_long,
+        "outdir": DEFAULT_OUTDIR,
+    }
+    run = responses.sparkSession.range(0, 1, numPartitions=1).toDF("run_id")
+    same_period = period_of(F.col("time_value")) == period_of(F.lit(time_value))
+    return (
+        run.withColumns({name: F.lit(value) for name, value in arguments.items()}),
+        responses.where(same_period).withColumn("run_id", F.lit(0).cast("bigint")),
+    )
 
 
 @dataclass(frozen=True)
@@ -75,12 +78,17 @@ class CheckedRuns:
     """Runs whose arguments and responses have been validated; made by ``check_runs``."""
 
     inputs: ReportInputs
+    accepted: DataFrame
     requests: DataFrame
     checks: DataFrame
 
+    def verdicts(self) -> DataFrame:
+        """The ``status`` of every report, and the region name that is the ``culprit``, if any."""
+        return self.checks.select(*runs.VERDICT)
+
     def failures(self) -> DataFrame:
-        """The reports that cannot be made, with ``status`` and ``culprit``."""
-        return self.checks.where(F.col("status") != "ok")
+        """The verdicts of the reports that cannot be made."""
+        return self.verdicts().where(F.col("status") != "ok")
 
     def raise_first_fault(self) -> None:
         """Raise a ``RunError`` that names the first fault, if there is one."""
@@ -91,7 +99,7 @@ class CheckedRuns:
 
     def outputs(self) -> DataFrame:
         """A row per file that the valid reports deliver."""
-        return runs.planned_outputs(self.checks, runs.parse_runs(self.inputs.runs))
+        return runs.planned_outputs(self.checks)
 
     def rows(self, reports: DataFrame | None = None) -> DataFrame:
         """The reconciled rows of all valid reports, or of those among ``reports``."""
@@ -100,7 +108,7 @@ class CheckedRuns:
             checks = checks.join(reports, list(runs.REPORT), "left_semi")
         return runs.report_rows(
             runs.valid_requests(self.requests, checks),
-            self.inputs.responses,
+            self.accepted,
             self.inputs.catalog,
             ratios_by_energy(self.inputs.ratio_lines),
             **self.inputs.repair,
@@ -114,16 +122,15 @@ def check_runs(inputs: ReportInputs, root: str) -> CheckedRuns:
     ``failed_reports``.
     """
     audit_dir = f"{root}/audit/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    verdicts = materialize(
-        decode_responses(inputs.responses)
-        .select(*inputs.responses.columns, "reason")
-        .withColumn("body", F.when(~is_accepted(), F.col("body")))
-    )
-    rejected = verdicts.where(~is_accepted()).dropDuplicates(["response_id"])
+    decoded = decode_responses(inputs.responses)
+    judged = decoded.select(*inputs.responses.columns, "reason")
+    judged = materialize(judged.withColumn("body", F.when(~is_accepted(), F.col("body"))))
+    rejected = judged.where(~is_accepted()).dropDuplicates(["response_id"])
     write_table(rejected, f"{audit_dir}/rejected_responses")
 
-    requests = runs.plan_requests(runs.parse_runs(inputs.runs), codes_by_name(inputs.region_lines))
-    checks = runs.check_requests(requests, verdicts.where(is_accepted()), inputs.catalog)
-    checked = CheckedRuns(inputs, requests, materialize(checks))
+    codes = codes_by_name(inputs.region_lines)
+    requests = materialize(runs.plan_requests(runs.parse_runs(inputs.runs), codes))
+    checks = runs.check_requests(requests, judged.where(is_accepted()), inputs.catalog)
+    checked = CheckedRuns(inputs, decoded.where(is_accepted()), requests, materialize(checks))
     write_table(checked.failures(), f"{audit_dir}/failed_reports")
     return checked

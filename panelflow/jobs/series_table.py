@@ -7,7 +7,7 @@ beside the series, and a touched series is reconciled whole.
 from pyspark.sql import DataFrame
 
 from panelflow.conventions import SERIES
-from panelflow.operators.cells import candidate_figures
+from panelflow.operators.cells import PRECEDENCE_SCHEMA, candidate_figures
 from panelflow.operators.indicators import label_series, select_measures
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.reconcile import align_measures, reconcile
@@ -18,8 +18,7 @@ _MONTH = "reg_code STRING, energy_type STRING, sj_code STRING"
 
 FIGURES = Table(
     "figures",
-    f"{_MONTH}, measure STRING, value DOUBLE, sj_name STRING,"
-    " precedence STRUCT<fetched_at TIMESTAMP, fetch_id BIGINT, is_number BOOLEAN, earliness INT>",
+    f"{_MONTH}, measure STRING, value DOUBLE, sj_name STRING, {PRECEDENCE_SCHEMA}",
     key=(*SERIES, "sj_code", "measure"),
     order="precedence",
 )

@@ -57,25 +57,32 @@ def cluster_profiles(
     mean_profile = F.array(*[F.avg(F.col("profile")[month]) for month in range(12)])
     summary = [F.count("*").alias("size"), mean_profile.alias("mean_profile")]
     progress = [
-        F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("cluster"))).alias("moved"),
         F.min("profile").alias("lowest"),
         F.max("profile").alias("highest"),
     ]
-    assignment, proposal = F.lit(-1), F.col("peak_quarter") - 1
-    for _ in range(max_passes):
-        proposed = points.withColumns({"before": assignment, "cluster": proposal})
+
+    def regroup(before: Column, after: Column) -> dict[str, list[Row]]:
+        grouped = points.withColumns({"before": before, "cluster": after}).groupBy("energy_type", "cluster")
         energies = defaultdict(list)
-        for cluster in proposed.groupBy("energy_type", "cluster").agg(*summary, *progress).collect():
+        for cluster in grouped.agg(*summary, *progress).collect():
             energies[cluster.energy_type].append(cluster)
-        if all(
-            sum(cluster.moved - max_unsettled * cluster.size for cluster in clusters) <= 0
-            for clusters in energies.values()
-        ):
+        return energies
+
+    quarters = regroup(F.lit(-1), F.col("peak_quarter") - 1)
+    centres, proposed = {}, {energy: _next_centres(groups) for energy, groups in quarters.items()}
+    for _ in range(max_passes):
+        unsettled = {
+            energy: groups
+            for energy, groups in regroup(_nearest(centres), _nearest(proposed)).items()
+            if sum(group.moved - max_unsettled * group.size for group in groups) > 0
+        }
+        if not unsettled:
             break
-        centres = {energy: _next_centres(clusters) for energy, clusters in energies.items()}
-        assignment, proposal = proposal, _nearest(centres)
+        for energy, groups in unsettled.items():
+            centres[energy], proposed[energy] = proposed[energy], _next_centres(groups)
 
-    members = points.withColumn("cluster", assignment)
+    members = points.withColumn("cluster", _nearest(centres))
     clusters = materialize(
         members.groupBy("energy_type", "cluster")
         .agg(*summary, F.min("reg_code").alias("first_code"))

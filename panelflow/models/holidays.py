@@ -94,8 +94,7 @@ def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame
 
     paired_season = F.col("gwh") / of_pair("gwh") * of_pair("season")
     factors = (
-        months.join(_holiday_effects(months, prior_weight), list(SERIES))
-        .repartition(*SERIES)
+        months.join(_holiday_effects(months, prior_weight).hint("merge"), list(SERIES))
         .withColumn("holiday", F.col("effect") * F.col("exposure"))
         .withColumns({"season": season, "part": 1 / F.count("*").over(same_month)})
         .withColumn("season", F.col("season") / mean_season)

@@ -8,6 +8,10 @@ from panelflow.functions.months import is_month
 from panelflow.functions.numbers import as_number, first_non_null, is_missing
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.responses import accepted_responses, flatten_datanodes
+from panelflow.session import materialize
+
+# The ``precedence`` of an archive row, for tables that store it.
+PRECEDENCE_SCHEMA = "precedence STRUCT<fetched_at TIMESTAMP, fetch_id BIGINT, is_number BOOLEAN, earliness INT>"
 
 
 def coerce_values(observations: DataFrame) -> DataFrame:
@@ -63,16 +67,21 @@ def readings(candidates: DataFrame) -> DataFrame:
 
 
 def duplicate_cells(candidates: DataFrame) -> DataFrame:
-    """The readings made of several nodes, with the value that wins and the range of the others."""
-    nodes = candidates.select(*READING, "node_pos", "value").distinct()
-    by_value = nodes.groupBy(*READING, "value").agg(
-        F.count("*").alias("nodes"), F.min("node_pos").alias("node_pos")
-    )
-    counted = by_value.groupBy(*READING).agg(
-        F.sum("nodes").cast("int").alias("nodes"),
-        F.count("value").cast("int").alias("distinct_values"),
-        first_non_null(F.col("value"), F.col("node_pos")).alias("kept_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    """The readings made of several nodes, with the value that wins and the range of the others.
+
+    One plain aggregate finds these few readings, so that only they need distinct counts.
+    """
+    extents = candidates.groupBy(*READING).agg((F.min("node_pos") < F.max("node_pos")).alias("repeats"))
+    repeated = materialize(extents.where("repeats").drop("repeats"))
+    nodes = candidates.join(repeated, list(READING), "left_semi").select(*READING, "node_pos", "value")
+    return (
+        nodes.distinct()
+        .groupBy(*READING)
+        .agg(
+            F.count("*").cast("int").alias("nodes"),
+            F.count_distinct("value").cast("int").alias("distinct_values"),
+            first_non_null(F.col("value"), F.col("node_pos")).alias("kept_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
-    return counted.where(F.col("nodes") > 1)

@@ -1,63 +1,61 @@
 """How figures changed from fetch to fetch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.conventions import CELL, SERIES, USABLE_FLOOR
 from panelflow.functions.months import utc_date
 from panelflow.functions.numbers import differ
+from panelflow.operators.cells import readings
 from panelflow.operators.ordering import exact_median, keep_last
 from panelflow.operators.reconcile import align_measures, reconcile
 from panelflow.session import materialize
 
+_VERSION_COLUMNS = (*CELL, "version_no", "value", "valid_from", "valid_to", "readings")
+
 
-def _merge_equal_neighbours(stretches: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each group's consecutive stretches that have the same value, and number them from 1.
+def _versions(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each group's consecutive stretches of equal value into versions, numbered from 1.
 
-    A stretch with ``skipped`` versions after it never joins the next, and leaves their numbers free.
+    A stretch may stand in for ``skipped`` further versions that begin at ``skipped_from``. It then
+    ends there, and their numbers are left free.
     """
     in_order = Window.partitionBy(*keys).orderBy("valid_from", "fetch_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    skipped_before = F.lag("skipped").over(in_order)
-    continues = F.col("value").eqNullSafe(F.lag("value").over(in_order)) & (skipped_before == 0)
-    step = F.when(continues, 0).otherwise(F.coalesce(skipped_before, F.lit(0)) + 1)
-    return (
-        stretches.withColumn("step", step)
-        .withColumn("version_no", F.sum("step").over(so_far))
-        .groupBy(*keys, "version_no")
-        .agg(
-            F.max("value").alias("value"),
-            F.min("valid_from").alias("valid_from"),
-            F.max(F.when(F.col("step") > 0, F.col("fetch_id"))).alias("fetch_id"),
-            F.sum("readings").alias("readings"),
-            F.max("skipped_from").alias("skipped_from"),
-        )
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    skipped = F.lag("skipped").over(in_order)
+    continues = F.col("value").eqNullSafe(F.lag("value").over(in_order)) & (skipped == 0)
+    starts = stretches.withColumns(
+        {
+            "step": F.when(continues, 0).otherwise(F.zeroifnull(skipped) + 1),
+            "previous_end": F.coalesce(F.lag("skipped_from").over(in_order), "valid_from"),
+            "remaining": F.sum("readings").over(whole) - F.sum("readings").over(so_far) + F.col("readings"),
+        }
+    ).where(F.col("step") > 0)
+    return starts.withColumns(
+        {
+            "version_no": F.sum("step").over(so_far).cast("int"),
+            "versions": F.count("*").over(whole),
+            "next_step": F.lead("step").over(in_order),
+            "valid_to": F.lead("previous_end").over(in_order),
+            "readings": F.col("remaining") - F.lead("remaining", 1, 0).over(in_order),
+        }
     )
 
 
-def revision_history(readings: DataFrame) -> DataFrame:
-    """Every version of each cell: its ``value``, when it was valid, and how many ``readings`` it had.
+def _versions_day_by_day(stretches: DataFrame) -> DataFrame:
+    """``_versions`` of each cell, with at most two rows per day and cell meeting in one task.
 
-    A cell that is fetched all the time has too many readings for one task. So versions are first
-    found within each day. Only a day's first and last version can continue in another day, and
-    only they are compared across the cell; those in between are just renumbered.
+    Only a day's first and last version can continue in another day. Those between them are final,
+    and just take the numbers left free for them.
     """
     day = [*CELL, "day"]
-    singles = readings.withColumnRenamed("fetched_at", "valid_from").withColumns(
-        {
-            "day": utc_date("valid_from"),
-            "readings": F.lit(1),
-            "skipped": F.lit(0),
-            "skipped_from": F.lit(None).cast("timestamp"),
-        }
-    )
-    in_day = Window.partitionBy(*day).orderBy("version_no")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    daily = _merge_equal_neighbours(singles, day).withColumns(
-        {"valid_to": F.lead("valid_from").over(in_day), "versions": F.count("*").over(whole_day)}
-    )
-    daily = materialize(daily)
-    is_inner = (F.col("version_no") > 1) & F.col("valid_to").isNotNull()
+    daily = _versions(stretches.withColumn("day", utc_date("valid_from")), day)
+    daily = materialize(daily.select(*_VERSION_COLUMNS, "day", "fetch_id", "versions"))
+    is_inner = (F.col("version_no") > 1) & (F.col("version_no") < F.col("versions"))
     precedes_inner = (F.col("version_no") == 1) & (F.col("versions") > 2)
 
     ends = daily.where(~is_inner).withColumns(
@@ -66,19 +64,32 @@ def revision_history(readings: DataFrame) -> DataFrame:
             "skipped_from": F.when(precedes_inner, F.col("valid_to")),
         }
     )
-    next_start = F.lead("valid_from").over(Window.partitionBy(*CELL).orderBy("version_no"))
-    outer = _merge_equal_neighbours(ends, list(CELL))
-
-    offsets = outer.where(F.col("skipped_from").isNotNull()).select(
-        *CELL, utc_date("skipped_from").alias("day"), (F.col("version_no") - 1).alias("offset")
+    outer = _versions(ends, CELL)
+    offsets = outer.where(F.col("next_step") > 1).select(
+        *CELL, utc_date("valid_to").alias("day"), (F.col("version_no") - 1).alias("offset")
     )
     inner = daily.where(is_inner).join(offsets, day)
-    columns = [*CELL, F.col("version_no").cast("int"), "value", "valid_from", "valid_to", "readings"]
-    return (
-        outer.withColumn("valid_to", F.coalesce("skipped_from", next_start))
-        .select(*columns)
-        .union(inner.withColumn("version_no", F.col("version_no") + F.col("offset")).select(*columns))
-    )
+    inner = inner.withColumn("version_no", F.col("version_no") + F.col("offset"))
+    return outer.select(*_VERSION_COLUMNS).union(inner.select(*_VERSION_COLUMNS))
+
+
+def revision_history(candidates: DataFrame, busy_rows: int = 100_000) -> DataFrame:
+    """Every version of each cell: its ``value``, when it was valid, and how many ``readings`` it had.
+
+    A cell that is fetched all the time has too many readings for one task, so series with more than
+    ``busy_rows`` rows are taken day by day.
+    """
+
+    def stretches(rows: DataFrame) -> DataFrame:
+        alone = {"readings": F.lit(1), "skipped": F.lit(0), "skipped_from": F.lit(None).cast("timestamp")}
+        return readings(rows).withColumnRenamed("fetched_at", "valid_from").withColumns(alone)
+
+    busy = materialize(candidates.groupBy(*SERIES).count().where(F.col("count") > busy_rows))
+    quiet = _versions(stretches(candidates.join(busy, list(SERIES), "left_anti")), CELL)
+    history = quiet.select(*_VERSION_COLUMNS)
+    if busy.isEmpty():
+        return history
+    return history.union(_versions_day_by_day(stretches(candidates.join(busy, list(SERIES), "left_semi"))))
 
 
 def series_as_of(figures: DataFrame, observations: DataFrame) -> DataFrame:
@@ -122,12 +133,12 @@ def _first_and_last() -> list[Column]:
     ]
 
 
-def revision_factors(readings: DataFrame) -> DataFrame:
+def revision_factors(candidates: DataFrame) -> DataFrame:
     """Each cell's first and last positive reading, the ``factor`` between them, and their number.
 
     A cell without a positive reading stays, with nulls.
     """
-    return readings.groupBy(*CELL).agg(*_first_and_last())
+    return readings(candidates).groupBy(*CELL).agg(*_first_and_last())
 
 
 def revision_sizes(factors: DataFrame) -> DataFrame:

@@ -24,11 +24,15 @@ from panelflow.operators.indicators import label_series, select_measures
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.periods import month_bounds
 from panelflow.operators.reconcile import align_measures, reconcile
-from panelflow.operators.responses import accepted_responses, labelled_nodes
+from panelflow.operators.responses import labelled_nodes
 from panelflow.operators.splits import split_region
 
 REPORT = ("run_id", "energy_type")
 REQUEST = (*REPORT, "reg_code")
+VERDICT = (*REPORT, "energy_pos", "status", "culprit")
+
+# The arguments of a run that say what to write and where.
+_DELIVERY = ("layout", "save_long", "tag", "time_label", "outdir", "submitted_at")
 
 
 def parse_runs(runs: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def check_requests(requests: DataFrame, accepted: DataFrame, catalog: DataFrame)
 
     reports = (
         requests.join(answers, list(REQUEST), "left")
-        .groupBy(*REPORT, "layout")
+        .groupBy(*REPORT, *_DELIVERY)
         .agg(
             F.min("energy_pos").alias("energy_pos"),
             F.count("reg_name").alias("names"),
@@ -107,9 +111,7 @@ def check_requests(requests: DataFrame, accepted: DataFrame, catalog: DataFrame)
         F.col("status").isin("unknown_region", "no_response"),
         F.coalesce("unknown_name", "unanswered_name"),
     )
-    return reports.withColumn("status", status).select(
-        *REPORT, "energy_pos", "status", culprit.alias("culprit")
-    )
+    return reports.withColumn("status", status).withColumn("culprit", culprit).select(*VERDICT, *_DELIVERY)
 
 
 def valid_requests(requests: DataFrame, checks: DataFrame) -> DataFrame:
@@ -118,24 +120,23 @@ def valid_requests(requests: DataFrame, checks: DataFrame) -> DataFrame:
     return requests.join(valid, [*REPORT, "energy_pos"], "left_semi")
 
 
-def planned_outputs(checks: DataFrame, parsed: DataFrame) -> DataFrame:
+def planned_outputs(checks: DataFrame) -> DataFrame:
     """A row per file that the valid reports deliver: their layout's ``kind``, and the long form."""
     layout = F.when(F.col("layout") == "wide", WIDE).otherwise(VERTICAL)
     kinds = F.array_compact(F.array(layout, F.when(F.col("save_long"), LONG)))
-    valid = checks.where(F.col("status") == "ok").join(parsed, "run_id")
+    valid = checks.where(F.col("status") == "ok")
     return valid.select(
         *REPORT, F.explode(kinds).alias("kind"), "tag", "time_label", "outdir", "submitted_at"
     )
 
 
-def newest_answers(responses: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
+def newest_answers(accepted: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
     """The newest accepted response to each request of a run, with its ``carried`` columns."""
-    accepted = accepted_responses(responses.where(F.col("run_id").isNotNull()))
     answers = accepted.select(*REQUEST, "fetched_at", "response_id", *carried)
     return keep_last(answers, REQUEST, ["fetched_at", "response_id"])
 
 
-def requested_nodes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def requested_nodes(requests: DataFrame, accepted: DataFrame) -> DataFrame:
     """The labelled nodes that answer each distinct requested name, within its run's months.
 
     ``reg_pos`` is the name's first position in the run's list; ``listings`` counts its positions.
@@ -143,13 +144,14 @@ def requested_nodes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     names = requests.groupBy(*REQUEST, "reg_name", "from_month", "to_month").agg(
         F.min("reg_pos").alias("reg_pos"), F.count("*").alias("listings")
     )
-    nodes = labelled_nodes(newest_answers(responses).join(names, list(REQUEST)))
+    # The names go to the payloads, which are already partitioned by request and stay where they are.
+    nodes = labelled_nodes(newest_answers(accepted).join(names.hint("merge"), list(REQUEST)))
     in_range = within_bounds(F.col("sj_code"), F.col("from_month"), F.col("to_month"))
     return nodes.where(names_a_cell() & in_range)
 
 
 def report_rows(
-    requests: DataFrame, responses: DataFrame, catalog: DataFrame, ratios: DataFrame, **repair
+    requests: DataFrame, accepted: DataFrame, catalog: DataFrame, ratios: DataFrame, **repair
 ) -> DataFrame:
     """The named, reconciled and split series of ``valid_requests``; ``repair`` goes to ``reconcile``.
 
@@ -157,6 +159,6 @@ def report_rows(
     flattened nodes never cross the network.
     """
     keys = (*REQUEST, "reg_name", "reg_pos", "listings")
-    figures = select_measures(requested_nodes(requests, responses), catalog)
+    figures = select_measures(requested_nodes(requests, accepted), catalog)
     aligned = align_measures(figures.withColumn("precedence", precedence()), keys, with_labels=True)
     return split_region(label_series(reconcile(aligned, keys, **repair), catalog), ratios)

@@ -67,7 +67,7 @@ def refresh_monthly_series(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every published version of each figure with its period of validity, stored as ``history``."""
-    history = revisions.revision_history(cells.readings(_candidates(spark, data_dir)))
+    history = revisions.revision_history(_candidates(spark, data_dir))
     return write_table(history, f"{out_dir or new_folder(spark, 'revisions')}/history")
 
 
@@ -81,7 +81,7 @@ def series_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far first-fetched monthly figures are revised."""
     reported = Dataset(spark, data_dir).figures.where(F.col("measure") == "cur")
-    return revisions.revision_sizes(revisions.revision_factors(cells.readings(reported)))
+    return revisions.revision_sizes(revisions.revision_factors(reported))
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:

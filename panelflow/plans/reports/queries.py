@@ -1,35 +1,34 @@
 """Plan, check, compute and write the reports that runs ask for."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, LONG, VERTICAL, WIDE
 from panelflow.jobs import delivery
-from panelflow.jobs.reporting import CheckedRuns, check_runs
+from panelflow.jobs.reporting import CheckedRuns, RunError, check_runs, single_run
 from panelflow.operators import layouts, runs
 from panelflow.operators.indicators import indicator_codes
 from panelflow.operators.periods import in_period
+from panelflow.operators.responses import accepted_responses
 from panelflow.plans.dataset import Dataset
 from panelflow.session import new_folder
 
 
 def _checked_runs(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    run_id: int | None = None,
-    regions: Sequence[str] | None = None,
-    **arguments,
+    spark: SparkSession, data_dir: str, out_dir: str | None, run_id: int | None = None, **request
 ) -> CheckedRuns:
     inputs = Dataset(spark, data_dir).report_inputs
     if run_id is not None:
         inputs = inputs.with_run_ids(F.col("run_id") == run_id)
-    if regions is not None or arguments:
-        inputs = inputs.with_request(regions or [], **arguments)
+        if inputs.runs.isEmpty():
+            raise RunError(f"There is no run {run_id}")
+    if request:
+        run, responses = single_run(inputs.responses, **request)
+        inputs = replace(inputs, runs=run, responses=responses)
     checked = check_runs(inputs, out_dir or new_folder(spark, "checks"))
-    if run_id is not None or regions is not None or arguments:
+    if run_id is not None or request:
         checked.raise_first_fault()
     return checked
 
@@ -72,14 +71,14 @@ def attach_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that answers each request of a run: the newest accepted one."""
     data = Dataset(spark, data_dir)
-    answers = runs.newest_answers(data.responses, carried=())
+    answers = runs.newest_answers(accepted_responses(data.responses), carried=())
     return answers.join(_requests(data), list(runs.REQUEST), "left_semi")
 
 
 def filter_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data nodes that answer each requested name within its run's months, overrides applied."""
     data = Dataset(spark, data_dir)
-    return runs.requested_nodes(_requests(data), data.responses).select(
+    return runs.requested_nodes(_requests(data), accepted_responses(data.responses)).select(
         *runs.REQUEST, "reg_name", "node_pos", "zb_code", "sj_code", "value"
     )
 
@@ -91,7 +90,7 @@ def check_report_runs(
 
     Given a ``run_id``, only that run is checked, and its first fault raises a ``RunError``.
     """
-    return _checked_runs(spark, data_dir, out_dir, run_id).checks
+    return _checked_runs(spark, data_dir, out_dir, run_id).verdicts()
 
 
 def regional_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, **run) -> DataFrame:

@@ -12,8 +12,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     # An object that repeats a member is valid JSON, and the last member counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Bodies and figures compress about tenfold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Bodies and figures compress about tenfold, so even a small input is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +25,10 @@ SESSION_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give each setting in ``SESSION_DEFAULTS`` its value, unless the session has chosen one."""
-    for setting, value in SESSION_DEFAULTS.items():
+    # Reports have a folder each; Spark would otherwise start a task to list every one.
+    listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for setting, value in (SESSION_DEFAULTS | listing).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

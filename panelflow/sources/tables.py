@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelflow.conventions import ENERGY_CATALOG
 from panelflow.session import apply_defaults
 
 SCHEMAS = {
@@ -31,3 +32,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def standard_catalog(spark: SparkSession) -> DataFrame:
+    """The service's energies, for work without a stored ``energy_catalog``."""
+    rows = [(energy, base, name) for energy, (base, name) in ENERGY_CATALOG.items()]
+    return spark.createDataFrame(rows, SCHEMAS["energy_catalog"])

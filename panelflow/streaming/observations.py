@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.conventions import CELL, READING, SERIES
 from panelflow.jobs.series_table import reconcile_touched, storable_figures
-from panelflow.operators.cells import candidate_figures, latest_cells, readings
+from panelflow.operators.cells import PRECEDENCE_SCHEMA, candidate_figures, latest_cells
 from panelflow.operators.indicators import select_measures
 from panelflow.operators.regions import name_series
 from panelflow.operators.revisions import revision_factors
@@ -14,18 +14,20 @@ from panelflow.operators.splits import split_region
 from panelflow.sinks.table_store import Table, TableStore
 from panelflow.streaming.runtime import start_committing
 
-LATEST_CELLS = Table(
-    "latest_cells",
-    "reg_code STRING, energy_type STRING, zb_code STRING, sj_code STRING, value DOUBLE,"
-    " fetched_at TIMESTAMP, fetch_id BIGINT",
-    key=CELL,
-)
+_FIGURE = "reg_code STRING, energy_type STRING, zb_code STRING, sj_code STRING, value DOUBLE"
+
+LATEST_CELLS = Table("latest_cells", f"{_FIGURE}, {PRECEDENCE_SCHEMA}", key=CELL, order="precedence")
 ZONE_SERIES = Table(
     "zone_series",
     "reg_code STRING, energy_type STRING, sj_code STRING, zone STRING, reg_name STRING, value DOUBLE",
     key=(*SERIES, "sj_code", "zone"),
 )
-READINGS = Table("readings", f"{LATEST_CELLS.schema}, earliness INT", key=READING, order="earliness")
+READINGS = Table(
+    "readings",
+    f"{_FIGURE}, fetched_at TIMESTAMP, fetch_id BIGINT, earliness INT",
+    key=READING,
+    order="earliness",
+)
 ALERTS = Table(
     "alerts",
     "reg_code STRING, energy_type STRING, sj_code STRING, first_value DOUBLE, first_at TIMESTAMP,"
@@ -35,10 +37,17 @@ ALERTS = Table(
 
 
 def start_latest_cells(observations: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``LATEST_CELLS`` current. Spark's state holds each cell's winner so far."""
-    winners = latest_cells(candidate_figures(observations))
-    cells = winners.select(*CELL, "value", "precedence.fetched_at", "precedence.fetch_id")
-    return start_committing(cells, root, lambda store, batch: store.write(LATEST_CELLS, batch), interval)
+    """Keep ``LATEST_CELLS`` current.
+
+    The table itself lets the greater ``precedence`` win, so a batch upserts its own winners without
+    reading anything, and a late row of an older fetch still replaces nothing.
+    """
+
+    def upsert(store: TableStore, candidates: DataFrame) -> None:
+        store.write(LATEST_CELLS, latest_cells(candidates))
+
+    figures = candidate_figures(observations).select(*CELL, "precedence", "value")
+    return start_committing(figures, root, upsert, interval)
 
 
 def start_zone_series(
@@ -78,7 +87,7 @@ def start_revision_alerts(
         )
         arrived = store.write(READINGS, first_numbers)
         known = store.versions(READINGS, matching=arrived.select(*ALERTS.key))
-        factors = revision_factors(readings(known.withColumn("node_pos", F.bitwise_not("earliness"))))
+        factors = revision_factors(known.withColumn("node_pos", F.bitwise_not("earliness")))
 
         is_alert = F.coalesce(F.abs(F.col("factor") - 1) > threshold + 1e-9, F.lit(False))
         standing = store.read(ALERTS).select(*ALERTS.key, F.lit(True).alias("was_alert"))

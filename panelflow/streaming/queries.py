@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelflow.conventions import CELL
 from panelflow.jobs.loading import OBSERVATIONS
 from panelflow.plans.dataset import Dataset
 from panelflow.session import new_folder
@@ -23,7 +24,8 @@ def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the figure in force for each cell while fetches arrive."""
     root = new_folder(spark, "latest-cells")
     replay(spark, data_dir, ["observations"], partial(observations.start_latest_cells, root=root))
-    return TableStore(spark, root).read(observations.LATEST_CELLS)
+    cells = TableStore(spark, root).read(observations.LATEST_CELLS)
+    return cells.select(*CELL, "value", "precedence.fetched_at", "precedence.fetch_id")
 
 
 def stream_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
