@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("panelflow").getOrCreate()
+    # Recording the Python call site of every expression would double the time spent on plans.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName("panelflow").getOrCreate()
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -10,6 +10,9 @@ READING = (*CELL, "fetched_at", "fetch_id")
 # and of the year-to-date total.
 MEASURE_SUFFIXES = {"cur": "01", "cum": "02"}
 
+# The same for each measure's growth over the year before, in percent.
+GROWTH_SUFFIXES = {"cur": "03", "cum": "04"}
+
 # The service's energies: the stem of each one's indicator codes, and its name in report labels.
 ENERGY_CATALOG = {
     "generation": ("A03010G", "发电量"),

@@ -1,14 +1,15 @@
-"""What the stored tables hold: keys that no lookup knows, and how much of the archive repeats."""
+"""What the stored tables hold: unknown keys, figures that contradict each other, and repetition."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelflow.conventions import SERIES
-from panelflow.functions.months import utc_month
+from panelflow.conventions import GROWTH_SUFFIXES, SERIES, USABLE_FLOOR
+from panelflow.functions.months import calendar_columns, utc_month
 from panelflow.operators.cells import names_a_cell
+from panelflow.operators.indicators import indicator_codes
 
 
 def _keys_by_kind(keys: Mapping[str, Column]) -> Column:
@@ -37,6 +38,36 @@ def unknown_keys(uses: list[DataFrame], region_lines: DataFrame, catalog: DataFr
     return unknown.select("source", "kind", F.col("key").alias("unknown_key"), "uses")
 
 
+def growth_mismatches(cells: DataFrame, catalog: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
+    """Figures that contradict the growth which the service itself publishes for them.
+
+    ``cells`` are the figures in force. ``implied_value`` is what the published growth would make
+    of the figure a year earlier; either of the two figures may be the wrong one.
+    """
+    codes = indicator_codes(catalog).withColumn("is_growth", F.lit(False))
+    codes = codes.union(indicator_codes(catalog, GROWTH_SUFFIXES).withColumn("is_growth", F.lit(True)))
+    value, is_growth = F.col("value"), F.col("is_growth")
+    figure = F.max(F.when(~is_growth & (value > USABLE_FLOOR), value))
+    in_order = Window.partitionBy(*SERIES, "measure").orderBy("month_no")
+
+    dated = cells.join(F.broadcast(codes), ["energy_type", "zb_code"]).withColumns(calendar_columns())
+    paired = dated.select(
+        *SERIES,
+        "sj_code",
+        "measure",
+        figure.over(in_order.rangeBetween(0, 0)).alias("value"),
+        figure.over(in_order.rangeBetween(-12, -12)).alias("year_ago_value"),
+        F.when(is_growth, value).alias("published_pct"),
+    )
+    compared = paired.withColumns(
+        {
+            "computed_pct": (value / F.col("year_ago_value") - 1) * 100,
+            "implied_value": F.col("year_ago_value") * (1 + F.col("published_pct") / 100),
+        }
+    )
+    return compared.where(F.abs(F.col("computed_pct") - F.col("published_pct")) > tolerance_pct)
+
+
 def distinct_cell_estimates(observations: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Rows, and about how many distinct cells and regions, per energy and month of fetching.
 

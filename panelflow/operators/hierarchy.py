@@ -4,7 +4,7 @@ Both operators double the distance they cover in each pass, so a depth of a thou
 passes and no pass is larger than the result.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
@@ -12,9 +12,8 @@ from panelflow.session import materialize
 
 
 def _store_and_count_open(chains: DataFrame) -> tuple[DataFrame, int]:
-    progress = Observation()
-    stored = materialize(chains.observe(progress, F.count_if(F.col("status").isNull()).alias("open")))
-    return stored, progress.get["open"]
+    stored = materialize(chains)
+    return stored, stored.where(F.col("status").isNull()).count()
 
 
 def region_ancestry(regions: DataFrame) -> DataFrame:

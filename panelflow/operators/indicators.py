@@ -3,17 +3,19 @@
 The catalog has one row per kind of energy and does not grow with the data, so it is broadcast.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import INDICATOR_NAME_SUFFIX, MEASURE_SUFFIXES
 
 
-def indicator_codes(catalog: DataFrame) -> DataFrame:
+def indicator_codes(catalog: DataFrame, suffixes: Mapping[str, str] = MEASURE_SUFFIXES) -> DataFrame:
     """The ``zb_code`` of each ``energy_type`` and ``measure`` (``cur`` or ``cum``)."""
     codes = [
         F.struct(F.concat("base", F.lit(suffix)).alias("zb_code"), F.lit(measure).alias("measure"))
-        for measure, suffix in MEASURE_SUFFIXES.items()
+        for measure, suffix in suffixes.items()
     ]
     return catalog.select("energy_type", F.inline(F.array(*codes)))
 

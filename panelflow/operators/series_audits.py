@@ -119,6 +119,11 @@ def series_gaps(corrected: DataFrame) -> DataFrame:
     )
 
 
+def _listed_series(regions: DataFrame, catalog: DataFrame) -> DataFrame:
+    energies = catalog.agg(F.collect_list("energy_type")).scalar()
+    return regions.withColumn("energies", energies).withColumn("energy_type", F.explode("energies"))
+
+
 def series_coverage(
     usable: DataFrame, observations: DataFrame, regions: DataFrame, catalog: DataFrame
 ) -> DataFrame:
@@ -131,9 +136,7 @@ def series_coverage(
         )
     )
     fetches = observations.groupBy(*SERIES).agg(F.max("fetched_at").alias("last_fetched_at"))
-    energies = catalog.agg(F.collect_list("energy_type")).scalar()
-    expected = regions.withColumn("energies", energies).withColumn("energy_type", F.explode("energies"))
-    known = expected.join(spans, list(SERIES), "left").join(fetches, list(SERIES), "left")
+    known = _listed_series(regions, catalog).join(spans, list(SERIES), "left").join(fetches, list(SERIES), "left")
     return known.select(
         *SERIES,
         "reg_name",
@@ -145,6 +148,44 @@ def series_coverage(
     )
 
 
+def refetch_plan(usable: DataFrame, regions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fewest requests that cover every month a listed series lacks, and no complete year.
+
+    A series should have all months from its own first usable one, or without one from the
+    archive's first, to the archive's last. ``time_value`` is the range of years to ask for.
+    """
+    years = usable.groupBy(*SERIES, "year").agg(
+        F.count("*").alias("months"), F.min("month_no").alias("first_no"), F.max("month_no").alias("last_no")
+    )
+    known = materialize(
+        years.groupBy(*SERIES).agg(
+            F.map_from_entries(F.collect_list(F.struct("year", "months"))).alias("months"),
+            F.min("first_no").alias("first_no"),
+            F.max("last_no").alias("last_no"),
+        )
+    )
+    earliest, latest = (F.lit(edge).cast("int") for edge in known.agg(F.min("first_no"), F.max("last_no")).first())
+
+    start, year = F.coalesce("first_no", earliest), F.col("year")
+    due = F.least(latest, year * 12 + 11) - F.greatest(start, year * 12) + 1
+    # Consecutive years keep the same distance from their rank.
+    stretch = year - F.row_number().over(Window.partitionBy(*SERIES).orderBy("year"))
+    return (
+        _listed_series(regions, catalog)
+        .join(known, list(SERIES), "left")
+        .withColumn("year", F.explode(F.sequence((start / 12).cast("int"), (latest / 12).cast("int"))))
+        .withColumn("lacking", due - F.zeroifnull(F.try_element_at("months", year)))
+        .where(F.col("lacking") > 0)
+        .withColumn("stretch", stretch)
+        .groupBy(*SERIES, "stretch")
+        .agg(
+            F.format_string("%04d,-%04d", F.min(year), F.max(year)).alias("time_value"),
+            F.sum("lacking").alias("months_lacking"),
+        )
+        .drop("stretch")
+    )
+
+
 def outlier_months(
     usable: DataFrame, reach: int = 6, min_neighbours: int = 6, max_factor: float = 3.0
 ) -> DataFrame:

@@ -101,6 +101,12 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_audits.series_coverage(data.usable, data.observations, data.regions, data.catalog)
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, by region, energy and range of years, that would fetch all lacking months."""
+    data = Dataset(spark, data_dir)
+    return series_audits.refetch_plan(data.usable, data.regions, data.catalog)
+
+
 def outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months far from their neighbours, such as slipped decimal points."""
     return series_audits.outlier_months(Dataset(spark, data_dir).usable)

@@ -84,6 +84,12 @@ def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_sizes(revisions.revision_factors(reported))
 
 
+def published_growth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that are over a percentage point off the growth that the service publishes for them."""
+    latest = cells.latest_cells(_candidates(spark, data_dir))
+    return archive_audits.growth_mismatches(latest, Dataset(spark, data_dir).catalog)
+
+
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct cells and regions each month's fetching covered, beside its rows."""
     return archive_audits.distinct_cell_estimates(Dataset(spark, data_dir).observations)

@@ -17,7 +17,7 @@ from panelflow.models import (
     trend,
 )
 from panelflow.operators.hierarchy import region_tree
-from panelflow.operators.reconcile import attach_feb_cumulative, by_month
+from panelflow.operators.reconcile import attach_feb_cumulative, by_month, correct
 from panelflow.plans.dataset import Dataset
 from panelflow.session import materialize, new_folder, write_table
 
@@ -30,6 +30,13 @@ def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).usable.where(F.col("method") == "reported")
 
 
+def _januaries(aligned: DataFrame) -> DataFrame:
+    """The rows that teach February weights, and each series' first row so that none is lost."""
+    needed = (F.col("month") == 1) | (F.row_number().over(by_month()) == 1)
+    months = attach_feb_cumulative(aligned).withColumn("needed", needed).where("needed")
+    return materialize(months.select(*SERIES, "year", "month", "cur", "feb_cum"))
+
+
 def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' typical distribution of yearly output over the twelve months."""
     return seasons.seasonal_profiles(_complete_years(spark, data_dir))
@@ -72,17 +79,20 @@ def learn_feb_weight(
 ) -> DataFrame:
     """A February weight per series, stored as ``weights``; ``errors`` tests them on later years."""
     root = out_dir or new_folder(spark, "feb-weights")
-    aligned = attach_feb_cumulative(Dataset(spark, data_dir).aligned())
-    # Only Januaries teach anything. A series' first row stays too, so that none is lost.
-    needed = (F.col("month") == 1) | (F.row_number().over(by_month()) == 1)
-    months = materialize(
-        aligned.withColumn("needed", needed).where("needed").select(*SERIES, "year", "month", "cur", "feb_cum")
-    )
+    months = _januaries(Dataset(spark, data_dir).aligned())
     weights = write_table(feb_weights.learn_feb_weights(months, last_training_year), f"{root}/weights")
     write_table(feb_weights.held_out_errors(months, weights, last_training_year), f"{root}/errors")
     return weights
 
 
+def learned_weight_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected series, with January and February shared out by each series' learned weight."""
+    aligned = materialize(Dataset(spark, data_dir).aligned())
+    weighted = feb_weights.with_feb_weights(aligned, feb_weights.learn_feb_weights(_januaries(aligned)))
+    series = correct(weighted, feb_weight=F.col("feb_weight"))
+    return series.select(*SERIES, "sj_code", "gwh", "method", "usable", "feb_weight")
+
+
 def forecast_monthly_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2024
 ) -> DataFrame:

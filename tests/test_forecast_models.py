@@ -122,6 +122,21 @@ def test_february_weights_ignore_later_years_and_feed_the_repair():
     assert [value for *_, value in values] == pytest.approx([100, 85, 200, 100], rel=1e-3)
 
 
+def test_learned_weights_only_move_output_between_january_and_february(spark, data_dir):
+    fixed = sql_result("corrected_series", data_dir).to_pandas()
+    both = queries.learned_weight_series(spark, data_dir).toPandas().merge(fixed, on=[*SERIES, "sj_code"])
+    assert len(both) == len(fixed)
+    reported = both[both.method_y == "reported"]
+    assert list(reported.gwh_x) == list(reported.gwh_y)
+
+    repaired = both[both.method_y == "repaired"].sort_values("sj_code")
+    pairs = repaired.groupby([*SERIES, repaired.sj_code.str[:4]])
+    whole = pairs.size() == 2
+    assert list(pairs.gwh_x.sum()[whole]) == pytest.approx(list(pairs.gwh_y.sum()[whole]))
+    ratios = pairs.gwh_x.last() / pairs.gwh_x.first()
+    assert list(ratios[whole]) == pytest.approx(list(pairs.feb_weight.first()[whole]))
+
+
 def test_only_lasting_jumps_are_breaks():
     noise, months = np.random.default_rng(4), np.arange(120)
     changes = {f"steady{n}": 1 for n in range(30)}
