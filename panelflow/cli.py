@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--outdir", help="where a query that writes keeps its files and tables")
-    run.add_argument("--result", help="new folder for the result as Parquet; without it, a preview")
+    run.add_argument("--result", help="new folder for the result as Parquet; else a few rows are shown")
 
     report = commands.add_parser("report", help="write the CSV reports of one request")
     report.set_defaults(command=_report)

@@ -36,6 +36,11 @@ def first_non_null(value: Column, position: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), position))
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def sorted_median(values: Column) -> Column:
     """The median of a sorted array without nulls; null if it is empty."""
     count = F.size(values)

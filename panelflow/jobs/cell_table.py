@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.conventions import CELL
+from panelflow.conventions import CELL, SERIES
 from panelflow.operators.cells import candidate_figures, latest_cells, response_figures
 from panelflow.sinks.table_store import Table, TableStore
 
@@ -25,7 +25,8 @@ def start_cell_table(store: TableStore, observations: DataFrame) -> None:
 def merge_responses(store: TableStore, responses: DataFrame) -> None:
     """Merge the accepted responses into the table. A figure older than the stored one is ``stale``."""
     source = latest_cells(response_figures(responses))
-    target = store.read(CELLS).select(*CELL, F.struct("value", "fetched_at").alias("stored"))
+    touched = store.read(CELLS, matching=responses.select(*SERIES))
+    target = touched.select(*CELL, F.struct("value", "fetched_at").alias("stored"))
 
     fetched = F.struct("value", "precedence.fetched_at")
     is_stale = F.col("precedence.fetched_at") < F.col("stored.fetched_at")

@@ -48,11 +48,10 @@ def apply_fetches(store: TableStore, observations: DataFrame, catalog: DataFrame
 
     Figures, series and change log are committed together. The first load logs no changes.
     """
-    before = store.read(MONTHLY_SERIES)
-    is_first_load = not store.commits()
     with store.commit("fetches"):
         touched = reconcile_touched(store, storable_figures(observations, catalog), with_labels=True)
         after = store.write(MONTHLY_SERIES, label_series(touched, catalog))
-        if is_first_load:
+        if not store.commits():
             return store.read(CHANGES)
+        before = store.committed().read(MONTHLY_SERIES, matching=after.select(*SERIES))
         return store.write(CHANGES, series_changes(before, after))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
-from panelflow.functions.numbers import sorted_median
+from panelflow.functions.numbers import array_sum, sorted_median
 from panelflow.models.trend import decompose, within_series
 from panelflow.operators.reconcile import by_month
 
@@ -18,7 +18,7 @@ def _absolute_deviation(levels: Column) -> Column:
     """The summed distance of a sorted array from its median: its upper half less its lower half."""
     half = F.shiftright(F.size(levels), 1)
     upper, lower = F.slice(levels, F.size(levels) - half + 1, half), F.slice(levels, 1, half)
-    return F.aggregate(F.zip_with(upper, lower, lambda high, low: high - low), F.lit(0.0), lambda total, gap: total + gap)
+    return array_sum(upper) - array_sum(lower)
 
 
 def level_breaks(

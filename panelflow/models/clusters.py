@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
+from panelflow.functions.numbers import array_sum
 from panelflow.session import materialize
 
 _CLUSTERS = 4
 
 
 def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return array_sum(F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean)))
 
 
 def _nearest(centres: dict[str, list]) -> Column:

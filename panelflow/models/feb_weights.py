@@ -9,7 +9,9 @@ from panelflow.models.forecasting import median_errors
 from panelflow.operators.series_audits import is_reported_january
 
 
-def learn_feb_weights(months: DataFrame, last_training_year: int = 9999, prior_cases: float = 2.0) -> DataFrame:
+def learn_feb_weights(
+    months: DataFrame, last_training_year: int = 9999, prior_cases: float = 2.0
+) -> DataFrame:
     """Each series' ``feb_weight``, the ratio of February to January, from its reported Januaries.
 
     ``months`` are aligned rows with ``feb_cum``. A series' own median is drawn towards its

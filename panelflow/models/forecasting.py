@@ -1,6 +1,6 @@
 """Estimates for months to come and for months that were never reported."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
@@ -86,7 +86,8 @@ def impute_months(
     in_span = month_no.between(*[edge(known_no).over(within_series()) for edge in (F.min, F.max)])
     eligible = in_span & (F.count("known_gwh").over(within_series()) >= min_months)
     until_next = F.sequence(month_no, F.coalesce(F.lead(month_no).over(by_month()) - 1, month_no))
-    months = _with_months(rows.withColumn("eligible", eligible).where("eligible"), until_next, "known_gwh", "actual_gwh")
+    spans = rows.withColumn("eligible", eligible).where("eligible")
+    months = _with_months(spans, until_next, "known_gwh", "actual_gwh")
 
     # Numbering only the known months lets one frame reach across a hole of any length.
     nearby = within_series().orderBy("known_rank").rangeBetween(1 - reach, reach)

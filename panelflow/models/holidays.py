@@ -60,9 +60,37 @@ def _holiday_effects(months: DataFrame, prior_weight: float) -> DataFrame:
     common = evidence.groupBy("energy_type").agg(
         (F.sum("signal") / (F.sum("weight") + prior_weight)).alias("common")
     )
-    series = months.select(*SERIES).distinct().join(evidence, list(SERIES), "left")
     effect = (F.col("signal") + prior_weight * F.col("common")) / (F.col("weight") + prior_weight)
-    return series.join(F.broadcast(common), "energy_type", "left").fillna(0.0).select(*SERIES, effect.alias("effect"))
+    return (
+        months.select(*SERIES)
+        .distinct()
+        .join(evidence, list(SERIES), "left")
+        .join(F.broadcast(common), "energy_type", "left")
+        .fillna(0.0)
+        .select(*SERIES, effect.alias("effect"))
+    )
+
+
+def _is_shared() -> Column:
+    """Whether a month's value comes from sharing a joint January and February total by weight."""
+    month, method = F.col("month"), F.col("method")
+    filled_january = (month == 1) & (method == "cumulative") & is_missing(F.col("cum"))
+    from_filled_total = F.bool_or(filled_january).over(within_series("year")) & (method != "reported")
+    return (month <= 2) & ((method == "repaired") | from_filled_total)
+
+
+def _with_season(months: DataFrame) -> DataFrame:
+    """Add ``season``, the usual factor of the calendar month without the holiday; they average 1."""
+    same_month, series = within_series("month"), within_series()
+
+    def usual_swing(among: Column) -> Column:
+        return F.median(F.when(among, F.col("swing") - F.col("holiday"))).over(same_month)
+
+    swing = F.coalesce(usual_swing(~F.col("is_shared")), usual_swing(F.col("is_shared")), F.lit(0.0))
+    # Each calendar month counts once in the mean, in however many years it occurs.
+    unscaled = months.withColumns({"season": F.exp(swing), "part": 1 / F.count("*").over(same_month)})
+    mean = F.sum(F.col("season") * F.col("part")).over(series) / F.sum("part").over(series)
+    return unscaled.withColumn("season", F.col("season") / mean)
 
 
 def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame:
@@ -71,40 +99,22 @@ def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame
     Where January and February were shared out from one total by fixed weights, only their sum is
     real. They then say nothing about the holiday, and are adjusted together to one common level.
     """
-    month = F.col("month")
-    filled_january = (month == 1) & (F.col("method") == "cumulative") & is_missing(F.col("cum"))
-    from_filled = F.bool_or(filled_january).over(within_series("year")) & (F.col("method") != "reported")
-    is_shared = (month <= 2) & ((F.col("method") == "repaired") | from_filled)
-    flattened = remove_growth(usable.withColumn("log_gwh", F.log("gwh")))
+    gwh, is_shared = F.col("gwh"), F.col("is_shared")
+    flattened = remove_growth(usable.withColumn("log_gwh", F.log(gwh))).withColumn("is_shared", _is_shared())
+    exposure = F.when(is_shared, 0.0).otherwise(_exposure()).alias("exposure")
     months = materialize(
-        flattened.select(
-            *SERIES, "sj_code", "year", "month", "gwh", "method", "swing",
-            is_shared.alias("is_shared"),
-        ).withColumn("exposure", F.when(F.col("is_shared"), 0.0).otherwise(_exposure()))
+        flattened.select(*SERIES, "sj_code", "year", "month", gwh, "method", "swing", is_shared, exposure)
     )
-
-    same_month, calm = within_series("month"), F.col("swing") - F.col("holiday")
-    measured = F.median(F.when(~F.col("is_shared"), calm)).over(same_month)
-    season = F.exp(F.coalesce(measured, F.median(F.when(F.col("is_shared"), calm)).over(same_month), F.lit(0.0)))
-    # Each calendar month counts once in the mean, in however many years it occurs.
-    mean_season = F.sum(F.col("season") * F.col("part")).over(within_series()) / F.sum("part").over(within_series())
-
-    def of_pair(name: str) -> Column:
-        return F.sum(F.when(F.col("is_shared"), F.col(name))).over(within_series("year"))
-
-    paired_season = F.col("gwh") / of_pair("gwh") * of_pair("season")
-    factors = (
-        months.join(_holiday_effects(months, prior_weight).hint("merge"), list(SERIES))
-        .withColumn("holiday", F.col("effect") * F.col("exposure"))
-        .withColumns({"season": season, "part": 1 / F.count("*").over(same_month)})
-        .withColumn("season", F.col("season") / mean_season)
-        .select(
-            *SERIES,
-            "sj_code",
-            "gwh",
-            "method",
-            F.when(F.col("is_shared"), paired_season).otherwise(F.col("season")).alias("seasonal_factor"),
-            F.exp("holiday").alias("holiday_factor"),
-        )
+    effects = _holiday_effects(months, prior_weight)
+    exposed = months.join(effects.hint("merge"), list(SERIES))
+    seasonal = _with_season(exposed.withColumn("holiday", F.col("effect") * F.col("exposure")))
+
+    def of_pair(value: Column) -> Column:
+        return F.sum(F.when(is_shared, value)).over(within_series("year"))
+
+    season = F.when(is_shared, gwh / of_pair(gwh) * of_pair(F.col("season"))).otherwise(F.col("season"))
+    factors = seasonal.withColumns({"seasonal_factor": season, "holiday_factor": F.exp("holiday")})
+    adjusted = gwh / F.col("seasonal_factor") / F.col("holiday_factor")
+    return factors.select(
+        *SERIES, "sj_code", gwh, "method", "seasonal_factor", "holiday_factor", adjusted.alias("adjusted_gwh")
     )
-    return factors.withColumn("adjusted_gwh", F.col("gwh") / F.col("seasonal_factor") / F.col("holiday_factor"))

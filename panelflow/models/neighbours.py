@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
+from panelflow.functions.numbers import array_sum
 from panelflow.session import materialize
 
 _MONTHS = 12
@@ -29,8 +30,7 @@ def _position() -> Column:
 
     def along(weights: Column, axis: Column) -> Column:
         jitter = F.hash("reg_code", axis) * (_JITTER / 2**31)
-        terms = F.zip_with("profile", weights, lambda share, weight: share * weight)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + jitter
+        return array_sum(F.zip_with("profile", weights, lambda share, weight: share * weight)) + jitter
 
     return F.transform(F.lit(hartley_basis), along)
 
@@ -43,7 +43,9 @@ def _halve_boxes(points: DataFrame, box_size: int) -> tuple[DataFrame, list[Data
 
     def option(axis: int) -> Column:
         marks = F.percentile_approx(F.col("position")[axis], [0.1, 0.5, 0.9], 100)
-        return F.struct((marks[2] - marks[0]).alias("width"), F.lit(axis).alias("axis"), marks[1].alias("cut"))
+        return F.struct(
+            (marks[2] - marks[0]).alias("width"), F.lit(axis).alias("axis"), marks[1].alias("cut")
+        )
 
     levels = []
     points = materialize(points.withColumns({"position": _position(), "box": F.lit(1).cast("bigint")}))
@@ -66,7 +68,7 @@ def _boxes_within_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFram
     )
     offset, side = F.get("position", "axis") - F.col("cut"), F.col("side")
     widened = F.transform("gaps", lambda gap, axis: F.when(axis == F.col("axis"), offset**2).otherwise(gap))
-    distance = F.sqrt(F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + gap))
+    distance = F.sqrt(array_sum("gaps"))
     for cuts in levels:
         visits = (
             visits.join(cuts, _BOX, "left")

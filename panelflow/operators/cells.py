@@ -11,7 +11,9 @@ from panelflow.operators.responses import accepted_responses, flatten_datanodes
 from panelflow.session import materialize
 
 # The ``precedence`` of an archive row, for tables that store it.
-PRECEDENCE_SCHEMA = "precedence STRUCT<fetched_at TIMESTAMP, fetch_id BIGINT, is_number BOOLEAN, earliness INT>"
+PRECEDENCE_SCHEMA = (
+    "precedence STRUCT<fetched_at TIMESTAMP, fetch_id BIGINT, is_number BOOLEAN, earliness INT>"
+)
 
 
 def coerce_values(observations: DataFrame) -> DataFrame:

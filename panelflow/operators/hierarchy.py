@@ -65,7 +65,8 @@ def region_ancestry(regions: DataFrame) -> DataFrame:
 
 def region_tree(regions: DataFrame) -> DataFrame:
     """``region_ancestry`` without cycles, with the listed ``parent_code`` and ``is_leaf``."""
-    tree = region_ancestry(regions).where(F.col("status") != "cycle").withColumn("parent_code", F.get("shortcuts", 0))
+    rooted = region_ancestry(regions).where(F.col("status") != "cycle")
+    tree = rooted.withColumn("parent_code", F.get("shortcuts", 0))
     parents = tree.select(F.col("parent_code").alias("reg_code"), F.lit(False).alias("is_leaf"))
     return materialize(tree.join(parents.distinct(), "reg_code", "left").fillna({"is_leaf": True}))
 

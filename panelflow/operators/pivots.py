@@ -48,7 +48,7 @@ def _take_axis(ordered: DataFrame) -> list[Row]:
 
 
 def _pivot(rows: DataFrame, keys: Sequence[str], column: str, axis: list[str], priority: str) -> DataFrame:
-    """Pivot on positions in the axis, so that no heading has to be a valid column reference."""
+    """Pivot on positions in the axis, so that headings may hold any text and may repeat."""
     slot = F.array_position(F.lit(axis).cast("array<string>"), F.col(column))
     valued = rows.where(F.col("value").isNotNull()).withColumn("slot", slot)
     slots = list(range(1, len(axis) + 1))
@@ -78,7 +78,8 @@ def wide_report(
 
     titles = [DATABASE_TITLE, TIME_TITLE_PREFIX + time_label]
     before = F.col("weight_before") + len(titles)
-    title_lines = rows.select(*keys).distinct().select(*keys, F.posexplode(F.lit(titles)).alias("pos", "label"))
+    reports = rows.select(*keys).distinct()
+    title_lines = reports.select(*keys, F.posexplode(F.lit(titles)).alias("pos", "label"))
     heading = F.concat(F.lit(REGION_TITLE_PREFIX), "reg_name")
     heading_lines = blocks.select(*keys, before.alias("pos"), heading.alias("label"))
     data_lines = blocks.select(*keys, (before + 1).alias("pos"), F.col("zb_name").alias("label"), *slots)

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.functions.evaluation import computed_once
 from panelflow.functions.numbers import as_number
 from panelflow.session import apply_defaults
 
-PAYLOAD_SCHEMA = """STRUCT<
-    datanodes: ARRAY<STRUCT<
-        data: STRUCT<data: STRING>,
-        wds: ARRAY<STRUCT<wdcode: STRING, valuecode: STRING>>>>,
-    wdnodes: ARRAY<STRUCT<
-        wdcode: STRING,
-        nodes: ARRAY<STRUCT<code: STRING, name: STRING>>>>>"""
+# The members of a payload that carry data, and their types.
+PAYLOAD_MEMBERS = {
+    "datanodes": (
+        "ARRAY<STRUCT<data: STRUCT<data: STRING>, wds: ARRAY<STRUCT<wdcode: STRING, valuecode: STRING>>>>"
+    ),
+    "wdnodes": "ARRAY<STRUCT<wdcode: STRING, nodes: ARRAY<STRUCT<code: STRING, name: STRING>>>>",
+}
 
 # Reasons for a rejection that mean the service gave no usable answer at all.
 UNREACHABLE_REASONS = ("no_answer", "http_error")
@@ -75,20 +76,19 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(wrapped & F.col("inner").isNull(), "returndata_not_json")
         .when(~has_payload, "returndata_not_object")
     )
-    # A filter cannot move below a generator. Otherwise each filter on the reason would be pushed
-    # down to the scan with its own copies of all the parsing above.
-    rows = rows.withColumn("reason", F.explode(F.array(reason)))
+    rows = rows.withColumn("reason", computed_once(reason))
+
+    def member(name: str, schema: str) -> Column:
+        plain = F.try_variant_get("envelope", f"{_RETURNDATA}.{name}", schema)
+        unwrapped = F.try_variant_get("inner", f"{_VALUE}.{name}", schema)
+        return F.when(is_accepted(), F.coalesce(plain, unwrapped)).alias(name)
 
-    payload = F.coalesce(
-        F.try_variant_get("envelope", _RETURNDATA, PAYLOAD_SCHEMA),
-        F.try_variant_get("inner", _VALUE, PAYLOAD_SCHEMA),
-    )
     return rows.select(
         *responses.columns,
         "reason",
         F.col("quoted_text").isNotNull().alias("body_wrapped"),
         wrapped.alias("returndata_wrapped"),
-        F.when(is_accepted(), payload).alias("payload"),
+        F.struct(*[member(name, schema) for name, schema in PAYLOAD_MEMBERS.items()]).alias("payload"),
         F.when(is_accepted(), returndata_text).alias("payload_json"),
     )
 
@@ -124,6 +124,13 @@ def payload_sizes() -> dict[str, Column]:
     }
 
 
+def _elements(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """A row per element of an array, called ``name``, with its position from 0 as ``<name>_pos``."""
+    # For a plain ``posexplode``, Spark would compute the array twice more to skip empty ones.
+    elements = rows.select("*", F.posexplode_outer(array).alias(f"{name}_pos", name))
+    return elements.where(F.col(f"{name}_pos").isNotNull())
+
+
 def coordinate(node: Column, dimension: str) -> Column:
     """A data node's code in one dimension; the last counts if the node repeats it."""
     entries = node["wds"]
@@ -138,8 +145,7 @@ def flatten_datanodes(payloads: DataFrame) -> DataFrame:
     """
     node = F.col("node")
     kept = [name for name in payloads.columns if name != "payload"]
-    nodes = payloads.select(*kept, F.posexplode("payload.datanodes").alias("node_pos", "node"))
-    return nodes.select(
+    return _elements(payloads, "payload.datanodes", "node").select(
         *kept,
         "node_pos",
         coordinate(node, "zb").alias("zb_code"),
@@ -179,18 +185,10 @@ def labelled_nodes(payloads: DataFrame) -> DataFrame:
 
 def extract_labels(payloads: DataFrame) -> DataFrame:
     """The ``name`` that each response gives to each ``wdcode`` and ``code``; its last entry wins."""
-    groups = payloads.select(
-        "response_id", "fetched_at", F.posexplode("payload.wdnodes").alias("group_pos", "group")
-    )
-    entries = groups.where(F.col("group.wdcode") != "").select(
-        "response_id",
-        "fetched_at",
-        "group_pos",
-        "group.wdcode",
-        F.posexplode("group.nodes").alias("entry_pos", "entry"),
-    )
+    entries = _elements(_elements(payloads, "payload.wdnodes", "group"), "group.nodes", "entry")
+    wdcode, code = F.col("group.wdcode"), F.col("entry.code")
     return (
-        entries.where(F.col("entry.code").isNotNull())
-        .groupBy("response_id", "fetched_at", "wdcode", F.col("entry.code").alias("code"))
+        entries.where((wdcode != "") & code.isNotNull())
+        .groupBy("response_id", "fetched_at", wdcode.alias("wdcode"), code.alias("code"))
         .agg(F.max_by("entry.name", F.struct("group_pos", "entry_pos")).alias("name"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.conventions import GWH_PER_UNIT, SERIES, USABLE_FLOOR, ZERO_TOLERANCE
+from panelflow.functions.evaluation import computed_once
 from panelflow.functions.months import month_code
 from panelflow.functions.numbers import is_missing, sorted_median
 from panelflow.operators.ordering import exact_median
@@ -136,7 +137,8 @@ def series_coverage(
         )
     )
     fetches = observations.groupBy(*SERIES).agg(F.max("fetched_at").alias("last_fetched_at"))
-    known = _listed_series(regions, catalog).join(spans, list(SERIES), "left").join(fetches, list(SERIES), "left")
+    listed = _listed_series(regions, catalog)
+    known = listed.join(spans, list(SERIES), "left").join(fetches, list(SERIES), "left")
     return known.select(
         *SERIES,
         "reg_name",
@@ -164,7 +166,8 @@ def refetch_plan(usable: DataFrame, regions: DataFrame, catalog: DataFrame) -> D
             F.max("last_no").alias("last_no"),
         )
     )
-    earliest, latest = (F.lit(edge).cast("int") for edge in known.agg(F.min("first_no"), F.max("last_no")).first())
+    extent = known.agg(F.min("first_no"), F.max("last_no")).first()
+    earliest, latest = (F.lit(month_no).cast("int") for month_no in extent)
 
     start, year = F.coalesce("first_no", earliest), F.col("year")
     due = F.least(latest, year * 12 + 11) - F.greatest(start, year * 12) + 1
@@ -193,11 +196,9 @@ def outlier_months(
     before = F.collect_list("gwh").over(by_month().rangeBetween(-reach, -1))
     after = F.collect_list("gwh").over(by_month().rangeBetween(1, reach))
     gwh, typical = F.col("gwh"), F.col("typical_gwh")
-    judged = (
-        usable.withColumn("neighbours", F.sort_array(F.concat(before, after)))
-        .where(F.size("neighbours") >= min_neighbours)
-        .withColumn("typical_gwh", F.explode(F.array(sorted_median(F.col("neighbours")))))
-    )
+    median = F.when(F.size("neighbours") >= min_neighbours, sorted_median(F.col("neighbours")))
+    surrounded = usable.withColumn("neighbours", F.sort_array(F.concat(before, after)))
+    judged = surrounded.withColumn("typical_gwh", computed_once(median))
     outliers = judged.where(F.greatest(gwh, typical) / F.least(gwh, typical) > max_factor + 1e-9)
     direction = F.when(gwh > typical, "high").otherwise("low")
     return outliers.select(*SERIES, "sj_code", gwh, typical, direction.alias("direction"), "method")

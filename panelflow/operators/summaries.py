@@ -84,8 +84,8 @@ def year_on_year_growth(usable: DataFrame) -> DataFrame:
         (F.col("gwh") / total(1, months_ago=1)).alias("month_factor"),
         (F.col("gwh") / total(1, months_ago=12)).alias("year_factor"),
         total(12, months_ago=0).alias("trailing_gwh"),
-        total(12, months_ago=12).alias("trailing_factor"),
-    ).withColumn("trailing_factor", F.col("trailing_gwh") / F.col("trailing_factor"))
+        (total(12, months_ago=0) / total(12, months_ago=12)).alias("trailing_factor"),
+    )
 
 
 def top_regions(usable: DataFrame, regions: DataFrame, places: int = 3) -> DataFrame:

@@ -37,6 +37,13 @@ def _januaries(aligned: DataFrame) -> DataFrame:
     return materialize(months.select(*SERIES, "year", "month", "cur", "feb_cum"))
 
 
+def _store_and_judge(rows: DataFrame, prediction: str, root: str, table: str) -> DataFrame:
+    stored = write_table(rows, f"{root}/{table}")
+    errors = forecasting.median_errors(stored, "actual_gwh", error=prediction, naive_error="naive_gwh")
+    write_table(errors, f"{root}/errors")
+    return stored
+
+
 def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' typical distribution of yearly output over the twelve months."""
     return seasons.seasonal_profiles(_complete_years(spark, data_dir))
@@ -98,10 +105,8 @@ def forecast_monthly_series(
 ) -> DataFrame:
     """The year after the default report period, stored as ``forecasts`` and judged in ``errors``."""
     root = out_dir or new_folder(spark, "forecast")
-    forecasts = write_table(forecasting.forecast_year(Dataset(spark, data_dir).usable, year), f"{root}/forecasts")
-    errors = forecasting.median_errors(forecasts, "actual_gwh", error="forecast_gwh", naive_error="naive_gwh")
-    write_table(errors, f"{root}/errors")
-    return forecasts
+    forecasts = forecasting.forecast_year(Dataset(spark, data_dir).usable, year)
+    return _store_and_judge(forecasts, "forecast_gwh", root, "forecasts")
 
 
 def impute_missing_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,10 +116,8 @@ def impute_missing_months(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     root = out_dir or new_folder(spark, "imputation")
     hidden = (F.col("year") + F.col("month")) % 10 == 0
-    estimates = write_table(forecasting.impute_months(_reported(spark, data_dir), hidden), f"{root}/estimates")
-    errors = forecasting.median_errors(estimates, "actual_gwh", error="estimate_gwh", naive_error="naive_gwh")
-    write_table(errors, f"{root}/errors")
-    return estimates
+    estimates = forecasting.impute_months(_reported(spark, data_dir), hidden)
+    return _store_and_judge(estimates, "estimate_gwh", root, "estimates")
 
 
 def detect_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

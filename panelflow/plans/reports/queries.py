@@ -53,10 +53,8 @@ def resolve_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's requests, one per listed energy and name, with its month bounds and time label."""
-    return _requests(Dataset(spark, data_dir)).select(
-        "run_id", "energy_pos", "reg_pos", "energy_type", "reg_name", "reg_code",
-        "time_label", "from_month", "to_month", "tag",
-    )
+    request = ["run_id", "energy_pos", "reg_pos", "energy_type", "reg_name", "reg_code"]
+    return _requests(Dataset(spark, data_dir)).select(*request, "time_label", "from_month", "to_month", "tag")
 
 
 def attach_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +137,4 @@ def all_regions_wide_report(spark: SparkSession, data_dir: str, out_dir: str | N
     data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "all-regions")
     rows = data.zones(in_period(DEFAULT_TIME_VALUE), with_labels=True)
     reports = delivery.export_all_regions(rows, data.catalog, DEFAULT_TIME_LABEL, root)
-    return layouts.parse_wide(delivery.read_exported(F.broadcast(reports), root), ["energy_type"])
+    return layouts.parse_wide(delivery.read_exported(reports, root), ["energy_type"])

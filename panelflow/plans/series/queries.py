@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, FEB_WEIGHT, GWH_PER_UNIT, JAN_WEIGHT, SERIES
+from panelflow.conventions import (
+    DEFAULT_TIME_LABEL,
+    DEFAULT_TIME_VALUE,
+    FEB_WEIGHT,
+    GWH_PER_UNIT,
+    JAN_WEIGHT,
+    SERIES,
+)
 from panelflow.functions.numbers import is_missing
 from panelflow.operators import periods, reconcile, splits
 from panelflow.operators.cells import names_a_cell, response_figures

@@ -18,6 +18,7 @@ from panelflow import filesystem
 from panelflow.operators.ordering import keep_last
 
 _SNAPSHOT_SUFFIX = ".snapshot"
+_MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,10 @@ class TableStore:
         """The finished commits, oldest first."""
         return filesystem.list_names(self.spark, f"{self.root}/commits")
 
+    def committed(self) -> "TableStore":
+        """The store as other readers see it, without the writes of an open commit."""
+        return TableStore(self.spark, self.root, self.compact_after)
+
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
         return any(name.split("-", 2)[2] == label for name in self.commits())
@@ -116,11 +121,12 @@ class TableStore:
         rows = self._scan(table, self._folders(table))
         if matching is None:
             return rows
-        # The range reaches the Parquet scan, which skips the row groups outside it.
-        leading = matching.columns[0]
-        low, high = matching.agg(F.min(leading), F.max(leading)).first()
+        keys, leading = matching.distinct(), matching.columns[0]
+        count, low, high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        # The range lets the scan skip row groups, and a few keys spare the table a shuffle.
         in_range = rows.where(F.col(leading).between(low, high))
-        return in_range.join(matching.distinct(), matching.columns, "left_semi")
+        wanted = F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
+        return in_range.join(wanted, keys.columns, "left_semi").select(*rows.columns)
 
     def _path(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"
@@ -138,6 +144,6 @@ class TableStore:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, commit_no BIGINT, withdrawn BOOLEAN"
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*").limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         paths = [self._path(table, folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelflow.conventions import RATIO_COLUMNS, RATIO_HEADER_SUFFIX
 from panelflow.functions.csv_text import csv_cells, csv_records
+from panelflow.functions.evaluation import computed_once
 from panelflow.functions.numbers import as_number
 from panelflow.functions.text import strip
 
@@ -34,8 +35,7 @@ def inspect_ratio_files(files: DataFrame) -> DataFrame:
     fault = F.when(
         ~F.coalesce(F.array_contains("header", "year"), F.lit(False)), "no_year_column"
     ).when(F.exists("lines", _has_bad_year), "bad_year")
-    # As the output of a generator, the fault can be filtered on without splitting the text again.
-    return split.drop("records").withColumn("fault", F.explode(F.array(fault)))
+    return split.drop("records").withColumn("fault", computed_once(fault))
 
 
 def ratio_lines(inspected: DataFrame) -> DataFrame:

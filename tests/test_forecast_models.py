@@ -60,7 +60,9 @@ def test_forecasts_beat_last_years_values(spark, data_dir, usable, tmp_path):
 def test_forecasts_follow_a_jump_and_ignore_the_future():
     truth = smooth(8) * np.where(np.arange(96) >= 48, 2, 1)
     series = {"ended": truth[:72], "misleading": [*truth[:84], 1e9, None, 1e-3], "short": truth[:35]}
-    found = tuples(forecasting.forecast_year(usable_series(series), 2019), "reg_code", "sj_code", "forecast_gwh")
+    found = tuples(
+        forecasting.forecast_year(usable_series(series), 2019), "reg_code", "sj_code", "forecast_gwh"
+    )
     assert [gwh for *_, gwh in found] == pytest.approx(2 * list(truth[84:]))
 
 
@@ -106,7 +108,12 @@ def test_learned_february_weights_beat_the_fixed_one(spark, data_dir):
 
 
 def test_february_weights_ignore_later_years_and_feed_the_repair():
-    years = [("a", "wind", 2020, 100, 150), ("a", "wind", 2022, 1, 900), ("b", "wind", 2023, 0, 300), ("b", "solar", 2023, 0, 185)]
+    years = [
+        ("a", "wind", 2020, 100, 150),
+        ("a", "wind", 2022, 1, 900),
+        ("b", "wind", 2023, 0, 300),
+        ("b", "solar", 2023, 0, 185),
+    ]
     rows = [
         (code, energy, f"{year}{month}", True, float(cur), float(cum))
         for code, energy, year, january, total in years
@@ -145,7 +152,9 @@ def test_only_lasting_jumps_are_breaks():
         "rise": np.where(months >= 41, 1.6, 1),
         "rise and fall": np.where((months >= 30) & (months < 85), 2, 1),
     }
-    series = {code: smooth(10, 0.02) * noise.lognormal(0, 0.04, 120) * change for code, change in changes.items()}
+    series = {
+        code: smooth(10, 0.02) * noise.lognormal(0, 0.04, 120) * change for code, change in changes.items()
+    }
     assert tuples(breaks.level_breaks(usable_series(series)), "reg_code", "sj_code", "factor") == [
         ("rise", "201506", pytest.approx(1.6, rel=0.08)),
         ("rise and fall", "201407", pytest.approx(2, rel=0.08)),
@@ -174,13 +183,23 @@ def test_adjustment_removes_season_and_a_moving_holiday():
 def test_forecasts_add_up_over_regions_and_energies():
     links = [("top", None), ("silent", "top"), ("a", "silent"), ("b", "silent"), ("ring", "ring")]
     base = {("top", "wind"): 8, ("top", "generation"): 50, ("ring", "generation"): 1}
-    base |= {("a", "wind"): 6, ("a", "solar"): 3, ("a", "generation"): 7, ("b", "wind"): 4, ("b", "generation"): 20}
+    base |= {
+        ("a", "wind"): 6,
+        ("a", "solar"): 3,
+        ("a", "generation"): 7,
+        ("b", "wind"): 4,
+        ("b", "generation"): 20,
+    }
     forecasts = frame(
         "reg_code STRING, energy_type STRING, sj_code STRING, forecast_gwh DOUBLE",
         [(*series, "202401", float(gwh)) for series, gwh in base.items()],
     )
-    found = coherence.coherent_forecast(forecasts, region_tree(frame("reg_code STRING, parent_code STRING", links)))
-    table = found.groupBy("reg_code", "part", "parent_code").pivot("energy_type", ["generation", "wind", "solar"])
+    found = coherence.coherent_forecast(
+        forecasts, region_tree(frame("reg_code STRING, parent_code STRING", links))
+    )
+    table = found.groupBy("reg_code", "part", "parent_code").pivot(
+        "energy_type", ["generation", "wind", "solar"]
+    )
     assert tuples(table.sum("forecast_gwh")) == [
         ("a", "whole", "silent", 9, 6, 3),
         ("b", "whole", "silent", 20, 4, None),

@@ -18,7 +18,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_running_weights_continue_across_ranges():
     weights = {"large": [n % 5 for n in range(500)], "small": [3, 4]}
     rows = [(group, step, weight) for group in weights for step, weight in enumerate(weights[group])]
-    summed = ordering.with_weight_before(frame("group STRING, step INT, weight INT", rows), ["group"], ["step"], "weight")
+    summed = ordering.with_weight_before(
+        frame("group STRING, step INT, weight INT", rows), ["group"], ["step"], "weight"
+    )
     assert tuples(summed, "group", "step", "weight_before", "weight_total") == [
         (group, step, before, sum(values))
         for group, values in weights.items()

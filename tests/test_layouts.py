@@ -17,9 +17,12 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def named_rows(cells):
-    rows = [("wind", name, month, f"{int(month[4:])}月", "label", value, rank) for rank, (name, month, value) in enumerate(cells)]
-    schema = "energy_type STRING, reg_name STRING, sj_code STRING, sj_name STRING, zb_name STRING, value DOUBLE, rank INT"
-    return frame(schema, rows).withColumns(calendar_columns())
+    rows = [
+        ("wind", name, month, f"{int(month[4:])}月", "label", value, rank)
+        for rank, (name, month, value) in enumerate(cells)
+    ]
+    texts = "energy_type STRING, reg_name STRING, sj_code STRING, sj_name STRING, zb_name STRING"
+    return frame(f"{texts}, value DOUBLE, rank INT", rows).withColumns(calendar_columns())
 
 
 CELLS = [
@@ -68,19 +71,35 @@ def test_wide_table_holds_what_the_wide_files_hold(spark, data_dir):
     }
 
 
-def test_a_large_report_is_written_in_parts_that_join_to_the_same_file(spark, tmp_path):
+def test_a_large_report_is_written_in_parts_that_join_to_the_same_file(tmp_path):
     rows = named_rows([(f"region {n * 37 % 101}", f"20200{n % 3 + 1}", n / 7) for n in range(303)])
-    reports = frame("energy_type STRING, time_label STRING", [("wind", "2020"), ("solar", "2020")])
-    lines = layouts.wide_lines(rows, reports, ["energy_type"], "rank")
-    lines = materialize(lines.withColumn("report", F.col("energy_type")))
+    reports = frame("report STRING, time_label STRING", [("wind", "2020"), ("solar", "2020")])
+    lines = materialize(
+        layouts.wide_lines(rows.withColumn("report", F.lit("wind")), reports, ["report"], "rank")
+    )
 
     def write(**options):
         write_reports(lines, str(tmp_path), **options)
         parts = [path.read_bytes() for path in sorted((tmp_path / "report=wind").glob("part-*"))]
-        return parts, tuples(read_report_lines(spark, str(tmp_path)))
+        return parts, tuples(read_report_lines(reports, str(tmp_path)))
 
     parts, read_from_parts = write(part_bytes=1000)
     (whole,), read_whole = write()
     assert len(parts) > 5 and max(map(len, parts)) < 1200
     assert b"".join(parts) == whole
     assert read_from_parts == read_whole
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [" a ", " ", "#b", '"', '""', 'c"', "d\\", '\\"', ",", "null", "𠮷"],
+        ["a\nb", "c\r\nd", "\r", "\n", "e\x00\x01f"],
+    ],
+)
+def test_any_text_survives_a_long_export(tmp_path, texts):
+    given = [(text, "wind", "202001", text, 1e-7 / 3, text, text, text) for text in texts]
+    rows = frame(layouts.LONG_SCHEMA, given).withColumns({"report": F.lit("long"), "repeats": F.lit(1)})
+    reports = rows.select("report").distinct()
+    write_reports(layouts.long_lines(rows, reports, ["report"], "repeats"), str(tmp_path))
+    assert tuples(layouts.parse_long(read_report_lines(reports, str(tmp_path)), [])) == sorted(given)

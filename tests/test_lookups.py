@@ -44,7 +44,8 @@ def test_region_lines_survive_the_file_and_the_last_wins(spark, tmp_path):
 
 def test_ratio_files_are_judged_one_by_one(spark, tmp_path):
     texts = [
-        f'{BYTE_ORDER_MARK}note,coal_IME_ratio,"year",coal_IME_ratio\r\n\r\n"a,\n""b""", 1.5 ,\t99 ,7,8\r\n,x,99',
+        f'{BYTE_ORDER_MARK}note,coal_IME_ratio,"year",coal_IME_ratio\r\n\r\n'
+        '"a,\n""b""", 1.5 ,\t99 ,7,8\r\n,x,99',
         "year,wind_IME_ratio\n2020\n",
         "year,wind_IME_ratio\n",
         "year\n2020\n2020.0\n",

@@ -30,7 +30,14 @@ def test_the_archive_is_reduced_before_it_is_shuffled_by_series(plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["energy_mix", "period_totals", "series_gaps", "outlier_months", "seasonal_profiles", "detect_level_breaks"],
+    [
+        "energy_mix",
+        "period_totals",
+        "series_gaps",
+        "outlier_months",
+        "seasonal_profiles",
+        "detect_level_breaks",
+    ],
 )
 def test_analyses_within_a_series_or_region_add_no_shuffle(plan_of, name):
     assert len(shuffle_keys(plan_of(name))) == 2

@@ -26,8 +26,12 @@ CASES = {
         [100, -1100, 85.00000000000001],
     ),
     "a later zero stands": ([(202002, 85, 185), (202003, 0, 300)], [85, 0]),
-    "a null total restarts": ([(202003, 115, 300), (202004, None, None), (202005, None, 500)], [115, None, 500]),
-    "an absent total is skipped": ([(202003, 115, 300), (202004, 90, ABSENT), (202005, None, 500)], [115, 90, 200]),
+    "a null total restarts": (
+        [(202003, 115, 300), (202004, None, None), (202005, None, 500)], [115, None, 500]
+    ),
+    "an absent total is skipped": (
+        [(202003, 115, 300), (202004, 90, ABSENT), (202005, None, 500)], [115, 90, 200]
+    ),
     "no February, no January": ([(202001, None, 0), (202002, None, None)], [None, None]),
     "no month is added": ([(202002, None, 185)], [185]),
     "the repair ignores January's total": ([(202001, 0, 120), (202002, 0, 185)], [100, 85]),
@@ -39,7 +43,9 @@ CASES = {
     "the zero tolerance is inclusive": ([(202001, 1e-12, 0), (202002, 2e-12, 185)], [100, 2e-12]),
     "filling accepts a negative total": ([(202001, None, 0), (202002, 0, -185)], [-99.99999999999999, 0]),
     "an absent January total is not filled": ([(202001, None, ABSENT), (202002, None, 185)], [100, 185]),
-    "another year's February doesn't count": ([(201901, 0, 0), (202002, 85, 185), (202101, 0, 0)], [0, 85, 0]),
+    "another year's February doesn't count": (
+        [(201901, 0, 0), (202002, 85, 185), (202101, 0, 0)], [0, 85, 0]
+    ),
 }
 
 

@@ -28,7 +28,9 @@ def tables(spark, tmp_path_factory):
         [node(CUR, "202001", 0), node(CUR, "202002", 0), node(CUM, "202002", 185), node(CUR, "202010", None)],
         {"202001": "", "202002": "2020年2月", "202010": "2020年10月"},
     )
-    plain = body([node(CUR, "202002", 0.1 + 0.2), node(CUR, "202003", 0), node(CUR, "202401", 9)], {"202003": "3, 月"})
+    plain = body(
+        [node(CUR, "202002", 0.1 + 0.2), node(CUR, "202003", 0), node(CUR, "202401", 9)], {"202003": "3, 月"}
+    )
     answers = {"150000": split, "01": plain, "02": body([node(CUR, "202002", None)]), "03": plain}
     responses = [
         response(10 * run_id + index, text, run_id=run_id, reg_code=code)
@@ -54,7 +56,12 @@ def tables(spark, tmp_path_factory):
         run(7, "甲", "coal,wind"),
         run(8, AWKWARD, layout="vertical", time_value=""),
     ]
-    regions = [(1, "150000", "甲", None), (2, "01", AWKWARD, None), (3, "02", "空", None), (4, "03", "甲 蒙东", None)]
+    regions = [
+        (1, "150000", "甲", None),
+        (2, "01", AWKWARD, None),
+        (3, "02", "空", None),
+        (4, "03", "甲 蒙东", None),
+    ]
     return write_tables(
         tmp_path_factory.mktemp("reports"),
         report_runs=runs,
@@ -144,7 +151,11 @@ def test_long_file_repeats_a_name_as_often_as_it_is_listed(exported):
 
 
 def test_reports_without_data_keep_their_headers(exported):
-    assert records(exported[0], "run3-wind-2011_2023-WIDE") == [["指标"], ["数据库：分省月度数据"], ["时间：2011-2023"]]
+    assert records(exported[0], "run3-wind-2011_2023-WIDE") == [
+        ["指标"],
+        ["数据库：分省月度数据"],
+        ["时间：2011-2023"],
+    ]
     assert records(exported[0], "run8-wind--VERTICAL") == [["Year", "Month"]]
     assert len(report_files(exported[0])) == 5
 
@@ -160,7 +171,9 @@ def test_reports_without_data_keep_their_headers(exported):
 def test_files_read_back_equal(exported, tables, kind, parse, keys, statement):
     root, _, outputs = exported
     lines = delivery.read_exported(outputs.where(F.col("kind") == kind), str(root))
-    assert_matches_sql(parse(lines.withColumn("line_no", F.col("line_no").cast("int")), keys), statement, tables)
+    assert_matches_sql(
+        parse(lines.withColumn("line_no", F.col("line_no").cast("int")), keys), statement, tables
+    )
 
 
 def test_a_single_run_fails_with_its_first_fault(spark, tables):
@@ -171,7 +184,9 @@ def test_a_single_run_fails_with_its_first_fault(spark, tables):
 def test_a_request_is_answered_from_stored_responses(spark, tables):
     rows = queries.regional_report(spark, tables, regions="甲", energies="wind", end_month="202001")
     # February is cut before the repair, so January stays unknown.
-    assert tuples(rows, "zone", "sj_code", "value") == [(zone, "202001", 0) for zone in ("east", "west", "whole")]
+    assert tuples(rows, "zone", "sj_code", "value") == [
+        (zone, "202001", 0) for zone in ("east", "west", "whole")
+    ]
 
 
 def test_delivery_resumes_after_any_stop(inputs, tables, exported, tmp_path, monkeypatch):

@@ -59,7 +59,11 @@ def test_status_is_judged_before_the_body_and_copies_count_once():
     statuses = [None, 399, 400, 599, 600]
     rows = [response(number, body(), http_status=status) for number, status in enumerate(statuses)]
     rejected = responses.rejected_responses(frame("responses", rows * 2))
-    assert tuples(rejected, "response_id", "reason") == [(0, "no_answer"), (2, "http_error"), (3, "http_error")]
+    assert tuples(rejected, "response_id", "reason") == [
+        (0, "no_answer"),
+        (2, "http_error"),
+        (3, "http_error"),
+    ]
 
 
 def test_all_four_encodings_give_the_same_nodes():
@@ -74,7 +78,15 @@ def test_all_four_encodings_give_the_same_nodes():
 def test_malformed_nodes_keep_their_place():
     repeated = node(CUR, "202001", " +1.5 ")
     repeated["wds"] += [7, {"wdcode": "sj", "valuecode": 202002}]
-    nodes = [None, 3, {"data": 4, "wds": "x"}, {"data": None}, node(CUR, None, True), repeated, node("a", 1, "1d")]
+    nodes = [
+        None,
+        3,
+        {"data": 4, "wds": "x"},
+        {"data": None},
+        node(CUR, None, True),
+        repeated,
+        node("a", 1, "1d"),
+    ]
     flat = responses.flatten_datanodes(accepted(body(nodes), '{"returndata": {"datanodes": {"a": 1}}}'))
     assert tuples(flat, "node_pos", "zb_code", "sj_code", "value") == [
         *[(position, None, None, None) for position in range(4)],

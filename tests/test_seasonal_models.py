@@ -27,14 +27,19 @@ def polished(values):
 
 def test_median_polish_uses_only_complete_years():
     noise = np.random.default_rng(1)
-    series = {code: list(noise.uniform(1, 9, 12 * years)) for code, years in {"a": 3, "b": 5, "c": 3, "d": 3}.items()}
+    series = {
+        code: list(noise.uniform(1, 9, 12 * years))
+        for code, years in {"a": 3, "b": 5, "c": 3, "d": 3}.items()
+    }
     series["b"][14] = series["d"][0] = None
     fit = seasons.robust_seasonal_fit(seasons.complete_years(usable_series(series)))
     found = tuples(fit, "reg_code", "sj_code", "gwh", "surprise")
 
     used = [series["a"], series["b"][:12] + series["b"][24:], series["c"]]
     assert [row[2] for row in found] == [value for values in used for value in values]
-    assert [row[3] for row in found] == pytest.approx([factor for values in used for factor in polished(values)])
+    assert [row[3] for row in found] == pytest.approx(
+        [factor for values in used for factor in polished(values)]
+    )
     assert [row[1] for row in found[47:49]] == ["201212", "201401"]
 
 
@@ -53,7 +58,9 @@ def test_balancing_meets_both_margins_by_row_and_column_factors():
     targets["negative"][3] = -1
 
     def reported(by_source):
-        return dict(zip(["thermal", "wind", "solar", "generation"], [*by_source[:3], by_source.sum()], strict=True))
+        return dict(
+            zip(["thermal", "wind", "solar", "generation"], [*by_source[:3], by_source.sum()], strict=True)
+        )
 
     rows = [
         (code, energy, f"2020{month + 1:02}", gwh, reported(targets[code])[energy] if month == 11 else None)
@@ -96,7 +103,11 @@ def test_neighbours_are_exact_across_boxes_and_crowds():
     wind = 1 / 12 + season + noise.normal(0, 0.002, (300, 12))
     wind[:100] = wind[0]
     profiles = {"wind": wind, "solar": wind[-3:], "thermal": wind[:1]}
-    rows = [(f"{n:03}", energy, list(point)) for energy, points in profiles.items() for n, point in enumerate(points)]
+    rows = [
+        (f"{n:03}", energy, list(point))
+        for energy, points in profiles.items()
+        for n, point in enumerate(points)
+    ]
     found = neighbours.nearest_profiles(frame(POINTS, rows), box_size=45).toPandas()
 
     assert found.groupby(["energy_type", "reg_code"]).ngroups == 303
@@ -124,7 +135,8 @@ def test_clusters_beat_the_peak_quarters_and_are_settled(spark, data_dir, tmp_pa
         assert list(members.cluster_id.unique()) == [0, 1, 2, 3]
         assert list(members.distance) == pytest.approx(distances[range(len(points)), members.cluster_id])
         assert (distances.argmin(axis=1) == members.cluster_id).mean() >= 0.98
-        assert (members.distance**2).sum() <= ((points - points.groupby(quarters).transform("mean")) ** 2).sum(axis=1).sum()
+        from_quarter_means = (points - points.groupby(quarters).transform("mean")).to_numpy()
+        assert (members.distance**2).sum() <= (from_quarter_means**2).sum()
         assert np.stack(stored[stored.energy_type == energy].mean_profile) == pytest.approx(means)
 
 

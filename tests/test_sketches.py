@@ -25,7 +25,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     groups = dict(list(rows.groupby(["energy_type", "fetch_month"])))
     groups |= {(energy, "all"): group for energy, group in rows.groupby("energy_type")}
 
-    found = {(row.energy_type, row.fetch_month): row for row in approx_distinct_cells(spark, data_dir).collect()}
+    found = {
+        (row.energy_type, row.fetch_month): row for row in approx_distinct_cells(spark, data_dir).collect()
+    }
     assert found.keys() == groups.keys()
     for key, group in groups.items():
         cells = len(group[["reg_code", "zb_code", "sj_code"]].drop_duplicates())

@@ -11,7 +11,19 @@ from panelflow.plans.dataset import Dataset
 from panelflow.sinks.table_store import TableStore
 from panelflow.streaming import observations, responses
 from panelflow.streaming.runtime import read_stream
-from tests.builders import CUM, CUR, arrow_table, at, body, node, observation, response, run, tuples, write_tables
+from tests.builders import (
+    CUM,
+    CUR,
+    arrow_table,
+    at,
+    body,
+    node,
+    observation,
+    response,
+    run,
+    tuples,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -49,9 +61,10 @@ def shuffled_archive():
     for fetch_id in range(30):
         fetch = {"fetched_at": at(chance.randrange(9)), "reg_code": chance.choice(["150000", "01", "09"])}
         for node_pos in range(8):
-            cell = chance.choice([CUR, CUM]), chance.choice(["201912", "202001", "202002", "202003", "202013"])
+            indicator = chance.choice([CUR, CUM])
+            month = chance.choice(["201912", "202001", "202002", "202003", "202013"])
             value = chance.choice([None, "n/a", 0, 100, 103, 120, 185])
-            rows.append(observation(fetch_id, node_pos, *cell, value, **fetch))
+            rows.append(observation(fetch_id, node_pos, indicator, month, value, **fetch))
     rows += chance.sample(rows, 30)
     chance.shuffle(rows)
     return rows[:40], rows[40:45], rows[45:]
@@ -75,7 +88,9 @@ def test_latest_cells(feed):
         cells = feed.store.read(observations.LATEST_CELLS)
         return cells.select("*", "precedence.fetched_at", "precedence.fetch_id").drop("precedence")
 
-    assert_right_after_each_batch(feed, lambda data: observations.start_latest_cells, read, "stream_latest_observations")
+    assert_right_after_each_batch(
+        feed, lambda data: observations.start_latest_cells, read, "stream_latest_observations"
+    )
 
 
 def test_zone_series(feed):
@@ -83,20 +98,26 @@ def test_zone_series(feed):
         lookups = {"catalog": data.catalog, "regions": data.regions, "ratios": data.split_ratios}
         return partial(observations.start_zone_series, **lookups)
 
-    assert_right_after_each_batch(feed, start, partial(feed.store.read, observations.ZONE_SERIES), "split_region")
+    assert_right_after_each_batch(
+        feed, start, partial(feed.store.read, observations.ZONE_SERIES), "split_region"
+    )
 
 
 def test_revision_alerts(feed):
     def start(data):
         return partial(observations.start_revision_alerts, catalog=data.catalog)
 
-    assert_right_after_each_batch(feed, start, partial(feed.store.read, observations.ALERTS), "stream_revision_alerts")
+    assert_right_after_each_batch(
+        feed, start, partial(feed.store.read, observations.ALERTS), "stream_revision_alerts"
+    )
 
 
 def test_an_alert_is_withdrawn_when_a_late_row_disqualifies_its_reading(spark, feed, tmp_path):
     catalog = Dataset(spark, write_tables(tmp_path / "data")).catalog
     start = partial(observations.start_revision_alerts, catalog=catalog)
-    feed.deliver(start, observations=[observation(1, 0, CUR, "202003", 100), observation(2, 1, CUR, "202003", 200)])
+    feed.deliver(
+        start, observations=[observation(1, 0, CUR, "202003", 100), observation(2, 1, CUR, "202003", 200)]
+    )
     assert tuples(feed.store.read(observations.ALERTS), "factor") == [(2,)]
     feed.deliver(start, observations=[observation(2, 0, CUR, "202003", 0)])
     assert tuples(feed.store.read(observations.ALERTS)) == []
@@ -115,7 +136,9 @@ def test_late_responses_correct_past_days(feed):
     first = [response(1, "风", fetched_at=at(-1)), response(2, None, fetched_at=at(days=400))]
     feed.deliver(responses.start_daily_health, responses=first)
     feed.forget_last_batch()
-    feed.deliver(responses.start_daily_health, responses=[*first, response(3, '{"returndata":{}}', fetched_at=at(-2))])
+    feed.deliver(
+        responses.start_daily_health, responses=[*first, response(3, '{"returndata":{}}', fetched_at=at(-2))]
+    )
     assert tuples(feed.store.read(responses.DAILY_HEALTH)) == [
         (at(-1).date(), "wind", 2, 1, 0, 1, 20),
         (at(days=400).date(), "wind", 1, 0, 1, 0, 0),

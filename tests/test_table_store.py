@@ -82,7 +82,9 @@ def test_merging_replaces_only_with_figures_that_are_not_older(store):
 
 def test_a_revised_total_changes_months_that_were_not_fetched(store):
     def apply(*rows):
-        changes = series_table.apply_fetches(store, frame("observations", rows), frame("energy_catalog", CATALOG))
+        changes = series_table.apply_fetches(
+            store, frame("observations", rows), frame("energy_catalog", CATALOG)
+        )
         return tuples(changes, "sj_code", "change", "old_value", "new_value")
 
     apply(
