@@ -32,7 +32,7 @@ CHANGES = Table("changes", f"{_MONTH}, change STRING, old_value DOUBLE, new_valu
 
 def storable_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The archive rows that reconciling uses, in the columns of ``FIGURES``."""
-    figures = select_measures(candidate_figures(observations), catalog)
+    figures = candidate_figures(select_measures(observations, catalog))
     return figures.select(*FIGURES.key, "precedence", "value", "sj_name")
 
 
@@ -40,7 +40,7 @@ def reconcile_touched(store: TableStore, figures: DataFrame, with_labels: bool =
     """Within a commit, store new figures and return the reconciled series they belong to."""
     arrived = store.write(FIGURES, keep_last(figures, FIGURES.key, [FIGURES.order]))
     known = store.versions(FIGURES, matching=arrived.select(*SERIES)) if store.commits() else arrived
-    return reconcile(align_measures(known, with_labels=with_labels))
+    return reconcile(align_measures(known, with_labels=with_labels, partition_by=SERIES))
 
 
 def apply_fetches(store: TableStore, observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def impute_months(
 
 
 def median_errors(cases: DataFrame, actual: str, **predictions: str) -> DataFrame:
-    """Per energy, the number of ``cases`` and each prediction column's median relative error.
+    """Per energy and for ``all``, the number of ``cases`` and each prediction's median relative error.
 
     Medians come from mergeable sketches and are within a ten-thousandth of the true rank.
     """
@@ -121,4 +121,5 @@ def median_errors(cases: DataFrame, actual: str, **predictions: str) -> DataFram
         for name, column in predictions.items()
     ]
     comparable = cases.dropna(subset=[actual, *predictions.values()])
-    return comparable.groupBy("energy_type").agg(F.count("*").alias("cases"), *errors)
+    report = comparable.rollup("energy_type").agg(F.count("*").alias("cases"), *errors)
+    return report.fillna({"energy_type": "all"})

@@ -30,7 +30,8 @@ def _position() -> Column:
 
     def along(weights: Column, axis: Column) -> Column:
         jitter = F.hash("reg_code", axis) * (_JITTER / 2**31)
-        return array_sum(F.zip_with("profile", weights, lambda share, weight: share * weight)) + jitter
+        terms = F.zip_with("profile", weights, lambda share, weight: F.nanvl(share, F.lit(0.0)) * weight)
+        return array_sum(terms) + jitter
 
     return F.transform(F.lit(hartley_basis), along)
 

@@ -30,13 +30,17 @@ def by_month(keys: Sequence[str] = SERIES) -> WindowSpec:
 
 
 def align_measures(
-    figures: DataFrame, keys: Sequence[str] = SERIES, with_labels: bool = False
+    figures: DataFrame,
+    keys: Sequence[str] = SERIES,
+    with_labels: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Put each month's winning ``cur`` and ``cum`` side by side.
 
     ``figures`` has ``sj_code``, ``measure``, ``value`` and ``precedence``, with any number of rows
     per cell. ``has_cur`` and ``has_cum`` tell an absent cell from a null one. ``with_labels``
-    keeps ``sj_name``, which otherwise stays out of the shuffle.
+    keeps ``sj_name``, which otherwise stays out of the shuffle. ``partition_by`` makes the shuffle
+    that later windows need happen here, where the rows are narrowest.
     """
     figure = F.struct("precedence.*", "value", *(["sj_name"] if with_labels else []))
     sides = figures.select(
@@ -54,11 +58,11 @@ def align_measures(
         "has_cum": cum.isNotNull(),
         "cur": cur["value"],
         "cum": cum["value"],
-        **calendar_columns(),
     }
     if with_labels:
         columns["sj_name"] = F.coalesce(cur, cum)["sj_name"]
-    return winners.withColumns(columns)
+    aligned = winners.withColumns(columns)
+    return (aligned.repartition(*partition_by) if partition_by else aligned).withColumns(calendar_columns())
 
 
 def convert_units(aligned: DataFrame, unit_factor: float) -> DataFrame:

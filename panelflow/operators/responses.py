@@ -1,5 +1,7 @@
 """From the service's JSON bodies to typed payloads and labelled observations."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ PAYLOAD_MEMBERS = {
 # Reasons for a rejection that mean the service gave no usable answer at all.
 UNREACHABLE_REASONS = ("no_answer", "http_error")
 
+_END_MARK = uuid.uuid4().hex
 _VALUE = "$[0]"
 _RETURNDATA = "$[0].returndata"
 
@@ -26,11 +29,10 @@ def _with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add a variant that holds the JSON value of ``text`` at ``_VALUE``; null unless it is one.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array that ends with the text's hash, and counts only if the hash comes second.
+    element of an array that ends with a mark, and counts only if the mark comes second.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    intact = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     return rows.withColumn(name, sealed).withColumn(name, F.when(intact, F.col(name)))
 
 

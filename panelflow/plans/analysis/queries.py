@@ -11,7 +11,7 @@ from panelflow.session import materialize
 
 def month_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each energy's month columns in both orders, exposing blank or conflicting headings."""
-    return pivots.month_axis(Dataset(spark, data_dir).aligned(with_labels=True))
+    return pivots.month_axis(Dataset(spark, data_dir).aligned(with_labels=True, partition_by=()))
 
 
 def pivot_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The tables of one data folder, and the relations that most queries start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.conventions import SERIES
 from panelflow.functions.months import month_of
 from panelflow.jobs.reporting import ReportInputs
 from panelflow.operators.cells import candidate_figures
@@ -72,17 +74,19 @@ class Dataset:
     @cached_property
     def figures(self) -> DataFrame:
         """The archive's monthly values and year-to-date totals, from all fetches."""
-        return select_measures(candidate_figures(self.observations), self.catalog)
+        return candidate_figures(select_measures(self.observations, self.catalog))
 
-    def aligned(self, months: Column | None = None, with_labels: bool = False) -> DataFrame:
+    def aligned(
+        self, months: Column | None = None, with_labels: bool = False, partition_by: Sequence[str] = SERIES
+    ) -> DataFrame:
         """The two measures in force per series and month, for all or some ``months``."""
         figures = self.figures if months is None else self.figures.where(months)
-        return align_measures(figures, with_labels=with_labels)
+        return align_measures(figures, with_labels=with_labels, partition_by=partition_by)
 
     @cached_property
     def totals(self) -> DataFrame:
         """The year-to-date totals in force, each with the February total of its year."""
-        totals = align_measures(self.figures.where(F.col("measure") == "cum"))
+        totals = align_measures(self.figures.where(F.col("measure") == "cum"), partition_by=SERIES)
         return attach_feb_cumulative(totals)
 
     @cached_property
@@ -113,7 +117,7 @@ class Dataset:
     @cached_property
     def usable_by_region(self) -> DataFrame:
         """``usable``, partitioned so that comparing a region's energies needs no further shuffle."""
-        return correct(self.aligned().repartition("reg_code")).where("usable")
+        return correct(self.aligned(partition_by=["reg_code"])).where("usable")
 
     @cached_property
     def report_inputs(self) -> ReportInputs:

@@ -94,7 +94,7 @@ def learn_feb_weight(
 
 def learned_weight_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected series, with January and February shared out by each series' learned weight."""
-    aligned = materialize(Dataset(spark, data_dir).aligned())
+    aligned = materialize(Dataset(spark, data_dir).aligned(partition_by=()))
     weighted = feb_weights.with_feb_weights(aligned, feb_weights.learn_feb_weights(_januaries(aligned)))
     series = correct(weighted, feb_weight=F.col("feb_weight"))
     return series.select(*SERIES, "sj_code", "gwh", "method", "usable", "feb_weight")

@@ -49,7 +49,7 @@ def align_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of each month's two measures say nothing, because they are absent, null or zero."""
     flags = [is_missing(F.col(measure)).alias(f"{measure}_missing") for measure in ("cur", "cum")]
-    return Dataset(spark, data_dir).aligned().select(*_MONTH, "cur", "cum", *flags)
+    return Dataset(spark, data_dir).aligned(partition_by=()).select(*_MONTH, "cur", "cum", *flags)
 
 
 def fill_jan_cumulative(
@@ -140,7 +140,7 @@ def split_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _aligned_with_ratios(data: Dataset) -> tuple[DataFrame, DataFrame]:
     ratios = materialize(data.uploaded_ratios)
-    return splits.regions_with_ratios(data.aligned(), ratios), ratios
+    return splits.regions_with_ratios(data.aligned(partition_by=()), ratios), ratios
 
 
 def split_listed_regions(spark: SparkSession, data_dir: str) -> DataFrame:

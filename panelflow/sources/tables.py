@@ -29,9 +29,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan an input table with its declared schema."""
+    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:

@@ -94,6 +94,6 @@ def start_revision_alerts(
         changes = factors.join(standing, list(ALERTS.key), "left").where(is_alert | F.col("was_alert"))
         store.write(ALERTS, changes, withdrawn=~is_alert)
 
-    figures = select_measures(candidate_figures(observations), catalog)
+    figures = candidate_figures(select_measures(observations, catalog))
     reported = figures.where((F.col("measure") == "cur") & F.col("value").isNotNull())
     return start_committing(reported.select(*READING, "node_pos", "value"), root, refresh, interval)

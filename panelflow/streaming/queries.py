@@ -1,4 +1,7 @@
-"""Each streaming job, replayed over the stored tables of a folder. Returns the table it keeps."""
+"""Each streaming job, replayed over the stored tables of a folder. Returns the table it keeps.
+
+Called again with the same ``out_dir``, a job resumes with the table it has kept so far.
+"""
 
 from functools import partial
 
@@ -7,66 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from panelflow.conventions import CELL
 from panelflow.jobs.loading import OBSERVATIONS
 from panelflow.plans.dataset import Dataset
-from panelflow.session import new_folder
-from panelflow.sinks.table_store import TableStore
 from panelflow.streaming import observations, responses
 from panelflow.streaming.runtime import replay
 
 
-def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten responses into the observation table as they arrive, and quarantine the bad ones."""
-    root = new_folder(spark, "ingest")
-    replay(spark, data_dir, ["responses"], partial(responses.start_ingest, root=root))
-    return TableStore(spark, root).read(OBSERVATIONS)
+    return replay(spark, data_dir, ["responses"], responses.start_ingest, out_dir).read(OBSERVATIONS)
 
 
-def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the figure in force for each cell while fetches arrive."""
-    root = new_folder(spark, "latest-cells")
-    replay(spark, data_dir, ["observations"], partial(observations.start_latest_cells, root=root))
-    cells = TableStore(spark, root).read(observations.LATEST_CELLS)
+    store = replay(spark, data_dir, ["observations"], observations.start_latest_cells, out_dir)
+    cells = store.read(observations.LATEST_CELLS)
     return cells.select(*CELL, "value", "precedence.fetched_at", "precedence.fetch_id")
 
 
-def stream_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the named, repaired and split monthly series current while figures are revised."""
-    data, root = Dataset(spark, data_dir), new_folder(spark, "zone-series")
+    data = Dataset(spark, data_dir)
     start = partial(
-        observations.start_zone_series,
-        catalog=data.catalog,
-        regions=data.regions,
-        ratios=data.split_ratios,
-        root=root,
+        observations.start_zone_series, catalog=data.catalog, regions=data.regions, ratios=data.split_ratios
     )
-    replay(spark, data_dir, ["observations"], start)
-    return TableStore(spark, root).read(observations.ZONE_SERIES)
+    return replay(spark, data_dir, ["observations"], start, out_dir).read(observations.ZONE_SERIES)
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a list of the monthly figures that have moved over five percent since first fetched."""
-    data, root = Dataset(spark, data_dir), new_folder(spark, "alerts")
-    start = partial(observations.start_revision_alerts, catalog=data.catalog, root=root)
-    replay(spark, data_dir, ["observations"], start)
-    return TableStore(spark, root).read(observations.ALERTS)
+    start = partial(observations.start_revision_alerts, catalog=Dataset(spark, data_dir).catalog)
+    return replay(spark, data_dir, ["observations"], start, out_dir).read(observations.ALERTS)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of good and failed responses per energy."""
-    root = new_folder(spark, "health")
-    replay(spark, data_dir, ["responses"], partial(responses.start_daily_health, root=root))
-    return TableStore(spark, root).read(responses.DAILY_HEALTH)
+    store = replay(spark, data_dir, ["responses"], responses.start_daily_health, out_dir)
+    return store.read(responses.DAILY_HEALTH)
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group failed responses into outages, to tell a blocked source from single faults."""
-    root = new_folder(spark, "bursts")
-    replay(spark, data_dir, ["responses"], partial(responses.start_failure_bursts, root=root))
-    return TableStore(spark, root).read(responses.BURSTS)
+    store = replay(spark, data_dir, ["responses"], responses.start_failure_bursts, out_dir)
+    return store.read(responses.BURSTS)
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match arriving responses to arriving runs, and tell when a run has all it needs."""
-    data, root = Dataset(spark, data_dir), new_folder(spark, "progress")
-    start = partial(responses.start_run_progress, codes=data.region_codes, root=root)
-    replay(spark, data_dir, ["report_runs", "responses"], start)
-    return TableStore(spark, root).read(responses.RUN_PROGRESS)
+    start = partial(responses.start_run_progress, codes=Dataset(spark, data_dir).region_codes)
+    return replay(spark, data_dir, ["report_runs", "responses"], start, out_dir).read(responses.RUN_PROGRESS)

@@ -1,5 +1,8 @@
 """Reading a folder as a stream, committing each batch exactly once, and replaying stored tables."""
 
+import math
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from panelflow import filesystem
 from panelflow.session import apply_defaults, new_folder
 from panelflow.sinks.table_store import TableStore
-from panelflow.sources.tables import SCHEMAS, read_table
+from panelflow.sources.tables import SCHEMAS, read_table, table_path
 
+# From this many files on, a table gives several batches without being copied.
+_STREAM_IN_PLACE_FILES = 16
 
-def read_stream(spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = 2**38) -> DataFrame:
+
+def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 2000) -> DataFrame:
     """The Parquet files that arrive below ``inbox``, with the declared schema of ``table``."""
     reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
 def start_committing(
@@ -50,34 +56,48 @@ def start_committing(
     )
 
 
+def _cut_into_deliveries(rows: DataFrame, path: str, deliveries: int) -> None:
+    """Write a table as consecutive ranges of its first column, an id given on arrival."""
+    arrival = F.col(rows.columns[0]).cast("double")
+    first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()
+    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
     tables: Sequence[str],
     start: Callable[..., StreamingQuery],
+    root: str | None = None,
     deliveries: int = 3,
-) -> None:
-    """Feed stored tables through a streaming job, whole and in order of arrival, as a backfill.
+) -> TableStore:
+    """Feed stored tables whole through a streaming job, as a backfill; return the job's store.
 
-    ``start`` takes a stream per table. It is started after each delivery and resumes from where
-    it stopped after the one before.
+    ``start`` takes a stream per table and the ``root``. A table of many files is streamed where it
+    lies. A smaller one is cut into deliveries that enter ``<root>/inbox`` one at a time, and the job
+    stops after each and resumes for the next. Rows that the job has seen before change nothing.
     """
-    folder = new_folder(spark, "replay")
-    waiting = {}
+    root = root or new_folder(spark, "stream")
+    waiting_room = f"{root}/waiting/{uuid.uuid4()}"
+    streams, waiting = [], defaultdict(list)
     for table in tables:
         rows = read_table(spark, data_dir, table)
-        arrival = F.col(rows.columns[0]).cast("double")
-        first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()
-        delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/{table}")
-        names = filesystem.list_names(spark, f"{folder}/{table}")
-        waiting[table] = {name for name in names if name.startswith("delivery=")}
-        filesystem.make_folder(spark, f"{folder}/inbox/{table}")
-    filesystem.discard_at_exit(spark, folder)
-
-    streams = [read_stream(spark, f"{folder}/inbox/{table}", table) for table in tables]
-    for name in sorted(set().union(*waiting.values())):
-        for table in tables:
-            if name in waiting[table]:
-                filesystem.move(spark, f"{folder}/{table}/{name}", f"{folder}/inbox/{table}/{name}")
-        start(*streams).awaitTermination()
+        if len(rows.inputFiles()) >= _STREAM_IN_PLACE_FILES:
+            files_per_batch = math.ceil(len(rows.inputFiles()) / deliveries)
+            streams.append(read_stream(spark, table_path(data_dir, table), table, files_per_batch))
+            continue
+        _cut_into_deliveries(rows, f"{waiting_room}/{table}", deliveries)
+        for name in filesystem.list_names(spark, f"{waiting_room}/{table}"):
+            if name.startswith("delivery="):
+                waiting[name].append(table)
+        filesystem.make_folder(spark, f"{root}/inbox/{table}")
+        streams.append(read_stream(spark, f"{root}/inbox/{table}", table))
+
+    for name in sorted(waiting):
+        for table in waiting[name]:
+            filesystem.move(spark, f"{waiting_room}/{table}/{name}", f"{root}/inbox/{table}/{uuid.uuid4()}")
+        start(*streams, root=root).awaitTermination()
+    if not waiting:
+        start(*streams, root=root).awaitTermination()
+    return TableStore(spark, root)

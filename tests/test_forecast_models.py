@@ -54,7 +54,7 @@ def test_forecasts_beat_last_years_values(spark, data_dir, usable, tmp_path):
     found = forecasts.toPandas()
     assert len(found) == len(expected) and found.forecast_gwh.between(0, np.inf, "neither").all()
     assert median_error(found, "forecast_gwh") < 0.6 * median_error(found, "naive_gwh")
-    assert spark.read.parquet(str(tmp_path / "errors")).where("error < naive_error").count() == 4
+    assert spark.read.parquet(str(tmp_path / "errors")).where("error < naive_error").count() == 5
 
 
 def test_forecasts_follow_a_jump_and_ignore_the_future():

@@ -10,6 +10,7 @@ from panelflow.jobs import loading
 from panelflow.plans.dataset import Dataset
 from panelflow.sinks.table_store import TableStore
 from panelflow.streaming import observations, responses
+from panelflow.streaming.queries import stream_ingest_responses
 from panelflow.streaming.runtime import read_stream
 from tests.builders import (
     CUM,
@@ -171,3 +172,18 @@ def test_responses_may_come_before_their_run(spark, feed, tmp_path):
     assert waiting == [(1, 2, 1, 1, None), (2, 0, 0, 0, None)]
     late = [response(4, body(), energy_type="solar"), response(2, body()), response(9, body(), reg_code="77")]
     assert deliver([], late) == [(1, 2, 2, 1, at(4)), (2, 0, 0, 0, None)]
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_resumed(spark, tmp_path):
+    def add_responses_and_replay(ids):
+        for response_id in ids:
+            rows = [response(response_id, body([node(CUR, "202003", response_id)]))]
+            pq.write_table(arrow_table("responses", rows), table / f"{response_id}.parquet")
+        return tuples(stream_ingest_responses(spark, str(tmp_path), str(tmp_path / "out")), "value")
+
+    table = tmp_path / "responses.parquet"
+    table.mkdir()
+    assert add_responses_and_replay(range(18)) == [(value,) for value in range(18)]
+    assert add_responses_and_replay([18]) == [(value,) for value in range(19)]
+    assert len(TableStore(spark, str(tmp_path / "out")).commits()) == 4
+    assert not (tmp_path / "out" / "inbox").exists()
