@@ -13,7 +13,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joined in the JVM, because fetching the entries one by one is slow for a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\n")
+    return sorted(path.rsplit("/", 1)[1] for path in listing.splitlines())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -18,8 +18,9 @@ OBSERVATIONS = Table(
     "observations",
     "response_id BIGINT, node_pos INT, fetched_at TIMESTAMP, reg_code STRING, energy_type STRING,"
     " zb_code STRING, zb_name STRING, sj_code STRING, sj_name STRING, value DOUBLE",
+    compacted=False,
 )
-QUARANTINE = Table("quarantine", f"{SCHEMAS['responses']}, reason STRING")
+QUARANTINE = Table("quarantine", f"{SCHEMAS['responses']}, reason STRING", compacted=False)
 LOADED = Table(
     "loaded", "response_id BIGINT, energy_type STRING, reg_code STRING, reason STRING, nodes INT"
 )

@@ -82,6 +82,11 @@ class CheckedRuns:
     requests: DataFrame
     checks: DataFrame
 
+    def with_run_ids(self, test: Column) -> "CheckedRuns":
+        """Only the runs whose ``run_id`` passes a test."""
+        tables = (self.accepted, self.requests, self.checks)
+        return CheckedRuns(self.inputs.with_run_ids(test), *(table.where(test) for table in tables))
+
     def verdicts(self) -> DataFrame:
         """The ``status`` of every report, and the region name that is the ``culprit``, if any."""
         return self.checks.select(*runs.VERDICT)

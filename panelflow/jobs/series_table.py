@@ -27,7 +27,7 @@ MONTHLY_SERIES = Table(
     f"{_MONTH}, sj_name STRING, value DOUBLE, zb_code STRING, zb_name STRING",
     key=(*SERIES, "sj_code"),
 )
-CHANGES = Table("changes", f"{_MONTH}, change STRING, old_value DOUBLE, new_value DOUBLE")
+CHANGES = Table("changes", f"{_MONTH}, change STRING, old_value DOUBLE, new_value DOUBLE", compacted=False)
 
 
 def storable_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as a new Parquet table at ``path`` and return a scan of what was written."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

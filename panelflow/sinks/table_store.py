@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelflow import filesystem
 from panelflow.operators.ordering import keep_last
@@ -26,18 +27,24 @@ class Table:
     """A stored table. Without a ``key`` it only grows.
 
     With one, the row in force for a key is the greatest by ``order``: by default the last written.
+    A large log that jobs never look up can opt out of being ``compacted``.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     order: str = "commit_no"
+    compacted: bool = True
+
+    def stored_schema(self) -> StructType:
+        """The columns of the table's files."""
+        return StructType.fromDDL(f"{self.schema}, commit_no BIGINT, withdrawn BOOLEAN")
 
 
 class TableStore:
     """The tables below ``root``.
 
-    After ``compact_after`` updates a keyed table is written as one snapshot, which keeps reads
+    After ``compact_after`` writes a table is rewritten as one snapshot, which keeps reads
     short. A table's folders that are older than its newest snapshot are never read again.
     """
 
@@ -88,7 +95,7 @@ class TableStore:
             raise RuntimeError("Tables can only be written inside a commit")
         commit_no = int(self._open_commit.split("-")[0])
         stamped = rows.withColumns({"commit_no": F.lit(commit_no), "withdrawn": F.lit(withdrawn)})
-        columns = [F.col(field.name).cast(field.dataType) for field in self._scan(table, []).schema]
+        columns = [F.col(field.name).cast(field.dataType) for field in table.stored_schema()]
         if folder is None:
             writer = stamped.select(*columns).write
         else:
@@ -96,7 +103,7 @@ class TableStore:
             writer = divided.write.partitionBy(divided.columns[-1])
         writer.parquet(self._path(table, self._open_commit))
 
-        if table.key and len(self._folders(table)) > self.compact_after:
+        if table.compacted and len(self._folders(table)) > self.compact_after:
             snapshot = self._path(table, self._open_commit + _SNAPSHOT_SUFFIX)
             self.in_force(table).write.parquet(snapshot)
         return self._scan(table, [self._open_commit]).drop("commit_no", "withdrawn")
@@ -142,7 +149,7 @@ class TableStore:
         return folders
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, commit_no BIGINT, withdrawn BOOLEAN"
+        schema = table.stored_schema()
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [self._path(table, folder) for folder in folders]

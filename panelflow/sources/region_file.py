@@ -22,7 +22,7 @@ def write_region_file(lines: DataFrame, path: str) -> None:
     """
     first = lines.columns[0]
     marked = lines.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    marked.write.mode("overwrite").options(**_DIALECT).csv(path)
+    marked.write.options(**_DIALECT).csv(path)
 
 
 def read_region_file(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,9 @@ def start_committing(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, root)
-        label = f"batch{batch_id}"
+        # Batches are numbered anew if the checkpoint is lost, but the query then gets a new id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"batch{batch_id}-of-{query_id}"
         if store.has_commit(label):
             # The job stopped between this commit and Spark's own. State must still see the rows.
             batch.write.format("noop").mode("append").save()

@@ -160,6 +160,11 @@ def test_reports_without_data_keep_their_headers(exported):
     assert len(report_files(exported[0])) == 5
 
 
+def test_a_line_break_in_one_report_leaves_the_names_of_others_alone(exported):
+    suffixes = [path.suffix for path in sorted(report_files(exported[0]))]
+    assert suffixes == [".txt", ".txt", ".txt", ".csv", ".csv"]
+
+
 @pytest.mark.parametrize(
     ("kind", "parse", "keys", "statement"),
     [
@@ -190,7 +195,7 @@ def test_a_request_is_answered_from_stored_responses(spark, tables):
 
 
 def test_delivery_resumes_after_any_stop(inputs, tables, exported, tmp_path, monkeypatch):
-    first = delivery.deliver_reports(inputs, str(tmp_path), waves=4, stop_after=1)
+    first = delivery.deliver_reports(inputs, str(tmp_path), waves=2, stop_after=1)
     assert tuples(first.select("run_id").distinct()) == [(1,), (2,)]
     finished = report_files(tmp_path)
 

@@ -1,6 +1,7 @@
 """Streams fed in awkward orders, with repeats, and restarted after every batch."""
 
 import random
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -133,6 +134,13 @@ def test_each_response_is_ingested_once_even_if_a_batch_is_replayed(feed):
     assert tuples(feed.store.read(loading.QUARANTINE), "response_id") == [(6,)]
 
 
+def test_a_lost_checkpoint_loses_no_input(feed):
+    feed.deliver(observations.start_latest_cells, observations=[observation(1, 0, CUR, "202003", 1)])
+    shutil.rmtree(feed.folder / "store" / "stream")
+    feed.deliver(observations.start_latest_cells, observations=[observation(2, 0, CUR, "202003", 2)])
+    assert tuples(feed.store.read(observations.LATEST_CELLS), "value") == [(2,)]
+
+
 def test_late_responses_correct_past_days(feed):
     first = [response(1, "风", fetched_at=at(-1)), response(2, None, fetched_at=at(days=400))]
     feed.deliver(responses.start_daily_health, responses=first)

@@ -31,6 +31,13 @@ def test_updates_and_withdrawals_survive_compaction(store, tmp_path):
     assert tuples(store.read(PRICES, matching=prices(b=0, c=0).select("item"))) == [("c", 3)]
 
 
+def test_a_table_without_a_key_keeps_every_row_through_compaction(store):
+    for _ in range(4):
+        with store.commit("note"):
+            store.write(NOTES, prices(a=1))
+    assert tuples(store.read(NOTES)) == [("a", 1)] * 4
+
+
 def test_an_unfinished_commit_changes_no_table(store):
     with store.commit("first"):
         store.write(PRICES, prices(a=1))
