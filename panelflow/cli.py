@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelflow.conventions import (
     DEFAULT_ENERGIES,
@@ -13,15 +14,17 @@ from panelflow.conventions import (
     DEFAULT_OUTDIR,
     DEFAULT_TIME_VALUE,
     GWH_PER_UNIT,
+    SPLIT_REGION_CODE,
 )
+from panelflow.functions.text import comma_list
 from panelflow.jobs.delivery import export_single_run
 from panelflow.jobs.reporting import ReportInputs, single_run
-from panelflow.operators.regions import clean_region_lines
+from panelflow.operators.regions import clean_region_lines, codes_by_name
 from panelflow.registry import QUERIES
 from panelflow.sources.ratio_files import read_ratio_file, stored_ratio_lines
 from panelflow.sources.region_file import read_region_file
 from panelflow.sources.response_files import read_body_files
-from panelflow.sources.tables import read_table, standard_catalog
+from panelflow.sources.tables import SCHEMAS, read_table, standard_catalog
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", help="folder of the input tables")
     inputs.add_argument("--bodies", help="downloads in energy_type=…/reg_code=… folders")
     inputs.add_argument("--regions-csv", help="region file")
-    inputs.add_argument("--ratios-csv", help="ratio file of the split region")
+    inputs.add_argument("--ratios-csv", help="ratio file; needed only for the split region")
     return parser
 
 
@@ -79,6 +82,13 @@ def _run(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _asks_for_split_region(names: str, region_lines: DataFrame) -> bool:
+    requested = codes_by_name(region_lines).where(
+        F.array_contains(comma_list(F.lit(names)), F.col("reg_name"))
+    )
+    return not requested.where(F.col("reg_code") == SPLIT_REGION_CODE).isEmpty()
+
+
 def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> ReportInputs:
     def table(name: str, option: str) -> DataFrame:
         if not options.data:
@@ -90,13 +100,15 @@ def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> ReportIn
     else:
         responses = table("responses", "--bodies")
     if options.regions_csv:
-        region_lines = read_region_file(spark, options.regions_csv)
+        region_lines = clean_region_lines(read_region_file(spark, options.regions_csv))
     else:
-        region_lines = table("region_codes", "--regions-csv")
+        region_lines = clean_region_lines(table("region_codes", "--regions-csv"))
     if options.ratios_csv:
         ratio_lines = read_ratio_file(spark, options.ratios_csv)
-    else:
+    elif options.data or _asks_for_split_region(options.reg, region_lines):
         ratio_lines = stored_ratio_lines(table("split_ratios", "--ratios-csv"))
+    else:
+        ratio_lines = stored_ratio_lines(spark.createDataFrame([], SCHEMAS["split_ratios"]).limit(0))
     catalog = read_table(spark, options.data, "energy_catalog") if options.data else standard_catalog(spark)
 
     run, answers = single_run(
@@ -110,7 +122,7 @@ def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> ReportIn
         options.save_long,
     )
     repair = {"unit_factor": GWH_PER_UNIT if options.true_gwh else 1.0, "reset_yearly": options.reset_yearly}
-    return ReportInputs(run, answers, clean_region_lines(region_lines), catalog, ratio_lines, repair)
+    return ReportInputs(run, answers, region_lines, catalog, ratio_lines, repair)
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -38,8 +38,7 @@ def storable_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reconcile_touched(store: TableStore, figures: DataFrame, with_labels: bool = False) -> DataFrame:
     """Within a commit, store new figures and return the reconciled series they belong to."""
-    arrived = store.write(FIGURES, keep_last(figures, FIGURES.key, [FIGURES.order]))
-    known = store.versions(FIGURES, matching=arrived.select(*SERIES)) if store.commits() else arrived
+    known = store.write_and_recall(FIGURES, keep_last(figures, FIGURES.key, [FIGURES.order]), SERIES)
     return reconcile(align_measures(known, with_labels=with_labels, partition_by=SERIES))
 
 

@@ -7,7 +7,7 @@ writer at a time and any number of readers.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -108,6 +108,11 @@ class TableStore:
             self.in_force(table).write.parquet(snapshot)
         return self._scan(table, [self._open_commit]).drop("commit_no", "withdrawn")
 
+    def write_and_recall(self, table: Table, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """``write`` rows, and return all ``versions``, old and new, of the groups that they touch."""
+        arrived = self.write(table, rows)
+        return self.versions(table, matching=arrived.select(*group)) if self.commits() else arrived
+
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes don't affect the result.
 
@@ -129,7 +134,8 @@ class TableStore:
         if matching is None:
             return rows
         keys, leading = matching.distinct(), matching.columns[0]
-        count, low, high = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        key_count = F.approx_count_distinct(F.xxhash64(*keys.columns))
+        count, low, high = matching.agg(key_count, F.min(leading), F.max(leading)).first()
         # The range lets the scan skip row groups, and a few keys spare the table a shuffle.
         in_range = rows.where(F.col(leading).between(low, high))
         wanted = F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys

@@ -85,8 +85,7 @@ def start_revision_alerts(
             F.min_by("value", "node_pos").alias("value"),
             F.bitwise_not(F.min("node_pos")).alias("earliness"),
         )
-        arrived = store.write(READINGS, first_numbers)
-        known = store.versions(READINGS, matching=arrived.select(*ALERTS.key))
+        known = store.write_and_recall(READINGS, first_numbers, ALERTS.key)
         factors = revision_factors(known.withColumn("node_pos", F.bitwise_not("earliness")))
 
         is_alert = F.coalesce(F.abs(F.col("factor") - 1) > threshold + 1e-9, F.lit(False))

@@ -78,8 +78,7 @@ def start_failure_bursts(responses: DataFrame, root: str, interval: str | None =
 
 
 def _refresh_progress(store: TableStore, events: DataFrame) -> None:
-    arrived = store.write(RUN_EVENTS, events.distinct())
-    known = store.read(RUN_EVENTS, matching=arrived.select("run_id"))
+    known = store.write_and_recall(RUN_EVENTS, events.distinct(), ["run_id"])
     store.write(RUN_PROGRESS, monitoring.run_progress(known))
 
 

@@ -1,5 +1,8 @@
 """Choosing figures, and the rules that turn them into one value per month."""
 
+import random
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +87,18 @@ def test_options():
     assert values_of("the zero tolerance is inclusive", unit_factor=100.0) == [1e-10, 2e-10]
 
 
+def test_yearly_differences_undo_a_running_sum():
+    chance, months, expected = random.Random(3), [], []
+    for year in range(2011, 2024):
+        present = sorted(chance.sample(range(1, 13), chance.randrange(13)))
+        values = [chance.randrange(1, 500) for _ in present]
+        totals = zip(present, accumulate(values), strict=True)
+        months += [(year * 100 + month, ABSENT, total) for month, total in totals]
+        expected += values
+    series = reconcile.reconcile(aligned({"01": months}), reset_yearly=True)
+    assert [value for _, value in tuples(series, "sj_code", "value")] == expected
+
+
 def test_december_keeps_its_own_february_when_january_is_absent():
     months = aligned({"01": [(201902, 1, 10), (201912, 1, 99), (202002, 1, 20), (202103, 1, 5)]})
     totals = tuples(reconcile.attach_feb_cumulative(months), "sj_code", "feb_cum")
@@ -148,6 +163,7 @@ def zone_values(zones):
 
 
 def test_published_figures_are_reproduced_to_the_last_bit():
+    # Unlike all others here, these results are from a published report; the inputs are derived from them.
     months = [(201201, 0, 0), (201202, 233.2, 449.9), (201301, 0, 0), (201302, 0, 506.61)]
     assert zone_values(split({"150000": months}, {2012: 0.2743622449, 2013: 0.2798161667})) == [
         (243.18918918918916, 66.72193188135675, 176.46725730783243),

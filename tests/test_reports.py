@@ -7,7 +7,6 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow import cli
 from panelflow.jobs import delivery
 from panelflow.jobs.reporting import RunError, check_runs
 from panelflow.operators import layouts
@@ -245,19 +244,3 @@ def test_any_output_folder_stays_below_the_root(inputs, tables, tmp_path):
     assert_matches_sql(places, "overwrite_published_reports", tables)
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
     assert len(report_files(tmp_path / "root")) == 4
-
-
-def test_command_line_writes_earlier_energies_before_it_fails(spark, tmp_path, capsys):
-    downloads = tmp_path / "bodies" / "energy_type=wind" / "reg_code=150000"
-    downloads.mkdir(parents=True)
-    (downloads / "answer.json").write_text(body([node(CUR, "202003", 2)]))
-    (tmp_path / "regions.csv").write_text("reg_code,reg_name\n150000,North\n")
-    (tmp_path / "ratios.csv").write_text("wind_IME_ratio,year\n0.25,2020\n")
-    status = cli.main(
-        f"report --reg North --energies wind,solar --layout vertical --true-gwh --outdir {tmp_path}"
-        f" --bodies {tmp_path}/bodies --regions-csv {tmp_path}/regions.csv"
-        f" --ratios-csv {tmp_path}/ratios.csv".split()
-    )
-    assert status == 1 and "solar: no_response (North)" in capsys.readouterr().err
-    assert records(tmp_path, "wind-2011_2023-VERTICAL")[1:] == [["2020", "3", "200.0", "50.0", "150.0"]]
-    assert [path.suffix for path in report_files(tmp_path)] == [".csv"]

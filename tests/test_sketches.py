@@ -1,5 +1,6 @@
 """Approximate results stay within their stated errors."""
 
+import pandas as pd
 import pytest
 
 from panelflow.plans.analysis.queries import approx_value_quantiles
@@ -20,7 +21,8 @@ def test_quantiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    rows = sql_result("typed_observations", data_dir).to_pandas().query("is_cell == True")
+    rows = pd.read_parquet(f"{data_dir}/observations.parquet").dropna(subset=["zb_code", "sj_code"])
+    rows = rows[rows.sj_code.str.fullmatch("[0-9]{4}(0[1-9]|1[0-2])")].copy()
     rows["fetch_month"] = rows.fetched_at.dt.tz_convert("UTC").dt.strftime("%Y%m")
     groups = dict(list(rows.groupby(["energy_type", "fetch_month"])))
     groups |= {(energy, "all"): group for energy, group in rows.groupby("energy_type")}
@@ -31,6 +33,6 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     assert found.keys() == groups.keys()
     for key, group in groups.items():
         cells = len(group[["reg_code", "zb_code", "sj_code"]].drop_duplicates())
-        assert found[key].row_count >= len(group)
+        assert found[key].row_count == len(group)
         assert found[key].cells == pytest.approx(cells, rel=0.05, abs=2)
         assert found[key].regions == pytest.approx(group.reg_code.nunique(), rel=0.05, abs=2)
