@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
+from panelflow.operators.joins import splittable
 from panelflow.session import materialize
 
 
@@ -26,7 +27,7 @@ def region_ancestry(regions: DataFrame) -> DataFrame:
     linked = F.col("has_parent").isNotNull()
     # A chain is open, without a status, until it has reached its top. ``top_code`` is how far it got.
     chains, still_open = _store_and_count_open(
-        regions.join(listed, "parent_code", "left").select(
+        regions.join(splittable(listed), "parent_code", "left").select(
             "reg_code",
             F.when(F.col("parent_code").isNull(), "ok").when(~linked, "orphan").alias("status"),
             F.when(linked, F.col("parent_code")).otherwise(F.col("reg_code")).alias("top_code"),

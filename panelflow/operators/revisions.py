@@ -9,6 +9,7 @@ from panelflow.conventions import CELL, SERIES, USABLE_FLOOR
 from panelflow.functions.months import utc_date
 from panelflow.functions.numbers import differ
 from panelflow.operators.cells import readings
+from panelflow.operators.joins import broadcast_if_few
 from panelflow.operators.ordering import exact_median, keep_last
 from panelflow.operators.reconcile import align_measures, reconcile
 from panelflow.session import materialize
@@ -85,11 +86,15 @@ def revision_history(candidates: DataFrame, busy_rows: int = 100_000) -> DataFra
         return readings(rows).withColumnRenamed("fetched_at", "valid_from").withColumns(alone)
 
     busy = materialize(candidates.groupBy(*SERIES).count().where(F.col("count") > busy_rows))
-    quiet = _versions(stretches(candidates.join(busy, list(SERIES), "left_anti")), CELL)
-    history = quiet.select(*_VERSION_COLUMNS)
-    if busy.isEmpty():
-        return history
-    return history.union(_versions_day_by_day(stretches(candidates.join(busy, list(SERIES), "left_semi"))))
+    busy_count = busy.count()
+    if not busy_count:
+        return _versions(stretches(candidates), CELL).select(*_VERSION_COLUMNS)
+
+    quiet, crowded = (
+        stretches(candidates.join(broadcast_if_few(busy, busy_count), list(SERIES), side))
+        for side in ("left_anti", "left_semi")
+    )
+    return _versions(quiet, CELL).select(*_VERSION_COLUMNS).union(_versions_day_by_day(crowded))
 
 
 def series_as_of(figures: DataFrame, observations: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from panelflow.functions.months import period_of, within_bounds
 from panelflow.functions.text import comma_list, tag_of
 from panelflow.operators.cells import names_a_cell, precedence
 from panelflow.operators.indicators import label_series, select_measures
+from panelflow.operators.joins import splittable
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.periods import month_bounds
 from panelflow.operators.reconcile import align_measures, reconcile
@@ -61,7 +62,7 @@ def resolve_regions(parsed: DataFrame, codes: DataFrame) -> DataFrame:
     """
     names = parsed.select("*", F.posexplode_outer("reg_names").alias("reg_pos", "reg_name"))
     numbered = names.withColumn("reg_pos", F.col("reg_pos") + 1).drop("reg_names")
-    return numbered.join(codes, "reg_name", "left")
+    return numbered.join(splittable(codes), "reg_name", "left")
 
 
 def plan_requests(parsed: DataFrame, codes: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     # Bodies and figures compress about tenfold, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Splitting a hot join key is worth the shuffle that it may add.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelflow import filesystem
+from panelflow.operators.joins import broadcast_if_few
 from panelflow.operators.ordering import keep_last
 
 _SNAPSHOT_SUFFIX = ".snapshot"
-_MAX_BROADCAST_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,7 @@ class TableStore:
         count, low, high = matching.agg(key_count, F.min(leading), F.max(leading)).first()
         # The range lets the scan skip row groups, and a few keys spare the table a shuffle.
         in_range = rows.where(F.col(leading).between(low, high))
-        wanted = F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
-        return in_range.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+        return in_range.join(broadcast_if_few(keys, count), keys.columns, "left_semi").select(*rows.columns)
 
     def _path(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"

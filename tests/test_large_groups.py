@@ -6,9 +6,12 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelflow.operators import hierarchy, ordering, revisions
 from panelflow.operators.cells import candidate_figures
+from panelflow.operators.regions import codes_by_name
+from panelflow.operators.runs import resolve_regions
 from tests.builders import CUR, at, frame, observation, tuples, write_tables
 from tests.comparison import assert_matches_sql
 
@@ -55,6 +58,21 @@ def test_history_of_a_busy_cell_is_joined_across_days(tmp_path):
     assert_matches_sql(history, "revision_history", write_tables(tmp_path, observations=rows))
 
 
+def test_a_name_that_most_runs_list_is_split_when_the_lookup_is_too_large_to_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    number = F.col("id").cast("string")
+    lines = session.range(100).withColumns({"line_no": F.col("id"), "reg_code": number, "reg_name": number})
+    names = F.array(F.when(F.col("id") < 100, number).otherwise("7"))
+
+    resolved = resolve_regions(session.range(50_000).withColumn("reg_names", names), codes_by_name(lines))
+    assert [row.reg_code == row.reg_name for row in resolved.collect()] == [True] * 50_000
+    resolved.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def parents():
     """A chain of 37 with a leaf on every link, a star, an orphan branch, and two kinds of circle."""
