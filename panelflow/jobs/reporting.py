@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelflow.conventions import DEFAULT_ENERGIES, DEFAULT_LAYOUT, DEFAULT_OUTDIR, DEFAULT_TIME_VALUE
 from panelflow.functions.months import period_of
 from panelflow.operators import runs
+from panelflow.operators.joins import narrowed_to
 from panelflow.operators.regions import codes_by_name
 from panelflow.operators.responses import decode_responses, is_accepted
 from panelflow.operators.splits import ratios_by_energy
@@ -82,11 +83,6 @@ class CheckedRuns:
     requests: DataFrame
     checks: DataFrame
 
-    def with_run_ids(self, test: Column) -> "CheckedRuns":
-        """Only the runs whose ``run_id`` passes a test."""
-        tables = (self.accepted, self.requests, self.checks)
-        return CheckedRuns(self.inputs.with_run_ids(test), *(table.where(test) for table in tables))
-
     def verdicts(self) -> DataFrame:
         """The ``status`` of every report, and the region name that is the ``culprit``, if any."""
         return self.checks.select(*runs.VERDICT)
@@ -108,12 +104,13 @@ class CheckedRuns:
 
     def rows(self, reports: DataFrame | None = None) -> DataFrame:
         """The reconciled rows of all valid reports, or of those among ``reports``."""
-        checks = self.checks
+        checks, accepted = self.checks, self.accepted
         if reports is not None:
             checks = checks.join(reports, list(runs.REPORT), "left_semi")
+            accepted = narrowed_to(accepted, reports.select("run_id"), exact=False)
         return runs.report_rows(
             runs.valid_requests(self.requests, checks),
-            self.accepted,
+            accepted,
             self.inputs.catalog,
             ratios_by_energy(self.inputs.ratio_lines),
             **self.inputs.repair,

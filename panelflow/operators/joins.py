@@ -1,4 +1,4 @@
-"""Preparing the smaller side of a join whose other side may have a hot key."""
+"""Joins of a large table, which may have a hot key, with a smaller one of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +18,19 @@ def splittable(lookup: DataFrame) -> DataFrame:
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Narrow rows whose ``count`` is known: broadcast if they are few, else ``splittable``."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else splittable(keys)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, exact: bool = True) -> DataFrame:
+    """The rows of a large table that agree with a row of ``keys``, read as cheaply as possible.
+
+    The range of the first key column lets the scan skip row groups, and few keys spare the table
+    a shuffle. Unless ``exact``, it is spared one anyway, and other rows in the range may remain.
+    """
+    leading = keys.columns[0]
+    distinct_keys = F.approx_count_distinct(F.xxhash64(*keys.columns))
+    count, low, high = keys.agg(distinct_keys, F.min(leading), F.max(leading)).first()
+    in_range = rows.where(F.col(leading).between(low, high))
+    if count > MAX_BROADCAST_ROWS and not exact:
+        return in_range
+    wanted = broadcast_if_few(keys.distinct(), count)
+    return in_range.join(wanted, keys.columns, "left_semi").select(*rows.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelflow import filesystem
-from panelflow.operators.joins import broadcast_if_few
+from panelflow.operators.joins import narrowed_to
 from panelflow.operators.ordering import keep_last
 
 _SNAPSHOT_SUFFIX = ".snapshot"
@@ -131,14 +131,7 @@ class TableStore:
     def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """Like ``in_force`` with replaced rows included, for callers that reduce them anyway."""
         rows = self._scan(table, self._folders(table))
-        if matching is None:
-            return rows
-        keys, leading = matching.distinct(), matching.columns[0]
-        key_count = F.approx_count_distinct(F.xxhash64(*keys.columns))
-        count, low, high = matching.agg(key_count, F.min(leading), F.max(leading)).first()
-        # The range lets the scan skip row groups, and a few keys spare the table a shuffle.
-        in_range = rows.where(F.col(leading).between(low, high))
-        return in_range.join(broadcast_if_few(keys, count), keys.columns, "left_semi").select(*rows.columns)
+        return rows if matching is None else narrowed_to(rows, matching)
 
     def _path(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"
