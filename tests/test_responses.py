@@ -1,6 +1,7 @@
 """Judging, unwrapping and flattening response bodies. The broken bodies are made up for the test."""
 
 import json
+import random
 
 import pytest
 
@@ -55,6 +56,41 @@ def test_each_fault_has_its_reason():
     assert dict(tuples(decoded, "body", "reason")) == reasons
 
 
+def reason_by_json_module(text):
+    def unwrapped(value):
+        return json.loads(value) if isinstance(value, str) else value
+
+    try:
+        envelope = unwrapped(json.loads(text))
+    except ValueError:
+        return "body_not_json"
+    if not isinstance(envelope, dict):
+        return "body_not_object"
+    try:
+        return None if isinstance(unwrapped(envelope.get("returndata")), dict) else "returndata_not_object"
+    except ValueError:
+        return "returndata_not_json"
+
+
+def test_randomly_damaged_bodies_are_judged_like_the_json_module_does():
+    chance = random.Random(11)
+    scalars = ["0.001", "-0", "1E400", "9" * 60, "0." + "0" * 50 + "1", "null", "true", r'"\ud800\u0000"']
+    values = [*scalars, f"[{','.join(scalars)}]", "[" * 900 + "]" * 900, '{"":' * 900 + "1" + "}" * 900]
+    shapes = ["%s", '{"datanodes": %s}', '{"datanodes": [{"data": {"data": %s}}]}', '{"wdnodes": [%s]}']
+
+    def damaged(text):
+        text = json.dumps(text) if chance.random() < 0.3 else text
+        start = chance.choice([0, len(text), chance.randrange(len(text))])
+        changed = text[:start] + chance.choice(' ,"]}{[\\0\t') + text[start + chance.randrange(2) :]
+        return changed if chance.random() < 0.3 else text
+
+    returndata = [damaged(chance.choice(shapes) % chance.choice(values)) for _ in range(2000)]
+    texts = [damaged(f'{{"returndata": {text}}}') for text in returndata]
+    decoded = responses.decode_responses(frame("responses", [response(0, text) for text in texts]))
+    found = decoded.select("body", "reason", "payload").collect()
+    assert {row.body: row.reason for row in found} == {text: reason_by_json_module(text) for text in texts}
+
+
 def test_status_is_judged_before_the_body_and_copies_count_once():
     statuses = [None, 399, 400, 599, 600]
     rows = [response(number, body(), http_status=status) for number, status in enumerate(statuses)]
@@ -115,14 +151,14 @@ def test_the_last_label_wins_even_if_null():
 
 def test_drift_is_found_at_any_depth():
     deep = 1
-    for _ in range(40):
+    for _ in range(900):
         deep = [deep]
     text = json.dumps({"returndata": {"A": [True, "1", None, {"b": "{}"}], "deep": deep}})
     drift = response_audits.schema_drift(accepted(text, text).union(accepted(text)))
     found = {(path, kind): counts for path, kind, *counts in tuples(drift, *drift.columns[:4])}
     kinds = ["boolean", "string", "null", "object"]
-    expected = [("$.A", "array"), ("$.A[].b", "string"), ("$.deep" + "[]" * 40, "number")]
-    expected += [("$.A[]", kind) for kind in kinds] + [("$.deep" + "[]" * n, "array") for n in range(40)]
+    expected = [("$.A", "array"), ("$.A[].b", "string"), ("$.deep" + "[]" * 900, "number")]
+    expected += [("$.A[]", kind) for kind in kinds] + [("$.deep" + "[]" * n, "array") for n in range(900)]
     assert found == dict.fromkeys(expected, [2, 2])
 
 
