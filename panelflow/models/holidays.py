@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
-from panelflow.functions.numbers import clamp, is_missing
+from panelflow.functions.numbers import clamp, is_missing, sorted_median
 from panelflow.models.trend import remove_growth, within_series
 from panelflow.session import materialize
 
@@ -79,16 +79,27 @@ def _is_shared() -> Column:
     return (month <= 2) & ((method == "repaired") | from_filled_total)
 
 
-def _with_season(months: DataFrame) -> DataFrame:
-    """Add ``season``, the usual factor of the calendar month without the holiday; they average 1."""
-    same_month, series = within_series("month"), within_series()
+def _common_swings(months: DataFrame) -> DataFrame:
+    """The ``common_swing`` of each catalog energy and calendar month, over all regions."""
+    swing = F.avg(clamp(F.col("swing"), -1.0, 1.0)).alias("common_swing")
+    return months.where(~F.col("is_shared")).groupBy("energy_type", "month").agg(swing)
 
-    def usual_swing(among: Column) -> Column:
-        return F.median(F.when(among, F.col("swing") - F.col("holiday"))).over(same_month)
 
-    swing = F.coalesce(usual_swing(~F.col("is_shared")), usual_swing(F.col("is_shared")), F.lit(0.0))
+def _with_season(months: DataFrame) -> DataFrame:
+    """Add ``season``, the usual factor of the calendar month without the holiday; they average 1.
+
+    ``common_swing`` counts as one more year, so that a short series' bad month doesn't pass for its season.
+    """
+    same_month, series = within_series("month"), within_series()
+    measured, shared = (
+        F.collect_list(F.when(among, F.col("swing") - F.col("holiday"))).over(same_month)
+        for among in (~F.col("is_shared"), F.col("is_shared"))
+    )
+    own = F.when(F.size(measured) > 0, measured).otherwise(shared)
+    swings = F.sort_array(F.array_append(own, F.zeroifnull("common_swing")))
     # Each calendar month counts once in the mean, in however many years it occurs.
-    unscaled = months.withColumns({"season": F.exp(swing), "part": 1 / F.count("*").over(same_month)})
+    gathered = months.withColumns({"swings": swings, "part": 1 / F.count("*").over(same_month)})
+    unscaled = gathered.withColumn("season", F.exp(sorted_median(F.col("swings"))))
     mean = F.sum(F.col("season") * F.col("part")).over(series) / F.sum("part").over(series)
     return unscaled.withColumn("season", F.col("season") / mean)
 
@@ -106,7 +117,8 @@ def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame
         flattened.select(*SERIES, "sj_code", "year", "month", gwh, "method", "swing", is_shared, exposure)
     )
     effects = _holiday_effects(months, prior_weight)
-    exposed = months.join(effects.hint("merge"), list(SERIES))
+    pooled = months.join(F.broadcast(_common_swings(months)), ["energy_type", "month"], "left")
+    exposed = pooled.join(effects.hint("merge"), list(SERIES))
     seasonal = _with_season(exposed.withColumn("holiday", F.col("effect") * F.col("exposure")))
 
     def of_pair(value: Column) -> Column:

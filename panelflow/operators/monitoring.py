@@ -10,6 +10,10 @@ from panelflow.operators.runs import REQUEST, resolve_regions
 # Failures at most this far apart belong to one burst.
 BURST_GAP_MICROS = 30 * 60 * 1_000_000
 
+# A stream drops repeats only after the shuffle, so the copies of one response are first spread
+# over this many tasks.
+_SALTS = 256
+
 
 def daily_health(decoded: DataFrame) -> DataFrame:
     """Good and failed responses per UTC day and energy. Works on a table and on a stream."""
@@ -19,10 +23,12 @@ def daily_health(decoded: DataFrame) -> DataFrame:
         "energy_type",
         "reason",
         F.zeroifnull(F.octet_length("body")).alias("body_bytes"),
+        (F.spark_partition_id() % _SALTS).alias("salt"),
     )
     unreachable = F.col("reason").isin(*UNREACHABLE_REASONS)
     return (
-        outcomes.dropDuplicates(["response_id"])
+        outcomes.dropDuplicates(["response_id", "salt"])
+        .dropDuplicates(["response_id"])
         .groupBy("day", "energy_type")
         .agg(
             F.count("*").alias("responses"),

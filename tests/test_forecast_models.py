@@ -180,6 +180,13 @@ def test_adjustment_removes_season_and_a_moving_holiday():
     assert found.adjusted_gwh.sum() == pytest.approx(found.gwh.sum(), rel=0.02)
 
 
+def test_a_bad_month_of_a_short_series_is_not_taken_for_its_season():
+    slipped = smooth(2) * np.where(np.arange(24) == 17, 10, 1)
+    adjusted = holidays.seasonally_adjust(usable_series({"long": smooth(30), "short": slipped}, 2000))
+    (_, usual), (_, found) = tuples(adjusted.where("sj_code = '200106'"), "reg_code", "seasonal_factor")
+    assert found == pytest.approx(usual, rel=0.05)
+
+
 def test_forecasts_add_up_over_regions_and_energies():
     links = [("top", None), ("silent", "top"), ("a", "silent"), ("b", "silent"), ("ring", "ring")]
     base = {("top", "wind"): 8, ("top", "generation"): 50, ("ring", "generation"): 1}
