@@ -26,13 +26,18 @@ LOADED = Table(
 )
 
 
+def unseen_responses(store: TableStore, ledger: Table, responses: DataFrame) -> DataFrame:
+    """A row for each ``response_id`` that the table ``ledger`` does not hold yet.
+
+    Ids are given on arrival, so the ledger is mostly read only near its end.
+    """
+    seen = store.read(ledger, matching=responses.select("response_id"))
+    return responses.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+
+
 def load_responses(store: TableStore, responses: DataFrame) -> None:
     """Within a commit, add the responses not loaded before to the observations or the quarantine."""
-    fresh = responses.dropDuplicates(["response_id"])
-    if store.commits():
-        loaded = store.read(LOADED, matching=responses.select("response_id"))
-        fresh = fresh.join(loaded, "response_id", "left_anti")
-
+    fresh = unseen_responses(store, LOADED, responses)
     decoded = decode_responses(fresh).select(*responses.columns, "reason", "payload")
     decoded = decoded.withColumns(
         {"body": F.when(~is_accepted(), F.col("body")), "nodes": payload_sizes()["nodes"]}

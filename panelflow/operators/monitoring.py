@@ -10,33 +10,27 @@ from panelflow.operators.runs import REQUEST, resolve_regions
 # Failures at most this far apart belong to one burst.
 BURST_GAP_MICROS = 30 * 60 * 1_000_000
 
-# A stream drops repeats only after the shuffle, so the copies of one response are first spread
-# over this many tasks.
-_SALTS = 256
 
-
-def daily_health(decoded: DataFrame) -> DataFrame:
-    """Good and failed responses per UTC day and energy. Works on a table and on a stream."""
-    outcomes = decoded.select(
+def response_outcomes(decoded: DataFrame) -> DataFrame:
+    """What ``daily_health`` needs to know of each response, without its body."""
+    return decoded.select(
         "response_id",
         utc_date("fetched_at").alias("day"),
         "energy_type",
         "reason",
         F.zeroifnull(F.octet_length("body")).alias("body_bytes"),
-        (F.spark_partition_id() % _SALTS).alias("salt"),
     )
+
+
+def daily_health(outcomes: DataFrame) -> DataFrame:
+    """Good and failed responses per UTC day and energy, from distinct ``response_outcomes``."""
     unreachable = F.col("reason").isin(*UNREACHABLE_REASONS)
-    return (
-        outcomes.dropDuplicates(["response_id", "salt"])
-        .dropDuplicates(["response_id"])
-        .groupBy("day", "energy_type")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(is_accepted()).alias("accepted"),
-            F.count_if(unreachable).alias("unreachable"),
-            F.count_if(~unreachable).alias("malformed"),
-            F.sum("body_bytes").alias("body_bytes"),
-        )
+    return outcomes.groupBy("day", "energy_type").agg(
+        F.count("*").alias("responses"),
+        F.count_if(is_accepted()).alias("accepted"),
+        F.count_if(unreachable).alias("unreachable"),
+        F.count_if(~unreachable).alias("malformed"),
+        F.sum("body_bytes").alias("body_bytes"),
     )
 
 

@@ -17,11 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Splitting a hot join key is worth the shuffle that it may add.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept rows however late, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A small batch that is cached for several writes should not become a file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -130,8 +130,9 @@ class TableStore:
 
     def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """Like ``in_force`` with replaced rows included, for callers that reduce them anyway."""
-        rows = self._scan(table, self._folders(table))
-        return rows if matching is None else narrowed_to(rows, matching)
+        folders = self._folders(table)
+        rows = self._scan(table, folders)
+        return narrowed_to(rows, matching) if folders and matching is not None else rows
 
     def _path(self, table: Table, folder: str) -> str:
         return f"{self.root}/{table.name}/{folder}"

@@ -1,4 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while responses and fetches arrive.
 
-Fetches can arrive months late and must still count, so no job uses a watermark.
+Fetches can arrive months late and must still count, so no watermark could ever release state.
+The jobs therefore keep theirs in Parquet tables rather than on the executors: each batch is
+aggregated, looks up only the keys it touches, and commits all its changes at once.
 """

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelflow.jobs.loading import load_responses
+from panelflow.jobs.loading import load_responses, unseen_responses
 from panelflow.operators import monitoring
 from panelflow.operators.responses import decode_responses, is_accepted
 from panelflow.operators.runs import parse_runs
 from panelflow.sinks.table_store import Table, TableStore
 from panelflow.streaming.runtime import start_committing
 
+OUTCOMES = Table(
+    "outcomes", "response_id BIGINT, day DATE, energy_type STRING, reason STRING, body_bytes INT"
+)
 DAILY_HEALTH = Table(
     "daily_health",
     "day DATE, energy_type STRING, responses BIGINT, accepted BIGINT, unreachable BIGINT,"
@@ -41,10 +44,17 @@ def start_ingest(responses: DataFrame, root: str, interval: str | None = None) -
     return start_committing(responses, root, load_responses, interval)
 
 
+def _add_to_health(store: TableStore, outcomes: DataFrame) -> None:
+    added = monitoring.daily_health(store.write(OUTCOMES, unseen_responses(store, OUTCOMES, outcomes)))
+    stored = store.read(DAILY_HEALTH, matching=added.select("day"))
+    sums = [F.sum(name).alias(name) for name in added.columns if name not in DAILY_HEALTH.key]
+    store.write(DAILY_HEALTH, added.unionByName(stored).groupBy(*DAILY_HEALTH.key).agg(*sums))
+
+
 def start_daily_health(responses: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``DAILY_HEALTH`` current. Spark's state holds the ids seen and the running counts."""
-    counts = monitoring.daily_health(decode_responses(responses))
-    return start_committing(counts, root, lambda store, batch: store.write(DAILY_HEALTH, batch), interval)
+    """Keep ``DAILY_HEALTH`` current. Each response is added to its own day once, however late."""
+    outcomes = monitoring.response_outcomes(decode_responses(responses))
+    return start_committing(outcomes, root, _add_to_health, interval)
 
 
 def _refresh_bursts(store: TableStore, failures: DataFrame) -> None:

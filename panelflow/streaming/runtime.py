@@ -27,7 +27,7 @@ def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: in
 def start_committing(
     rows: DataFrame,
     root: str,
-    apply_batch: Callable[[TableStore, DataFrame], object],
+    apply_batch: Callable[[TableStore, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run ``apply_batch`` on each batch, as one commit of the store at ``root``.
@@ -41,17 +41,14 @@ def start_committing(
         # Batches are numbered anew if the checkpoint is lost, but the query then gets a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"batch{batch_id}-of-{query_id}"
-        if store.has_commit(label):
-            # The job stopped between this commit and Spark's own. State must still see the rows.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.commit(label):
-            apply_batch(store, batch)
+        # Spark repeats a batch if the job stopped between this commit and Spark's own.
+        if not store.has_commit(label):
+            with store.commit(label):
+                apply_batch(store, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(commit_batch)
+        rows.writeStream.foreachBatch(commit_batch)
         .option("checkpointLocation", f"{root}/stream")
         .trigger(**trigger)
         .start()
