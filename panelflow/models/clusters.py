@@ -41,22 +41,15 @@ def _next_centres(clusters: list[Row]) -> list:
     return centres
 
 
-def cluster_profiles(
-    points: DataFrame, max_unsettled: float = 0.015, max_passes: int = 200
-) -> tuple[DataFrame, DataFrame]:
-    """Group ``profile_points`` into at most four clusters per energy; returns members and clusters.
+def _size_and_mean() -> list[Column]:
+    mean_profile = F.array(*[F.avg(F.col("profile")[month]) for month in range(12)])
+    return [F.count("*").alias("size"), mean_profile.alias("mean_profile")]
 
-    Lloyd's algorithm starts from the grouping by ``peak_quarter`` and can only improve on it. It
-    stops when at most ``max_unsettled`` of each energy's points would still move. A pass is one
-    aggregate over the stored points, and brings back just four rows per catalog energy.
-    """
-    shares = F.transform("profile", lambda share: F.round(share, 9))
-    peak_quarter = F.ceil(F.array_position(shares, F.array_max(shares)) / 3).cast("int")
-    points = materialize(points.withColumn("peak_quarter", peak_quarter))
 
-    mean_profile = F.array(*[F.avg(F.col("profile")[month]) for month in range(12)])
-    summary = [F.count("*").alias("size"), mean_profile.alias("mean_profile")]
-    progress = [
+def _fit_centres(points: DataFrame, max_unsettled: float, max_passes: int) -> dict[str, list]:
+    """Lloyd's algorithm. A pass is one aggregate, and brings back four rows per catalog energy."""
+    summary = [
+        *_size_and_mean(),
         F.count_if(~F.col("before").eqNullSafe(F.col("cluster"))).alias("moved"),
         F.min("profile").alias("lowest"),
         F.max("profile").alias("highest"),
@@ -65,11 +58,11 @@ def cluster_profiles(
     def regroup(before: Column, after: Column) -> dict[str, list[Row]]:
         grouped = points.withColumns({"before": before, "cluster": after}).groupBy("energy_type", "cluster")
         energies = defaultdict(list)
-        for cluster in grouped.agg(*summary, *progress).collect():
+        for cluster in grouped.agg(*summary).collect():
             energies[cluster.energy_type].append(cluster)
         return energies
 
-    quarters = regroup(F.lit(-1), F.col("peak_quarter") - 1)
+    quarters = regroup(F.lit(None), F.col("peak_quarter") - 1)
     centres, proposed = {}, {energy: _next_centres(groups) for energy, groups in quarters.items()}
     for _ in range(max_passes):
         unsettled = {
@@ -81,17 +74,30 @@ def cluster_profiles(
             break
         for energy, groups in unsettled.items():
             centres[energy], proposed[energy] = proposed[energy], _next_centres(groups)
+    return centres
+
+
+def cluster_profiles(
+    points: DataFrame, max_unsettled: float = 0.015, max_passes: int = 200
+) -> tuple[DataFrame, DataFrame]:
+    """Group ``profile_points`` into at most four clusters per energy; returns members and clusters.
+
+    The search starts from the grouping by ``peak_quarter`` and can only improve on it. It stops
+    when at most ``max_unsettled`` of each energy's points would still move.
+    """
+    shares = F.transform("profile", lambda share: F.round(share, 9))
+    peak_quarter = F.ceil(F.array_position(shares, F.array_max(shares)) / 3).cast("int")
+    points = materialize(points.withColumn("peak_quarter", peak_quarter))
+    members = points.withColumn("cluster", _nearest(_fit_centres(points, max_unsettled, max_passes)))
 
-    members = points.withColumn("cluster", _nearest(centres))
     clusters = materialize(
         members.groupBy("energy_type", "cluster")
-        .agg(*summary, F.min("reg_code").alias("first_code"))
+        .agg(*_size_and_mean(), F.min("reg_code").alias("first_code"))
         .withColumn("cluster_id", F.rank().over(Window.partitionBy("energy_type").orderBy("first_code")) - 1)
     )
     distance = F.sqrt(_squared_distance(F.col("mean_profile")))
+    placed = members.join(F.broadcast(clusters), ["energy_type", "cluster"])
     return (
-        members.join(F.broadcast(clusters), ["energy_type", "cluster"]).select(
-            *SERIES, "cluster_id", distance.alias("distance"), "peak_quarter"
-        ),
+        placed.select(*SERIES, "cluster_id", distance.alias("distance"), "peak_quarter"),
         clusters.select("energy_type", "cluster_id", "size", "mean_profile"),
     )

@@ -34,6 +34,26 @@ def _settle(parts: DataFrame) -> DataFrame:
     return months.withColumn("settled", _per_energy(settled))
 
 
+def _whole_and_rest(energy: str) -> list[Column]:
+    """The two result rows of a settled region for one energy; without subregions the rest is null."""
+    whole = F.col("settled")[energy]
+    parts = [
+        ("whole", F.col("parent_code"), F.col("base")[energy], whole),
+        ("rest", F.col("reg_code"), F.lit(None), whole - F.col("subregions")[energy]),
+    ]
+    return [
+        F.struct(
+            F.lit(part).alias("part"),
+            parent.alias("parent_code"),
+            F.lit(energy).alias("energy_type"),
+            "sj_code",
+            base_gwh.alias("base_gwh"),
+            gwh.alias("forecast_gwh"),
+        )
+        for part, parent, base_gwh, gwh in parts
+    ]
+
+
 def coherent_forecast(forecasts: DataFrame, tree: DataFrame) -> DataFrame:
     """Adjust the ``forecast_gwh`` of single series, kept as ``base_gwh``, until they fit together.
 
@@ -42,6 +62,9 @@ def coherent_forecast(forecasts: DataFrame, tree: DataFrame) -> DataFrame:
     region's whole, and in each whole the sources stay within total generation. Forecasts that
     already fit are unchanged, and regions outside the tree stand alone.
 
+    A rest also holds whatever energies its subregions have no forecast for, so its sources can
+    exceed its own generation. A whole without a forecast of generation gets its sources' sum.
+
     Levels are settled from the bottom up; each pass touches only the rows of its own level.
     """
     base = _per_energy({energy: of_energy(energy, "forecast_gwh") for energy in _ENERGIES})
@@ -63,23 +86,5 @@ def coherent_forecast(forecasts: DataFrame, tree: DataFrame) -> DataFrame:
             F.col("parent_code").alias("reg_code"), "sj_code", F.col("settled").alias("subregions")
         )
 
-    def rows_of(energy: str) -> list[Column]:
-        whole = F.col("settled")[energy]
-        parts = [
-            ("whole", F.col("parent_code"), F.col("base")[energy], whole),
-            ("rest", F.col("reg_code"), F.lit(None), whole - F.col("subregions")[energy]),
-        ]
-        return [
-            F.struct(
-                F.lit(part).alias("part"),
-                parent.alias("parent_code"),
-                F.lit(energy).alias("energy_type"),
-                "sj_code",
-                base_gwh.alias("base_gwh"),
-                gwh.alias("forecast_gwh"),
-            )
-            for part, parent, base_gwh, gwh in parts
-        ]
-
-    rows = F.array(*[row for energy in _ENERGIES for row in rows_of(energy)])
+    rows = F.array(*[row for energy in _ENERGIES for row in _whole_and_rest(energy)])
     return reduce(DataFrame.union, levels).select("reg_code", F.inline(rows)).dropna(subset="forecast_gwh")

@@ -1,5 +1,6 @@
 """Layouts with real columns, for analysis in Spark rather than for files."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, Window
@@ -21,7 +22,8 @@ def month_axis(series: DataFrame) -> DataFrame:
     label = F.coalesce("sj_name", F.lit("")).alias("label")
     labels = series.groupBy("energy_type", "sj_code", label).agg(F.count("*").alias("regions"))
     months = Window.partitionBy("energy_type")
-    places = labels.select("energy_type", "sj_code").distinct().withColumns(
+    codes = labels.select("energy_type", "sj_code").distinct()
+    places = codes.withColumns(
         {
             "oldest_first": F.row_number().over(months.orderBy("sj_code")),
             "newest_first": F.row_number().over(months.orderBy(F.desc("sj_code"))),
@@ -48,7 +50,7 @@ def _take_axis(ordered: DataFrame) -> list[Row]:
 
 
 def _pivot(rows: DataFrame, keys: Sequence[str], column: str, axis: list[str], priority: str) -> DataFrame:
-    """Pivot on positions in the axis, so that headings may hold any text and may repeat."""
+    """Pivot on positions in the axis, so that headings may hold any text."""
     slot = F.array_position(F.lit(axis).cast("array<string>"), F.col(column))
     valued = rows.where(F.col("value").isNotNull()).withColumn("slot", slot)
     slots = list(range(1, len(axis) + 1))
@@ -70,9 +72,14 @@ def wide_report(
     keys: Sequence[str] = ("energy_type",),
     newest_first: bool = False,
 ) -> DataFrame:
-    """The wide layout: ``keys``, ``line_no``, the label column and a column per month."""
+    """The wide layout: ``keys``, ``line_no``, the label column and a column per month.
+
+    Months that would share a heading go by their codes, so that every column can be selected.
+    """
     axis = _take_axis(month_headings(rows).sort("sj_code", ascending=not newest_first))
-    blocks = _pivot(rows, [*keys, "reg_name", "zb_name"], "sj_code", [m.sj_code for m in axis], priority)
+    uses = Counter(heading.lower() for _, heading in axis)
+    headings = {code: heading if uses[heading.lower()] == 1 else code for code, heading in axis}
+    blocks = _pivot(rows, [*keys, "reg_name", "zb_name"], "sj_code", list(headings), priority)
     slots = blocks.columns[len(keys) + 2 :]
     blocks = with_weight_before(blocks.withColumn("lines", F.lit(2)), keys, ["reg_name", "zb_name"], "lines")
 
@@ -87,5 +94,5 @@ def wide_report(
     return (
         lines.withColumn("pos", F.col("pos") + 1)
         .orderBy(*keys, "pos")
-        .toDF(*keys, "line_no", LABEL_HEADING, *[month.heading for month in axis])
+        .toDF(*keys, "line_no", LABEL_HEADING, *headings.values())
     )

@@ -40,17 +40,18 @@ def _is_object(variant: str, path: str) -> Column:
     return F.try_variant_get(variant, path, "STRUCT<any_member: INT>").isNotNull()
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Judge and unwrap each response. Needs no shuffle, and no body can make it fail.
+def _returndata_text() -> Column:
+    """The content of ``returndata`` if it is a string, else its JSON text."""
+    return F.try_variant_get("envelope", _RETURNDATA, "string")
 
-    The body, and the ``returndata`` inside it, may each be an object or a JSON string that holds
-    one. Adds ``reason`` (why the response is rejected, else null), ``body_wrapped``,
-    ``returndata_wrapped``, and for accepted responses the typed ``payload`` and its
-    ``payload_json``. A member of an unexpected type becomes null without harming its neighbours.
-    """
-    apply_defaults(responses.sparkSession)
-    body, status = F.col("body"), F.col("http_status")
 
+def _parse_layers(responses: DataFrame) -> DataFrame:
+    """Add the text and the parsed value of each layer that a body has.
+
+    These are the string around the body (``quoted``), the object with ``returndata``
+    (``envelope``), and the content of a ``returndata`` that is itself a string (``inner``).
+    """
+    body = F.col("body")
     rows = responses.withColumn("quoted_text", F.when(body.rlike(r'\A[ \t\r\n]*+"'), body))
     rows = _with_json(rows, "quoted_text", "quoted")
     rows = rows.withColumn(
@@ -61,13 +62,23 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
     rows = _with_json(rows, "envelope_text", "envelope")
 
-    returndata_text = F.try_variant_get("envelope", _RETURNDATA, "string")
     returndata_is_string = ~_is_object("envelope", _RETURNDATA) & (
         F.schema_of_variant(F.try_variant_get("envelope", _RETURNDATA, "variant")) == "STRING"
     )
-    rows = rows.withColumn("inner_text", F.when(returndata_is_string, returndata_text))
-    rows = _with_json(rows, "inner_text", "inner")
+    rows = rows.withColumn("inner_text", F.when(returndata_is_string, _returndata_text()))
+    return _with_json(rows, "inner_text", "inner")
 
+
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Judge and unwrap each response. Needs no shuffle, and no body can make it fail.
+
+    The body, and the ``returndata`` inside it, may each be an object or a JSON string that holds
+    one. Adds ``reason`` (why the response is rejected, else null), ``body_wrapped``,
+    ``returndata_wrapped``, and for accepted responses the typed ``payload`` and its
+    ``payload_json``. A member of an unexpected type becomes null without harming its neighbours.
+    """
+    apply_defaults(responses.sparkSession)
+    body, status = F.col("body"), F.col("http_status")
     wrapped = F.col("inner_text").isNotNull()
     has_payload = _is_object("envelope", _RETURNDATA) | _is_object("inner", _VALUE)
     reason = (
@@ -78,7 +89,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(wrapped & F.col("inner").isNull(), "returndata_not_json")
         .when(~has_payload, "returndata_not_object")
     )
-    rows = rows.withColumn("reason", computed_once(reason))
+    rows = _parse_layers(responses).withColumn("reason", computed_once(reason))
 
     def member(name: str, schema: str) -> Column:
         plain = F.try_variant_get("envelope", f"{_RETURNDATA}.{name}", schema)
@@ -91,7 +102,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         F.col("quoted_text").isNotNull().alias("body_wrapped"),
         wrapped.alias("returndata_wrapped"),
         F.struct(*[member(name, schema) for name, schema in PAYLOAD_MEMBERS.items()]).alias("payload"),
-        F.when(is_accepted(), returndata_text).alias("payload_json"),
+        F.when(is_accepted(), _returndata_text()).alias("payload_json"),
     )
 
 

@@ -216,3 +216,29 @@ def test_forecasts_add_up_over_regions_and_energies():
         ("top", "rest", "top", 21, 0, 0),
         ("top", "whole", None, 50, 10, 3),
     ]
+
+
+def test_the_whole_tree_is_coherent(spark, data_dir):
+    rows = queries.coherent_tree_forecast(spark, data_dir).toPandas()
+    wholes = rows[rows.part == "whole"].set_index(["reg_code", "sj_code", "energy_type"]).forecast_gwh
+    below = rows.groupby(["parent_code", "sj_code", "energy_type"]).forecast_gwh.sum()
+    assert len(below) > 0 and list(below) == pytest.approx(list(wholes[below.index]))
+    mix = wholes.unstack(fill_value=0)
+    assert (mix.thermal + mix.wind + mix.solar <= mix.generation).all() and (rows.forecast_gwh >= 0).all()
+
+
+def test_adjusted_series_are_smoother_than_the_raw_ones(spark, data_dir, usable):
+    rows = queries.holiday_seasonal_adjustment(spark, data_dir).toPandas().sort_values("sj_code")
+    steps = np.log(rows.set_index(SERIES)[["gwh", "adjusted_gwh"]]).groupby(SERIES).diff().abs().median()
+    assert len(rows.dropna()) == len(usable) and steps.adjusted_gwh < 0.6 * steps.gwh
+
+
+def test_breaks_show_in_the_growth_over_a_year(spark, data_dir):
+    growth = sql_result("year_on_year_growth", data_dir).to_pandas().groupby(SERIES)
+    found = queries.detect_level_breaks(spark, data_dir).collect()
+    assert 0 < len(found) < growth.ngroups / 10
+    for jump in found:
+        months = growth.get_group((jump.reg_code, jump.energy_type)).dropna(subset="year_factor")
+        across = months[months.sj_code.between(jump.sj_code, str(int(jump.sj_code) + 99))].year_factor
+        if len(across) >= 3:
+            assert across.median() / months.year_factor.median() == pytest.approx(jump.factor, rel=0.15)

@@ -118,6 +118,20 @@ def test_neighbours_are_exact_across_boxes_and_crowds():
         assert listed.neighbour_code.is_unique and code not in set(listed.neighbour_code)
 
 
+def test_every_profile_gets_its_five_nearest(spark, data_dir):
+    shares = sql_result("seasonal_profiles", data_dir).to_pandas()
+    profiles = shares.pivot(index=["energy_type", "reg_code"], columns="month", values="typical_share")
+    expected = [
+        distance
+        for (energy, _), profile in profiles.iterrows()
+        for distance in sorted(np.linalg.norm(profiles.loc[energy] - profile, axis=1))[1:6]
+    ]
+    found = tuples(
+        queries.similar_seasonal_regions(spark, data_dir), "energy_type", "reg_code", "place", "distance"
+    )
+    assert [distance for *_, distance in found] == pytest.approx(expected, abs=1e-10)
+
+
 def test_clusters_beat_the_peak_quarters_and_are_settled(spark, data_dir, tmp_path):
     shares = sql_result("seasonal_profiles", data_dir).to_pandas()
     profiles = shares.pivot(index=["energy_type", "reg_code"], columns="month", values="typical_share")
