@@ -38,6 +38,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def discard(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a folder that this application made and no longer needs."""
+    system, location = _locate(spark, scratch_folder)
+    system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Remove a scratch folder that this application made when the application ends."""
     system, location = _locate(spark, scratch_folder)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Run the enclosed jobs with other settings, and give the session its own back afterwards."""
+    before = {setting: spark.conf.get(setting, None) for setting in values}
+    for setting, value in values.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            if value is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -58,13 +76,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true
     size of the result, so that later joins broadcast it only while it is small.
     """
     path = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, path)
+    rows.write.parquet(path, compression=compression)
     filesystem.discard_at_exit(rows.sparkSession, path)
-    return stored
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
