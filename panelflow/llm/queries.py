@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import bpe, lm_scoring, quality, repeats, simhash
+from panelflow.llm import bpe, chat, decontamination, lm_scoring, page_differencing, pii, quality, repeats, simhash
 from panelflow.llm.batches import binary_array, offsets_of
 from panelflow.llm.tables import read_corpus_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SURROGATE_KEY_SETTING = "spark.panelflow.surrogates.secret"
+# Public, and so only good for trying things out.
+TRIAL_SURROGATE_KEY = "panelflow-trial"
 
 
 def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Tokenizer:
@@ -21,11 +24,38 @@ def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None
     return bpe.Tokenizer(spark, bpe.read_ranks(path))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key for surrogates that the session names in ``SURROGATE_KEY_SETTING``, else the trial key."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, items)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near duplicates."""
     return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article without its template, and the neighbour that it was compared with."""
+    return page_differencing.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that begin no longer one, rendered for training."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many mentions changed."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, surrogate_key(spark))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes decoded from them."""
     tokenizer = multilingual_tokenizer(spark, tokenizer_dir)
