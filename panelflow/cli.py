@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow import filesystem
 from panelflow.conventions import (
     DEFAULT_ENERGIES,
     DEFAULT_LAYOUT,
@@ -18,13 +19,14 @@ from panelflow.conventions import (
 )
 from panelflow.functions.text import comma_list
 from panelflow.jobs.delivery import export_single_run
-from panelflow.jobs.reporting import ReportInputs, single_run
+from panelflow.jobs.reporting import ReportInputs, check_against_store, single_run
 from panelflow.operators.regions import clean_region_lines, codes_by_name
 from panelflow.registry import QUERIES
+from panelflow.session import RECOMMENDED_SETTINGS
 from panelflow.sources.ratio_files import read_ratio_file, stored_ratio_lines
 from panelflow.sources.region_file import read_region_file
 from panelflow.sources.response_files import read_body_files
-from panelflow.sources.tables import SCHEMAS, read_table, standard_catalog
+from panelflow.sources.tables import empty_table, read_table, standard_catalog, table_path
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(command=_report)
     report.add_argument("--reg", required=True, help="comma list of region names")
     report.add_argument("--energies", default=DEFAULT_ENERGIES, help="comma list of energies")
-    report.add_argument("--time", default=DEFAULT_TIME_VALUE, help="the period that was fetched")
+    report.add_argument("--time", default=DEFAULT_TIME_VALUE, help="like 2011,-2023, 2022 or LAST13")
     report.add_argument("--start", default="", help="first month to keep, as YYYYMM")
     report.add_argument("--end", default="", help="last month to keep, as YYYYMM")
     report.add_argument("--layout", default=DEFAULT_LAYOUT, choices=["wide", "vertical"])
@@ -60,9 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    # Recording the Python call site of every expression would double the time spent on plans.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.appName("panelflow").getOrCreate()
+    return SparkSession.builder.appName("panelflow").config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -108,11 +108,11 @@ def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> ReportIn
     elif options.data or _asks_for_split_region(options.reg, region_lines):
         ratio_lines = stored_ratio_lines(table("split_ratios", "--ratios-csv"))
     else:
-        ratio_lines = stored_ratio_lines(spark.createDataFrame([], SCHEMAS["split_ratios"]).limit(0))
+        ratio_lines = stored_ratio_lines(empty_table(spark, "split_ratios"))
     catalog = read_table(spark, options.data, "energy_catalog") if options.data else standard_catalog(spark)
 
-    run, answers = single_run(
-        responses,
+    run = single_run(
+        spark,
         options.reg,
         options.energies,
         options.time,
@@ -122,12 +122,19 @@ def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> ReportIn
         options.save_long,
     )
     repair = {"unit_factor": GWH_PER_UNIT if options.true_gwh else 1.0, "reset_yearly": options.reset_yearly}
-    return ReportInputs(run, answers, region_lines, catalog, ratio_lines, repair)
+    return ReportInputs(run, responses, region_lines, catalog, ratio_lines, repair)
 
 
 def _report(options: argparse.Namespace) -> None:
-    written = export_single_run(_report_inputs(_session(), options), options.outdir)
-    written.select("report", "line_count", "column_count", "value_count").sort("report").show(truncate=False)
+    spark, archive = _session(), options.data and not options.bodies
+    if archive and filesystem.exists(spark, table_path(options.data, "observations")):
+        observations = read_table(spark, options.data, "observations")
+    else:
+        observations = empty_table(spark, "observations")
+    inputs = _report_inputs(spark, options)
+    checked = check_against_store(inputs, observations, options.outdir, must_be_fetched=True)
+    written = export_single_run(checked, options.outdir)
+    written.select("path", "line_count", "column_count", "value_count").sort("path").show(truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.conventions import CELL, SERIES
 from panelflow.operators.cells import candidate_figures, latest_cells, response_figures
+from panelflow.operators.joins import absent_from
 from panelflow.sinks.table_store import Table, TableStore
 
 CELLS = Table(
@@ -12,7 +13,9 @@ CELLS = Table(
     "reg_code STRING, energy_type STRING, zb_code STRING, sj_code STRING, value DOUBLE,"
     " fetched_at TIMESTAMP, action STRING",
     key=CELL,
+    lookup=SERIES,
 )
+MERGED = Table("merged", "response_id BIGINT")
 
 
 def start_cell_table(store: TableStore, observations: DataFrame) -> None:
@@ -23,7 +26,10 @@ def start_cell_table(store: TableStore, observations: DataFrame) -> None:
 
 
 def merge_responses(store: TableStore, responses: DataFrame) -> None:
-    """Merge the accepted responses into the table. A figure older than the stored one is ``stale``."""
+    """Merge the accepted responses that are new to the table. A figure older than the stored one is ``stale``."""
+    responses = absent_from(responses, store.read(MERGED), ["response_id"])
+    if responses.select("response_id").isEmpty():
+        return
     source = latest_cells(response_figures(responses))
     touched = store.read(CELLS, matching=responses.select(*SERIES))
     target = touched.select(*CELL, F.struct("value", "fetched_at").alias("stored"))
@@ -36,10 +42,11 @@ def merge_responses(store: TableStore, responses: DataFrame) -> None:
     )
     with store.commit("merge"):
         store.write(CELLS, merged.select(*CELL, "figure.*", "action"))
+        store.write(MERGED, responses.select("response_id").distinct())
 
 
 def read_cell_table(store: TableStore) -> DataFrame:
     """The stored cells, with the ``action`` that the latest merge took on each."""
-    in_latest_merge = F.col("commit_no") == len(store.commits()) - 1
+    in_latest_merge = F.col("commit_no") == store.commit_count() - 1
     action = F.when(in_latest_merge, F.col("action")).otherwise("kept")
     return store.in_force(CELLS).select(*CELL, "value", "fetched_at", action.alias("action"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.months import is_month, month_code, month_number
 from panelflow.functions.text import path_label
+from panelflow.operators.joins import absent_from, without_copies
 from panelflow.operators.responses import (
     decode_responses,
     is_accepted,
@@ -26,18 +27,18 @@ LOADED = Table(
 )
 
 
-def unseen_responses(store: TableStore, ledger: Table, responses: DataFrame) -> DataFrame:
-    """A row for each ``response_id`` that the table ``ledger`` does not hold yet.
+def _unseen_responses(store: TableStore, responses: DataFrame) -> DataFrame:
+    """A row for each ``response_id`` that the ledger ``LOADED`` does not hold yet.
 
     Ids are given on arrival, so the ledger is mostly read only near its end.
     """
-    seen = store.read(ledger, matching=responses.select("response_id"))
-    return responses.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+    seen = store.read(LOADED, matching=responses.select("response_id"))
+    return without_copies(absent_from(responses, seen, ["response_id"]), "response_id")
 
 
 def load_responses(store: TableStore, responses: DataFrame) -> None:
     """Within a commit, add the responses not loaded before to the observations or the quarantine."""
-    fresh = unseen_responses(store, LOADED, responses)
+    fresh = _unseen_responses(store, responses)
     decoded = decode_responses(fresh).select(*responses.columns, "reason", "payload")
     decoded = decoded.withColumns(
         {"body": F.when(~is_accepted(), F.col("body")), "nodes": payload_sizes()["nodes"]}

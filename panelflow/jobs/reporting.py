@@ -1,20 +1,24 @@
 """From run arguments and stored responses to checked, reconciled report rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.conventions import DEFAULT_ENERGIES, DEFAULT_LAYOUT, DEFAULT_OUTDIR, DEFAULT_TIME_VALUE
+from panelflow.conventions import DEFAULT_ENERGIES, DEFAULT_LAYOUT, DEFAULT_OUTDIR, DEFAULT_TIME_VALUE, SERIES
 from panelflow.functions.months import period_of
-from panelflow.operators import runs
+from panelflow.operators import periods, runs
+from panelflow.operators.cells import stored_figures
+from panelflow.operators.indicators import label_series
 from panelflow.operators.joins import narrowed_to
 from panelflow.operators.regions import codes_by_name
-from panelflow.operators.responses import decode_responses, is_accepted
-from panelflow.operators.splits import ratios_by_energy
-from panelflow.session import materialize, write_table
+from panelflow.operators.responses import compact_payload, decode_responses, is_accepted
+from panelflow.operators.splits import ratios_by_energy, split_region
+from panelflow.session import materialize
+from panelflow.sinks.report_files import STATE_FOLDER
 
 
 class RunError(ValueError):
@@ -36,13 +40,25 @@ class ReportInputs:
     ratio_lines: DataFrame
     repair: Mapping[str, object] = field(default_factory=dict)
 
-    def with_run_ids(self, test: Column) -> "ReportInputs":
-        """Only the runs, and their responses, whose ``run_id`` passes a test."""
-        return replace(self, runs=self.runs.where(test), responses=self.responses.where(test))
+    def with_runs(self, test: Column) -> "ReportInputs":
+        """Only the runs that pass a test, and their responses."""
+        chosen = self.runs.where(test)
+        return replace(self, runs=chosen, responses=narrowed_to(self.responses, chosen.select("run_id"), False))
+
+    def with_request(self, **arguments) -> "ReportInputs":
+        """Only a ``single_run``, which all stored responses for the same period answer."""
+        asked = F.lit(arguments.get("time_value", DEFAULT_TIME_VALUE))
+        answers = self.responses.where(period_of(F.col("time_value")) == period_of(asked))
+        run = single_run(self.runs.sparkSession, **arguments)
+        return replace(self, runs=run, responses=answers.withColumn("run_id", F.lit(0).cast("bigint")))
+
+    def requests(self) -> DataFrame:
+        """What the runs ask for, by energy and region."""
+        return runs.plan_requests(runs.parse_runs(self.runs), codes_by_name(self.region_lines))
 
 
 def single_run(
-    responses: DataFrame,
+    spark: SparkSession,
     regions: str,
     energies: str = DEFAULT_ENERGIES,
     time_value: str = DEFAULT_TIME_VALUE,
@@ -50,11 +66,8 @@ def single_run(
     end_month: str = "",
     layout: str = DEFAULT_LAYOUT,
     save_long: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """The ``runs`` and ``responses`` of one new run, number 0, from comma lists and a period.
-
-    All stored responses for the same period answer it, whichever run fetched them.
-    """
+) -> DataFrame:
+    """The table of one new run, number 0, from comma lists and a period."""
     arguments = {
         "submitted_at": F.current_timestamp(),
         "reg_names": regions,
@@ -66,22 +79,22 @@ def single_run(
         "save_long": save_long,
         "outdir": DEFAULT_OUTDIR,
     }
-    run = responses.sparkSession.range(0, 1, numPartitions=1).toDF("run_id")
-    same_period = period_of(F.col("time_value")) == period_of(F.lit(time_value))
-    return (
-        run.withColumns({name: F.lit(value) for name, value in arguments.items()}),
-        responses.where(same_period).withColumn("run_id", F.lit(0).cast("bigint")),
-    )
+    run = spark.range(0, 1, numPartitions=1).toDF("run_id")
+    return run.withColumns({name: F.lit(value) for name, value in arguments.items()})
 
 
 @dataclass(frozen=True)
 class CheckedRuns:
-    """Runs whose arguments and responses have been validated; made by ``check_runs``."""
+    """Runs whose arguments have been validated; made by ``check_runs`` or ``check_against_store``.
+
+    ``series_of`` gives the reconciled series for rows of ``runs.requested_names``.
+    """
 
     inputs: ReportInputs
-    accepted: DataFrame
     requests: DataFrame
     checks: DataFrame
+    series_of: Callable[[DataFrame], DataFrame]
+    audit_dir: str
 
     def verdicts(self) -> DataFrame:
         """The ``status`` of every report, and the region name that is the ``culprit``, if any."""
@@ -102,37 +115,77 @@ class CheckedRuns:
         """A row per file that the valid reports deliver."""
         return runs.planned_outputs(self.checks)
 
+    def names(self, reports: DataFrame | None = None) -> DataFrame:
+        """The distinct names that all valid reports ask for, or those among ``reports``."""
+        checks = self.checks if reports is None else self.checks.join(reports, list(runs.REPORT), "left_semi")
+        return runs.requested_names(runs.valid_requests(self.requests, checks))
+
     def rows(self, reports: DataFrame | None = None) -> DataFrame:
-        """The reconciled rows of all valid reports, or of those among ``reports``."""
-        checks, accepted = self.checks, self.accepted
-        if reports is not None:
-            checks = checks.join(reports, list(runs.REPORT), "left_semi")
-            accepted = narrowed_to(accepted, reports.select("run_id"), exact=False)
-        return runs.report_rows(
-            runs.valid_requests(self.requests, checks),
-            accepted,
-            self.inputs.catalog,
-            ratios_by_energy(self.inputs.ratio_lines),
-            **self.inputs.repair,
-        )
-
-
-def check_runs(inputs: ReportInputs, root: str) -> CheckedRuns:
-    """Validate all runs, and set aside what cannot be used.
-
-    Each call adds a dated folder to ``<root>/audit``, with the tables ``rejected_responses`` and
-    ``failed_reports``.
-    """
-    audit_dir = f"{root}/audit/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    decoded = decode_responses(inputs.responses)
-    judged = decoded.select(*inputs.responses.columns, "reason")
-    judged = materialize(judged.withColumn("body", F.when(~is_accepted(), F.col("body"))))
-    rejected = judged.where(~is_accepted()).dropDuplicates(["response_id"])
-    write_table(rejected, f"{audit_dir}/rejected_responses")
-
-    codes = codes_by_name(inputs.region_lines)
-    requests = materialize(runs.plan_requests(runs.parse_runs(inputs.runs), codes))
-    checks = runs.check_requests(requests, judged.where(is_accepted()), inputs.catalog)
-    checked = CheckedRuns(inputs, decoded.where(is_accepted()), requests, materialize(checks))
-    write_table(checked.failures(), f"{audit_dir}/failed_reports")
+        """The named, reconciled and split series for these ``names``."""
+        labelled = label_series(self.series_of(self.names(reports)), self.inputs.catalog)
+        return split_region(labelled, ratios_by_energy(self.inputs.ratio_lines))
+
+
+def _new_audit(root: str) -> str:
+    return f"{root}/{STATE_FOLDER}/audit/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def _accepted_answers(responses: DataFrame, audit_dir: str, with_payloads: bool = True) -> DataFrame:
+    """Parse each body once, set the rejected ones aside, and keep what reports need of the others."""
+    payload = compact_payload() if with_payloads else {}
+    judged = decode_responses(responses).withColumns(payload | {"body": F.when(~is_accepted(), F.col("body"))})
+    judged = materialize(judged.select(*responses.columns, "reason", *payload))
+    rejected = judged.drop(*payload).where(~is_accepted()).dropDuplicates(["response_id"])
+    rejected.write.parquet(f"{audit_dir}/rejected_responses")
+    return judged.where(is_accepted())
+
+
+def _audited(checked: CheckedRuns) -> CheckedRuns:
+    checked.failures().write.parquet(f"{checked.audit_dir}/failed_reports")
     return checked
+
+
+def check_runs(inputs: ReportInputs, root: str, verdicts_only: bool = False) -> CheckedRuns:
+    """Validate all runs against their own responses, and set aside what cannot be used.
+
+    Each call adds a dated folder to ``<root>/job.state/audit``, with the tables ``rejected_responses``
+    and ``failed_reports``. With ``verdicts_only`` no payload is kept, so there are no rows to be had.
+    """
+    audit_dir = _new_audit(root)
+    answers = _accepted_answers(inputs.responses, audit_dir, with_payloads=not verdicts_only)
+    requests = materialize(inputs.requests())
+    checks = materialize(runs.check_requests(requests, answers, inputs.catalog))
+    series_of = partial(runs.answered_series, answers=answers, catalog=inputs.catalog, **inputs.repair)
+    return _audited(CheckedRuns(inputs, requests, checks, series_of, audit_dir))
+
+
+def check_against_store(
+    inputs: ReportInputs, observations: DataFrame, root: str, must_be_fetched: bool = False
+) -> CheckedRuns:
+    """Like ``check_runs``, but answered by the newest figure of each cell, whoever fetched it and for when.
+
+    Periods may also be a year or ``LAST<n>``. A series that was never fetched gives no rows, or with
+    ``must_be_fetched`` the fault ``no_response``. Only the requested regions' bodies are parsed, unless
+    a run asks for the last months of the whole store.
+    """
+    audit_dir, requests = _new_audit(root), materialize(inputs.requests())
+    wanted = requests.select(*SERIES)
+    reach = requests.agg(F.max(periods.months_back())).first()[0] or 0
+    answers = _accepted_answers(inputs.responses if reach else narrowed_to(inputs.responses, wanted), audit_dir)
+    figures = stored_figures(observations, answers)
+    requests = requests.withColumns(periods.store_bounds(periods.latest_months(figures, reach)))
+
+    fetched = observations.select(*SERIES).union(answers.select(*SERIES)).distinct()
+    answered = requests.join(fetched, list(SERIES), "left_semi") if must_be_fetched else requests
+    checks = materialize(runs.check_requests(requests, answered, inputs.catalog))
+    stored = {"figures": narrowed_to(figures, wanted, exact=False), "catalog": inputs.catalog}
+    series_of = partial(runs.stored_series, **stored, **inputs.repair)
+    return _audited(CheckedRuns(inputs, requests, checks, series_of, audit_dir))
+
+
+def rows_with_audit(checked: CheckedRuns) -> DataFrame:
+    """All report rows. The names and energies without any go to the audit table ``empty_requests``."""
+    rows, request = materialize(checked.rows().select(*runs.REPORT_ROW)), [*runs.REQUEST, "reg_name"]
+    empty = checked.names().select(*request).join(rows.select(*request).distinct(), request, "left_anti")
+    empty.write.parquet(f"{checked.audit_dir}/empty_requests")
+    return rows

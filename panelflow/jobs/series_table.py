@@ -5,13 +5,16 @@ beside the series, and a touched series is reconciled whole.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
 from panelflow.operators.cells import PRECEDENCE_SCHEMA, candidate_figures
 from panelflow.operators.indicators import label_series, select_measures
+from panelflow.operators.joins import narrowed_to
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.reconcile import align_measures, reconcile
 from panelflow.operators.revisions import series_changes
+from panelflow.session import materialize
 from panelflow.sinks.table_store import Table, TableStore
 
 _MONTH = "reg_code STRING, energy_type STRING, sj_code STRING"
@@ -21,13 +24,17 @@ FIGURES = Table(
     f"{_MONTH}, measure STRING, value DOUBLE, sj_name STRING, {PRECEDENCE_SCHEMA}",
     key=(*SERIES, "sj_code", "measure"),
     order="precedence",
+    lookup=SERIES,
 )
 MONTHLY_SERIES = Table(
     "monthly_series",
     f"{_MONTH}, sj_name STRING, value DOUBLE, zb_code STRING, zb_name STRING",
     key=(*SERIES, "sj_code"),
+    lookup=SERIES,
 )
 CHANGES = Table("changes", f"{_MONTH}, change STRING, old_value DOUBLE, new_value DOUBLE", compacted=False)
+# A fetch may arrive in pieces, so it counts as applied only with the rows that it had then.
+APPLIED = Table("applied", "fetch_id BIGINT, nodes BIGINT, positions BIGINT")
 
 
 def storable_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -43,14 +50,26 @@ def reconcile_touched(store: TableStore, figures: DataFrame, with_labels: bool =
 
 
 def apply_fetches(store: TableStore, observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Bring the series table up to date with more archive rows; return what that changed.
+    """Bring the series table up to date with all fetches not yet applied; return what that changed.
 
-    Figures, series and change log are committed together. The first load logs no changes.
+    Figures, series, change log and the record of applied fetches are committed together. The first
+    load logs no changes.
     """
+    fetches = observations.groupBy("fetch_id").agg(
+        F.count("*").alias("nodes"), F.sum("node_pos").alias("positions")
+    )
+    fresh = materialize(fetches.join(store.read(APPLIED), fetches.columns, "left_anti"))
+    is_first = not store.commit_count()
+    if not is_first:
+        if fresh.isEmpty():
+            return store.read(CHANGES).limit(0)
+        observations = narrowed_to(observations, fresh.select("fetch_id"))
+
     with store.commit("fetches"):
+        store.write(APPLIED, fresh)
         touched = reconcile_touched(store, storable_figures(observations, catalog), with_labels=True)
         after = store.write(MONTHLY_SERIES, label_series(touched, catalog))
-        if not store.commits():
+        if is_first:
             return store.read(CHANGES)
         before = store.committed().read(MONTHLY_SERIES, matching=after.select(*SERIES))
         return store.write(CHANGES, series_changes(before, after))

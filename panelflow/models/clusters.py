@@ -71,10 +71,10 @@ def _fit_centres(points: DataFrame, max_unsettled: float, max_passes: int) -> di
             if sum(group.moved - max_unsettled * group.size for group in groups) > 0
         }
         if not unsettled:
-            break
+            return centres
         for energy, groups in unsettled.items():
             centres[energy], proposed[energy] = proposed[energy], _next_centres(groups)
-    return centres
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes")
 
 
 def cluster_profiles(
@@ -83,7 +83,8 @@ def cluster_profiles(
     """Group ``profile_points`` into at most four clusters per energy; returns members and clusters.
 
     The search starts from the grouping by ``peak_quarter`` and can only improve on it. It stops
-    when at most ``max_unsettled`` of each energy's points would still move.
+    when at most ``max_unsettled`` of each energy's points would still move, and fails if that takes
+    more than ``max_passes``.
     """
     shares = F.transform("profile", lambda share: F.round(share, 9))
     peak_quarter = F.ceil(F.array_position(shares, F.array_max(shares)) / 3).cast("int")

@@ -1,73 +1,143 @@
 """Making forecasts agree across the region tree and across energies.
 
-A parent usually produces more than its listed subregions do. Scaling them up to match would spoil
-their forecasts, so the difference is kept as one more subregion, the parent's ``rest``.
+Every region's output is four non-negative *parts*: the three reported sources and all others.
+Generation is their sum, so sources can't exceed it. A parent usually produces more than its listed
+subregions do, and the difference is kept as one more subregion, the parent's ``rest``.
+
+On the way up, each region states a *demand*: the parts that it claims, then the generation that it
+has left over, filed under the set of its sources that have no forecast and so could account for it.
+On the way down, each parent shares its settled parts among these demands.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SOURCE_ENERGIES, TOTAL_ENERGY
+from panelflow.functions.numbers import array_sum
 from panelflow.operators.summaries import of_energy
 from panelflow.session import materialize
 
 _ENERGIES = (*SOURCE_ENERGIES, TOTAL_ENERGY)
+_SOURCES, _PARTS = len(SOURCE_ENERGIES), len(_ENERGIES)
+# A row for each set of sources, and whether one such set lies within another.
+_SETS = (np.arange(2**_SOURCES)[:, None] >> np.arange(_SOURCES)) & 1
+_WITHIN = (_SETS[:, None] <= _SETS).all(axis=2)
+_DEMANDS = _PARTS + len(_SETS)
+_BALANCING_STEPS = 100
+# Subregions' errors partly cancel in their sum, so they give up only this share of a conflict with their
+# parent. A large conflict means a break in some series, and must not spread: hence the cap on their loss.
+_CONCEDED_SHARE, _MAX_CONCESSION = 0.1, 0.01
+
+
+def _compromise(own: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """A forecast, raised most of the way if more is ``needed``; without one (NaN), what is needed."""
+    conceded = np.minimum(_CONCEDED_SHARE * (needed - own), _MAX_CONCESSION * needed)
+    return np.fmax(own, needed - np.nan_to_num(conceded))
+
+
+def _demand(base: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Each region's demand, from its forecasts (NaN if it has none) and its subregions' summed demands."""
+    own, total, claimed = base[:, :_SOURCES], base[:, _SOURCES], below[:, :_SOURCES]
+    is_open = np.isnan(own)
+    sources = _compromise(own, claimed)
+    # What subregions have left over must fit into the room in their open sources, or else be "other".
+    excess = below[:, _PARTS:] @ _WITHIN - np.maximum(sources - claimed, 0) @ _SETS.T
+    other = below[:, _SOURCES] + np.where(is_open @ _SETS.T > 0, 0, excess).max(axis=1)
+    least = sources.sum(axis=1) + below[:, _SOURCES] + excess.max(axis=1)
+    left_over = np.maximum(np.fmax(total, least) - sources.sum(axis=1) - other, 0)
+    filed = left_over[:, None] * (is_open[:, None] == _SETS).all(axis=2)
+    scale = np.divide(_compromise(total, least), least, out=np.ones_like(least), where=total < least)
+    return np.column_stack([sources, other, filed]) * scale[:, None]
+
+
+def _grants(parts: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """For each parent, the matrix that turns a subregion's demand into its parts, flattened.
+
+    Claims shrink in proportion if they exceed the parent's part. Left-over generation goes to the
+    parts open to it in proportion to their room, and is shifted away from those that overflow.
+    """
 
+    def share(available: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return np.divide(available, wanted, out=np.ones_like(wanted), where=wanted > available)
 
-def _per_energy(values: dict[str, Column]) -> Column:
-    return F.struct(*[value.alias(energy) for energy, value in values.items()])
+    claimed, left_over = below[:, :_PARTS], below[:, _PARTS:, None]
+    room = np.maximum(parts - claimed, 0)
+    spread = room[:, None] * np.column_stack([_SETS, np.ones(len(_SETS))])
+    for _ in range(_BALANCING_STEPS):
+        spread /= np.maximum(spread.sum(axis=2, keepdims=True), np.finfo(float).tiny)
+        spread *= share(room, (spread * left_over).sum(axis=1))[:, None]
+    kept = share(parts, claimed)[:, None] * np.eye(_PARTS)
+    return np.concatenate([kept, spread], axis=1).reshape(len(parts), _DEMANDS * _PARTS)
 
 
-def _settle(parts: DataFrame) -> DataFrame:
-    """Raise each region's ``base`` just enough to hold its ``subregions`` and its sources."""
-    months = parts.groupBy("reg_code", "sj_code").agg(
-        *[
-            _per_energy({energy: F.sum(F.col(name)[energy]) for energy in _ENERGIES}).alias(name)
-            for name in ("base", "subregions")
-        ]
-    )
-    settled = {energy: F.greatest(f"base.{energy}", f"subregions.{energy}") for energy in _ENERGIES}
-    sources = sum(F.zeroifnull(settled[energy]) for energy in SOURCE_ENERGIES)
-    settled[TOTAL_ENERGY] = F.greatest(settled[TOTAL_ENERGY], sources)
-    return months.withColumn("settled", _per_energy(settled))
-
-
-def _whole_and_rest(energy: str) -> list[Column]:
-    """The two result rows of a settled region for one energy; without subregions the rest is null."""
-    whole = F.col("settled")[energy]
-    parts = [
-        ("whole", F.col("parent_code"), F.col("base")[energy], whole),
-        ("rest", F.col("reg_code"), F.lit(None), whole - F.col("subregions")[energy]),
-    ]
-    return [
-        F.struct(
-            F.lit(part).alias("part"),
-            parent.alias("parent_code"),
-            F.lit(energy).alias("energy_type"),
-            "sj_code",
-            base_gwh.alias("base_gwh"),
-            gwh.alias("forecast_gwh"),
+def _by_rows(step: Callable[[np.ndarray, np.ndarray], np.ndarray], first: str, below: str) -> Column:
+    """Apply a NumPy step to a column of parts or forecasts and one of demands."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def apply(left: pa.Array, right: pa.Array) -> pa.Array:
+        values, demands = (lists.flatten().to_numpy(zero_copy_only=False) for lists in (left, right))
+        result = step(values.reshape(-1, _PARTS), demands.reshape(-1, _DEMANDS))
+        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+
+    return apply(first, below)
+
+
+def _granted(demand: str, grants: str) -> Column:
+    def part(column: Column) -> Column:
+        return array_sum(F.transform(demand, lambda amount, row: amount * F.get(grants, row * _PARTS + column)))
+
+    return F.transform(F.lit(list(range(_PARTS))), part)
+
+
+def _demands_by_level(own: DataFrame, tree: DataFrame) -> list[DataFrame]:
+    """The regions of each depth, from the top, with their ``demand`` and the sum of those ``below``."""
+    levels, from_below = [], own.limit(0).select("reg_code", "sj_code", F.col("base").alias("demand"))
+    below = F.array(*[F.zeroifnull(F.sum(F.get("demand", index))) for index in range(_DEMANDS)])
+    for depth in range(own.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        at_depth = F.col("depth") == depth
+        months = own.where(at_depth).unionByName(from_below, allowMissingColumns=True)
+        gathered = months.groupBy("reg_code", "sj_code").agg(
+            F.array(*[F.max(F.get("base", index)) for index in range(_PARTS)]).alias("base"),
+            below.alias("below"),
+            (F.count("demand") > 0).alias("is_parent"),
         )
-        for part, parent, base_gwh, gwh in parts
-    ]
+        linked = gathered.join(tree.where(at_depth).select("reg_code", "parent_code"), "reg_code", "left")
+        levels.insert(0, materialize(linked.withColumn("demand", _by_rows(_demand, "base", "below"))))
+        from_below = levels[0].select(F.col("parent_code").alias("reg_code"), "sj_code", "demand")
+    return levels
+
+
+def _settle_downwards(levels: list[DataFrame]) -> DataFrame:
+    """Add every region's ``parts``, and its ``grants`` to its subregions."""
+    demand = F.col("demand")
+    as_demanded = F.array_append(F.slice(demand, 1, _SOURCES), array_sum(F.slice(demand, _PARTS, _DEMANDS)))
+    settled = []
+    for level in levels:
+        if settled:
+            offers = settled[-1].where("is_parent").select(F.col("reg_code").alias("parent_code"), "sj_code", "grants")
+            level = level.join(offers, ["parent_code", "sj_code"])
+        level = level.withColumn("parts", _granted("demand", "grants") if settled else as_demanded)
+        settled.append(materialize(level.withColumn("grants", _by_rows(_grants, "parts", "below"))))
+    return reduce(DataFrame.unionByName, settled)
 
 
 def coherent_forecast(forecasts: DataFrame, tree: DataFrame) -> DataFrame:
     """Adjust the ``forecast_gwh`` of single series, kept as ``base_gwh``, until they fit together.
 
     Each region has rows with ``part`` ``whole``. One with subregions also has ``rest`` rows, whose
-    ``parent_code`` is the region itself. Then the rows with a given ``parent_code`` add up to that
-    region's whole, and in each whole the sources stay within total generation. Forecasts that
-    already fit are unchanged, and regions outside the tree stand alone.
+    ``parent_code`` is the region itself. The rows with a given ``parent_code`` add up to that region's
+    whole, and in every whole and every rest the sources stay within generation. Forecasts that already
+    fit are unchanged, and regions outside the tree stand alone. An energy without a forecast gets
+    what the region's relatives imply for it, and a null ``base_gwh``.
 
-    A rest also holds whatever energies its subregions have no forecast for, so its sources can
-    exceed its own generation. A whole without a forecast of generation gets its sources' sum.
-
-    Levels are settled from the bottom up; each pass touches only the rows of its own level.
+    Each level is visited once in either direction, and a parent sees only its subregions' sum.
     """
-    base = _per_energy({energy: of_energy(energy, "forecast_gwh") for energy in _ENERGIES})
+    base = F.array(*[of_energy(energy, "forecast_gwh") for energy in _ENERGIES])
     own = materialize(
         forecasts.groupBy("reg_code", "sj_code")
         .agg(base.alias("base"))
@@ -75,16 +145,21 @@ def coherent_forecast(forecasts: DataFrame, tree: DataFrame) -> DataFrame:
         .fillna({"depth": 0})
         .sortWithinPartitions("depth")
     )
-    from_below = own.limit(0).select("reg_code", "sj_code", F.col("base").alias("subregions"))
-    levels = []
-    for depth in range(own.agg(F.max("depth")).first()[0] or 0, -1, -1):
-        at_depth = F.col("depth") == depth
-        parts = own.where(at_depth).unionByName(from_below, allowMissingColumns=True)
-        parents = tree.where(at_depth).select("reg_code", "parent_code")
-        levels.append(materialize(_settle(parts).join(parents, "reg_code", "left")))
-        from_below = levels[-1].select(
-            F.col("parent_code").alias("reg_code"), "sj_code", F.col("settled").alias("subregions")
-        )
-
-    rows = F.array(*[row for energy in _ENERGIES for row in _whole_and_rest(energy)])
-    return reduce(DataFrame.union, levels).select("reg_code", F.inline(rows)).dropna(subset="forecast_gwh")
+    settled = _settle_downwards(_demands_by_level(own, tree))
+
+    is_whole, index = F.col("part") == "whole", F.col("index")
+    rest = F.zip_with("parts", _granted("below", "grants"), lambda whole, used: F.greatest(whole - used, F.lit(0.0)))
+    names = F.when(F.col("is_parent"), F.lit(["whole", "rest"])).otherwise(F.lit(["whole"]))
+    both = settled.withColumn("part", F.explode(names))
+    both = both.withColumn("amounts", F.when(is_whole, F.col("parts")).otherwise(rest))
+    by_energy = F.array_append(F.slice("amounts", 1, _SOURCES), array_sum("amounts"))
+    is_known = F.get("base", index).isNotNull() | (F.get("parts", index) > 0) | (index == _SOURCES)
+    return both.select("*", F.posexplode(by_energy).alias("index", "forecast_gwh")).where(is_known).select(
+        "reg_code",
+        "part",
+        F.when(is_whole, F.col("parent_code")).otherwise(F.col("reg_code")).alias("parent_code"),
+        F.get(F.lit(list(_ENERGIES)), index).alias("energy_type"),
+        "sj_code",
+        F.when(is_whole, F.get("base", index)).alias("base_gwh"),
+        "forecast_gwh",
+    )

@@ -1,10 +1,12 @@
 """Estimates for months to come and for months that were never reported."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
-from panelflow.functions.months import month_code
+from panelflow.functions.months import month_code, month_of
 from panelflow.functions.numbers import clamp, sorted_median
 from panelflow.models.trend import decompose, within_series
 from panelflow.operators.reconcile import by_month
@@ -69,6 +71,22 @@ def forecast_year(usable: DataFrame, year: int, min_months: int = 36, recent_mon
     )
 
 
+def pool_seasons(forecasts: DataFrame, trust: float = 0.5) -> DataFrame:
+    """Steady the twelve ``forecast_gwh`` of each series with the season common to its catalog energy.
+
+    A series keeps its level and the smooth yearly wave by which it differs from that season. The
+    jagged remainder is largely noise, and only the share ``trust`` of it is kept.
+    """
+    year, swing, angle = within_series(), F.col("swing"), month_of("sj_code") * (math.pi / 6)
+    swings = forecasts.withColumn("swing", F.log("forecast_gwh") - F.avg(F.log("forecast_gwh")).over(year))
+    common = swings.groupBy("energy_type", "sj_code").agg(F.avg(swing).alias("common"))
+    own = swing - F.col("common")
+    wave = sum(2 * F.avg(own * phase).over(year) * phase for phase in (F.sin(angle), F.cos(angle)))
+    pooled = F.col("forecast_gwh") * F.exp((trust - 1) * (own - wave))
+    steadied = swings.join(F.broadcast(common), ["energy_type", "sj_code"]).withColumn("forecast_gwh", pooled)
+    return steadied.select(*forecasts.columns)
+
+
 def impute_months(
     reported: DataFrame, hidden: Column | bool = False, min_months: int = 24, reach: int = 9
 ) -> DataFrame:

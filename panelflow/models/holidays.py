@@ -1,9 +1,9 @@
 """Seasonal adjustment that allows for the lunar New Year moving between January and February."""
 
-from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelflow.conventions import SERIES
@@ -11,7 +11,7 @@ from panelflow.functions.numbers import clamp, is_missing, sorted_median
 from panelflow.models.trend import remove_growth, within_series
 from panelflow.session import materialize
 
-# The first day of each Chinese lunar year. Other years get no holiday correction.
+# The first day of each Chinese lunar year.
 NEW_YEAR_DAYS = """
     2000-02-05 2001-01-24 2002-02-12 2003-02-01 2004-01-22 2005-02-09 2006-01-29 2007-02-18
     2008-02-07 2009-01-26 2010-02-14 2011-02-03 2012-01-23 2013-02-10 2014-01-31 2015-02-19
@@ -24,22 +24,32 @@ NEW_YEAR_DAYS = """
 _HOLIDAY_DAYS = range(-7, 15)
 
 
-def holiday_exposures() -> dict[str, float]:
-    """For January to March, the month's share of that year's holiday, less its usual share."""
-    shares = Counter()
-    new_years = [date.fromisoformat(text) for text in NEW_YEAR_DAYS]
-    for new_year in new_years:
-        for offset in _HOLIDAY_DAYS:
-            shares[new_year.year, (new_year + timedelta(offset)).month] += 1 / len(_HOLIDAY_DAYS)
-    years = [new_year.year for new_year in new_years]
-    usual = {month: sum(shares[year, month] for year in years) / len(years) for month in (1, 2, 3)}
-    return {f"{year}{month:02}": shares[year, month] - usual[month] for year in years for month in usual}
+def lunar_new_year(spark: SparkSession) -> DataFrame:
+    """The calendar of the ``NEW_YEAR_DAYS``, with a ``holiday_date`` for each slow day."""
+    days = [date.fromisoformat(text) + timedelta(offset) for text in NEW_YEAR_DAYS for offset in _HOLIDAY_DAYS]
+    return spark.createDataFrame(pa.table({"holiday_date": days}))
 
 
-def _exposure() -> Column:
-    exposures = holiday_exposures()
-    lookup = F.map_from_arrays(F.lit(list(exposures)), F.lit(list(exposures.values())))
-    return F.zeroifnull(F.when(F.col("month") <= 3, F.try_element_at(lookup, "sj_code")))
+def holiday_exposures(calendar: DataFrame) -> DataFrame:
+    """For January to March of each listed year, the month's share of the holiday less its usual share.
+
+    Repeated and null dates don't count. There are three rows a year, which bounds windows and broadcasts.
+    """
+    day = F.col("holiday_date")
+    days_off = [F.count_if(F.month(day) == month) for month in (1, 2, 3)]
+    listed = calendar.select(day).where(F.month(day) <= 3).distinct()
+    years = listed.groupBy(F.year(day).alias("year")).agg(F.array(*days_off).alias("days_off"))
+    months = years.select("year", F.posexplode("days_off").alias("place", "days"))
+    usual, length = F.avg("days").over(Window.partitionBy("place")), 3 * F.avg("days").over(Window.partitionBy())
+    exposure = (F.col("days") - usual) / length
+    return months.select("year", (F.col("place") + 1).alias("month"), exposure.alias("exposure"))
+
+
+def _departures(months: DataFrame) -> DataFrame:
+    """The measured months of the holiday season, whose ``swing`` is now that from the usual one."""
+    measured = months.where((F.col("month") <= 3) & ~F.col("is_shared") & F.col("swing").isNotNull())
+    swing = clamp(F.col("swing") - F.median("swing").over(within_series("month")), -0.3, 0.3)
+    return measured.repartition(*SERIES).withColumn("swing", swing)
 
 
 def _holiday_effects(months: DataFrame, prior_weight: float) -> DataFrame:
@@ -47,11 +57,8 @@ def _holiday_effects(months: DataFrame, prior_weight: float) -> DataFrame:
 
     A series has only a few measured Januaries, so its own slope is drawn towards its energy's.
     """
-    exposed = months.where((F.col("month") <= 3) & ~F.col("is_shared") & F.col("swing").isNotNull())
-    swing = clamp(F.col("swing") - F.median("swing").over(within_series("month")), -0.3, 0.3)
     evidence = (
-        exposed.repartition(*SERIES)
-        .withColumn("swing", swing)
+        _departures(months)
         .groupBy(*SERIES, "month")
         .agg(F.regr_sxy("swing", "exposure").alias("signal"), F.regr_sxx("swing", "exposure").alias("weight"))
         .groupBy(*SERIES)
@@ -71,6 +78,23 @@ def _holiday_effects(months: DataFrame, prior_weight: float) -> DataFrame:
     )
 
 
+def _inferred_exposures(exposed: DataFrame, min_evidence: float = 0.1) -> DataFrame:
+    """The exposure of months that the calendar lacks, read off from how all series moved by their effects.
+
+    Without enough series that react to the holiday, it stays unknown.
+    """
+    effect, swing, exposure = F.col("effect"), F.col("swing"), F.col("exposure")
+    usual = F.avg(swing - effect * exposure).over(within_series("month"))
+    unlisted = _departures(exposed).withColumn("surprise", swing - usual).where(exposure.isNull())
+    fits = unlisted.dropna(subset="surprise").groupBy("year", "month").agg(
+        F.sum(effect * F.col("surprise")).alias("signal"), F.sum(effect * effect).alias("evidence")
+    )
+    # The holiday only moves between the months, so what they have in common is the year's level.
+    fitted = F.col("signal") / F.col("evidence")
+    inferred = (fitted - F.avg(fitted).over(Window.partitionBy("year"))).alias("inferred")
+    return fits.where(F.col("evidence") >= min_evidence).select("year", "month", inferred)
+
+
 def _is_shared() -> Column:
     """Whether a month's value comes from sharing a joint January and February total by weight."""
     month, method = F.col("month"), F.col("method")
@@ -104,22 +128,29 @@ def _with_season(months: DataFrame) -> DataFrame:
     return unscaled.withColumn("season", F.col("season") / mean)
 
 
-def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame:
+def seasonally_adjust(usable: DataFrame, calendar: DataFrame, prior_weight: float = 2.0) -> DataFrame:
     """Each month's ``adjusted_gwh``: its ``gwh`` over its ``seasonal_factor`` and ``holiday_factor``.
 
     Where January and February were shared out from one total by fixed weights, only their sum is
     real. They then say nothing about the holiday, and are adjusted together to one common level.
+
+    ``calendar`` lists each day off as a ``holiday_date``. ``holiday_dates`` tells whether a month's share
+    of them was ``listed``, ``inferred`` from all series, or is ``unknown``, which gives a factor of 1.
     """
     gwh, is_shared = F.col("gwh"), F.col("is_shared")
     flattened = remove_growth(usable.withColumn("log_gwh", F.log(gwh))).withColumn("is_shared", _is_shared())
-    exposure = F.when(is_shared, 0.0).otherwise(_exposure()).alias("exposure")
+    dated = flattened.join(F.broadcast(holiday_exposures(calendar)), ["year", "month"], "left")
+    exposure = F.when(F.col("month") > 3, 0.0).otherwise(F.col("exposure")).alias("exposure")
     months = materialize(
-        flattened.select(*SERIES, "sj_code", "year", "month", gwh, "method", "swing", is_shared, exposure)
+        dated.select(*SERIES, "sj_code", "year", "month", gwh, "method", "swing", is_shared, exposure)
     )
-    effects = _holiday_effects(months, prior_weight)
+    effects = materialize(_holiday_effects(months, prior_weight))
+    inferred = _inferred_exposures(months.join(effects, list(SERIES)))
     pooled = months.join(F.broadcast(_common_swings(months)), ["energy_type", "month"], "left")
+    pooled = pooled.join(F.broadcast(inferred), ["year", "month"], "left")
+    holiday = F.when(~is_shared, F.col("effect") * F.coalesce("exposure", "inferred"))
     exposed = pooled.join(effects.hint("merge"), list(SERIES))
-    seasonal = _with_season(exposed.withColumn("holiday", F.col("effect") * F.col("exposure")))
+    seasonal = _with_season(exposed.withColumn("holiday", F.zeroifnull(holiday)))
 
     def of_pair(value: Column) -> Column:
         return F.sum(F.when(is_shared, value)).over(within_series("year"))
@@ -127,6 +158,6 @@ def seasonally_adjust(usable: DataFrame, prior_weight: float = 2.0) -> DataFrame
     season = F.when(is_shared, gwh / of_pair(gwh) * of_pair(F.col("season"))).otherwise(F.col("season"))
     factors = seasonal.withColumns({"seasonal_factor": season, "holiday_factor": F.exp("holiday")})
     adjusted = gwh / F.col("seasonal_factor") / F.col("holiday_factor")
-    return factors.select(
-        *SERIES, "sj_code", gwh, "method", "seasonal_factor", "holiday_factor", adjusted.alias("adjusted_gwh")
-    )
+    dates = F.when(F.col("exposure").isNotNull(), "listed").when(F.col("inferred").isNotNull(), "inferred")
+    added = [adjusted.alias("adjusted_gwh"), dates.otherwise("unknown").alias("holiday_dates")]
+    return factors.select(*SERIES, "sj_code", gwh, "method", "seasonal_factor", "holiday_factor", *added)

@@ -7,7 +7,7 @@ from panelflow.conventions import CELL, READING
 from panelflow.functions.months import is_month
 from panelflow.functions.numbers import as_number, first_non_null, is_missing
 from panelflow.operators.ordering import keep_last
-from panelflow.operators.responses import accepted_responses, flatten_datanodes
+from panelflow.operators.responses import accepted_responses, compact_nodes, flatten_datanodes
 from panelflow.session import materialize
 
 # The ``precedence`` of an archive row, for tables that store it.
@@ -57,6 +57,14 @@ def response_figures(responses: DataFrame) -> DataFrame:
     return nodes.withColumn("precedence", precedence("fetched_at", "response_id"))
 
 
+def stored_figures(observations: DataFrame, answers: DataFrame) -> DataFrame:
+    """The figures of the archive and of responses with a ``compact_payload``; at equal times these win."""
+    archived = coerce_values(observations).withColumn("is_response", F.lit(False))
+    answered = compact_nodes(answers).withColumns({"is_response": F.lit(True), "fetch_id": F.col("response_id")})
+    columns = [*CELL, "sj_name", "value", precedence("fetched_at", "is_response", "fetch_id").alias("precedence")]
+    return archived.select(*columns).union(answered.select(*columns)).where(names_a_cell())
+
+
 def latest_cells(candidates: DataFrame, *carried: str) -> DataFrame:
     """The figure in force for each cell: its ``precedence``, ``value`` and ``carried`` columns."""
     return keep_last(candidates.select(*CELL, "precedence", "value", *carried), CELL, ["precedence"])

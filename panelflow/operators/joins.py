@@ -1,8 +1,12 @@
 """Joins of a large table, which may have a hot key, with a smaller one of any size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.session import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -34,3 +38,21 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, exact: bool = True) -> DataFra
         return in_range
     wanted = broadcast_if_few(keys.distinct(), count)
     return in_range.join(wanted, keys.columns, "left_semi").select(*rows.columns)
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` a stored table lacks. Only the keys are compared, so wide rows stay put."""
+    if stored.isEmpty():
+        return rows
+    return narrowed_to(rows, materialize(rows.select(*keys).subtract(stored.select(*keys).distinct())))
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows that share it are copies. While those are few, only they are shuffled."""
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    count = repeated.count()
+    if not count:
+        return rows
+    repeated = broadcast_if_few(repeated, count)
+    copies = rows.join(repeated, key, "left_semi").dropDuplicates([key])
+    return rows.join(repeated, key, "left_anti").unionByName(copies).select(*rows.columns)

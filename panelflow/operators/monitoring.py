@@ -47,6 +47,14 @@ def slot_spans(failures: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
+def bursts_near(bursts: DataFrame, failures: DataFrame) -> DataFrame:
+    """The spans of the bursts that one of ``failures`` lies within or could extend."""
+    around = F.sequence(slot_of("started_at") - 1, slot_of("ended_at") + 1)
+    reach = bursts.select("energy_type", "started_at", "ended_at", F.explode(around).alias("slot"))
+    slots = failures.select("energy_type", slot_of("fetched_at").alias("slot")).distinct()
+    return reach.join(slots, ["energy_type", "slot"], "left_semi").drop("slot").distinct()
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Add ``burst_start``, the start of the burst that each span belongs to.
 

@@ -1,6 +1,6 @@
 """Selecting months. They are cut before the repairs, so the period chosen can change values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,26 @@ def latest_months(cells: DataFrame, count: int) -> list[str]:
     return [row.sj_code for row in newest]
 
 
+def months_back() -> Column:
+    """The n of a request whose ``time_label`` is ``LAST<n>`` and which has no bounds; else null."""
+    count = F.regexp_extract("time_label", r"\ALAST(\d{1,4})\z", 1).try_cast("int")
+    return F.when(F.col("from_month").isNull(), count)
+
+
+def store_bounds(newest_months: Sequence[str]) -> dict[str, Column]:
+    """Bounds for every request, read as the service would: its own, a year, the last months, or all.
+
+    ``newest_months`` are the ``latest_months`` of the store, as far back as any request reaches.
+    """
+    label, count = F.col("time_label"), months_back()
+    year = F.when(label.rlike(r"\A\d{4}\z"), label)
+    oldest = F.when(count == 0, "999999").otherwise(F.get(F.split(F.lit(",".join(newest_months)), ","), count - 1))
+    return {
+        "from_month": F.coalesce("from_month", F.concat(year, F.lit("01")), oldest, F.lit("000001")),
+        "to_month": F.coalesce("to_month", F.concat(year, F.lit("12")), F.lit("999912")),
+    }
+
+
 def edge_effects(aligned: DataFrame, periods: Mapping[str, Column]) -> DataFrame:
     """The months whose value within a period (``cut_value``) differs from their ``full_value``.
 

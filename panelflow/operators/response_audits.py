@@ -1,24 +1,12 @@
 """Watching an undocumented source: its wording, its format, and whether it answers the question."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.months import is_month, period_of, within_bounds
-from panelflow.operators.responses import coordinate, payload_sizes
+from panelflow.operators.responses import PARSER_LIMIT, coordinate, payload_sizes
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_VALUES = "ARRAY<STRUCT<path: STRING, json_type: STRING, inside: ARRAY<STRUCT<step: STRING, value: VARIANT>>>>"
 
 
 def label_dictionary(labels: DataFrame) -> DataFrame:
@@ -37,41 +25,61 @@ def label_dictionary(labels: DataFrame) -> DataFrame:
     )
 
 
-def _path_counts(payload_json: str) -> Iterator[dict]:
-    """Count the values inside one payload by path and type, a level at a time."""
-    level = {"$": [json.loads(payload_json, parse_int=float)]}
-    counts = Counter()
-    while level:
-        below = defaultdict(list)
-        for path, values in level.items():
-            for value in values:
-                if isinstance(value, list):
-                    below[f"{path}[]"].extend(value)
-                elif isinstance(value, dict):
-                    for name, member in value.items():
-                        below[f"{path}.{name}"].append(member)
-        for path, values in below.items():
-            for kind, count in Counter(map(type, values)).items():
-                counts[path, _JSON_TYPES[kind]] += count
-        level = below
-    for (path, json_type), count in counts.items():
-        yield {"path": path, "json_type": json_type, "occurrences": count}
+def _described(path: Column, value: Column) -> Column:
+    """A parsed value's ``path`` and ``json_type``, and the values directly ``inside`` it."""
+    members = F.try_variant_get(value, "$", "MAP<STRING, VARIANT>")
+    elements = F.try_variant_get(value, "$", "ARRAY<VARIANT>")
+    named = F.transform(
+        F.map_entries(members),
+        lambda member: F.struct(F.concat(F.lit("."), member["key"]).alias("step"), member["value"].alias("value")),
+    )
+    listed = F.transform(elements, lambda element: F.struct(F.lit("[]").alias("step"), element.alias("value")))
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    scalar_type = F.coalesce(F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number"))
+
+    def describe(inside: Column) -> Column:
+        json_type = F.when(inside[0].isNotNull(), "object").when(inside[1].isNotNull(), "array")
+        return F.struct(path, json_type.otherwise(scalar_type), F.coalesce(inside[0], inside[1], F.array()))
+
+    return F.transform(F.array(F.array(named, listed)), describe).cast(_VALUES)[0]
+
+
+def _typed_paths(payload: Column) -> Column:
+    """The ``path`` and ``json_type`` of every value inside a payload, gathered a level at a time."""
+
+    def children(parent: Column) -> Column:
+        return F.transform(
+            parent["inside"], lambda child: _described(F.concat(parent["path"], child["step"]), child["value"])
+        )
+
+    def descend(walk: Column, _: Column) -> Column:
+        level = walk["level"]
+        found = F.concat(walk["found"], F.transform(level, lambda value: value.dropFields("inside")))
+        return F.struct(F.flatten(F.transform(level, children)).alias("level"), found.alias("found"))
+
+    def go_on(walk: Column, levels: Column) -> Column:
+        deeper = F.aggregate(F.sequence(F.lit(1), levels), walk, descend)
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    nothing = F.array().cast("ARRAY<STRUCT<path: STRING, json_type: STRING>>")
+    start = F.struct(F.array(_described(F.lit("$"), payload)).alias("level"), nothing.alias("found"))
+    # A fold can't stop early, so the levels come in stages, and the later ones are skipped.
+    return F.aggregate(F.lit([6, 30, PARSER_LIMIT]), start, go_on, lambda walk: walk["found"])
 
 
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Which paths and JSON types occur in accepted payloads, how often, and from when to when.
 
-    No built-in function walks a document to any depth, so a small Python helper does. It sends on
-    one count per path and response, never the values.
+    The walk stays within the response's row, and only a count per path and response is shuffled.
+    Copies of a response multiply all its counts alike, also that of the root, which is divided out.
     """
-
-    @F.pandas_udf("ARRAY<STRUCT<path: STRING, json_type: STRING, occurrences: BIGINT>>")
-    def path_counts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: list(_path_counts(text)))
-
-    counts = payloads.select("response_id", "fetched_at", F.inline(path_counts("payload_json")))
+    values = payloads.select("response_id", "fetched_at", F.inline_outer(_typed_paths(F.col("payload_variant"))))
+    counts = values.groupBy("response_id", "fetched_at", "path", "json_type").count()
+    is_root = F.col("path") == "$"
+    copies = F.max(F.when(is_root, F.col("count"))).over(Window.partitionBy("response_id"))
     return (
-        counts.distinct()
+        counts.withColumn("occurrences", (F.col("count") / copies).cast("bigint"))
+        .where(~is_root)
         .groupBy("path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.evaluation import computed_once
 from panelflow.functions.numbers import as_number
-from panelflow.session import apply_defaults
 
 # The members of a payload that carry data, and their types.
 PAYLOAD_MEMBERS = {
@@ -20,9 +19,13 @@ PAYLOAD_MEMBERS = {
 # Reasons for a rejection that mean the service gave no usable answer at all.
 UNREACHABLE_REASONS = ("no_answer", "http_error")
 
+# Spark's JSON parser reads no deeper than this, and no number with more digits.
+PARSER_LIMIT = 1000
+
 _END_MARK = uuid.uuid4().hex
 _VALUE = "$[0]"
 _RETURNDATA = "$[0].returndata"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -40,9 +43,19 @@ def _is_object(variant: str, path: str) -> Column:
     return F.try_variant_get(variant, path, "STRUCT<any_member: INT>").isNotNull()
 
 
-def _returndata_text() -> Column:
-    """The content of ``returndata`` if it is a string, else its JSON text."""
-    return F.try_variant_get("envelope", _RETURNDATA, "string")
+def _beyond_parser_limits(outline: Column) -> Column:
+    """Whether an object without its strings closes all its brackets, but is too deep or has too long a number."""
+    brackets = F.split(F.regexp_replace(outline, r"[^\[\]{}]++", ""), "")
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(so_far[1], depth))
+
+    def is_beyond(end: Column) -> Column:
+        return (end[0] == 0) & ((end[1] >= PARSER_LIMIT) | outline.rlike(rf"[\d.]{{{PARSER_LIMIT}}}"))
+
+    is_enclosed = outline.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    return F.when(is_enclosed, F.aggregate(brackets, F.lit([0, 0]), step, is_beyond))
 
 
 def _parse_layers(responses: DataFrame) -> DataFrame:
@@ -65,7 +78,8 @@ def _parse_layers(responses: DataFrame) -> DataFrame:
     returndata_is_string = ~_is_object("envelope", _RETURNDATA) & (
         F.schema_of_variant(F.try_variant_get("envelope", _RETURNDATA, "variant")) == "STRING"
     )
-    rows = rows.withColumn("inner_text", F.when(returndata_is_string, _returndata_text()))
+    content = F.try_variant_get("envelope", _RETURNDATA, "string")
+    rows = rows.withColumn("inner_text", F.when(returndata_is_string, content))
     return _with_json(rows, "inner_text", "inner")
 
 
@@ -74,35 +88,45 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
     The body, and the ``returndata`` inside it, may each be an object or a JSON string that holds
     one. Adds ``reason`` (why the response is rejected, else null), ``body_wrapped``,
-    ``returndata_wrapped``, and for accepted responses the typed ``payload`` and its
-    ``payload_json``. A member of an unexpected type becomes null without harming its neighbours.
+    ``returndata_wrapped``, and for accepted responses the typed ``payload`` and the whole
+    ``payload_variant``. A member of an unexpected type becomes null without harming its neighbours.
+
+    Spark's parser gives up at about 1,000 levels or digits. A body that looks whole but goes that far
+    can't be judged, and is rejected as ``beyond_parser_limits``.
     """
-    apply_defaults(responses.sparkSession)
+    # An object that repeats a member is valid JSON, which Spark's parser only accepts by this setting.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, status = F.col("body"), F.col("http_status")
     wrapped = F.col("inner_text").isNotNull()
     has_payload = _is_object("envelope", _RETURNDATA) | _is_object("inner", _VALUE)
     reason = (
         F.when(status.isNull() | body.isNull(), "no_answer")
         .when(status.between(400, 599), "http_error")
+        .when(_beyond_parser_limits(F.col("unparsed")), "beyond_parser_limits")
         .when(F.col("envelope").isNull(), "body_not_json")
         .when(~_is_object("envelope", _VALUE), "body_not_object")
         .when(wrapped & F.col("inner").isNull(), "returndata_not_json")
         .when(~has_payload, "returndata_not_object")
     )
-    rows = _parse_layers(responses).withColumn("reason", computed_once(reason))
+    unparsed = F.when(F.col("envelope").isNull(), F.col("envelope_text")).when(
+        F.col("inner").isNull(), F.col("inner_text")
+    )
+    outline = F.regexp_replace(unparsed, _JSON_STRING, "")
+    rows = _parse_layers(responses).withColumn("unparsed", outline).withColumn("reason", computed_once(reason))
 
-    def member(name: str, schema: str) -> Column:
-        plain = F.try_variant_get("envelope", f"{_RETURNDATA}.{name}", schema)
-        unwrapped = F.try_variant_get("inner", f"{_VALUE}.{name}", schema)
-        return F.when(is_accepted(), F.coalesce(plain, unwrapped)).alias(name)
+    def within_payload(path: str, schema: str) -> Column:
+        plain = F.try_variant_get("envelope", _RETURNDATA + path, schema)
+        unwrapped = F.try_variant_get("inner", _VALUE + path, schema)
+        return F.when(is_accepted(), F.coalesce(unwrapped, plain))
 
+    members = [within_payload(f".{name}", schema).alias(name) for name, schema in PAYLOAD_MEMBERS.items()]
     return rows.select(
         *responses.columns,
         "reason",
         F.col("quoted_text").isNotNull().alias("body_wrapped"),
         wrapped.alias("returndata_wrapped"),
-        F.struct(*[member(name, schema) for name, schema in PAYLOAD_MEMBERS.items()]).alias("payload"),
-        F.when(is_accepted(), _returndata_text()).alias("payload_json"),
+        F.struct(*members).alias("payload"),
+        within_payload("", "variant").alias("payload_variant"),
     )
 
 
@@ -196,6 +220,28 @@ def labelled_nodes(payloads: DataFrame) -> DataFrame:
     return flatten_datanodes(with_labels).withColumns(names).drop("zb_labels", "sj_labels")
 
 
+def compact_payload() -> dict[str, Column]:
+    """What reports need of a payload, small enough to store: its ``nodes`` and its ``sj_labels``."""
+
+    def compact(node: Column) -> Column:
+        codes = [coordinate(node, dimension).alias(f"{dimension}_code") for dimension in ("zb", "sj")]
+        return F.struct(*codes, node["data"]["data"].alias("raw_value"))
+
+    return {"nodes": F.transform("payload.datanodes", compact), "sj_labels": _labels_last_first("sj")}
+
+
+def compact_nodes(answers: DataFrame) -> DataFrame:
+    """Replace a ``compact_payload`` by rows like those of ``flatten_datanodes``, with ``sj_name``."""
+    month = F.col("node.sj_code")
+    columns = {
+        "zb_code": F.col("node.zb_code"),
+        "sj_code": month,
+        "sj_name": _label_name(F.col("sj_labels"), month),
+        "value": as_number(F.col("node.raw_value")),
+    }
+    return _elements(answers, "nodes", "node").withColumns(columns).drop("node", "nodes", "sj_labels")
+
+
 def extract_labels(payloads: DataFrame) -> DataFrame:
     """The ``name`` that each response gives to each ``wdcode`` and ``code``; its last entry wins."""
     entries = _elements(_elements(payloads, "payload.wdnodes", "group"), "group.nodes", "entry")

@@ -3,8 +3,6 @@
 A *report* is one energy of one run. All runs are processed together, and none affects another.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,23 +12,26 @@ from panelflow.conventions import (
     DEFAULT_OUTDIR,
     DEFAULT_TIME_VALUE,
     LONG,
+    SERIES,
     VERTICAL,
     WIDE,
 )
 from panelflow.functions.months import period_of, within_bounds
 from panelflow.functions.text import comma_list, tag_of
 from panelflow.operators.cells import names_a_cell, precedence
-from panelflow.operators.indicators import label_series, select_measures
+from panelflow.operators.indicators import select_measures
 from panelflow.operators.joins import splittable
 from panelflow.operators.ordering import keep_last
 from panelflow.operators.periods import month_bounds
 from panelflow.operators.reconcile import align_measures, reconcile
-from panelflow.operators.responses import labelled_nodes
-from panelflow.operators.splits import split_region
+from panelflow.operators.responses import compact_nodes
 
 REPORT = ("run_id", "energy_type")
 REQUEST = (*REPORT, "reg_code")
 VERDICT = (*REPORT, "energy_pos", "status", "culprit")
+REPORT_ROW = (*REPORT, "reg_name", "zone", "sj_code", "reg_code", "value")
+
+_BOUNDS = ("from_month", "to_month")
 
 # The arguments of a run that say what to write and where.
 _DELIVERY = ("layout", "save_long", "tag", "time_label", "outdir", "submitted_at")
@@ -131,35 +132,53 @@ def planned_outputs(checks: DataFrame) -> DataFrame:
     )
 
 
-def newest_answers(accepted: DataFrame, carried: Sequence[str] = ("payload",)) -> DataFrame:
-    """The newest accepted response to each request of a run, with its ``carried`` columns."""
-    answers = accepted.select(*REQUEST, "fetched_at", "response_id", *carried)
+def newest_answers(accepted: DataFrame) -> DataFrame:
+    """The newest accepted response to each request of a run, chosen from narrow columns alone."""
+    answers = accepted.select(*REQUEST, "fetched_at", "response_id")
     return keep_last(answers, REQUEST, ["fetched_at", "response_id"])
 
 
-def requested_nodes(requests: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The labelled nodes that answer each distinct requested name, within its run's months.
+def requested_names(requests: DataFrame) -> DataFrame:
+    """Each distinct name of a report with its code and months.
 
     ``reg_pos`` is the name's first position in the run's list; ``listings`` counts its positions.
     """
-    names = requests.groupBy(*REQUEST, "reg_name", "from_month", "to_month").agg(
+    return requests.groupBy(*REQUEST, "reg_name", *_BOUNDS).agg(
         F.min("reg_pos").alias("reg_pos"), F.count("*").alias("listings")
     )
-    # The names go to the payloads, which are already partitioned by request and stay where they are.
-    nodes = labelled_nodes(newest_answers(accepted).join(names.hint("merge"), list(REQUEST)))
-    in_range = within_bounds(F.col("sj_code"), F.col("from_month"), F.col("to_month"))
-    return nodes.where(names_a_cell() & in_range)
 
 
-def report_rows(
-    requests: DataFrame, accepted: DataFrame, catalog: DataFrame, ratios: DataFrame, **repair
-) -> DataFrame:
-    """The named, reconciled and split series of ``valid_requests``; ``repair`` goes to ``reconcile``.
+def _in_requested_months() -> Column:
+    return within_bounds(F.col("sj_code"), *map(F.col, _BOUNDS))
+
+
+def requested_nodes(names: DataFrame, answers: DataFrame) -> DataFrame:
+    """The nodes that answer ``requested_names``, from accepted responses with a ``compact_payload``."""
+    winners = newest_answers(answers).join(names, list(REQUEST))
+    payloads = answers.select("response_id", "nodes", "sj_labels").dropDuplicates(["response_id"])
+    # The names go to the payloads, which are already partitioned by response and stay where they are.
+    nodes = compact_nodes(payloads.join(winners.hint("merge"), "response_id"))
+    return nodes.where(names_a_cell() & _in_requested_months())
+
 
-    Payloads are shuffled once, by request. Every later step keeps that partitioning, so the
+def answered_series(names: DataFrame, answers: DataFrame, catalog: DataFrame, **repair) -> DataFrame:
+    """The series of ``requested_names`` from their runs' own responses; ``repair`` goes to ``reconcile``.
+
+    Payloads are shuffled once, by response. Every later step keeps that partitioning, so the
     flattened nodes never cross the network.
     """
-    keys = (*REQUEST, "reg_name", "reg_pos", "listings")
-    figures = select_measures(requested_nodes(requests, accepted), catalog)
+    keys = ("response_id", *REQUEST, "reg_name", "reg_pos", "listings")
+    figures = select_measures(requested_nodes(names, answers), catalog)
     aligned = align_measures(figures.withColumn("precedence", precedence()), keys, with_labels=True)
-    return split_region(label_series(reconcile(aligned, keys, **repair), catalog), ratios)
+    return reconcile(aligned, keys, **repair)
+
+
+def stored_series(names: DataFrame, figures: DataFrame, catalog: DataFrame, **repair) -> DataFrame:
+    """The series of ``requested_names``, all with bounds, from the winning ``figures`` of a store.
+
+    A series is reconciled once for each distinct period, however many runs ask for it.
+    """
+    keys = [*SERIES, *_BOUNDS]
+    aligned = align_measures(select_measures(figures, catalog), with_labels=True)
+    periods = aligned.join(splittable(names.select(*keys).distinct()), list(SERIES))
+    return splittable(reconcile(periods.where(_in_requested_months()), keys, **repair)).join(names, keys)

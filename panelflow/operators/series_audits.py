@@ -189,19 +189,27 @@ def refetch_plan(usable: DataFrame, regions: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def outlier_months(
-    usable: DataFrame, reach: int = 6, min_neighbours: int = 6, max_factor: float = 3.0
+def mark_outliers(
+    months: DataFrame, gwh: Column, reach: int = 6, min_neighbours: int = 6, max_factor: float = 3.0
 ) -> DataFrame:
-    """The months that differ by more than ``max_factor`` from the median of those around them."""
-    before = F.collect_list("gwh").over(by_month().rangeBetween(-reach, -1))
-    after = F.collect_list("gwh").over(by_month().rangeBetween(1, reach))
-    gwh, typical = F.col("gwh"), F.col("typical_gwh")
+    """Add ``typical_gwh``, the median of the months around, and the ``direction`` of a month far from it.
+
+    Months whose ``gwh`` is null are neither judged nor counted as neighbours.
+    """
+    before = F.collect_list(gwh).over(by_month().rangeBetween(-reach, -1))
+    after = F.collect_list(gwh).over(by_month().rangeBetween(1, reach))
+    typical = F.col("typical_gwh")
     median = F.when(F.size("neighbours") >= min_neighbours, sorted_median(F.col("neighbours")))
-    surrounded = usable.withColumn("neighbours", F.sort_array(F.concat(before, after)))
-    judged = surrounded.withColumn("typical_gwh", computed_once(median))
-    outliers = judged.where(F.greatest(gwh, typical) / F.least(gwh, typical) > max_factor + 1e-9)
-    direction = F.when(gwh > typical, "high").otherwise("low")
-    return outliers.select(*SERIES, "sj_code", gwh, typical, direction.alias("direction"), "method")
+    surrounded = months.withColumn("neighbours", F.sort_array(F.concat(before, after)))
+    judged = surrounded.withColumn("typical_gwh", computed_once(median)).drop("neighbours")
+    is_outlier = F.greatest(gwh, typical) / F.least(gwh, typical) > max_factor + 1e-9
+    return judged.withColumn("direction", F.when(is_outlier, F.when(gwh > typical, "high").otherwise("low")))
+
+
+def outlier_months(usable: DataFrame, **limits) -> DataFrame:
+    """The months that ``mark_outliers``, given ``limits``, finds too far from those around them."""
+    outliers = mark_outliers(usable, F.col("gwh"), **limits).dropna(subset="direction")
+    return outliers.select(*SERIES, "sj_code", "gwh", "typical_gwh", "direction", "method")
 
 
 def is_reported_january() -> Column:

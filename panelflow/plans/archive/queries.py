@@ -9,8 +9,9 @@ from panelflow.jobs import cell_table, series_table
 from panelflow.operators import archive_audits, cells, revisions
 from panelflow.operators.indicators import tag_measures
 from panelflow.plans.dataset import Dataset
-from panelflow.session import new_folder, write_table
+from panelflow.session import new_folder
 from panelflow.sinks.table_store import TableStore
+from panelflow.sinks.versions import replace_table
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +47,29 @@ def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the responses into a stored table of cells, which starts from the archive."""
     data, store = Dataset(spark, data_dir), TableStore(spark, out_dir or new_folder(spark, "cells"))
-    if not store.commits():
+    if not store.commit_count():
         cell_table.start_cell_table(store, data.observations)
     cell_table.merge_responses(store, data.responses)
     return cell_table.read_cell_table(store)
 
 
 def refresh_monthly_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the latest month's fetches to a stored series table, and return what they changed.
+    """Apply all new fetches, however late, to a stored series table, and return what they changed.
 
-    A new table starts from all earlier fetches.
+    A new table first takes in the fetches from before the latest month.
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, out_dir or new_folder(spark, "series"))
-    cut = data.observations.agg(F.unix_seconds(utc_month_start(F.max("fetched_at")))).first()[0]
-    is_recent = F.col("fetched_at") >= F.timestamp_seconds(F.lit(cut or 0))
-    if not store.commits():
-        series_table.apply_fetches(store, data.observations.where(~is_recent), data.catalog)
-    return series_table.apply_fetches(store, data.observations.where(is_recent), data.catalog)
+    if not store.commit_count():
+        cut = data.observations.agg(F.unix_seconds(utc_month_start(F.max("fetched_at")))).first()[0]
+        earlier = data.observations.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(cut or 0)))
+        series_table.apply_fetches(store, earlier, data.catalog)
+    return series_table.apply_fetches(store, data.observations, data.catalog)
 
 
 def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every published version of each figure with its period of validity, stored as ``history``."""
     history = revisions.revision_history(_candidates(spark, data_dir))
-    return write_table(history, f"{out_dir or new_folder(spark, 'revisions')}/history")
+    return replace_table(history, f"{out_dir or new_folder(spark, 'revisions')}/history")
 
 
 def series_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

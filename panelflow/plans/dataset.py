@@ -25,6 +25,7 @@ class Dataset:
 
     spark: SparkSession
     data_dir: str
+    archive: str = "observations"
 
     def table(self, name: str) -> DataFrame:
         """An input table as stored."""
@@ -33,7 +34,7 @@ class Dataset:
     @cached_property
     def observations(self) -> DataFrame:
         """The archive of fetched figures."""
-        return self.table("observations")
+        return self.table(self.archive)
 
     @cached_property
     def responses(self) -> DataFrame:

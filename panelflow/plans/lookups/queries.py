@@ -8,14 +8,15 @@ from panelflow.operators import hierarchy, regions, splits
 from panelflow.operators.archive_audits import key_uses, unknown_keys
 from panelflow.operators.runs import parse_runs
 from panelflow.plans.dataset import Dataset
-from panelflow.session import new_folder, write_table
+from panelflow.session import new_folder
+from panelflow.sinks.versions import new_version, replace_table
 from panelflow.sources.ratio_files import inspect_ratio_files, ratio_lines
 from panelflow.sources.region_file import read_region_file, write_region_file
 
 
 def scan_region_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the region lines as CSV and load them, marking the lines that the two lookups use."""
-    path = f"{out_dir or new_folder(spark, 'regions')}/region_file"
+    path = new_version(spark, f"{out_dir or new_folder(spark, 'regions')}/region_file")
     write_region_file(Dataset(spark, data_dir).table("region_codes"), path)
     return regions.mark_winning_lines(regions.clean_region_lines(read_region_file(spark, path)))
 
@@ -35,7 +36,7 @@ def scan_ratio_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     files = Dataset(spark, data_dir).table("ratio_files")
     inspected = inspect_ratio_files(files)
     bad_files = inspected.where(F.col("fault").isNotNull()).select(*files.columns, "fault")
-    write_table(bad_files, f"{out_dir or new_folder(spark, 'ratio-files')}/quarantine")
+    replace_table(bad_files, f"{out_dir or new_folder(spark, 'ratio-files')}/quarantine")
     return ratio_lines(inspected).select("file_id", "line_no", "reg_code", "year", *RATIO_COLUMNS, "fault")
 
 

@@ -19,7 +19,8 @@ from panelflow.models import (
 from panelflow.operators.hierarchy import region_tree
 from panelflow.operators.reconcile import attach_feb_cumulative, by_month, correct
 from panelflow.plans.dataset import Dataset
-from panelflow.session import materialize, new_folder, write_table
+from panelflow.session import materialize, new_folder
+from panelflow.sinks.versions import replace_table
 
 
 def _complete_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +39,9 @@ def _januaries(aligned: DataFrame) -> DataFrame:
 
 
 def _store_and_judge(rows: DataFrame, prediction: str, root: str, table: str) -> DataFrame:
-    stored = write_table(rows, f"{root}/{table}")
+    stored = replace_table(rows, f"{root}/{table}")
     errors = forecasting.median_errors(stored, "actual_gwh", error=prediction, naive_error="naive_gwh")
-    write_table(errors, f"{root}/errors")
+    replace_table(errors, f"{root}/errors")
     return stored
 
 
@@ -72,7 +73,7 @@ def similar_seasonal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_seasonal_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four seasonal types per energy; the table ``clusters`` keeps each type's mean and size."""
     members, types = clusters.cluster_profiles(seasons.profile_points(_complete_years(spark, data_dir)))
-    write_table(types, f"{out_dir or new_folder(spark, 'seasonal-types')}/clusters")
+    replace_table(types, f"{out_dir or new_folder(spark, 'seasonal-types')}/clusters")
     return members
 
 
@@ -87,8 +88,8 @@ def learn_feb_weight(
     """A February weight per series, stored as ``weights``; ``errors`` tests them on later years."""
     root = out_dir or new_folder(spark, "feb-weights")
     months = _januaries(Dataset(spark, data_dir).aligned())
-    weights = write_table(feb_weights.learn_feb_weights(months, last_training_year), f"{root}/weights")
-    write_table(feb_weights.held_out_errors(months, weights, last_training_year), f"{root}/errors")
+    weights = replace_table(feb_weights.learn_feb_weights(months, last_training_year), f"{root}/weights")
+    replace_table(feb_weights.held_out_errors(months, weights, last_training_year), f"{root}/errors")
     return weights
 
 
@@ -127,11 +128,23 @@ def detect_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series without its season and the effect of the moving New Year holiday."""
-    return holidays.seasonally_adjust(Dataset(spark, data_dir).usable)
+    return holidays.seasonally_adjust(Dataset(spark, data_dir).usable, holidays.lunar_new_year(spark))
+
+
+def listed_holiday_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions that keep the hand-listed holiday, adjusted for it; years not listed are inferred."""
+    data = Dataset(spark, data_dir, archive="holiday_observations")
+    return holidays.seasonally_adjust(data.usable, data.table("holiday_calendar"))
 
 
 def coherent_tree_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Forecasts in which subregions add up to their parents and sources stay within the total."""
-    data = Dataset(spark, data_dir)
-    forecasts = forecasting.forecast_year(data.usable_by_region, year, min_months=24)
-    return coherence.coherent_forecast(forecasts, region_tree(data.regions))
+    """Forecasts in which subregions add up to their parents and sources stay within the total.
+
+    ``base_gwh`` is the forecast from the series alone, and ``pooled_gwh`` that with pooled seasons.
+    """
+    data, month = Dataset(spark, data_dir), [*SERIES, "sj_code"]
+    forecasts = materialize(forecasting.forecast_year(data.usable_by_region, year, min_months=24))
+    coherent = coherence.coherent_forecast(forecasting.pool_seasons(forecasts), region_tree(data.regions))
+    alone = forecasts.select(*month, F.lit("whole").alias("part"), F.col("forecast_gwh").alias("base_gwh"))
+    compared = coherent.withColumnRenamed("base_gwh", "pooled_gwh").join(alone, [*month, "part"], "left")
+    return compared.select(*coherent.columns, "pooled_gwh")

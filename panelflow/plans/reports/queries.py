@@ -6,37 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.conventions import DEFAULT_TIME_LABEL, DEFAULT_TIME_VALUE, LONG, VERTICAL, WIDE
-from panelflow.jobs import delivery
-from panelflow.jobs.reporting import CheckedRuns, RunError, check_runs, single_run
-from panelflow.operators import layouts, runs
+from panelflow.jobs import consolidation, delivery, reporting
+from panelflow.jobs.reporting import CheckedRuns, ReportInputs, RunError, check_runs
+from panelflow.operators import layouts, report_figures, runs
 from panelflow.operators.indicators import indicator_codes
 from panelflow.operators.periods import in_period
-from panelflow.operators.responses import accepted_responses
+from panelflow.operators.responses import accepted_responses, compact_payload
 from panelflow.plans.dataset import Dataset
-from panelflow.session import new_folder
+from panelflow.session import materialize, new_folder
+from panelflow.sinks.report_files import read_report_lines
 
 
-def _checked_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None, run_id: int | None = None, **request
-) -> CheckedRuns:
+def _inputs(spark: SparkSession, data_dir: str, run_id: int | None = None, **request) -> ReportInputs:
+    """The inputs of all stored runs, of one of them, or of a new request."""
     inputs = Dataset(spark, data_dir).report_inputs
     if run_id is not None:
-        inputs = inputs.with_run_ids(F.col("run_id") == run_id)
+        inputs = inputs.with_runs(F.col("run_id") == run_id)
         if inputs.runs.isEmpty():
             raise RunError(f"There is no run {run_id}")
-    if request:
-        run, responses = single_run(inputs.responses, **request)
-        inputs = replace(inputs, runs=run, responses=responses)
-    checked = check_runs(inputs, out_dir or new_folder(spark, "checks"))
-    if run_id is not None or request:
+    return inputs.with_request(**request) if request else inputs
+
+
+def _raising_if(is_single: object, checked: CheckedRuns) -> CheckedRuns:
+    if is_single:
         checked.raise_first_fault()
     return checked
 
 
 def _export(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:
+    is_vertical = F.col("layout").eqNullSafe("vertical")
+    asking = {WIDE: ~is_vertical, VERTICAL: is_vertical, LONG: F.col("save_long")}[kind]
     root = out_dir or new_folder(spark, "export")
-    outputs = delivery.export_reports(_checked_runs(spark, data_dir, root), root, [kind])
-    return delivery.read_exported(outputs, root).withColumn("line_no", F.col("line_no").cast("int"))
+    files = delivery.export_reports(check_runs(_inputs(spark, data_dir).with_runs(asking), root), root, [kind])
+    lines = read_report_lines(files.select(*runs.REPORT, "path"), root)
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def _publish(spark: SparkSession, data_dir: str, root: str, run_id: int | None = None) -> DataFrame:
+    checked = check_runs(_inputs(spark, data_dir, run_id), root)
+    places = delivery.publish_reports(checked, root)
+    _raising_if(run_id is not None, checked)
+    return places
 
 
 def _requests(data: Dataset) -> DataFrame:
@@ -69,14 +79,16 @@ def attach_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_requested_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that answers each request of a run: the newest accepted one."""
     data = Dataset(spark, data_dir)
-    answers = runs.newest_answers(accepted_responses(data.responses), carried=())
+    answers = runs.newest_answers(accepted_responses(data.responses))
     return answers.join(_requests(data), list(runs.REQUEST), "left_semi")
 
 
 def filter_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data nodes that answer each requested name within its run's months, overrides applied."""
     data = Dataset(spark, data_dir)
-    return runs.requested_nodes(_requests(data), accepted_responses(data.responses)).select(
+    payloads = accepted_responses(data.responses).withColumns(compact_payload())
+    answers = materialize(payloads.select(*runs.REQUEST, "fetched_at", "response_id", *compact_payload()))
+    return runs.requested_nodes(runs.requested_names(_requests(data)), answers).select(
         *runs.REQUEST, "reg_name", "node_pos", "zb_code", "sj_code", "value"
     )
 
@@ -88,7 +100,9 @@ def check_report_runs(
 
     Given a ``run_id``, only that run is checked, and its first fault raises a ``RunError``.
     """
-    return _checked_runs(spark, data_dir, out_dir, run_id).verdicts()
+    root = out_dir or new_folder(spark, "checks")
+    checked = check_runs(_inputs(spark, data_dir, run_id), root, verdicts_only=True)
+    return _raising_if(run_id is not None, checked).verdicts()
 
 
 def regional_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, **run) -> DataFrame:
@@ -97,11 +111,25 @@ def regional_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     For one run alone, pass a stored ``run_id``, or ``regions`` with any of ``energies``,
     ``time_value``, ``start_month`` and ``end_month``. Its first fault then raises a ``RunError``.
     """
-    return _checked_runs(spark, data_dir, out_dir, **run).rows().select(
+    checked = check_runs(_inputs(spark, data_dir, **run), out_dir or new_folder(spark, "checks"))
+    return _raising_if(run, checked).rows().select(
         *runs.REPORT, "reg_name", "zone", "sj_code", "reg_code", "sj_name", "value", "zb_code", "zb_name"
     )
 
 
+def report_from_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **request
+) -> DataFrame:
+    """Each run answered, for any period, from all stored figures instead of its own responses.
+
+    For one run alone, pass a stored ``run_id`` or the arguments that ``regional_report`` takes.
+    """
+    data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "checks")
+    inputs = replace(_inputs(spark, data_dir, **request), responses=data.responses)
+    checked = reporting.check_against_store(inputs, data.observations, root)
+    return reporting.rows_with_audit(_raising_if(request, checked))
+
+
 def export_wide_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's wide reports, a block per region, and return the files' cells."""
     return layouts.parse_wide(_export(spark, data_dir, out_dir, WIDE), runs.REPORT)
@@ -118,9 +146,9 @@ def export_long_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def resume_report_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver all outputs in two sittings, the second resuming the first; return the manifest."""
+    """Deliver all outputs, stopping after a first small wave and resuming; return the manifest."""
     inputs, root = Dataset(spark, data_dir).report_inputs, out_dir or new_folder(spark, "delivery")
-    delivery.deliver_reports(inputs, root, waves=2, stop_after=1)
+    delivery.deliver_reports(inputs, root, wave_outputs=16, stop_after=1)
     return delivery.deliver_reports(inputs, root)
 
 
@@ -128,13 +156,38 @@ def overwrite_published_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish into the shared output folders, where the newest run wins; return what they hold."""
-    inputs = Dataset(spark, data_dir).report_inputs
-    return delivery.publish_reports(inputs, out_dir or new_folder(spark, "publication"))
+    return _publish(spark, data_dir, out_dir or new_folder(spark, "publication")).drop("path")
+
+
+def publish_report_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: int | None = None
+) -> DataFrame:
+    """Publish every report as one CSV file at a path known in advance, and describe the files.
+
+    Given a ``run_id``, only that run is published, and its first fault then raises a ``RunError``.
+    """
+    root = out_dir or new_folder(spark, "publication")
+    files = _publish(spark, data_dir, root, run_id).select("path", "run_id", "kind")
+    return report_figures.describe_files(read_report_lines(files, root), ["path", "run_id"])
+
+
+def consolidate_report_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Load delivered reports into one table, and show where they disagree about a figure.
+
+    Without a ``reports_dir`` to load, the stored runs are first published to ``<out_dir>/reports``.
+    """
+    root = out_dir or new_folder(spark, "consolidation")
+    if reports_dir is None:
+        reports_dir = f"{root}/reports"
+        _publish(spark, data_dir, reports_dir)
+    return report_figures.compare_reports(consolidation.load_report_tree(spark, reports_dir, root))
 
 
 def all_regions_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the default period of all listed regions, a report per energy; return the files' cells."""
     data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "all-regions")
     rows = data.zones(in_period(DEFAULT_TIME_VALUE), with_labels=True)
-    reports = delivery.export_all_regions(rows, data.catalog, DEFAULT_TIME_LABEL, root)
-    return layouts.parse_wide(delivery.read_exported(reports, root), ["energy_type"])
+    parts = delivery.export_all_regions(rows, data.catalog, DEFAULT_TIME_LABEL, root)
+    return layouts.parse_wide(read_report_lines(parts, root), ["energy_type"])

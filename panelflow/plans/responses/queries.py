@@ -7,9 +7,11 @@ from panelflow.conventions import SERIES
 from panelflow.functions.months import period_of, within_bounds
 from panelflow.jobs.loading import load_report, load_responses
 from panelflow.operators import response_audits, responses
+from panelflow.operators.joins import without_copies
 from panelflow.plans.dataset import Dataset
-from panelflow.session import new_folder, write_table
+from panelflow.session import new_folder
 from panelflow.sinks.table_store import TableStore
+from panelflow.sinks.versions import replace_table
 from panelflow.sources.response_files import read_response_folders, write_response_folders
 
 _NODE = ("response_id", "node_pos", *SERIES, "zb_code", "sj_code", "value")
@@ -20,8 +22,7 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = Dataset(spark, data_dir).responses.dropDuplicates(["response_id"])
-    return responses.accepted_responses(distinct)
+    return responses.accepted_responses(without_copies(Dataset(spark, data_dir).responses, "response_id"))
 
 
 def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def scan_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def reject_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The responses that can't be used and why; the table ``quarantine`` keeps their bodies."""
     rejected = responses.rejected_responses(Dataset(spark, data_dir).responses)
-    stored = write_table(rejected, f"{out_dir or new_folder(spark, 'rejects')}/quarantine")
+    stored = replace_table(rejected, f"{out_dir or new_folder(spark, 'rejects')}/quarantine")
     return stored.select("response_id", "run_id", *SERIES, "reason")
 
 
@@ -44,7 +45,7 @@ def normalize_responses(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = ["response_id", "body_wrapped", "returndata_wrapped", *sizes]
     payloads = _accepted_once(spark, data_dir).withColumns(sizes)
     table = payloads.select(*summary, "fetched_at", *SERIES, "payload.*")
-    return write_table(table, f"{out_dir or new_folder(spark, 'normalized')}/payloads").select(*summary)
+    return replace_table(table, f"{out_dir or new_folder(spark, 'normalized')}/payloads").select(*summary)
 
 
 def extract_labels(spark: SparkSession, data_dir: str) -> DataFrame:

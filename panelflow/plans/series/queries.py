@@ -10,13 +10,15 @@ from panelflow.conventions import (
     GWH_PER_UNIT,
     JAN_WEIGHT,
     SERIES,
+    SPLIT_REGION_CODE,
 )
 from panelflow.functions.numbers import is_missing
-from panelflow.operators import periods, reconcile, splits
+from panelflow.operators import panel, periods, reconcile, splits
 from panelflow.operators.cells import names_a_cell, response_figures
 from panelflow.operators.indicators import select_measures
 from panelflow.plans.dataset import Dataset
-from panelflow.session import materialize
+from panelflow.session import materialize, new_folder
+from panelflow.sinks.versions import replace_table
 
 _MONTH = (*SERIES, "sj_code")
 
@@ -127,10 +129,19 @@ def spread_cumulative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.spread_cumulative_gaps(Dataset(spark, data_dir).aligned())
 
 
+def clean_monthly_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A gap-free table for modelling, stored as ``panel``; implausible figures go to ``quarantine``."""
+    root = out_dir or new_folder(spark, "panel")
+    screened = materialize(panel.screen_months(Dataset(spark, data_dir).aligned()))
+    replace_table(panel.set_aside(screened), f"{root}/quarantine")
+    return replace_table(panel.fill_panel(screened), f"{root}/panel")
+
+
 def apply_year_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series with the split region's ``ratio`` of its year, and the ``east`` share it gives."""
+    """The split region's series with the ``ratio`` of each year, and the ``east`` share it gives."""
     data = Dataset(spark, data_dir)
-    return splits.apply_year_ratio(data.series(), data.split_ratios).select(*_MONTH, "value", "ratio", "east")
+    series = data.series().where(F.col("reg_code") == SPLIT_REGION_CODE)
+    return splits.apply_year_ratio(series, data.split_ratios).select(*_MONTH, "value", "ratio", "east")
 
 
 def split_region(spark: SparkSession, data_dir: str) -> DataFrame:

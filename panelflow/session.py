@@ -11,30 +11,17 @@ from panelflow import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
-    # An object that repeats a member is valid JSON, and the last member counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Bodies and figures compress about tenfold, so even a small input is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+# What the command line gives its own session. The library never sets these on a caller's.
+RECOMMENDED_SETTINGS = {
     # Splitting a hot join key is worth the shuffle that it may add.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch that is cached for several writes should not become a file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every expression would double the time spent on plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give each setting in ``SESSION_DEFAULTS`` its value, unless the session has chosen one."""
-    # Reports have a folder each; Spark would otherwise start a task to list every one.
-    listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for setting, value in (SESSION_DEFAULTS | listing).items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Run the enclosed jobs with other settings, and give the session its own back afterwards."""
@@ -54,14 +41,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelflow-"))
+    temporary = tempfile.mkdtemp(prefix="panelflow-")
+    filesystem.discard_at_exit(spark, temporary)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -70,12 +59,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/panelflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table at ``path`` and return a scan of what was written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that lasts as long as the application.
 

@@ -1,15 +1,17 @@
 """Parquet tables that jobs add to and update, several at a time and all or nothing.
 
-Each write goes to a new folder, ``<root>/<table>/<commit>``, and counts once the empty file
-``<root>/commits/<commit>`` exists. Nothing is changed or removed, so a job that stops anywhere
-leaves the tables as they were. An update costs as much as the rows it changes. A store has one
-writer at a time and any number of readers.
+Each write goes to a new folder below ``<root>/<table>``. It counts once ``<root>/commits/<number>``
+exists, which lists the folders that make up every table. Nothing is changed or removed, so a job
+that stops anywhere leaves the tables as they were. An update costs as much as the buckets it
+touches. A store has one writer at a time and any number of readers.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,21 @@ from panelflow import filesystem
 from panelflow.operators.joins import narrowed_to
 from panelflow.operators.ordering import keep_last
 
-_SNAPSHOT_SUFFIX = ".snapshot"
-
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Without a ``key`` it only grows.
 
     With one, the row in force for a key is the greatest by ``order``: by default the last written.
-    A large log that jobs never look up can opt out of being ``compacted``.
+    Rows are filed in buckets by a hash of the ``lookup`` columns, if there are any. A large log that
+    jobs never look up can opt out of being ``compacted``.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     order: str = "commit_no"
+    lookup: tuple[str, ...] = ()
     compacted: bool = True
 
     def stored_schema(self) -> StructType:
@@ -41,30 +43,51 @@ class Table:
         return StructType.fromDDL(f"{self.schema}, commit_no BIGINT, withdrawn BOOLEAN")
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A commit file. ``tiers`` has each table's folders by bucket, and by how often they were merged."""
+
+    number: int
+    label: str | None
+    buckets: int
+    tiers: dict[str, dict[str, list[list[str]]]] = field(default_factory=dict)
+
+
 class TableStore:
     """The tables below ``root``.
 
-    After ``compact_after`` writes a table is rewritten as one snapshot, which keeps reads
-    short. A table's folders that are older than its newest snapshot are never read again.
+    Whenever a bucket has ``compact_after`` folders of one tier, they are merged into one of the next.
+    So reads stay short, and a row is rewritten only a logarithmic number of times. The first commit
+    fixes the number of ``buckets``, by default one per core of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 16):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 8, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.compact_after = compact_after
-        self._open_commit: str | None = None
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._open_commit: _Commit | None = None
+
+    def commit_count(self) -> int:
+        """How many commits have finished, found by bisection instead of listing them."""
+
+        def is_absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._commit_path(number))
 
-    def commits(self) -> list[str]:
-        """The finished commits, oldest first."""
-        return filesystem.list_names(self.spark, f"{self.root}/commits")
+        bound = 1
+        while not is_absent(bound - 1):
+            bound *= 2
+        if bound == 1 and filesystem.list_names(self.spark, f"{self.root}/commits"):
+            raise ValueError(f"The commits of the store {self.root} are not numbered from 0")
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_absent)
 
     def committed(self) -> "TableStore":
         """The store as other readers see it, without the writes of an open commit."""
-        return TableStore(self.spark, self.root, self.compact_after)
+        return TableStore(self.spark, self.root, self.compact_after, self._buckets)
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a commit with this label has finished."""
-        return any(name.split("-", 2)[2] == label for name in self.commits())
+    def last_label(self) -> str | None:
+        """The label of the newest finished commit."""
+        return self._last_commit().label
 
     @contextmanager
     def commit(self, label: str) -> Iterator[None]:
@@ -72,10 +95,13 @@ class TableStore:
 
         Until then only this object's own reads see them.
         """
-        self._open_commit = f"{len(self.commits()):09}-{uuid.uuid4().hex}-{label}"
+        last = self._last_commit()
+        self._open_commit = commit = replace(last, number=last.number + 1, label=label)
         try:
             yield
-            filesystem.create_marker(self.spark, f"{self.root}/commits/{self._open_commit}")
+            draft = f"{self.root}/commit-{uuid.uuid4().hex}"
+            filesystem.write_text(self.spark, draft, json.dumps(asdict(commit)))
+            filesystem.move(self.spark, draft, self._commit_path(commit.number))
         finally:
             self._open_commit = None
 
@@ -93,63 +119,90 @@ class TableStore:
         """
         if self._open_commit is None:
             raise RuntimeError("Tables can only be written inside a commit")
-        commit_no = int(self._open_commit.split("-")[0])
-        stamped = rows.withColumns({"commit_no": F.lit(commit_no), "withdrawn": F.lit(withdrawn)})
-        columns = [F.col(field.name).cast(field.dataType) for field in table.stored_schema()]
-        if folder is None:
-            writer = stamped.select(*columns).write
-        else:
-            divided = stamped.select(*columns, folder)
-            writer = divided.write.partitionBy(divided.columns[-1])
-        writer.parquet(self._path(table, self._open_commit))
-
-        if table.compacted and len(self._folders(table)) > self.compact_after:
-            snapshot = self._path(table, self._open_commit + _SNAPSHOT_SUFFIX)
-            self.in_force(table).write.parquet(snapshot)
-        return self._scan(table, [self._open_commit]).drop("commit_no", "withdrawn")
+        stamps = {"commit_no": F.lit(self._open_commit.number), "withdrawn": F.lit(withdrawn)}
+        columns = [F.col(column.name).cast(column.dataType) for column in table.stored_schema()]
+        stamped = rows.withColumns(stamps).select(*columns, *([] if folder is None else [folder]))
+        written = self._add_folders(table, stamped, tier=0)
+        if table.compacted:
+            self._compact(table)
+        return self._scan(table, written).drop("commit_no", "withdrawn")
 
     def write_and_recall(self, table: Table, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """``write`` rows, and return all ``versions``, old and new, of the groups that they touch."""
         arrived = self.write(table, rows)
-        return self.versions(table, matching=arrived.select(*group)) if self.commits() else arrived
+        return self.versions(table, matching=arrived.select(*group)) if self._open_commit.number else arrived
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes don't affect the result.
 
         ``matching`` keeps the rows that agree with one of its rows. For a keyed table its columns
-        must be part of the key.
+        must be part of the key. If they include the ``lookup``, only their buckets are read.
         """
         return self.in_force(table, matching).drop("commit_no", "withdrawn")
 
     def in_force(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """Like ``read``, with the ``commit_no`` from 0 that wrote each row."""
         rows = self.versions(table, matching)
-        if table.key and len(self._folders(table)) > 1:
+        if table.key and any(sum(map(len, tiers)) > 1 for tiers in self._tiers(table).values()):
             rows = keep_last(rows, table.key, [table.order])
         return rows.where(~F.col("withdrawn"))
 
     def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """Like ``in_force`` with replaced rows included, for callers that reduce them anyway."""
-        folders = self._folders(table)
+        buckets = self._tiers(table)
+        if buckets and matching is not None and table.lookup and set(table.lookup) <= set(matching.columns):
+            touched = matching.select(self._bucket_of(table)).distinct().collect()
+            buckets = {name: buckets.get(name, []) for name in (f"bucket={row.bucket}" for row in touched)}
+        folders = [folder for tiers in buckets.values() for tier in tiers for folder in tier]
         rows = self._scan(table, folders)
         return narrowed_to(rows, matching) if folders and matching is not None else rows
 
-    def _path(self, table: Table, folder: str) -> str:
-        return f"{self.root}/{table.name}/{folder}"
-
-    def _folders(self, table: Table) -> list[str]:
-        counted = {*self.commits(), self._open_commit}
-        folders = []
-        for name in filesystem.list_names(self.spark, f"{self.root}/{table.name}"):
-            if name in counted:
-                folders.append(name)
-            elif name.removesuffix(_SNAPSHOT_SUFFIX) in counted:
-                folders = [name]
-        return folders
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = table.stored_schema()
-        if not folders:
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:09}"
+
+    def _last_commit(self) -> _Commit:
+        count = self.commit_count()
+        if not count:
+            return _Commit(-1, None, self._buckets)
+        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(count - 1))))
+
+    def _tiers(self, table: Table) -> dict[str, list[list[str]]]:
+        return (self._open_commit or self._last_commit()).tiers.setdefault(table.name, {})
+
+    def _bucket_of(self, table: Table) -> Column:
+        digest = F.xxhash64(*[F.col(name).cast("string") for name in table.lookup])
+        return F.pmod(digest, F.lit((self._open_commit or self._last_commit()).buckets)).alias("bucket")
+
+    def _add_folders(self, table: Table, rows: DataFrame, tier: int) -> list[str]:
+        """Write rows of the stored schema, whose further columns divide the files."""
+        folder = f"{self._open_commit.number:09}-{uuid.uuid4().hex}"
+        path, dividers = f"{self.root}/{table.name}/{folder}", rows.columns[len(table.stored_schema()) :]
+        if table.lookup:
+            filed = rows.select("*", self._bucket_of(table)).hint("rebalance", "bucket")
+            rows, dividers = filed.sortWithinPartitions("bucket", *table.lookup), ["bucket", *dividers]
+        rows.write.partitionBy(*dividers).parquet(path)
+
+        names = filesystem.list_names(self.spark, path) if table.lookup else [""]
+        written = {name: f"{folder}/{name}" for name in names if not name or name.startswith("bucket=")}
+        for bucket, place in written.items():
+            tiers = self._tiers(table).setdefault(bucket, [])
+            tiers.extend([] for _ in range(tier + 1 - len(tiers)))
+            tiers[tier].append(place)
+        return list(written.values())
+
+    def _compact(self, table: Table, tier: int = 0) -> None:
+        """Merge the buckets that are due. Withdrawals stay, since a higher tier may hold their keys."""
+        tiers = [tiers[tier] for tiers in self._tiers(table).values() if len(tiers) > tier]
+        due = [folders for folders in tiers if len(folders) >= self.compact_after]
+        if due:
+            rows = self._scan(table, [folder for folders in due for folder in folders])
+            self._add_folders(table, keep_last(rows, table.key, [table.order]) if table.key else rows, tier + 1)
+            for folders in due:
+                folders.clear()
+            self._compact(table, tier + 1)
+
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        schema, paths = table.stored_schema(), [f"{self.root}/{table.name}/{folder}" for folder in folders]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [self._path(table, folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow import filesystem
 from panelflow.functions.text import path_label
+from panelflow.operators.joins import absent_from
 from panelflow.sources.tables import SCHEMAS
 
 _BODY_FILE_SCHEMA = (
@@ -13,8 +15,10 @@ _BODY_FILE_SCHEMA = (
 
 
 def write_response_folders(responses: DataFrame, path: str) -> None:
-    """Add responses to ``path`` as Parquet files in one folder per energy, bodies unchanged."""
-    foldered = responses.withColumn("energy", path_label(F.col("energy_type")))
+    """Add the responses that ``path`` lacks, as Parquet files in one folder per energy, bodies unchanged."""
+    filesystem.make_folder(responses.sparkSession, path)
+    unfiled = absent_from(responses, read_response_folders(responses.sparkSession, path), ["response_id"])
+    foldered = unfiled.withColumn("energy", path_label(F.col("energy_type")))
     foldered.write.mode("append").partitionBy("energy").parquet(path)
 
 

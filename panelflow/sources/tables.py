@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.conventions import ENERGY_CATALOG
-from panelflow.session import apply_defaults
 
 SCHEMAS = {
     "observations": (
@@ -26,7 +25,9 @@ SCHEMAS = {
     ),
     "ratio_files": "file_id BIGINT, reg_code STRING, uploaded_at TIMESTAMP, csv_text STRING",
     "energy_catalog": "energy_type STRING, base STRING, cn STRING",
+    "holiday_calendar": "line_no BIGINT, holiday_date DATE",
 }
+SCHEMAS["holiday_observations"] = SCHEMAS["observations"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,7 +37,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
-    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:

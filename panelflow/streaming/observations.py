@@ -27,12 +27,14 @@ READINGS = Table(
     f"{_FIGURE}, fetched_at TIMESTAMP, fetch_id BIGINT, earliness INT",
     key=READING,
     order="earliness",
+    lookup=SERIES,
 )
 ALERTS = Table(
     "alerts",
     "reg_code STRING, energy_type STRING, sj_code STRING, first_value DOUBLE, first_at TIMESTAMP,"
     " last_value DOUBLE, last_at TIMESTAMP, factor DOUBLE",
     key=(*SERIES, "sj_code"),
+    lookup=SERIES,
 )
 
 
@@ -85,11 +87,12 @@ def start_revision_alerts(
             F.min_by("value", "node_pos").alias("value"),
             F.bitwise_not(F.min("node_pos")).alias("earliness"),
         )
-        known = store.write_and_recall(READINGS, first_numbers, ALERTS.key)
+        touched = store.write(READINGS, first_numbers).select(*ALERTS.key)
+        known = store.versions(READINGS, matching=touched)
         factors = revision_factors(known.withColumn("node_pos", F.bitwise_not("earliness")))
 
         is_alert = F.coalesce(F.abs(F.col("factor") - 1) > threshold + 1e-9, F.lit(False))
-        standing = store.read(ALERTS).select(*ALERTS.key, F.lit(True).alias("was_alert"))
+        standing = store.read(ALERTS, matching=touched).select(*ALERTS.key, F.lit(True).alias("was_alert"))
         changes = factors.join(standing, list(ALERTS.key), "left").where(is_alert | F.col("was_alert"))
         store.write(ALERTS, changes, withdrawn=~is_alert)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelflow.jobs.loading import load_responses, unseen_responses
+from panelflow.jobs.loading import load_responses
 from panelflow.operators import monitoring
 from panelflow.operators.responses import decode_responses, is_accepted
 from panelflow.operators.runs import parse_runs
@@ -45,7 +45,9 @@ def start_ingest(responses: DataFrame, root: str, interval: str | None = None) -
 
 
 def _add_to_health(store: TableStore, outcomes: DataFrame) -> None:
-    added = monitoring.daily_health(store.write(OUTCOMES, unseen_responses(store, OUTCOMES, outcomes)))
+    seen = store.read(OUTCOMES, matching=outcomes.select("response_id"))
+    unseen = outcomes.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+    added = monitoring.daily_health(store.write(OUTCOMES, unseen))
     stored = store.read(DAILY_HEALTH, matching=added.select("day"))
     sums = [F.sum(name).alias(name) for name in added.columns if name not in DAILY_HEALTH.key]
     store.write(DAILY_HEALTH, added.unionByName(stored).groupBy(*DAILY_HEALTH.key).agg(*sums))
@@ -59,7 +61,7 @@ def start_daily_health(responses: DataFrame, root: str, interval: str | None = N
 
 def _refresh_bursts(store: TableStore, failures: DataFrame) -> None:
     arrived = store.write(FAILURES, failures.distinct())
-    stored = store.read(BURSTS).select("energy_type", "started_at", "ended_at")
+    stored = monitoring.bursts_near(store.read(BURSTS), arrived)
     spans = monitoring.merge_spans(
         monitoring.slot_spans(arrived)
         .withColumn("is_new", F.lit(True))

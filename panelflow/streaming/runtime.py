@@ -1,8 +1,6 @@
 """Reading a folder as a stream, committing each batch exactly once, and replaying stored tables."""
 
-import math
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelflow import filesystem
-from panelflow.session import apply_defaults, new_folder
+from panelflow.operators.joins import absent_from
+from panelflow.session import new_folder
 from panelflow.sinks.table_store import TableStore
-from panelflow.sources.tables import SCHEMAS, read_table, table_path
+from panelflow.sinks.versions import new_version
+from panelflow.sources.tables import SCHEMAS, read_table
 
-# From this many files on, a table gives several batches without being copied.
-_STREAM_IN_PLACE_FILES = 16
+# What tells a table's rows apart, beginning with an id that is given on arrival.
+_ROW_KEYS = {"observations": ("fetch_id", "node_pos"), "responses": ("response_id",), "report_runs": ("run_id",)}
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 2000) -> DataFrame:
     """The Parquet files that arrive below ``inbox``, with the declared schema of ``table``."""
-    reader = apply_defaults(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
 
 
@@ -42,7 +42,7 @@ def start_committing(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"batch{batch_id}-of-{query_id}"
         # Spark repeats a batch if the job stopped between this commit and Spark's own.
-        if not store.has_commit(label):
+        if store.last_label() != label:
             with store.commit(label):
                 apply_batch(store, batch)
 
@@ -73,30 +73,30 @@ def replay(
 ) -> TableStore:
     """Feed stored tables whole through a streaming job, as a backfill; return the job's store.
 
-    ``start`` takes a stream per table and the ``root``. A table of many files is streamed where it
-    lies. A smaller one is cut into deliveries that enter ``<root>/inbox`` one at a time, and the job
-    stops after each and resumes for the next. Rows that the job has seen before change nothing.
+    ``start`` takes a stream per table and the ``root``. The rows that ``<root>/inbox`` lacks are cut into
+    ``deliveries`` that enter it one at a time, and the job stops after each and resumes for the next.
+    So calling this again, after a stop or with a grown table, feeds no row twice. To follow a folder
+    where it lies, without a copy, give the job a ``read_stream`` of it instead.
     """
     root = root or new_folder(spark, "stream")
-    waiting_room = f"{root}/waiting/{uuid.uuid4()}"
-    streams, waiting = [], defaultdict(list)
-    for table in tables:
-        rows = read_table(spark, data_dir, table)
-        if len(rows.inputFiles()) >= _STREAM_IN_PLACE_FILES:
-            files_per_batch = math.ceil(len(rows.inputFiles()) / deliveries)
-            streams.append(read_stream(spark, table_path(data_dir, table), table, files_per_batch))
-            continue
-        _cut_into_deliveries(rows, f"{waiting_room}/{table}", deliveries)
-        for name in filesystem.list_names(spark, f"{waiting_room}/{table}"):
-            if name.startswith("delivery="):
-                waiting[name].append(table)
-        filesystem.make_folder(spark, f"{root}/inbox/{table}")
-        streams.append(read_stream(spark, f"{root}/inbox/{table}", table))
-
-    for name in sorted(waiting):
-        for table in waiting[name]:
-            filesystem.move(spark, f"{waiting_room}/{table}/{name}", f"{root}/inbox/{table}/{uuid.uuid4()}")
-        start(*streams, root=root).awaitTermination()
-    if not waiting:
-        start(*streams, root=root).awaitTermination()
+    waiting_room = f"{root}/waiting-{uuid.uuid4().hex}"
+    inboxes = {table: f"{root}/inbox/{table}" for table in tables}
+    try:
+        for table, inbox in inboxes.items():
+            filesystem.make_folder(spark, inbox)
+            delivered = spark.read.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+            rows = absent_from(read_table(spark, data_dir, table), delivered, _ROW_KEYS[table])
+            _cut_into_deliveries(rows, f"{waiting_room}/{table}", deliveries)
+
+        streams = [read_stream(spark, inbox, table) for table, inbox in inboxes.items()]
+        for number in range(1, deliveries + 1):
+            waiting = {f"{waiting_room}/{table}/delivery={number}": inbox for table, inbox in inboxes.items()}
+            arrived = [folder for folder in waiting if filesystem.exists(spark, folder)]
+            for folder in arrived:
+                filesystem.move(spark, folder, new_version(spark, waiting[folder]))
+            # The last start also catches up on a delivery that an earlier call left unread.
+            if arrived or number == deliveries:
+                start(*streams, root=root).awaitTermination()
+    finally:
+        filesystem.discard(spark, waiting_room)
     return TableStore(spark, root)

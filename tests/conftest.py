@@ -1,24 +1,27 @@
 """The Spark session and the data folder that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from panelflow.session import RECOMMENDED_SETTINGS
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Shanghai")
-        # Many short jobs gain nothing from the optimizing compiler or from recorded call sites.
+        # Many short jobs gain nothing from the optimizing compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
@@ -33,3 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Starts work for the ``name`` of each selected test, a few at a time, as one leaves most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in selected if hasattr(test, "callspec")]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield lambda work: {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ import pytest
 
 from panelflow import cli
 from panelflow.registry import QUERIES
-from tests.builders import CUR, body, node, tuples, write_tables
+from tests.builders import CUR, body, node, observation, response, tuples, write_tables
 
 
 @pytest.fixture
@@ -15,28 +15,40 @@ def report(spark, tmp_path):
         downloads.mkdir(parents=True)
         (downloads / "answer.json").write_text(body([node(CUR, "202003", 2)]))
     (tmp_path / "regions.csv").write_text("reg_code,reg_name\n150000,North\n007,South\n")
-    files = f"--outdir {tmp_path} --bodies {tmp_path}/bodies --regions-csv {tmp_path}/regions.csv"
+    files = f"--outdir {tmp_path}/out --bodies {tmp_path}/bodies --regions-csv {tmp_path}/regions.csv"
     return lambda options: cli.main(f"report --layout vertical {files} {options}".split())
 
 
-def written_lines(root):
-    (path,) = root.glob("reports/*/*")
-    assert (path.parent.name, path.suffix) == ("report=wind-2011_2023-VERTICAL", ".csv")
-    return path.read_text(encoding="utf-8-sig").splitlines()
+def written_lines(root, name="MULTI_wind_2011_2023_VERTICAL.csv"):
+    assert list(root.rglob("*.csv")) == [root / name]
+    return (root / name).read_text(encoding="utf-8-sig").splitlines()
 
 
 def test_earlier_energies_are_written_before_a_fault_ends_the_run(report, tmp_path, capsys):
     (tmp_path / "ratios.csv").write_text("wind_IME_ratio,year\n0.25,2020\n")
     assert report(f"--reg North --energies wind,solar --true-gwh --ratios-csv {tmp_path}/ratios.csv") == 1
     assert "solar: no_response (North)" in capsys.readouterr().err
-    assert written_lines(tmp_path) == ["Year,Month,North,North 蒙东,North 蒙西", "2020,3,200.0,50.0,150.0"]
+    assert written_lines(tmp_path / "out") == ["Year,Month,North,North 蒙东,North 蒙西", "2020,3,200.0,50.0,150.0"]
 
 
 def test_only_the_split_region_needs_a_ratio_file(report, tmp_path, capsys):
     assert report("--reg South,North --energies wind") == 1
     assert "--ratios-csv" in capsys.readouterr().err
     assert report("--reg South --energies wind") == 0
-    assert written_lines(tmp_path) == ["Year,Month,South", "2020,3,2.0"]
+    assert written_lines(tmp_path / "out") == ["Year,Month,South", "2020,3,2.0"]
+
+
+def test_any_stored_period_is_reported_to_the_same_file_each_time(spark, tmp_path):
+    def report(value):
+        stored = response(2, body([node(CUR, "201903", 1), node(CUR, "202003", value)]), time_value="2011,-2023")
+        tables = {"responses": [stored], "observations": [observation(1, 0, CUR, "202004", 4)]}
+        data_dir = write_tables(tmp_path / f"data{value}", region_codes=[(1, "01", "甲", None)], **tables)
+        options = f"--data {data_dir} --outdir {tmp_path}/out --reg 甲 --energies wind --layout vertical"
+        assert cli.main(["report", *options.split(), "--time", "2020,-2020"]) == 0
+        return written_lines(tmp_path / "out", "MULTI_wind_2020_2020_VERTICAL.csv")
+
+    assert report(2) == ["Year,Month,甲", "2020,3,2.0", "2020,4,4.0"]
+    assert report(3) == ["Year,Month,甲", "2020,3,3.0", "2020,4,4.0"]
 
 
 def test_run_stores_the_result(spark, tmp_path):

@@ -9,6 +9,7 @@ from panelflow.models import breaks, coherence, feb_weights, forecasting, holida
 from panelflow.operators.hierarchy import region_tree
 from panelflow.operators.reconcile import attach_feb_cumulative, reconcile
 from panelflow.plans.modelling import queries
+from panelflow.sinks.versions import read_current
 from tests.builders import frame, tuples, usable_series
 from tests.comparison import sql_result
 
@@ -54,7 +55,7 @@ def test_forecasts_beat_last_years_values(spark, data_dir, usable, tmp_path):
     found = forecasts.toPandas()
     assert len(found) == len(expected) and found.forecast_gwh.between(0, np.inf, "neither").all()
     assert median_error(found, "forecast_gwh") < 0.6 * median_error(found, "naive_gwh")
-    assert spark.read.parquet(str(tmp_path / "errors")).where("error < naive_error").count() == 5
+    assert read_current(spark, str(tmp_path / "errors")).where("error < naive_error").count() == 5
 
 
 def test_forecasts_follow_a_jump_and_ignore_the_future():
@@ -162,10 +163,13 @@ def test_only_lasting_jumps_are_breaks():
     ]
 
 
-def test_adjustment_removes_season_and_a_moving_holiday():
-    exposures, noise = holidays.holiday_exposures(), np.random.default_rng(5)
-    codes = [f"{year}{month:02}" for year in range(2012, 2024) for month in range(1, 13)]
-    holiday = np.exp([-0.25 * exposures.get(code, 0) for code in codes])
+def test_adjustment_removes_season_and_a_moving_holiday(spark):
+    calendar, noise = holidays.lunar_new_year(spark), np.random.default_rng(5)
+    exposures = {(year, month): share for year, month, share in tuples(holidays.holiday_exposures(calendar))}
+    # Of 22 slow days, 16 fell in January 2012 and none in January 2013.
+    assert exposures[2012, 1] - exposures[2013, 1] == pytest.approx(16 / 22)
+    months = [(year, month) for year in range(2012, 2024) for month in range(1, 13)]
+    holiday = np.exp([-0.25 * exposures.get(month, 0) for month in months])
     series = {f"{n:02}": smooth(12) * holiday * noise.lognormal(0, 0.005, 144) for n in range(30)}
     # Every other year of this series has only a joint total, shared out by the fixed weights.
     joint = series["00"].reshape(12, 12)
@@ -173,18 +177,22 @@ def test_adjustment_removes_season_and_a_moving_holiday():
     repaired = (F.col("reg_code") == "00") & (F.col("month") <= 2) & (F.col("year") % 2 == 0)
     rows = usable_series(series).withColumn("method", F.when(repaired, "repaired").otherwise("reported"))
 
-    found = holidays.seasonally_adjust(rows).toPandas().sort_values(["reg_code", "sj_code"])
+    untidy = calendar.union(calendar.limit(300)).where("year(holiday_date) != 2017")
+    found = holidays.seasonally_adjust(rows, untidy).toPandas().sort_values(["reg_code", "sj_code"])
+    assert set(found.sj_code[found.holiday_dates == "inferred"]) == {"201701", "201702", "201703"}
     steps = np.diff(np.log(found.adjusted_gwh.to_numpy()).reshape(30, 144))
     assert np.abs(steps - 0.01).max() < 0.05
     assert found.holiday_factor.to_numpy()[-144:] == pytest.approx(holiday, rel=0.02)
     assert found.adjusted_gwh.sum() == pytest.approx(found.gwh.sum(), rel=0.02)
 
 
-def test_a_bad_month_of_a_short_series_is_not_taken_for_its_season():
+def test_a_bad_month_of_a_short_series_is_not_taken_for_its_season(spark):
     slipped = smooth(2) * np.where(np.arange(24) == 17, 10, 1)
-    adjusted = holidays.seasonally_adjust(usable_series({"long": smooth(30), "short": slipped}, 2000))
-    (_, usual), (_, found) = tuples(adjusted.where("sj_code = '200106'"), "reg_code", "seasonal_factor")
+    rows = usable_series({"long": smooth(30), "short": slipped}, 1999)
+    adjusted = holidays.seasonally_adjust(rows, holidays.lunar_new_year(spark)).toPandas()
+    usual, found = adjusted.seasonal_factor[adjusted.sj_code == "200006"]
     assert found == pytest.approx(usual, rel=0.05)
+    assert set(adjusted.sj_code[adjusted.holiday_dates == "unknown"]) == {"199901", "199902", "199903"}
 
 
 def test_forecasts_add_up_over_regions_and_energies():
@@ -207,24 +215,32 @@ def test_forecasts_add_up_over_regions_and_energies():
     table = found.groupBy("reg_code", "part", "parent_code").pivot(
         "energy_type", ["generation", "wind", "solar"]
     )
-    assert tuples(table.sum("forecast_gwh")) == [
-        ("a", "whole", "silent", 9, 6, 3),
-        ("b", "whole", "silent", 20, 4, None),
+    # Region a's sources give up 1 percent to its total. All wind then gives up 1 percent to the top's.
+    assert tuples(table.agg(F.round(F.sum("forecast_gwh"), 4))) == [
+        ("a", "whole", "silent", 8.8506, 5.8806, 2.97),
+        ("b", "whole", "silent", 19.96, 3.96, None),
         ("ring", "whole", None, 1, None, None),
         ("silent", "rest", "silent", 0, 0, 0),
-        ("silent", "whole", "top", 29, 10, 3),
-        ("top", "rest", "top", 21, 0, 0),
-        ("top", "whole", None, 50, 10, 3),
+        ("silent", "whole", "top", 28.8106, 9.8406, 2.97),
+        ("top", "rest", "top", 21.1894, 0, 0),
+        ("top", "whole", None, 50, 9.8406, 2.97),
     ]
 
 
-def test_the_whole_tree_is_coherent(spark, data_dir):
+def test_the_whole_tree_is_coherent_and_no_less_accurate(spark, data_dir):
     rows = queries.coherent_tree_forecast(spark, data_dir).toPandas()
-    wholes = rows[rows.part == "whole"].set_index(["reg_code", "sj_code", "energy_type"]).forecast_gwh
+    parts = rows.set_index(["part", "reg_code", "sj_code", "energy_type"]).forecast_gwh
     below = rows.groupby(["parent_code", "sj_code", "energy_type"]).forecast_gwh.sum()
-    assert len(below) > 0 and list(below) == pytest.approx(list(wholes[below.index]))
-    mix = wholes.unstack(fill_value=0)
+    assert len(below) > 0 and list(below) == pytest.approx(list(parts["whole"][below.index]))
+    mix = parts.unstack(fill_value=0)
     assert (mix.thermal + mix.wind + mix.solar <= mix.generation).all() and (rows.forecast_gwh >= 0).all()
+    moves = rows.forecast_gwh / rows.pooled_gwh
+    assert (moves > 1.001).any() and (moves < 0.999).any()
+
+    actual = sql_result("corrected_series", data_dir).to_pandas().query("usable and method == 'reported'")
+    judged = rows.dropna(subset="base_gwh").merge(actual)
+    errors = np.log(judged[["base_gwh", "forecast_gwh"]].div(judged.gwh, axis=0)).abs().agg(["median", "mean"])
+    assert len(judged) > 1000 and (errors.forecast_gwh <= errors.base_gwh).all()
 
 
 def test_adjusted_series_are_smoother_than_the_raw_ones(spark, data_dir, usable):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelflow.functions.months import calendar_columns
 from panelflow.operators import layouts, pivots
 from panelflow.plans.analysis.queries import wide_report
-from panelflow.session import materialize
-from panelflow.sinks.report_files import read_report_lines, write_reports
+from panelflow.session import materialize, settings
+from panelflow.sinks.report_files import read_report_lines, write_report_parts, write_reports
 from tests.builders import frame, tuples
 from tests.comparison import sql_result
 
@@ -71,23 +71,27 @@ def test_wide_table_holds_what_the_wide_files_hold(spark, data_dir):
     }
 
 
-def test_a_large_report_is_written_in_parts_that_join_to_the_same_file(tmp_path):
+def test_a_large_report_is_written_in_parts_that_join_to_the_same_file(spark, tmp_path):
     rows = named_rows([(f"region {n * 37 % 101}", f"20200{n % 3 + 1}", n / 7) for n in range(303)])
     reports = frame("report STRING, time_label STRING", [("wind", "2020"), ("solar", "2020")])
     lines = materialize(
         layouts.wide_lines(rows.withColumn("report", F.lit("wind")), reports, ["report"], "rank")
     )
 
-    def write(**options):
-        write_reports(lines, str(tmp_path), **options)
-        parts = [path.read_bytes() for path in sorted((tmp_path / "report=wind").glob("part-*"))]
-        return parts, tuples(read_report_lines(reports, str(tmp_path)))
+    def write_parts(coalesced):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesced}):
+            files = write_report_parts(lines, str(tmp_path))
+        return [path.read_bytes() for path in sorted((tmp_path / "wind").iterdir())], read(files)
 
-    parts, read_from_parts = write(part_bytes=1000)
-    (whole,), read_whole = write()
+    def read(files):
+        return tuples(read_report_lines(files, str(tmp_path)), "line_no", "text", "headings")
+
+    read_whole = read(write_reports(lines.withColumn("path", F.concat("report", F.lit(".csv"))), str(tmp_path)))
+    whole = (tmp_path / "wind.csv").read_bytes()
+    parts, read_from_parts = write_parts("false")
     assert len(parts) > 5 and max(map(len, parts)) < 1200
-    assert b"".join(parts) == whole
-    assert read_from_parts == read_whole
+    assert b"".join(parts) == whole and read_from_parts == read_whole
+    assert write_parts("true") == ([whole], read_whole)
 
 
 @pytest.mark.parametrize(
@@ -99,7 +103,7 @@ def test_a_large_report_is_written_in_parts_that_join_to_the_same_file(tmp_path)
 )
 def test_any_text_survives_a_long_export(tmp_path, texts):
     given = [(text, "wind", "202001", text, 1e-7 / 3, text, text, text) for text in texts]
-    rows = frame(layouts.LONG_SCHEMA, given).withColumns({"report": F.lit("long"), "repeats": F.lit(1)})
-    reports = rows.select("report").distinct()
-    write_reports(layouts.long_lines(rows, reports, ["report"], "repeats"), str(tmp_path))
+    rows = frame(layouts.LONG_SCHEMA, given).withColumns({"path": F.lit("long.csv"), "repeats": F.lit(1)})
+    reports = rows.select("path").distinct()
+    write_reports(layouts.long_lines(rows, reports, ["path"], "repeats"), str(tmp_path))
     assert tuples(layouts.parse_long(read_report_lines(reports, str(tmp_path)), [])) == sorted(given)

@@ -6,6 +6,7 @@ from panelflow.functions.csv_text import BYTE_ORDER_MARK
 from panelflow.plans.lookups import queries
 from panelflow.sources.ratio_files import read_ratio_file
 from panelflow.sources.region_file import read_region_file
+from panelflow.sinks.versions import read_current
 from tests.builders import at, tuples, write_tables
 
 
@@ -64,7 +65,7 @@ def test_ratio_files_are_judged_one_by_one(spark, tmp_path):
         (1, 1, 2020, None, None),
         *[(number, 0, None, None, fault) for number, fault in faults],
     ]
-    quarantine = tuples(spark.read.parquet(str(tmp_path / "quarantine")), "file_id", "fault", "csv_text")
+    quarantine = tuples(read_current(spark, str(tmp_path / "quarantine")), "file_id", "fault", "csv_text")
     assert quarantine == [(number, fault, texts[number]) for number, fault in faults]
 
 

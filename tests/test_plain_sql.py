@@ -1,7 +1,5 @@
 """Every query whose result is stated in SQL returns exactly that."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from panelflow.plans import plain_sql
@@ -10,16 +8,8 @@ from tests.comparison import assert_same_rows, sql_result
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected queries, run a few at a time because one alone leaves most cores idle."""
-
-    def run(name):
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+def results(run_ahead, spark, data_dir):
+    return run_ahead(lambda name: QUERIES[name](spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has_statement(name)])

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from panelflow.registry import QUERIES
-from panelflow.session import SESSION_DEFAULTS, apply_defaults, materialize, shared_folder
+from panelflow.session import materialize, shared_folder
+from panelflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -48,9 +49,21 @@ def test_the_latest_months_reach_the_scan(plan_of):
 
 
 def test_each_layer_of_a_body_is_parsed_in_one_place(plan_of):
+    plan = plan_of("response_schema_drift")
+    assert plan.count("parseJson") == 3 and "Join" not in plan and "Python" not in plan
+
+
+def test_only_repeated_responses_are_shuffled_to_drop_their_copies(plan_of):
     plan = plan_of("responses_to_long")
-    assert plan.count("parseJson") == 3
-    assert shuffle_keys(plan) == ["response_id"] and "Join" not in plan and "Python" not in plan
+    tree = plan[: plan.index("(1) Scan")]
+    assert shuffle_keys(plan) == ["response_id"] and "Python" not in plan
+    assert tree.index("LeftAnti") < tree.index("- Exchange") < tree.index("LeftSemi")
+    assert plan.count("parseJson") <= 2 * 3
+
+
+def test_reports_parse_no_body_after_validation(plan_of):
+    plan = plan_of("regional_report")
+    assert "parseJson" not in plan and "responses.parquet" not in plan
 
 
 def test_report_nodes_are_never_shuffled(plan_of):
@@ -62,8 +75,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_defaults_yield_to_the_sessions_own_settings(spark):
-    session, setting = spark.newSession(), "spark.sql.files.openCostInBytes"
-    session.conf.set(setting, "1m")
-    apply_defaults(session)
-    assert {name: session.conf.get(name) for name in SESSION_DEFAULTS} == SESSION_DEFAULTS | {setting: "1m"}
+def test_reading_a_table_leaves_the_session_as_it_is(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, data_dir, "observations")
+    assert session.conf.getAll == before

@@ -1,7 +1,9 @@
 """Report runs from arguments to the bytes of their files."""
 
 import csv
+import hashlib
 import io
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -13,8 +15,10 @@ from panelflow.operators import layouts
 from panelflow.operators.runs import REPORT
 from panelflow.plans.dataset import Dataset
 from panelflow.plans.reports import queries
+from panelflow.sinks.report_files import STATE_FOLDER, read_report_lines
 from panelflow.sinks.table_store import TableStore
-from tests.builders import CUM, CUR, at, body, node, response, run, tuples, write_tables
+from panelflow.sinks.versions import read_current
+from tests.builders import CUM, CUR, at, body, frame, node, response, run, tuples, write_tables
 from tests.comparison import assert_matches_sql
 
 AWKWARD = 'b."𠮷"\n`x`'
@@ -82,20 +86,26 @@ def exported(inputs, tmp_path_factory):
     return root, checked, delivery.export_reports(checked, str(root))
 
 
-def report_files(root):
-    return {path.relative_to(root): path.read_bytes() for path in (root / "reports").rglob("part-*")}
+def contents(root):
+    paths = (path.relative_to(root) for path in root.rglob("*") if path.is_file())
+    return {str(path): (root / path).read_bytes() for path in paths if path.parts[0] != STATE_FOLDER}
 
 
-def contents(root):
-    return {path.parent: content for path, content in report_files(root).items()}
+def report_files(root):
+    """Each delivered file with its content and the time it was written."""
+    return {path: (content, (root / path).stat().st_mtime_ns) for path, content in contents(root).items()}
 
 
-def records(root, report):
-    (content,) = [data for path, data in report_files(root).items() if path.parent.name == f"report={report}"]
+def records(root, path):
+    content = contents(root)[path]
     assert content.startswith(b"\xef\xbb\xbf")
     return list(csv.reader(io.StringIO(content.decode("utf-8-sig"))))
 
 
+def publish(inputs, root):
+    return delivery.publish_reports(check_runs(inputs, str(root)), str(root))
+
+
 def test_each_report_gets_its_first_fault(spark, exported):
     root, checked, _ = exported
     failures = [
@@ -108,7 +118,7 @@ def test_each_report_gets_its_first_fault(spark, exported):
         (7, "wind", 2, "not_reached", None),
     ]
     assert tuples(checked.verdicts().where("status = 'ok'"), "run_id") == [(1,), (2,), (3,), (8,)]
-    (audit,) = (root / "audit").iterdir()
+    (audit,) = (root / STATE_FOLDER / "audit").iterdir()
     assert tuples(spark.read.parquet(f"{audit}/failed_reports")) == failures
     rejected = spark.read.parquet(f"{audit}/rejected_responses")
     assert tuples(rejected, "response_id", "body") == [(30, "<html>"), (33, "")]
@@ -118,7 +128,7 @@ def test_wide_file(exported):
     def title(text):
         return [text, "", "", "", ""]
 
-    assert records(exported[0], "run1-wind-2011_2023-WIDE") == [
+    assert records(exported[0], "run1/wind/MULTI_wind_2011_2023_WIDE.csv") == [
         ["指标", "202001", "2020年2月", "3, 月", "2020年10月"],
         title("数据库：分省月度数据"),
         title("时间：2011-2023"),
@@ -134,7 +144,7 @@ def test_wide_file(exported):
 
 
 def test_vertical_file(exported):
-    assert records(exported[0], "run2-wind-2011_2023-VERTICAL") == [
+    assert records(exported[0], "run2/wind/MULTI_wind_2011_2023_VERTICAL.csv") == [
         ["Year", "Month", AWKWARD, "甲", "甲 蒙东", "甲 蒙西"],
         ["2020", "1", "", "100.0", "25.0", "75.0"],
         ["2020", "2", "0.30000000000000004", "85.0", "21.25", "63.75"],
@@ -143,25 +153,41 @@ def test_vertical_file(exported):
 
 
 def test_long_file_repeats_a_name_as_often_as_it_is_listed(exported):
-    header, *lines = records(exported[0], "run1-wind-2011_2023-CUR_GWh_LONG")
+    header, *lines = records(exported[0], "run1/wind/MULTI_wind_2011_2023_CUR_GWh_LONG.csv")
     assert tuple(header) == layouts.LONG_COLUMNS
     assert lines.count(["150000", "wind", "202010", "2020年10月", "", CUR, WIND_LABEL, "甲 蒙西"]) == 2
     assert len(lines) == 2 * 9 + 2 + 1 + 2
 
 
 def test_reports_without_data_keep_their_headers(exported):
-    assert records(exported[0], "run3-wind-2011_2023-WIDE") == [
+    assert records(exported[0], "run3/wind/MULTI_wind_2011_2023_WIDE.csv") == [
         ["指标"],
         ["数据库：分省月度数据"],
         ["时间：2011-2023"],
     ]
-    assert records(exported[0], "run8-wind--VERTICAL") == [["Year", "Month"]]
+    assert records(exported[0], "run8/wind/MULTI_wind__VERTICAL.csv") == [["Year", "Month"]]
     assert len(report_files(exported[0])) == 5
 
 
-def test_a_line_break_in_one_report_leaves_the_names_of_others_alone(exported):
-    suffixes = [path.suffix for path in sorted(report_files(exported[0]))]
-    assert suffixes == [".txt", ".txt", ".txt", ".csv", ".csv"]
+def test_a_report_is_a_csv_file_whatever_its_labels_hold(exported):
+    assert all(path.endswith(".csv") for path in contents(exported[0]))
+
+
+def test_only_the_wanted_files_are_read(spark, tmp_path):
+    (tmp_path / "wanted.csv").write_bytes(b'\xef\xbb\xbfa,b\r\n"x\r\ny",1\r\n')
+    # Made-up damage, which would fail any reader that opened the file.
+    (tmp_path / "other.csv").write_bytes(b'\xff"')
+    lines = read_report_lines(frame("path STRING", [("wanted.csv",)]), str(tmp_path))
+    assert tuples(lines, "line_no", "text", "headings") == [(0, "a,b", ["a", "b"]), (1, '"x\r\ny",1', ["a", "b"])]
+
+
+def test_a_run_whose_period_changes_leaves_no_stale_report(inputs, exported, tmp_path):
+    shutil.copytree(exported[0], tmp_path, dirs_exist_ok=True)
+    corrected = replace(inputs, runs=inputs.runs.where("run_id = 1").withColumn("time_value", F.lit("2020,-2020")))
+    delivery.export_reports(check_runs(corrected, str(tmp_path)), str(tmp_path), ["WIDE"])
+    assert contents(tmp_path).keys() ^ contents(exported[0]).keys() == {
+        f"run1/wind/MULTI_wind_{tag}_WIDE.csv" for tag in ("2011_2023", "2020_2020")
+    }
 
 
 @pytest.mark.parametrize(
@@ -174,7 +200,7 @@ def test_a_line_break_in_one_report_leaves_the_names_of_others_alone(exported):
 )
 def test_files_read_back_equal(exported, tables, kind, parse, keys, statement):
     root, _, outputs = exported
-    lines = delivery.read_exported(outputs.where(F.col("kind") == kind), str(root))
+    lines = read_report_lines(outputs.where(F.col("kind") == kind), str(root))
     assert_matches_sql(
         parse(lines.withColumn("line_no", F.col("line_no").cast("int")), keys), statement, tables
     )
@@ -194,7 +220,7 @@ def test_a_request_is_answered_from_stored_responses(spark, tables):
 
 
 def test_delivery_resumes_after_any_stop(inputs, tables, exported, tmp_path, monkeypatch):
-    first = delivery.deliver_reports(inputs, str(tmp_path), waves=2, stop_after=1)
+    first = delivery.deliver_reports(inputs, str(tmp_path), wave_outputs=3, stop_after=1)
     assert tuples(first.select("run_id").distinct()) == [(1,), (2,)]
     finished = report_files(tmp_path)
 
@@ -207,6 +233,9 @@ def test_delivery_resumes_after_any_stop(inputs, tables, exported, tmp_path, mon
     for unrecorded in report_files(tmp_path).keys() - finished.keys():
         (tmp_path / unrecorded).write_bytes(b"cut off")
 
+    # From here on, reading a body of a finished run is an error.
+    guarded = F.when(F.col("run_id") > 2, F.col("body")).otherwise(F.raise_error("parsed again"))
+    inputs = replace(inputs, responses=inputs.responses.withColumn("body", guarded))
     manifest = delivery.deliver_reports(inputs, str(tmp_path))
     assert_matches_sql(manifest, "resume_report_runs", tables)
     assert contents(tmp_path) == contents(exported[0])
@@ -222,14 +251,14 @@ def test_the_newest_run_holds_a_place_whenever_it_is_published(inputs, tables, t
     earliest = inputs.runs.where("run_id = 2").withColumns(
         {"submitted_at": F.lit(at(0)), "layout": F.lit("wide"), "outdir": F.lit("outputs")}
     )
-    delivery.publish_reports(replace(inputs, runs=earliest), str(root))
-    assert len(records(root, "wind-2011_2023-WIDE")) == 11
+    publish(replace(inputs, runs=earliest), root)
+    assert len(records(root, "outputs/MULTI_wind_2011_2023_WIDE.csv")) == 11
 
-    delivery.publish_reports(inputs.with_run_ids(F.col("run_id") == 3), str(root))
-    assert len(records(root, "wind-2011_2023-WIDE")) == 3
+    publish(inputs.with_runs(F.col("run_id") == 3), root)
+    assert len(records(root, "outputs/MULTI_wind_2011_2023_WIDE.csv")) == 3
     newest = report_files(root)
 
-    places = delivery.publish_reports(inputs, str(root))
+    places = publish(inputs, root)
     assert newest.items() <= report_files(root).items()
     assert tuples(places, "kind", "run_id", "line_count", "replaced") == [
         ("CUR_GWh_LONG", 1, 23, 0),
@@ -239,8 +268,37 @@ def test_the_newest_run_holds_a_place_whenever_it_is_published(inputs, tables, t
     ]
 
 
-def test_any_output_folder_stays_below_the_root(inputs, tables, tmp_path):
-    places = delivery.publish_reports(inputs, str(tmp_path / "root"))
-    assert_matches_sql(places, "overwrite_published_reports", tables)
+def test_published_files_stay_below_the_root_and_load_back(spark, tables, tmp_path):
+    root = tmp_path / "root"
+    assert_matches_sql(queries.publish_report_files(spark, tables, str(root)), "publish_report_files", tables)
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
-    assert len(report_files(tmp_path / "root")) == 4
+    assert sorted(contents(root)) == [
+        "outputs/MULTI_wind_2011_2023_CUR_GWh_LONG.csv",
+        "outputs/MULTI_wind_2011_2023_WIDE.csv",
+        "outputs/MULTI_wind__VERTICAL.csv",
+        f"~{hashlib.sha256('../别处'.encode()).hexdigest()}/MULTI_wind_2011_2023_VERTICAL.csv",
+    ]
+    places = queries.overwrite_published_reports(spark, tables, str(root))
+    assert_matches_sql(places, "overwrite_published_reports", tables)
+    compared = queries.consolidate_report_files(spark, tables, reports_dir=str(root))
+    assert_matches_sql(compared, "consolidate_report_files", tables)
+
+
+def test_any_tree_of_reports_is_consolidated(spark, tmp_path):
+    files = {
+        "MULTI_wind_x_WIDE.csv": "指标,2020年3月份,202003,2020年13月\r\n地区：甲,,,\r\nlabel,1,0,7\r\nmore,,,\r\n",
+        "_old/a b/MULTI_wind__VERTICAL.csv": "\ufeffYear,Month,甲,乙\n2020,3,,2\n2020,0,8,\n",
+        "z/copy_MULTI_wind_1_CUR_GWh_LONG.csv": "value,reg_name,sj_code\n2.0000000001,乙,202003\n,甲,202003",
+        "z/notes.csv": '"',
+    }
+    for path, text in files.items():
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_bytes(text.encode())
+    compared = queries.consolidate_report_files(spark, "unused", str(tmp_path), str(tmp_path / "tree"))
+    wide, vertical, *_ = files
+    assert tuples(compared) == [
+        ("wind", "乙", "202003", 2, vertical, 2, 2.0000000001, False),
+        ("wind", "甲", "202003", 1, wide, 0, 1, True),
+    ]
+    set_aside = read_current(spark, f"{tmp_path}/quarantine")
+    assert tuples(set_aside, "path", "heading", "value") == [(wide, "2020年13月", 7), (vertical, "2020-0", 8)]

@@ -162,6 +162,24 @@ def test_drift_is_found_at_any_depth():
     assert found == dict.fromkeys(expected, [2, 2])
 
 
+def test_numbers_beyond_a_double_are_still_numbers():
+    drift = response_audits.schema_drift(accepted('{"returndata": {"a": [1e999, 1.5, -7, "1e999"], "b": {}}}'))
+    assert tuples(drift, "path", "json_type", "occurrences") == [
+        ("$.a", "array", 1),
+        ("$.a[]", "number", 3),
+        ("$.a[]", "string", 1),
+        ("$.b", "object", 1),
+    ]
+
+
+def test_bodies_beyond_the_parser_are_told_from_broken_ones():
+    deep, long = '{"a": ' + "[" * 1100 + "]" * 1100 + "}", '{"a": ' + "1" * 1200 + "}"
+    payloads = [deep, long, json.dumps(deep), deep[:1500], '{"a": "' + "[" * 1100 + "]" * 1100 + '",}']
+    rows = [response(number, f'{{"returndata": {text}}}') for number, text in enumerate(payloads)]
+    reasons = tuples(responses.rejected_responses(frame("responses", rows)), "response_id", "reason")
+    assert [reason for _, reason in reasons] == ["beyond_parser_limits"] * 3 + ["body_not_json"] * 2
+
+
 def test_nodes_that_were_not_asked_for_are_counted():
     elsewhere = node(CUR, "201001", 1)
     elsewhere["wds"].append({"wdcode": "reg", "valuecode": 1})

@@ -9,6 +9,7 @@ import pytest
 from panelflow.functions.months import calendar_columns
 from panelflow.models import balancing, clusters, neighbours, seasons
 from panelflow.plans.modelling import queries
+from panelflow.sinks.versions import read_current
 from tests.builders import frame, tuples, usable_series
 from tests.comparison import sql_result
 
@@ -136,7 +137,7 @@ def test_clusters_beat_the_peak_quarters_and_are_settled(spark, data_dir, tmp_pa
     shares = sql_result("seasonal_profiles", data_dir).to_pandas()
     profiles = shares.pivot(index=["energy_type", "reg_code"], columns="month", values="typical_share")
     found = queries.cluster_seasonal_profiles(spark, data_dir, str(tmp_path)).toPandas()
-    stored = spark.read.parquet(str(tmp_path / "clusters")).toPandas().sort_values("cluster_id")
+    stored = read_current(spark, str(tmp_path / "clusters")).toPandas().sort_values("cluster_id")
 
     assert len(found) == len(profiles)
     for energy, members in found.set_index("reg_code").sort_index().groupby("energy_type"):

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from panelflow.jobs import loading
 from panelflow.plans.dataset import Dataset
@@ -182,16 +183,30 @@ def test_responses_may_come_before_their_run(spark, feed, tmp_path):
     assert deliver([], late) == [(1, 2, 2, 1, at(4)), (2, 0, 0, 0, None)]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_resumed(spark, tmp_path):
-    def add_responses_and_replay(ids):
-        for response_id in ids:
-            rows = [response(response_id, body([node(CUR, "202003", response_id)]))]
-            pq.write_table(arrow_table("responses", rows), table / f"{response_id}.parquet")
-        return tuples(stream_ingest_responses(spark, str(tmp_path), str(tmp_path / "out")), "value")
+@pytest.mark.parametrize("files", [1, 40])
+def test_a_replay_that_stops_midway_resumes_without_feeding_a_row_twice(spark, tmp_path, monkeypatch, files):
+    def store_responses(ids):
+        rows = [response(number, body([node(CUR, "202003", number)])) for number in ids]
+        pq.write_table(arrow_table("responses", rows), table / f"{ids[0]}.parquet")
 
-    table = tmp_path / "responses.parquet"
+    def replayed():
+        return [value for (value,) in tuples(stream_ingest_responses(spark, str(tmp_path), store.root), "value")]
+
+    def stop_in_second_batch(own_store, batch):
+        loading.load_responses(own_store, batch)
+        if own_store.commit_count():
+            raise RuntimeError("stopped")
+
+    table, store = tmp_path / "responses.parquet", TableStore(spark, str(tmp_path / "out"))
     table.mkdir()
-    assert add_responses_and_replay(range(18)) == [(value,) for value in range(18)]
-    assert add_responses_and_replay([18]) == [(value,) for value in range(19)]
-    assert len(TableStore(spark, str(tmp_path / "out")).commits()) == 4
-    assert not (tmp_path / "out" / "inbox").exists()
+    for file in range(files):
+        store_responses(range(file, 40, files))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(responses, "load_responses", stop_in_second_batch)
+        replayed()
+    assert store.read(loading.LOADED).count() == 14
+
+    store_responses([40])
+    assert replayed() == list(range(41))
+    assert store.commit_count() >= 4
+    assert pq.read_table(tmp_path / "out" / "inbox" / "responses").num_rows == 41

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelflow import filesystem
 from panelflow.jobs import cell_table, loading, series_table
+from panelflow.registry import QUERIES
 from panelflow.sinks.table_store import Table, TableStore
-from tests.builders import CATALOG, CUM, CUR, at, body, frame, node, observation, response, tuples
+from tests.builders import CATALOG, CUM, CUR, at, body, frame, node, observation, response, tuples, write_tables
 
-PRICES = Table("prices", "item STRING, price INT", key=("item",))
+PRICES = Table("prices", "item STRING, price INT", key=("item",), lookup=("item",))
 NOTES = Table("notes", PRICES.schema)
 
 
@@ -17,20 +19,45 @@ def prices(**by_item):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path), compact_after=2)
+    return TableStore(spark, str(tmp_path), compact_after=2, buckets=16)
 
 
-def test_updates_and_withdrawals_survive_compaction(store, tmp_path):
+def test_updates_and_withdrawals_survive_compaction(store):
     expected = {}
     for changes in [{"a": 1, "b": 2}, {"a": None}, {"c": 3}, {"a": 4, "b": None}]:
         with store.commit("update"):
             store.write(PRICES, prices(**changes), withdrawn=F.col("price").isNull())
         expected = {item: price for item, price in (expected | changes).items() if price}
         assert dict(tuples(store.read(PRICES))) == expected
-    assert list(tmp_path.glob("prices/*.snapshot"))
+    assert store.versions(PRICES).count() == 4
     assert tuples(store.read(PRICES, matching=prices(b=0, c=0).select("item"))) == [("c", 3)]
 
 
+def test_a_batch_reads_and_compacts_only_its_own_buckets(store):
+    def buckets(files):
+        return {file.split("/")[-2] for file in files}
+
+    with store.commit("all"):
+        store.write(PRICES, prices(**{f"item{n:03}": n for n in range(200)}))
+    before = set(store.read(PRICES).inputFiles())
+    distant = prices(item000=-1, item199=-2)
+    with store.commit("two"):
+        store.write(PRICES, distant)
+
+    touched = store.read(PRICES, matching=distant.select("item"))
+    assert tuples(touched) == tuples(distant) and store.read(PRICES).count() == 200
+    assert len(buckets(before)) == 16 and len(buckets(touched.inputFiles())) == 2
+    assert buckets(before ^ set(store.read(PRICES).inputFiles())) == buckets(touched.inputFiles())
+
+
+def test_the_newest_commit_is_found_without_listing_the_others(store, monkeypatch):
+    for count in range(20):
+        assert store.commit_count() == count
+        with store.commit(f"number {count}"):
+            monkeypatch.delattr(filesystem, "list_names", raising=False)
+    assert store.last_label() == "number 19"
+
+
 def test_a_table_without_a_key_keeps_every_row_through_compaction(store):
     for _ in range(4):
         with store.commit("note"):
@@ -50,7 +77,7 @@ def test_an_unfinished_commit_changes_no_table(store):
 
     assert tuples(store.read(PRICES)) == [("a", 1), ("b", 3)]
     assert tuples(store.read(NOTES)) == []
-    assert store.has_commit("first") and not store.has_commit("second")
+    assert (store.commit_count(), store.last_label()) == (2, "third")
 
 
 def test_loading_the_same_responses_again_adds_nothing(store):
@@ -107,4 +134,20 @@ def test_a_revised_total_changes_months_that_were_not_fetched(store):
     ]
     assert apply(february) == []
     stored = tuples(store.in_force(series_table.MONTHLY_SERIES), "reg_code", "value", "commit_no")
-    assert stored == [("01", 100, 2), ("01", 115, 2), ("01", 185, 2), ("02", 7, 0)]
+    assert stored == [("01", 100, 1), ("01", 115, 1), ("01", 185, 1), ("02", 7, 0)]
+
+
+def test_a_refresh_catches_up_on_skipped_months_and_late_fetches(spark, tmp_path):
+    def fetch(fetch_id, day, month, value, node_pos=0):
+        return observation(fetch_id, node_pos, CUR, month, value, fetched_at=at(days=day))
+
+    first = [fetch(1, 0, "202303", 1), fetch(2, 40, "202304", 2)]
+    skipped, newest, late = fetch(3, 70, "202303", 99), fetch(4, 100, "202305", 5), fetch(5, 1, "202302", 7)
+    rest_of_a_fetch = fetch(2, 40, "202306", 6, node_pos=1)
+    for rows in (first, [*first, skipped, newest, late, rest_of_a_fetch]):
+        data_dir = write_tables(tmp_path / f"data{len(rows)}", observations=rows)
+        changes = QUERIES["refresh_monthly_series"](spark, data_dir, str(tmp_path / "table"))
+
+    stored = TableStore(spark, str(tmp_path / "table")).read(series_table.MONTHLY_SERIES)
+    assert tuples(stored) == tuples(QUERIES["monthly_series"](spark, data_dir))
+    assert tuples(changes, "sj_code", "new_value") == [("202302", 7), ("202303", 99), ("202305", 5), ("202306", 6)]
