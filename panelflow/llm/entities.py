@@ -97,7 +97,8 @@ class Lexicon:
         """A title with up to three capitalised words, or a given name with up to two."""
         titles, names = _any_of(self.all_titles()), _any_of(self.given("female") + self.given("male"))
         starts = "".join(sorted({word[0] for word in self.all_titles()}))
-        titled, named = rf"{titles}(?: {NAME_WORD}){{1,3}}", rf"(?={names}(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{0,2}}"
+        titled = rf"{titles}(?: {NAME_WORD}){{1,3}}"
+        named = rf"(?={names}(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{0,2}}"
         return rf"(?=[\p{{Lu}}\Q{starts}\E])(?:{titled}|{named})"
 
 

@@ -52,7 +52,7 @@ def test_disguised_leaks_are_caught_and_clean_documents_kept(spark):
 
 def test_question_and_answer_are_verified_apart(spark):
     pairs = [("how many moons circle the planet zorb in the tale", "seven of the moons"), ("who rules the tale", None)]
-    items = frame(spark, [(at, *pair) for at, pair in enumerate(pairs)], "item_id BIGINT, question STRING, answer STRING")
+    items = frame(spark, [(0, *pairs[0]), (1, *pairs[1])], "item_id BIGINT, question STRING, answer STRING")
     texts = [f"Q: {pairs[0][0]}? A: {pairs[0][1]}.", f"{pairs[0][0]}? Nobody knows.", pairs[0][1], pairs[1][0]]
     leaks = sorted(find_leaks(documents(spark, texts), items).collect())
     assert [(row.doc_id, row.item_id, row.with_answer) for row in leaks] == [(0, 0, True), (1, 0, False), (3, 1, False)]

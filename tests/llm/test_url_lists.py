@@ -13,7 +13,8 @@ def day(number):
 
 def entries(spark, rows):
     dated = [(*entry, day(listed), day(expires)) for *entry, listed, expires in rows]
-    return frame(spark, dated, "list_name STRING, pattern STRING, action STRING, listed_at TIMESTAMP, expires_at TIMESTAMP")
+    schema = "list_name STRING, pattern STRING, action STRING, listed_at TIMESTAMP, expires_at TIMESTAMP"
+    return frame(spark, dated, schema)
 
 
 def captures(spark, rows):
@@ -23,7 +24,8 @@ def captures(spark, rows):
 
 def test_entries_become_intervals(spark):
     rows = [("l", "A.test/", "block", 0, None)] * 2 + [("l", "a.test", "remove", 100, None)]
-    rows += [("l", "a.test", "block", 101, 103), ("l", "a.test", "remove", 101, None), ("l", "a.test", "allow", 400, None)]
+    rows += [("l", "a.test", "block", 101, 103), ("l", "a.test", "remove", 101, None)]
+    rows += [("l", "a.test", "allow", 400, None)]
     rows += [("l", None, "block", 0, None), ("l", "b.test", None, 0, None), ("l", "b.test", "block", None, None)]
     intervals = validity_intervals(entries(spark, rows)).toArrow().sort_by("valid_from").to_pylist()
     assert [tuple(row.values()) for row in intervals] == [
@@ -68,5 +70,6 @@ def test_odd_captures(spark):
     kept = drop_blocked(table.union(table), with_clashes(lists, "period", "valid_from"))
     assert kept.columns == table.columns
     assert sorted((row.id, row.blocked) for row in kept.collect()) == sorted([(at, "theirs") for at in range(3, 8)] * 2)
-    assert {(row.blocked, row.capture) for row in judge_captures(table, lists.limit(0)).collect()} == {(False, "theirs")}
+    unlisted = judge_captures(table, lists.limit(0)).collect()
+    assert {(row.blocked, row.capture) for row in unlisted} == {(False, "theirs")}
     assert judge_captures(table.limit(0), lists.drop("expires_at")).collect() == []
