@@ -14,6 +14,7 @@ from panelflow.llm.decision_lists import Rule, first_matching_rule, learn_rules
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+ECHO_REACH = 3
 
 _CHARACTER_CLASSES = {
     "n_symbols": r"[#*$%&|<>]",
@@ -25,7 +26,7 @@ STATISTICS = (
     "n_words",
     "word_chars",
     *_CHARACTER_CLASSES,
-    "n_distinct_words",
+    "n_echoes",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
@@ -37,7 +38,8 @@ def text_statistics(text: Column) -> Column:
 
     Words are separated by ASCII white space, and lines count if they hold a word. ``n_dup_lines``
     are those equal to an earlier line. ``n_repeat_words`` are the words in any window of
-    ``REPEAT_WINDOW`` words that the text holds more than once.
+    ``REPEAT_WINDOW`` words that the text holds more than once, and ``n_echoes`` those equal to one of
+    the ``ECHO_REACH`` words before them.
     """
 
     @F.arrow_udf(", ".join(f"{name} BIGINT" for name in STATISTICS))
@@ -60,7 +62,7 @@ def quality_features(statistics: Column) -> dict[str, Column]:
         "digit_share": ratio("n_digits", "word_chars"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "echo_share": ratio("n_echoes", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
         "n_words": statistics["n_words"].cast("double"),
@@ -128,7 +130,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     found = {
         "n_words": per_text(rows),
         "word_chars": per_text(rows, pc.utf8_length(vocabulary).to_numpy()[codes]),
-        "n_distinct_words": per_text(rows[first_appearances(own_words)]),
+        "n_echoes": per_text(rows[_echoes(own_words)]),
         "n_repeat_words": per_text(rows[_in_repeated_window(own_words)]),
     }
     for name, pattern in _CHARACTER_CLASSES.items():
@@ -143,6 +145,13 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(found[name]) for name in STATISTICS], STATISTICS)
 
 
+def _echoes(words: np.ndarray) -> np.ndarray:
+    is_echo = np.zeros(len(words), bool)
+    for distance in range(1, ECHO_REACH + 1):
+        is_echo[distance:] |= words[distance:] == words[:-distance]
+    return is_echo
+
+
 def _in_repeated_window(words: np.ndarray) -> np.ndarray:
     """Which words lie in a repeated window. Texts share no codes, so no window across two repeats."""
     windows, width = words, 1

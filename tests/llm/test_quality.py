@@ -73,6 +73,14 @@ def test_odd_labels_and_columns(spark):
     assert quality.judge_quality(docs.limit(0), []).collect() == []
 
 
+def test_a_rule_against_stuttering_spares_long_documents(spark):
+    stutters = [" ".join(f"{word} " * 3 for word in prose(seed, 30).split()) for seed in range(15)]
+    docs = documents(spark, [*stutters, *(prose(seed, 90) for seed in range(30)), prose(0, 50_000)])
+    labels = frame(spark, [(at, int(at >= 15)) for at in range(45)], "doc_id BIGINT, quality INT")
+    kept = quality.drop_low_quality(docs, quality.learn_quality_rules(docs, labels))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(15, 46))
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     rules = quality.learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
