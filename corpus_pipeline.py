@@ -39,7 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives back its text."""
-    tokenizer = multilingual_tokenizer(spark)
+    tokenizer = multilingual_tokenizer()
     round_trip = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
     encoded = bpe.tokenize(docs, tokenizer)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))

@@ -1,24 +1,23 @@
 """Byte-level BPE encoding and decoding with the ranks of a ``.tiktoken`` vocabulary file."""
 
 import base64
-import struct
 from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.batches import binary_array, offsets_of, text_bytes
+from panelflow.llm.batches import binary_array, byte_slices, offsets_of, text_bytes
+from panelflow.llm.merge_trees import MergeTable
 
 # How the public byte-level vocabularies cut a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MAX_VOCABULARY = 1 << 21
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_LENGTH = 48
+_TEXT_BYTES_AT_ONCE = 12 * 1024 * 1024
+_LISTS_AT_ONCE = 512
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -28,97 +27,20 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one piece: the leftmost pair of lowest rank merges until no pair has a rank.
-
-    A segment tree has a leaf per byte position, holding ``rank * size + position`` for the pair that
-    starts there, so its root is the next merge. A merge changes three leaves: its own, the absorbed
-    neighbour's and the live neighbour's on its left. A piece of n bytes thus takes O(n log n).
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    no_pair = MAX_VOCABULARY * size
-    tree = [no_pair] * size
-    tree += [rank_of(piece[at : at + 2], MAX_VOCABULARY) * size + at for at in range(size - 1)]
-    tree.append(no_pair)
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(position: int, value: int) -> None:
-        node = size + position
-        while node and tree[node] != value:
-            tree[node] = value
-            sibling = tree[node ^ 1]
-            if sibling < value:
-                value = sibling
-            node >>= 1
-
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    while tree[1] < no_pair:
-        start = tree[1] % size
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        update(absorbed, no_pair)
-        if start:
-            before = preceding[start]
-            update(before, rank_of(piece[before:end], MAX_VOCABULARY) * size + before)
-        rank = rank_of(piece[start : following[end]], MAX_VOCABULARY) if end < size else MAX_VOCABULARY
-        update(start, rank * size + start)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PackedIds(dict):
-    """Pieces with their ids as little-endian bytes, merged on first use. It empties itself when full."""
+class Tokenizer:
+    """Encodes and decodes columns with one vocabulary, whose size is bounded. It has no special tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self.ranks)
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_LENGTH:
-            self[piece] = packed
-        return packed
-
-
-class Tokenizer:
-    """A vocabulary of at most ``MAX_VOCABULARY`` tokens, broadcast once. It has no special tokens."""
-
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        if max(len(ranks) - 1, *ranks.values()) >= MAX_VOCABULARY:
-            raise ValueError(f"A vocabulary may have {MAX_VOCABULARY} tokens at most")
-        by_id = {rank: token for token, rank in ranks.items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        self._pattern = pattern
-        # A worker keeps a broadcast value between tasks, and with it the pieces it has merged.
-        self._pieces = spark.sparkContext.broadcast((dict(ranks), {}))
-        self._tokens = spark.sparkContext.broadcast(tokens)
+        self._table = MergeTable(ranks)
 
     def encode(self, text: Column) -> Column:
         """The token ids of a whole text; none for a null or empty one."""
-        shared, pattern = self._pieces, self._pattern
+        table = self._table
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            ranks, worker_state = shared.value
-            ids_of = worker_state.setdefault("pieces", _PackedIds(ranks)).__getitem__
-            split = regex.compile(pattern).findall
-            packed = [b"".join(map(ids_of, split(value.as_py() or "", concurrent=False))) for value in texts]
-            offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+            slices = byte_slices(texts, _TEXT_BYTES_AT_ONCE)
+            return pa.concat_arrays([_encode(texts[rows], table) for rows in slices])
 
         return encode_texts(text)
 
@@ -127,12 +49,12 @@ class Tokenizer:
 
         The result is binary, because a slice of a text's tokens may end inside a character.
         """
-        tokens = self._tokens
+        tokens = self._table.tokens
 
         @F.arrow_udf("BINARY")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            parts = [_decode(lists[at : at + 512], tokens.value) for at in range(0, len(lists) or 1, 512)]
-            return pa.concat_arrays(parts)
+            starts = range(0, len(lists) or 1, _LISTS_AT_ONCE)
+            return pa.concat_arrays([_decode(lists[at : at + _LISTS_AT_ONCE], tokens) for at in starts])
 
         return decode_ids(token_ids)
 
@@ -146,6 +68,34 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def _encode(texts: pa.Array, table: MergeTable) -> pa.ListArray:
+    """Split each distinct word of the texts once, and merge each distinct piece once.
+
+    ``SPLIT_PATTERN`` always starts a piece at a space that touches a visible character, and what lies
+    beyond changes no match. So the texts can be cut into words there.
+    """
+    data, offsets = text_bytes(texts)
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    is_cut[offsets[offsets > 0] - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+
+    split = regex.compile(SPLIT_PATTERN).findall
+    portions = np.array_split(words.dictionary.to_numpy(zero_copy_only=False), 256)
+    matches = pa.concat_arrays([pa.array(map(split, portion), pa.list_(pa.binary())) for portion in portions])
+    pieces = matches.flatten().dictionary_encode()
+    word_ids = _joined(table.merge(pieces.dictionary).take(pieces.indices), matches.offsets.to_numpy())
+    return _joined(word_ids.take(words.indices), np.searchsorted(cuts, offsets))
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two ``bounds`` as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     pieces = tokens.take(lists.flatten())
     if pieces.null_count:

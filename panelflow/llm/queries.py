@@ -18,10 +18,10 @@ SURROGATE_KEY_SETTING = "spark.panelflow.surrogates.secret"
 TRIAL_SURROGATE_KEY = "panelflow-trial"
 
 
-def multilingual_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Tokenizer:
+def multilingual_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     """The tokenizer of ``VOCABULARY_FILE``, by default from the folder that ``TOKENIZER_DIR`` names."""
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return bpe.Tokenizer(spark, bpe.read_ranks(path))
+    return bpe.Tokenizer(bpe.read_ranks(path))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -58,7 +58,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes decoded from them."""
-    tokenizer = multilingual_tokenizer(spark, tokenizer_dir)
+    tokenizer = multilingual_tokenizer(tokenizer_dir)
     return bpe.tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         "n_tokens",

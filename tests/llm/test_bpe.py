@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,6 +15,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from panelflow.llm import bpe, queries
+from panelflow.llm.merge_trees import MergeTable
 from tests.llm.samples import ODD_TEXTS, documents, frame, prose, stored, with_clashes
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -33,16 +36,23 @@ def merged_by_scanning(piece, ranks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abc", min_size=2, max_size=4), unique=True))
-def test_segment_tree_merges_the_leftmost_lowest_pair(piece, tokens):
+@given(
+    st.lists(st.text("abc", min_size=1, max_size=40), max_size=4),
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
+)
+def test_segment_trees_merge_the_leftmost_lowest_pair(texts, tokens):
     ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    assert bpe.merge_piece(piece.encode(), ranks) == merged_by_scanning(piece.encode(), ranks)
+    pieces = [text.encode() * times for text in texts for times in (1, 5)]
+    merged = MergeTable(ranks).merge(pa.array(pieces, pa.binary()))
+    assert merged.to_pylist() == [merged_by_scanning(piece, ranks) for piece in pieces]
 
 
 def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, library):
     texts = [*ODD_TEXTS, "a" * 100_000, " " * 5000 + "x", "it's <|endoftext|>  12³ 中文\r\n", prose(1, 100_000)]
     texts += ["".join(f"a{chr(code)}{chr(code)} {chr(code)}1" for code in range(0x500)), "a 　 b᠎﻿"]
-    tokenizer = queries.multilingual_tokenizer(spark)
+    draw = random.Random(0)
+    texts += ["".join(draw.choices("   \n\xa0é's1.", k=draw.randrange(12))) for _ in range(3000)]
+    tokenizer = queries.multilingual_tokenizer()
     docs = with_clashes(documents(spark, texts + texts[3:5]), "token_ids", "n_tokens")
     rows = bpe.tokenize(docs, tokenizer).withColumn("decoded", tokenizer.decode(F.col("token_ids"))).collect()
     assert len(rows) == len(texts) + 2
@@ -53,12 +63,12 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, li
 
 
 def test_decoding_null_and_unknown_ids(spark):
-    decoded = bpe.Tokenizer(spark, SINGLE_BYTES).decode(F.col("ids"))
+    decoded = bpe.Tokenizer(SINGLE_BYTES).decode(F.col("ids"))
     assert frame(spark, [(None,), ([195],)], "ids ARRAY<INT>").select(decoded).collect() == [(b"",), (b"\xc3",)]
     with pytest.raises(PythonException):
         frame(spark, [([256],)], "ids ARRAY<INT>").select(decoded).collect()
     with pytest.raises(ValueError, match="256 bytes"):
-        bpe.Tokenizer(spark, {b"a": 0})
+        bpe.Tokenizer({b"a": 0})
 
 
 def test_query_digests(spark, data_dir, library):

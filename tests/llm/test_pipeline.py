@@ -44,7 +44,7 @@ def test_each_stage_decides_and_keeps_the_columns(spark, corpus):
     assert clean == survivors[0][:21] and private.n_chars == len(private.text)
     assert private.text.startswith(prose(21, 80)) and "mary" not in private.text.lower()
     tokens = corpus_pipeline.tokenize(spark, docs, corpus)
-    decoded = tokens.select("doc_id", multilingual_tokenizer(spark).decode(F.col("token_ids")).cast("string"))
+    decoded = tokens.select("doc_id", multilingual_tokenizer().decode(F.col("token_ids")).cast("string"))
     assert sorted(decoded.collect()) == [(row.doc_id, row.text) for row in survivors[-1]]
 
 
