@@ -18,6 +18,7 @@ _NUMBER_END = r"(?![\p{L}\p{N}])"
 _SECRET_LABEL = r"""(?i:(?:api|access)[_-]?key|secret|token|passw(?:or)?d)["']?\s{0,3}[:=]\s{0,3}["']?"""
 _HAS_DIGIT = r"(?=[\w+/=-]{0,64}\d)"
 
+# Each of these holds a digit or an at sign.
 IDENTIFIERS = (
     Identifier("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
     Identifier("secret", _SECRET_LABEL, _HAS_DIGIT + r"[\w+/=-]{8,}+(?:\.[\w+/=-]{8,}+){0,2}"),
@@ -93,13 +94,17 @@ class Lexicon:
         """The forms of address of every gender."""
         return " ".join(self.titles.values()).split()
 
+    def name_or_title(self) -> str:
+        """A pattern for the words with which a person's name can begin; it looks at the initial first."""
+        words = self.all_titles() + self.given("female") + self.given("male")
+        return rf"(?=[\Q{''.join(sorted({word[0] for word in words}))}\E]){_any_of(words)}"
+
     def person_pattern(self) -> str:
         """A title with up to three capitalised words, or a given name with up to two."""
         titles, names = _any_of(self.all_titles()), _any_of(self.given("female") + self.given("male"))
-        starts = "".join(sorted({word[0] for word in self.all_titles()}))
         titled = rf"{titles}(?: {NAME_WORD}){{1,3}}"
         named = rf"(?={names}(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{0,2}}"
-        return rf"(?=[\p{{Lu}}\Q{starts}\E])(?:{titled}|{named})"
+        return f"(?={self.name_or_title()})(?:{titled}|{named})"
 
 
 def _any_of(words: list[str]) -> str:

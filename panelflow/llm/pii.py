@@ -23,9 +23,16 @@ def replace_personal_data(docs: DataFrame, key: str, lexicon: Lexicon = Lexicon(
     where a given name or surname on its own follows the full name.
 
     ``key`` must stay secret, or guesses at the originals can be tested; it is part of the query plan.
-    Texts without personal data are unchanged, null ones too. Rows are matched by their text, so ids
-    may be null or repeated. Other columns are kept, except one named ``n_replaced``.
+    Texts without personal data, null ones too, are unchanged and never shuffled. Rows are matched by
+    their text, so ids may be null or repeated. Other columns are kept, except one named ``n_replaced``.
     """
+    # The first test is much cheaper, and most clean texts already fail it.
+    is_affected = F.col("text").rlike(rf"[\d@]|{lexicon.name_or_title()}") & F.col("text").rlike(_mention(lexicon))
+    clean = docs.where(~is_affected.eqNullSafe(True)).withColumn("n_replaced", F.lit(0).cast("long"))
+    return clean.union(_rewrite(materialize(docs.where(is_affected), "zstd"), key, lexicon))
+
+
+def _rewrite(docs: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
     text = docs["text"]
     scanned = materialize(_scan(docs, lexicon))
     mentions = materialize(_mentions(scanned))
@@ -41,13 +48,16 @@ def replace_personal_data(docs: DataFrame, key: str, lexicon: Lexicon = Lexicon(
     edits = materialize(edits)
 
     gaps = F.when(edits["has_names"], F.split(text, _IDENTIFIER_OR_WORD)).otherwise(F.split(text, _IDENTIFIER))
-    rewritten = F.when(edits["count"].isNull(), text).otherwise(_interleaved(gaps, edits["texts"]))
     others = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
-    columns = others | {"text": rewritten, "n_replaced": F.coalesce(edits["count"], F.lit(0))}
-    joined = docs.join(edits, _digest(text) == edits["digest"], "left")
+    columns = others | {"text": _interleaved(gaps, edits["texts"]), "n_replaced": edits["count"]}
+    joined = docs.join(edits, _digest(text) == edits["digest"])
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _mention(lexicon: Lexicon) -> str:
+    return f"{WORD_START}(?:{_ANY_IDENTIFIER}|{lexicon.person_pattern()})"
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -57,16 +67,15 @@ def _interleaved(gaps: Column, fillings: Column) -> Column:
 
 
 def _scan(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """For each distinct text with personal data: the ``people`` it names and its ``mentions`` in order."""
+    """For each distinct text: the ``people`` it names and its ``mentions`` in order."""
 
     def matches(pattern: str) -> Column:
         return F.regexp_extract_all("text", F.lit(pattern), 0)
 
-    person = lexicon.person_pattern()
-    found = docs.select("text", computed_once(matches(f"{WORD_START}(?:{_ANY_IDENTIFIER}|{person})")).alias("found"))
-    people = F.filter("found", lambda mention: mention.rlike(f"^(?:{person})$"))
+    found = docs.select("text", computed_once(matches(_mention(lexicon))).alias("found"))
+    people = F.filter("found", lambda mention: mention.rlike(f"^(?:{lexicon.person_pattern()})$"))
     mentions = F.when(F.size(people) > 0, matches(_IDENTIFIER_OR_WORD)).otherwise(F.col("found"))
-    listed = found.where(F.size("found") > 0).select(
+    listed = found.select(
         _digest(F.col("text")).alias("digest"), people.alias("people"), mentions.alias("mentions")
     )
     return listed.distinct()
