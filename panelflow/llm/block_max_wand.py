@@ -9,7 +9,7 @@ from panelflow.llm.batches import index_ranges, offsets_of
 
 BLOCK_POSTINGS = 8
 
-# A cursor is one integer: its query, the item it stands on and its term, from high bits to low.
+# A cursor is one integer: its query, the item it stands on and that posting, from high bits to low.
 _BITS = 23
 _MASK = (1 << _BITS) - 1
 _QUERIES_AT_ONCE = 1024
@@ -21,16 +21,17 @@ class BlockMaxIndex:
     def __init__(self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray):
         """Index one posting per distinct term and item, both numbered from 0."""
         term_count, self._end = int(terms.max()) + 1, int(items.max()) + 1
-        if max(term_count, self._end) > _MASK:
-            raise ValueError(f"An index holds at most {_MASK} terms and as many items")
+        if max(term_count + len(terms), self._end) > _MASK:
+            raise ValueError(f"An index holds at most {_MASK} items, and as many terms and postings")
         # Every list closes with a posting for the item after the last, which no cursor passes.
-        addresses = self._address(np.append(terms, range(term_count)), np.append(items, [self._end] * term_count))
+        addresses = np.append(terms, range(term_count)) << _BITS | np.append(items, [self._end] * term_count)
         order = np.argsort(addresses)
         self._addresses, self._impacts = addresses[order], np.append(impacts, [0] * term_count)[order]
         self._items = self._addresses & _MASK
 
         lengths = np.bincount(self._addresses >> _BITS)
-        self._list_max = np.maximum.reduceat(self._impacts, offsets_of(lengths)[:-1])
+        self._list_starts = offsets_of(lengths)[:-1]
+        self._list_max = np.repeat(np.maximum.reduceat(self._impacts, self._list_starts), lengths)
         opens_block = (index_ranges(0, lengths) % BLOCK_POSTINGS == 0) | (self._items == self._end)
         self._block = np.cumsum(opens_block) - 1
         self._block_max = np.maximum.reduceat(self._impacts, np.flatnonzero(opens_block))
@@ -44,7 +45,7 @@ class BlockMaxIndex:
         found = [np.empty((0, 3), np.int64)]
         for first in range(0, int(queries.max(initial=-1)) + 1, _QUERIES_AT_ONCE):
             part = slice(*np.searchsorted(queries, [first, first + _QUERIES_AT_ONCE]))
-            cursors = np.sort(self._cursors(queries[part] - first, terms[part], 0))
+            cursors = np.sort(self._cursors(queries[part] - first, self._list_starts[terms[part]]))
             cursors = cursors[np.diff(cursors, prepend=-1) > 0]
             while len(cursors):
                 cursors, hits = self._step(cursors, threshold)
@@ -53,10 +54,10 @@ class BlockMaxIndex:
 
     def _step(self, cursors: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """Settle each query's pivot: the first item by which its lists' maxima reach the threshold."""
-        terms = cursors & _MASK
+        postings = cursors & _MASK
         firsts = np.flatnonzero(np.diff(cursors >> 2 * _BITS, prepend=-1))
         ends = np.append(firsts[1:], len(cursors))
-        reach = offsets_of(self._list_max[terms])
+        reach = offsets_of(self._list_max[postings])
         pivots = np.searchsorted(reach, reach[firsts] + threshold) - 1
         live = pivots < ends
         firsts, ends, pivots = firsts[live], ends[live], cursors[pivots[live]] >> _BITS
@@ -64,8 +65,8 @@ class BlockMaxIndex:
 
         waiting = np.searchsorted(cursors, (pivots + 1) << _BITS)
         counts = waiting - firsts
-        terms, groups = terms[index_ranges(firsts, counts)], offsets_of(counts)[:-1]
-        postings = np.searchsorted(self._addresses, self._address(terms, np.repeat(pivot_items, counts)))
+        groups = offsets_of(counts)[:-1]
+        postings = self._seek(postings[index_ranges(firsts, counts)], np.repeat(pivot_items, counts))
         blocks = self._block[postings]
         promising = np.add.reduceat(self._block_max[blocks], groups) >= threshold
 
@@ -78,14 +79,18 @@ class BlockMaxIndex:
         joining = np.where(waiting < ends, cursors.take(waiting, mode="clip") >> _BITS & _MASK, self._end)
         past_blocks = np.minimum(np.minimum.reduceat(self._block_last[blocks], groups) + 1, joining)
         targets = np.where(promising, pivot_items + 1, past_blocks)
-        moved = self._cursors(np.repeat(queries, counts), terms, np.repeat(targets, counts))
+        moved = self._cursors(np.repeat(queries, counts), self._seek(postings, np.repeat(targets, counts)))
         return np.sort(np.concatenate([moved, cursors[index_ranges(waiting, ends - waiting)]])), hits
 
-    def _cursors(self, queries: np.ndarray, terms: np.ndarray, targets: np.ndarray | int) -> np.ndarray:
-        """Cursors on the first posting at or after each target; none where the list has run out."""
-        items = self._items[np.searchsorted(self._addresses, self._address(terms, targets))]
-        return (queries << 2 * _BITS | items << _BITS | terms)[items < self._end]
-
-    @staticmethod
-    def _address(terms: np.ndarray, items: np.ndarray | int) -> np.ndarray:
-        return terms.astype(np.int64, copy=False) << _BITS | items
+    def _seek(self, postings: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Advance each posting to the first at or after its target item. Mostly one step is enough."""
+        postings = postings + (self._items[postings] < targets)
+        behind = np.flatnonzero(self._items[postings] < targets)
+        addresses = self._addresses[postings[behind]] & ~_MASK | targets[behind]
+        postings[behind] = np.searchsorted(self._addresses, addresses)
+        return postings
+
+    def _cursors(self, queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
+        """Cursors on the postings, except where a list has run out."""
+        items = self._items[postings]
+        return (queries << 2 * _BITS | items << _BITS | postings)[items < self._end]
