@@ -56,7 +56,7 @@ def text_lines(page: str) -> list[Line]:
 
     Scripts, styles, comments and the title hold no lines. Broken markup is read as far as it goes.
     """
-    reader, parts = _LineReader(), _MARKUP.split(page.removeprefix("﻿"))
+    reader, parts = _LineReader(), _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if slash:

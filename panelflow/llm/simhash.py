@@ -67,7 +67,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, and rows without an id, with all columns."""
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Rows that repeat that id stay too, and so do rows without an id.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
