@@ -39,7 +39,7 @@ def test_region_lines_survive_the_file_and_the_last_wins(spark, tmp_path):
         (4, "02", "乙", None, True, True),
         *[(*line, True, True) for line in lines[5:]],
     ]
-    (stored,) = (tmp_path / "region_file").glob("*.csv")
+    (stored,) = (tmp_path / "region_file").glob("*/*.csv")
     assert stored.read_text(encoding="utf-8").startswith(f"{BYTE_ORDER_MARK}line_no,reg_code,")
 
 
