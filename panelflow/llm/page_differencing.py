@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.batches import byte_slices
@@ -53,14 +53,15 @@ def extract_main_text(pages: DataFrame, check_markup: bool = True) -> DataFrame:
 
     Null HTML gives the empty text, and a page without a neighbour loses no shared line. Repeated rows
     stay repeated, and other columns are ignored. Pages are parsed twice so that they are never stored
-    and are shuffled only once.
+    and are shuffled only once, compressed.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     outlines = pages.drop("url").mapInArrow(_outlines, "neighbour_id BIGINT, lines ARRAY<BIGINT>")
     neighbours = url_neighbours(pages).join(outlines, "neighbour_id").groupBy("page_id").agg(
         F.collect_set(F.struct("neighbour_id", "neighbour_path", "lines")).alias("neighbours")
     )
-    paired = _with_path(pages.join(neighbours, "page_id", "left"))
+    packed = pages.withColumns({"html": _compressed(F.col("html")), "size": F.octet_length("html")})
+    paired = _with_path(packed.join(neighbours, "page_id", "left"))
     extracted = paired.mapInArrow(partial(_extract, check_markup=check_markup), _RESULT_SCHEMA)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "neighbour_id", "n_lines", "n_shared")
@@ -97,6 +98,14 @@ def _with_path(pages: DataFrame) -> DataFrame:
     return pages.withColumn("path", F.concat(url_path(F.col("url")), url_query(F.col("url"))))
 
 
+def _compressed(html: Column) -> Column:
+    @F.arrow_udf("BINARY")
+    def compress(pages: pa.Array) -> pa.Array:
+        return pa.array([pa.compress(page.as_buffer() or b"", "zstd", asbytes=True) for page in pages], pa.binary())
+
+    return compress(html)
+
+
 def _hashes(lines: list[Line]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
 
@@ -115,7 +124,7 @@ def _extract(batches: Iterator[pa.RecordBatch], check_markup: bool) -> Iterator[
 
 
 def _difference(page: dict, check_markup: bool) -> dict:
-    lines = text_lines(page["html"] or "")
+    lines = text_lines(pa.decompress(page["html"], page["size"] or 0, "zstd", asbytes=True).decode())
     eligible = _may_be_article(lines) if check_markup else [True] * len(lines)
     weights = [len(line.text) * counts for line, counts in zip(lines, eligible, strict=True)]
     neighbour_id, shared = _template_lines(page, _hashes(lines), weights)
