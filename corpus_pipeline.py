@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mask and tokenize.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. All
+stages read texts whole however long they are, pass further columns through, treat repeated rows
+alike, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +15,23 @@ from panelflow.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or a rule learned from the labels."""
+    """Drop the documents that fail the base rules or a rule learned from the labels, null texts included."""
     rules = quality.learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group. Null and blank texts form one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Those with a null text or id stay."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and measure the changed texts anew."""
+    """Put surrogates in place of personal data, and measure the changed texts anew. Null stays null."""
     wrapped = docs.select("text", F.struct("*").alias("document"))
     replaced = pii.replace_personal_data(wrapped, surrogate_key(spark))
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -38,11 +40,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives back its text."""
-    tokenizer = multilingual_tokenizer()
-    round_trip = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")).cast("binary")
-    encoded = bpe.tokenize(docs, tokenizer)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    """Each document's token ids instead of its text, and whether they decode to it; none for a null text."""
+    return bpe.tokenize(docs, multilingual_tokenizer()).drop("text")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _TEXT_BYTES_AT_ONCE = 12 * 1024 * 1024
 _LISTS_AT_ONCE = 512
+_TOKEN_COLUMNS = ("token_ids", "n_tokens", "round_trip")
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -28,19 +30,20 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Encodes and decodes columns with one vocabulary, whose size is bounded. It has no special tokens."""
+    """Encodes and decodes with one vocabulary, whose size is bounded. It has no special tokens."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._table = MergeTable(ranks)
 
     def encode(self, text: Column) -> Column:
-        """The token ids of a whole text; none for a null or empty one."""
-        table = self._table
+        """The token ids of a whole text; none for a null or empty one.
+
+        Spark encodes anew for each Python function that is applied to the result, so apply only one.
+        """
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            slices = byte_slices(texts, _TEXT_BYTES_AT_ONCE)
-            return pa.concat_arrays([_encode(texts[rows], table) for rows in slices])
+            return self.encode_batch(texts)
 
         return encode_texts(text)
 
@@ -49,23 +52,38 @@ class Tokenizer:
 
         The result is binary, because a slice of a text's tokens may end inside a character.
         """
-        tokens = self._table.tokens
 
         @F.arrow_udf("BINARY")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            starts = range(0, len(lists) or 1, _LISTS_AT_ONCE)
-            return pa.concat_arrays([_decode(lists[at : at + _LISTS_AT_ONCE], tokens) for at in starts])
+            return self.decode_batch(lists)
 
         return decode_ids(token_ids)
 
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """``encode`` for use inside a task."""
+        slices = byte_slices(texts, _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([_encode(texts[rows], self._table) for rows in slices])
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """``decode`` for use inside a task."""
+        starts = range(0, len(lists) or 1, _LISTS_AT_ONCE)
+        return pa.concat_arrays([_decode(lists[at : at + _LISTS_AT_ONCE], self._table.tokens) for at in starts])
+
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row with the ``token_ids`` of its ``text`` and their count ``n_tokens``, without a shuffle.
+    """Every row with the ``token_ids`` of its ``text``, ``n_tokens``, and ``round_trip``: whether they decode to it.
 
-    Columns of these names are replaced. Null and empty texts have no tokens.
+    Columns of these names are replaced. Null and empty texts have no tokens. There is no shuffle.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    @F.arrow_udf("token_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN")
+    def encode_and_verify(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_batch(texts)
+        is_same = pc.equal(tokenizer.decode_batch(ids), texts.fill_null("").cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, ids.value_lengths().cast(pa.int64()), is_same], _TOKEN_COLUMNS)
+
+    encoded = encode_and_verify("text")
+    return docs.withColumns({name: encoded[name] for name in _TOKEN_COLUMNS})
 
 
 def _encode(texts: pa.Array, table: MergeTable) -> pa.ListArray:

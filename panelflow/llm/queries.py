@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of a session and a data folder."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -59,12 +60,8 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the bytes decoded from them."""
     tokenizer = multilingual_tokenizer(tokenizer_dir)
-    return bpe.tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(_little_endian(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    digests = _token_digests(tokenizer.encode(F.col("text")), tokenizer).alias("digests")
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +92,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def _little_endian(token_ids: Column) -> Column:
-    @F.arrow_udf("BINARY")
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
-        return binary_array(data, 4 * offsets_of(lists.value_lengths().to_numpy()))
+def _token_digests(token_ids: Column, tokenizer: bpe.Tokenizer) -> Column:
+    @F.arrow_udf("n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
+    def digest_tokens(lists: pa.Array) -> pa.Array:
+        counts = lists.value_lengths().cast(pa.int64())
+        little_endian = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
+        contents = binary_array(little_endian, 4 * offsets_of(counts.to_numpy())), tokenizer.decode_batch(lists)
+        digests = [pa.array([sha256(value.as_buffer()).hexdigest() for value in column]) for column in contents]
+        return pa.StructArray.from_arrays([counts, *digests], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return pack_ids(token_ids)
+    return digest_tokens(token_ids)

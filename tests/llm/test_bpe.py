@@ -49,7 +49,7 @@ def test_segment_trees_merge_the_leftmost_lowest_pair(texts, tokens):
 
 def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, library):
     texts = [*ODD_TEXTS, "a" * 100_000, " " * 5000 + "x", "it's <|endoftext|>  12³ 中文\r\n", prose(1, 100_000)]
-    texts += ["".join(f"a{chr(code)}{chr(code)} {chr(code)}1" for code in range(0x500)), "a 　 b᠎﻿"]
+    texts += ["".join(f"a{chr(code)}{chr(code)} {chr(code)}1" for code in range(0x500)), "a \u3000 b\u180e\ufeff"]
     draw = random.Random(0)
     texts += ["".join(draw.choices("   \n\xa0é's1.", k=draw.randrange(12))) for _ in range(3000)]
     tokenizer = queries.multilingual_tokenizer()
@@ -57,7 +57,7 @@ def test_odd_and_long_texts_encode_like_the_library_and_decode_exactly(spark, li
     rows = bpe.tokenize(docs, tokenizer).withColumn("decoded", tokenizer.decode(F.col("token_ids"))).collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
-        assert row.token_ids == library.encode_ordinary(row.text or "")
+        assert row.round_trip and row.token_ids == library.encode_ordinary(row.text or "")
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
     assert bpe.tokenize(docs.limit(0), tokenizer).collect() == []
 
