@@ -43,10 +43,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     moment = F.coalesce(_microseconds("fetched_at"), F.lit(_END_OF_TIME - 1))
     # Deeper parts of a URL than any entry has can't affect its verdict.
     address = _address(F.col("url"), labels or 1, segments or 0)
-    keyed = captures.drop(*VERDICT_COLUMNS)
-    key = F.struct(address.alias("address"), moment.alias("moment"))
+    key = F.struct(address.alias("address"), moment.alias("moment")).alias("capture")
+    keyed = captures.drop(*VERDICT_COLUMNS).select(key, F.struct("*").alias("own"))
 
-    probes = keyed.select(key.alias("capture")).distinct().select(
+    probes = keyed.select("capture").distinct().select(
         "capture",
         _period(F.col("capture.moment")).alias("period"),
         F.explode(_covering_patterns(F.col("capture.address"))).alias("pattern"),
@@ -58,10 +58,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     allows = (F.col("action") == "allow").alias("allows")
     precedence = F.struct("labels", "segments", allows, *VERDICT_COLUMNS[1:])
     verdicts = active.groupBy("capture").agg(F.max(precedence).alias("entry")).select("capture", "entry.*")
-    verdicts = splittable(_as_timestamps(verdicts))
-    blocked = F.coalesce(~verdicts["allows"], F.lit(False)).alias("blocked")
-    joined = keyed.join(verdicts, key == verdicts["capture"], "left")
-    return joined.select(keyed["*"], blocked, *(verdicts[name] for name in VERDICT_COLUMNS[1:]))
+    judged = keyed.join(splittable(_as_timestamps(verdicts)), "capture", "left")
+    return judged.select("own.*", F.col("allows").eqNullSafe(False).alias("blocked"), *VERDICT_COLUMNS[1:])
 
 
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
