@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 
@@ -95,17 +96,29 @@ class Lexicon:
         return " ".join(self.titles.values()).split()
 
     def name_or_title(self) -> str:
-        """A pattern for the words with which a person's name can begin; it looks at the initial first."""
-        words = self.all_titles() + self.given("female") + self.given("male")
-        return rf"(?=[\Q{''.join(sorted({word[0] for word in words}))}\E]){_any_of(words)}"
+        """A pattern that finds the words with which a person's name can begin, and matches their initial.
+
+        Java rejects a place fastest if the pattern starts by consuming a simple class.
+        """
+        return f"{self._initials()}(?<=(?={_any_of(self.all_titles() + self._all_given())}).)"
 
     def person_pattern(self) -> str:
         """A title with up to three capitalised words, or a given name with up to two."""
-        titles, names = _any_of(self.all_titles()), _any_of(self.given("female") + self.given("male"))
-        titled = rf"{titles}(?: {NAME_WORD}){{1,3}}"
-        named = rf"(?={names}(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{0,2}}"
-        return f"(?={self.name_or_title()})(?:{titled}|{named})"
+        titled = rf"{_any_of(self.all_titles())}(?: {NAME_WORD}){{1,3}}"
+        named = rf"(?={_any_of(self._all_given())}(?!\p{{L}})){NAME_WORD}(?: {NAME_WORD}){{0,2}}"
+        return f"(?={self._initials()})(?:{titled}|{named})"
+
+    def _all_given(self) -> list[str]:
+        return self.given("female") + self.given("male")
+
+    def _initials(self) -> str:
+        return r"[\p{Lu}" + "".join(sorted({word[0] for word in self.all_titles() if not word[0].isupper()})) + "]"
 
 
 def _any_of(words: list[str]) -> str:
-    return "(?:" + ("|".join(rf"\Q{word}\E" for word in words) or "(?!)") + ")"
+    """An alternation that tries only the words with the right initial."""
+    branches = [
+        rf"\Q{initial}\E(?:" + "|".join(rf"\Q{word[1:]}\E" for word in alike) + ")"
+        for initial, alike in groupby(sorted(words), key=lambda word: word[0])
+    ]
+    return f"(?:{'|'.join(branches) or '(?!)'})"

@@ -26,8 +26,9 @@ def replace_personal_data(docs: DataFrame, key: str, lexicon: Lexicon = Lexicon(
     Texts without personal data, null ones too, are unchanged and never shuffled. Rows are matched by
     their text, so ids may be null or repeated. Other columns are kept, except one named ``n_replaced``.
     """
-    # The first test is much cheaper, and most clean texts already fail it.
-    is_affected = F.col("text").rlike(rf"[\d@]|{lexicon.name_or_title()}") & F.col("text").rlike(_mention(lexicon))
+    text = F.col("text")
+    # The first two tests are much cheaper, and most clean texts already fail them.
+    is_affected = (text.rlike("[0-9@]") | text.rlike(lexicon.name_or_title())) & text.rlike(_mention(lexicon))
     clean = docs.where(~is_affected.eqNullSafe(True)).withColumn("n_replaced", F.lit(0).cast("long"))
     return clean.union(_rewrite(materialize(docs.where(is_affected), "zstd"), key, lexicon))
 
