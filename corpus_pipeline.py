@@ -8,10 +8,11 @@ alike, and turn an empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow import filesystem
 from panelflow.llm import bpe, decontamination, pii, quality, simhash
 from panelflow.llm.queries import multilingual_tokenizer, surrogate_key
 from panelflow.llm.tables import read_corpus_table
-from panelflow.session import materialize
+from panelflow.session import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``; each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. It is removed once the next
+    one is complete, so no more than two copies of the corpus exist at a time.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    filesystem.make_folder(spark, folder)
+    filesystem.discard_at_exit(spark, folder)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            filesystem.discard(spark, f"{folder}/{number - 1}")
     return docs
