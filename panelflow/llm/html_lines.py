@@ -33,6 +33,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already exceed every code point, and Python refuses to convert thousands.
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
 
@@ -98,7 +101,7 @@ class _LineReader:
             self._open[closed] -= 1
 
     def add_text(self, text: str) -> None:
-        element, text = self._stack[-1], html.unescape(text)
+        element, text = self._stack[-1], _decoded(text)
         if text.isspace():
             if self._pieces:
                 self._pieces.append(" ")
@@ -125,11 +128,15 @@ def is_prose(line: Line) -> bool:
     return line.zone == CONTENT and line.tag in _PROSE_TAGS
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _zone(tag: str, attributes: str, outer: str) -> str:
     if tag in ("html", "body"):
         return outer
-    named = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if tag == "main" or named.get("role") == "main" or named.get("itemprop") == "articlebody":
+    named = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(_CAMEL_CASE.sub("-", attributes).lower())}
+    if tag == "main" or named.get("role") == "main" or named.get("itemprop") == "article-body":
         return CONTENT
     if outer == FURNITURE or tag in _FURNITURE_TAGS or (tag == "header" and outer != CONTENT):
         return FURNITURE

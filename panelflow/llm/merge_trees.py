@@ -5,6 +5,7 @@ there, so its root is the next merge. A merge changes three leaves: its own, the
 and that of the live neighbour on its left. A piece of n bytes thus takes O(n log n).
 """
 
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -103,7 +104,7 @@ def _pair(left, right):
 def _merge_one(ids: list[int], pair_ranks: Mapping[int, int]) -> list[int]:
     """Merge one long piece; absorbed places get ``NO_RANK``."""
     width, ids = len(ids), [*ids, NO_RANK]
-    following, preceding = list(range(1, width + 1)), list(range(-1, width))
+    following, preceding = array("i", range(1, width + 1)), array("i", range(-1, width))
 
     def leaf(place: int) -> int:
         return pair_ranks.get(_pair(ids[place], ids[following[place]]), NO_RANK) * width + place
@@ -114,7 +115,7 @@ def _merge_one(ids: list[int], pair_ranks: Mapping[int, int]) -> list[int]:
             tree[node] = value
             node, value = node >> 1, min(value, tree[node ^ 1])
 
-    tree = [0] * width + list(map(leaf, range(width)))
+    tree = array("q", map(leaf, range(width))) * 2
     for node in range(width - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] < NO_RANK * width:

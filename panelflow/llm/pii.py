@@ -34,7 +34,6 @@ def replace_personal_data(docs: DataFrame, key: str, lexicon: Lexicon = Lexicon(
 
 
 def _rewrite(docs: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
-    text = docs["text"]
     scanned = materialize(_scan(docs, lexicon))
     mentions = materialize(_mentions(scanned))
     identifiers = mentions.where(F.col("kind") != "name").select(*ENTITY).distinct()
@@ -46,13 +45,13 @@ def _rewrite(docs: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
     edits = replaced.groupBy("digest", "has_names").agg(
         in_order["text"].alias("texts"), F.count("surrogate").alias("count")
     )
-    edits = materialize(edits)
-
-    gaps = F.when(edits["has_names"], F.split(text, _IDENTIFIER_OR_WORD)).otherwise(F.split(text, _IDENTIFIER))
-    others = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
-    columns = others | {"text": _interleaved(gaps, edits["texts"]), "n_replaced": edits["count"]}
-    joined = docs.join(edits, _digest(text) == edits["digest"])
-    return joined.select(*(column.alias(name) for name, column in columns.items()))
+    joined = docs.select(_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")).join(
+        materialize(edits), "digest"
+    )
+    text = F.col("row.text")
+    gaps = F.when(F.col("has_names"), F.split(text, _IDENTIFIER_OR_WORD)).otherwise(F.split(text, _IDENTIFIER))
+    row = F.col("row").withField("text", _interleaved(gaps, F.col("texts"))).withField("n_replaced", F.col("count"))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _mention(lexicon: Lexicon) -> str:

@@ -22,6 +22,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_TRIE_LEAVES = 1024
 
+_SHINGLES_AT_ONCE = 1 << 15
 _SINGLE_BITS = np.left_shift(1, np.arange(64, dtype=np.int64))
 
 
@@ -90,7 +91,10 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 

@@ -33,8 +33,9 @@ def unmarked(*lines):
         ("<div class='has-sidebar shadow'>a<div id=comments><article>x</article></div><p hidden>y</div>", ["a"]),
         ("<form><nav>x</nav><main><p>a</p></main></form>", ["a"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;<p class=siteFooter>x", ["\ufffdA"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_lines_of_sound_and_broken_markup(page, lines):
     assert [line.text for line in text_lines(page) if line.zone != FURNITURE] == lines

@@ -89,10 +89,10 @@ def test_crowded_shapes_stay_distinct(spark):
 
 
 def test_clean_texts_odd_ids_and_other_columns_are_left_alone(spark):
-    docs = with_clashes(documents(spark, [*CLEAN, TEXTS["other"]]), "digest", "count", "texts", "n_replaced")
+    docs = with_clashes(documents(spark, [*CLEAN, TEXTS["other"]]), "digest", "count", "texts", "N_Replaced")
     result = replace_personal_data(docs.union(docs.withColumn("doc_id", docs.doc_id + None)), "test key")
     rows = result.collect()
-    assert result.columns == docs.columns and not runs_python(result)
+    assert result.columns == [name.lower() for name in docs.columns] and not runs_python(result)
     assert sorted(str(row.text) for row in rows if not row.n_replaced) == sorted(map(str, CLEAN * 2))
     assert len({(row.text, row.n_replaced, row.digest) for row in rows if row.n_replaced}) == 1
     assert replace_personal_data(docs.limit(0), "test key").collect() == []
