@@ -25,7 +25,8 @@ PARSER_LIMIT = 1000
 _END_MARK = uuid.uuid4().hex
 _VALUE = "$[0]"
 _RETURNDATA = "$[0].returndata"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The closing quote is optional, or a cut-off string would be scanned again from each escaped quote.
+_JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"?'
 
 
 def _with_json(rows: DataFrame, text: str, name: str) -> DataFrame:

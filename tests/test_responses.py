@@ -175,9 +175,10 @@ def test_numbers_beyond_a_double_are_still_numbers():
 def test_bodies_beyond_the_parser_are_told_from_broken_ones():
     deep, long = '{"a": ' + "[" * 1100 + "]" * 1100 + "}", '{"a": ' + "1" * 1200 + "}"
     payloads = [deep, long, json.dumps(deep), deep[:1500], '{"a": "' + "[" * 1100 + "]" * 1100 + '",}']
+    payloads.append(json.dumps('"' * 500_000)[:-1])
     rows = [response(number, f'{{"returndata": {text}}}') for number, text in enumerate(payloads)]
     reasons = tuples(responses.rejected_responses(frame("responses", rows)), "response_id", "reason")
-    assert [reason for _, reason in reasons] == ["beyond_parser_limits"] * 3 + ["body_not_json"] * 2
+    assert [reason for _, reason in reasons] == ["beyond_parser_limits"] * 3 + ["body_not_json"] * 3
 
 
 def test_nodes_that_were_not_asked_for_are_counted():
