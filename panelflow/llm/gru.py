@@ -4,7 +4,9 @@ Sequences run side by side in *lanes*. Arrays are laid out as ``[step, unit, lan
 """
 
 import heapq
+import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +18,9 @@ END = 0
 WINDOW_STEPS = 32
 MAX_LANES = 256
 
+_MAX_EXPONENT = 60
+_LN_2 = math.log(2)
+
 Weights = dict[str, np.ndarray]
 
 
@@ -104,48 +109,50 @@ class GruModel:
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         hidden, recurrent = len(state), self.weights["recurrent"]
         embedded = self.weights["embedding"].take(inputs, axis=0)
-        gates = self.weights["input"] @ embedded.transpose(0, 2, 1)
-        gates += self.weights["bias"]
+        bias = np.repeat(self.weights["bias"], state.shape[1], axis=1)
         continues = (inputs != END).astype(state.dtype, order="C")
-        recalled = np.empty_like(gates)
-        previous, states = np.empty((2, len(inputs), *state.shape), state.dtype)
+        gates = np.empty((len(inputs), *bias.shape), state.dtype)
+        recalled, previous, states = np.empty((3, len(inputs), *state.shape), state.dtype)
         for step in range(len(inputs)):
+            np.add(self.weights["input"] @ embedded[step].T, bias, out=gates[step])
             before = np.multiply(state, continues[step], out=previous[step])
-            memory = np.matmul(recurrent, before, out=recalled[step])
+            memory = recurrent @ before
             switches, candidate = gates[step, : 2 * hidden], gates[step, 2 * hidden :]
             switches += memory[: 2 * hidden]
             _sigmoid(switches)
-            candidate += switches[hidden:] * memory[2 * hidden :]
+            candidate += np.multiply(switches[hidden:], memory[2 * hidden :], out=recalled[step])
             np.tanh(candidate, out=candidate)
             state = np.subtract(before, candidate, out=states[step])
             state *= switches[:hidden]
             state += candidate
-        return _Trace(embedded, gates, recalled[:, 2 * hidden :], previous, states)
+        return _Trace(embedded, gates, recalled, previous, states)
 
     def _backward(self, inputs: np.ndarray, trace: _Trace, state_errors: np.ndarray) -> Weights:
         steps, hidden, lanes = trace.states.shape
-        update, reset, candidate = np.split(trace.gates, 3, axis=1)
-        by_candidate = (1 - update) * (1 - candidate * candidate)
-        by_recall = by_candidate * reset
-        by_update = (trace.states - candidate) * (1 - update)
-        slopes = np.stack([by_update, by_recall * trace.recalled * (1 - reset), by_recall], axis=1)
-        errors = slopes.reshape(steps, 3 * hidden, lanes)
-        continues, backwards = (inputs != END).astype(errors.dtype), self.weights["recurrent"].T
+        continues = (inputs != END).astype(state_errors.dtype)
+        gradients = {name: np.zeros_like(self.weights[name]) for name in ("input", "recurrent")}
+        errors, totals = np.zeros((2, 3 * hidden, lanes), state_errors.dtype)
+        by_update, by_reset, by_recall = errors.reshape(3, hidden, lanes)
+        by_unit, carried = np.empty((hidden, steps, lanes), errors.dtype), 0
+        # One step's arrays fit the processor's cache, where a whole window's would not.
         for step in reversed(range(steps)):
-            slopes[step] *= state_errors[step]
-            if step:
-                carried = backwards @ errors[step] + state_errors[step] * update[step]
-                state_errors[step - 1] += carried * continues[step]
-        recurrent = (errors @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
-        np.multiply(by_candidate, state_errors, out=errors[:, 2 * hidden :])
-        by_unit = (self.weights["input"].T @ errors).transpose(1, 0, 2).reshape(hidden, -1)
+            update, reset, candidate = trace.gates[step].reshape(3, hidden, lanes)
+            error = state_errors[step] + carried
+            passed_on = error * update
+            admitted = error - passed_on
+            by_candidate = admitted * (1 - candidate * candidate)
+            np.multiply(admitted, trace.states[step] - candidate, out=by_update)
+            np.multiply(by_candidate, reset, out=by_recall)
+            np.multiply(by_candidate - by_recall, trace.recalled[step], out=by_reset)
+            gradients["recurrent"] += errors @ trace.previous[step].T
+            carried = (self.weights["recurrent"].T @ errors + passed_on) * continues[step]
+            by_recall[:] = by_candidate
+            gradients["input"] += errors @ trace.embedded[step]
+            totals += errors
+            by_unit[:, step] = self.weights["input"].T @ errors
         read, vocabulary = inputs.ravel().astype(np.intp), len(self.weights["embedding"])
-        return {
-            "embedding": np.array([np.bincount(read, unit, vocabulary) for unit in by_unit], errors.dtype).T,
-            "input": (errors @ trace.embedded).sum(axis=0),
-            "recurrent": recurrent,
-            "bias": errors.sum(axis=0).sum(axis=1, keepdims=True),
-        }
+        by_token = np.array([np.bincount(read, unit.ravel(), vocabulary) for unit in by_unit], errors.dtype)
+        return gradients | {"embedding": by_token.T.copy(), "bias": totals.sum(axis=1, keepdims=True)}
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None
@@ -155,20 +162,23 @@ class GruModel:
         sizes = np.diff(self.class_offsets)
         classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes).take(targets.ravel())
         order = np.argsort(classes, kind="stable")
-        wanted, classes = targets.ravel()[order], classes[order]
+        wanted, classes = targets.ravel()[order].astype(np.intp), classes[order].astype(np.intp)
         features = np.ones((steps, lanes, hidden + 1), states.dtype)
         features[:, :, :hidden] = states.transpose(0, 2, 1)
         features = features.reshape(-1, hidden + 1).take(order, axis=0)
 
         learning = gradients is not None
-        scores, layer_gradient, errors = _softmax(self.weights["classes"], features, classes, learning)
+        # No feature exceeds 1, so no output exceeds the sum of its weights.
+        largest = max(np.abs(self.weights[name]).sum(axis=1).max() for name in ("classes", "tokens"))
+        softmax = partial(_softmax, learning=learning, shifted=largest > _MAX_EXPONENT)
+        scores, layer_gradient, errors = softmax(self.weights["classes"], features, classes)
         if learning:
             gradients["classes"] = layer_gradient
         bounds = pairwise(np.searchsorted(classes, np.arange(len(sizes) + 1)).tolist())
         for (low, high), (first, last) in zip(pairwise(self.class_offsets.tolist()), bounds, strict=True):
             if high - low > 1 and last > first:
                 layer, rows = self.weights["tokens"][low:high], slice(first, last)
-                within, layer_gradient, more = _softmax(layer, features[rows], wanted[rows] - low, learning)
+                within, layer_gradient, more = softmax(layer, features[rows], wanted[rows] - low)
                 scores[rows] += within
                 if learning:
                     gradients["tokens"][low:high] = layer_gradient
@@ -219,19 +229,23 @@ def _sigmoid(values: np.ndarray) -> None:
     values += 0.5
 
 
-def _softmax(layer: np.ndarray, features: np.ndarray, wanted: np.ndarray, learning: bool):
-    """The log probabilities of the ``wanted`` outputs; if learning, the errors of layer and features."""
-    chosen = wanted.astype(np.intp) * len(wanted) + np.arange(len(wanted))
-    outputs = layer @ features.T
-    outputs -= outputs.max(axis=0)
-    scores = outputs.take(chosen)
-    totals = np.exp(outputs, out=outputs).sum(axis=0)
+def _softmax(layer: np.ndarray, features: np.ndarray, wanted: np.ndarray, learning: bool, shifted: bool):
+    """The log probabilities of the ``wanted`` outputs; if learning, the errors of layer and features.
+
+    The outputs are the largest array, so they are ``shifted`` only if need be, and never normalised.
+    """
+    chosen = wanted * len(wanted) + np.arange(len(wanted))
+    outputs = (layer / _LN_2) @ features.T
+    if shifted:
+        outputs -= outputs.max(axis=0)
+    scores = outputs.take(chosen) * _LN_2
+    totals = np.ones(len(layer), layer.dtype) @ np.exp2(outputs, out=outputs)
     scores -= np.log(totals)
     if not learning:
         return scores, None, None
-    outputs *= 1 / totals
-    outputs.ravel()[chosen] -= 1
-    return scores, outputs @ features, outputs.T @ layer
+    outputs.ravel()[chosen] -= totals
+    scales = (1 / totals)[:, None]
+    return scores, outputs @ (features * scales), (outputs.T @ layer) * scales
 
 
 def _pack_lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, int]:
