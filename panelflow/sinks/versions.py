@@ -22,6 +22,11 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"{path} holds no complete version")
 
 
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a version below ``path`` was written completely."""
+    return any(filesystem.exists(spark, f"{path}/{name}/_SUCCESS") for name in filesystem.list_names(spark, path))
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the next version of the Parquet table at ``path``, and return a scan of it."""
     version = new_version(rows.sparkSession, path)
