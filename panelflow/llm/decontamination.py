@@ -32,34 +32,38 @@ class LeakCriteria:
 
     ``min_score`` is the share of the item's BM25 score against itself that retrieves it. An overlap is
     the share of a question's or answer's words that lie in runs of ``run_words`` found in the passage.
-    A passage starts every ``stride`` words, and is long enough for any item that starts within them.
+    An item of over ``excerpt_words`` is indexed as half-overlapping excerpts of that length, so a quoted
+    part of it is found too, and no item can make the passages longer.
+    A passage starts every ``stride`` words, and is long enough for any excerpt that starts within them.
     An index holds about ``index_bytes`` of items; more items take further passes over the documents.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
     run_words: int = 4
+    excerpt_words: int = 64
     stride: int = 128
     index_bytes: int = 8 * 1024 * 1024
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
-    """A row per ``doc_id`` and leaked ``item_id``, with the score and overlaps of the best passage.
+    """A row per ``doc_id`` and leaked ``item_id``, with the score and overlaps of the best passages.
 
     ``items`` has ``item_id`` and either ``text``, whose last quarter is taken for the answer, or else
-    ``question`` and ``answer``. An item has leaked if its question has; ``with_answer`` tells whether
-    the answer is there too. Case and punctuation don't matter. Items without a word in the question,
-    null texts and documents without an id never match, and repeated rows count once.
+    ``question`` and ``answer``. An item has leaked if its question has, or ``min_overlap`` times
+    ``excerpt_words`` words from anywhere in it; ``with_answer`` tells whether the answer is there. A long
+    item's overlaps are those of its best excerpts. Case and punctuation don't matter. Items without a
+    word in the question, null texts and documents without an id never match, and repeated rows count once.
     """
-    weighted = materialize(_weighted_items(items))
+    weighted = materialize(_weighted(_excerpts(items, criteria.excerpt_words)))
     size = weighted.agg(F.sum("bytes")).first()[0] or 0
     shards = math.ceil(size / criteria.index_bytes)
     shard_of = F.pmod(F.xxhash64("item"), F.lit(shards))
     parts = (weighted.where(shard_of == shard).toArrow() for shard in range(shards))
     scans = [_scan(texts_by_id(docs), _ItemIndex(part, criteria)) for part in parts if len(part)]
     passages = reduce(DataFrame.union, scans or [docs.sparkSession.createDataFrame([], _LEAK_SCHEMA)])
-    best = F.max(F.struct("question_overlap", "answer_overlap", "score")).alias("best")
-    leaks = passages.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    best = (F.max(name).alias(name) for name in ("question_overlap", "answer_overlap", "score"))
+    leaks = passages.groupBy("doc_id", "item_id").agg(*best)
     return leaks.withColumn("with_answer", F.col("answer_overlap") >= criteria.min_overlap)
 
 
@@ -106,8 +110,8 @@ def _term_lists(text: Column) -> Column:
     return term_lists(text.cast("string"))
 
 
-def _weighted_items(items: DataFrame) -> DataFrame:
-    """Each distinct item's words, and each term's share of the item's BM25 score against itself."""
+def _excerpts(items: DataFrame, width: int) -> DataFrame:
+    """What is indexed as an ``item``: up to ``width`` ``words`` from ``start``, the first ``asked`` a question's."""
     if "text" in items.columns:
         words = _term_lists(F.col("text"))
         question_words = F.ceil(F.size(words) * 3 / 4)
@@ -115,10 +119,19 @@ def _weighted_items(items: DataFrame) -> DataFrame:
         question = _term_lists(F.col("question"))
         words, question_words = F.concat(question, _term_lists(F.col("answer"))), F.size(question)
     split = items.select(F.col("item_id").cast("long"), words.alias("words"), question_words.alias("asked"))
-    split = materialize(split.distinct().where(F.col("asked") > 0).withColumn("item", F.monotonically_increasing_id()))
-    count, mean_length = split.agg(F.count("*"), F.avg(F.size("words"))).first()
+    split = materialize(split.distinct().where(F.col("asked") > 0))
+    last_start, start = F.greatest(F.size("words") - width, F.lit(0)), F.col("start")
+    starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(math.ceil(width / 2))), F.array(last_start))
+    asked = F.least(F.greatest(F.col("asked") - start, F.lit(0)), F.lit(width))
+    cut = {"words": F.slice("words", start + 1, F.lit(width)), "asked": asked, "item": F.monotonically_increasing_id()}
+    return materialize(split.withColumn("start", F.explode(starts)).withColumns(cut))
 
-    uses = split.select("item", F.size("words").alias("length"), F.explode("words").alias("term"))
+
+def _weighted(excerpts: DataFrame) -> DataFrame:
+    """Add each term's share of its excerpt's BM25 score against itself."""
+    count, mean_length = excerpts.agg(F.count("*"), F.avg(F.size("words"))).first()
+
+    uses = excerpts.select("item", F.size("words").alias("length"), F.explode("words").alias("term"))
     postings = uses.groupBy("item", "length", "term").agg(F.count("*").alias("uses"))
     spread = splittable(postings.groupBy("term").agg(F.count("*").alias("items")))
     rarity = F.log1p((count - F.col("items") + 0.5) / (F.col("items") + 0.5))
@@ -127,7 +140,7 @@ def _weighted_items(items: DataFrame) -> DataFrame:
     impact = F.ceil(_FULL_SCORE * weight / F.sum(weight).over(Window.partitionBy("item")))
     shares = postings.join(spread, "term").select("item", "term", impact.alias("impact"))
     lists = shares.groupBy("item").agg(F.collect_list(F.struct("term", "impact")).alias("postings"))
-    return split.join(lists, "item").withColumn("bytes", F.octet_length(F.array_join("words", " ")) + 1)
+    return excerpts.join(lists, "item").withColumn("bytes", F.octet_length(F.array_join("words", " ")) + 1)
 
 
 class _ItemIndex:
@@ -141,11 +154,12 @@ class _ItemIndex:
         self._criteria, self._vocabulary = criteria, terms.dictionary
         self._index = BlockMaxIndex(terms.indices.to_numpy(), owners, impacts.to_numpy())
         self._ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
+        self._opens_item = items["start"].to_numpy() == 0
         self._words = pc.index_in(words.flatten(), self._vocabulary).to_numpy()
         self._offsets = arrow.offsets_of(words.value_lengths().to_numpy())
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[tuple]:
-        """A row of ``_LEAK_SCHEMA`` for each passage and retrieved item whose question it holds."""
+        """A row of ``_LEAK_SCHEMA`` for each passage and retrieved excerpt that it quotes."""
         criteria, doc_ids = self._criteria, docs["doc_id"].to_numpy()
         spellings, indices, rows = _terms(docs["text"])
         terms = pc.index_in(spellings, self._vocabulary).fill_null(-1).to_numpy()[indices]
@@ -159,9 +173,10 @@ class _ItemIndex:
         for passage, item, score in retrieved.tolist():
             text = terms[starts[passage] : stops[passage]].tolist()
             words, asked = self._words[self._offsets[item] : self._offsets[item + 1]].tolist(), self._asked[item]
-            question = _overlap(words[:asked], text, criteria.run_words)
-            if question >= criteria.min_overlap:
-                answer = _overlap(words[asked:], text, criteria.run_words)
+            parts = words[:asked], words[asked:]
+            quoted = [_quoted_words(part, text, criteria.run_words) for part in parts]
+            question, answer = (count / max(1, len(part)) for count, part in zip(quoted, parts, strict=True))
+            if max(question * self._opens_item[item], sum(quoted) / criteria.excerpt_words) >= criteria.min_overlap:
                 yield doc_ids[rows[starts[passage]]], self._ids[item], min(score / _FULL_SCORE, 1.0), question, answer
 
     def _passages(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,16 +187,15 @@ class _ItemIndex:
         return starts, np.minimum(starts + stride + longest - 1, np.repeat(offsets[1:], counts))
 
 
-def _overlap(words: list[int], passage: list[int], run_words: int) -> float:
-    """The share of ``words`` that lie in a run which the passage holds too; 0 without words."""
+def _quoted_words(words: list[int], passage: list[int], run_words: int) -> int:
+    """How many of ``words`` lie in a run which the passage holds too."""
     width = min(run_words, len(words))
 
     def runs(sequence: list[int]) -> Iterator[tuple]:
         return zip(*(sequence[shift:] for shift in range(width)), strict=False)
 
     present = set(runs(passage))
-    covered = {at + shift for at, run in enumerate(runs(words)) if run in present for shift in range(width)}
-    return len(covered) / max(1, len(words))
+    return len({at + shift for at, run in enumerate(runs(words)) if run in present for shift in range(width)})
 
 
 def _scan(texts: DataFrame, index: _ItemIndex) -> DataFrame:

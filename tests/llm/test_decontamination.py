@@ -65,6 +65,17 @@ def test_question_and_answer_are_verified_apart(spark):
     assert leaks[1].score == pytest.approx(1 - (weights["seven"] + weights["of"]) / sum(weights.values()))
 
 
+def test_any_fifty_words_of_a_very_long_item_are_found(spark):
+    words = prose(77, 20_000, 100_000).split()
+    starts = [*range(0, 64, 3), 14_980, 17_000, len(words) - 50]
+    quoting = [f"{prose(start, 100)} {' '.join(words[start : start + 50])} {prose(1, 30)}" for start in starts]
+    texts = [" ".join(words), *quoting, " ".join(words[900:915]), " ".join(sorted(words[:200]))]
+    leaks = sorted(find_leaks(documents(spark, texts), benchmark(spark, [(99, " ".join(words))])).collect())
+    assert [(row.doc_id, row.item_id) for row in leaks] == [(at, 99) for at in range(len(starts) + 1)]
+    assert leaks[0] == (0, 99, 1.0, 1.0, 1.0, True)
+    assert not leaks[1].with_answer and leaks[-1].with_answer and leaks[-1].question_overlap == 0
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ITEMS[:1])
     assert flag_contamination(docs, benchmark(spark).limit(0)).collect() == [(0, False, [], 0.0, 0.0, 0.0)]
