@@ -18,12 +18,40 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NUMBER_END = r"(?![\p{L}\p{N}])"
 _SECRET_LABEL = r"""(?i:(?:api|access)[_-]?key|secret|token|passw(?:or)?d)["']?\s{0,3}[:=]\s{0,3}["']?"""
 _HAS_DIGIT = r"(?=[\w+/=-]{0,64}\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+# The first group of a global, private or link-local IPv6 address, and the rest, whole or shortened by "::".
+_IPV6_NETWORK = r"(?:[23]\p{XDigit}{3}|(?i:fd\d\p{XDigit}|fd\p{XDigit}\d|fe80)):"
+_IPV6_REST = rf"(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}})"
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR EG UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 # Each of these holds a digit or an at sign.
 IDENTIFIERS = (
     Identifier("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"),
     Identifier("secret", _SECRET_LABEL, _HAS_DIGIT + r"[\w+/=-]{8,}+(?:\.[\w+/=-]{8,}+){0,2}"),
     Identifier("secret", r"(?:AKIA|gh[pousr]_|sk-|xox[abp]-|Bearer )", _HAS_DIGIT + r"[\w+/=-]{16,}+"),
+    Identifier("iban", "", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})" + _NUMBER_END),
+    Identifier("ipv6", _IPV6_NETWORK, _IPV6_REST + _NUMBER_END),
     Identifier("card", "", r"(?<!\d[.,])\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})" + _NUMBER_END),
     Identifier("national_id", "", r"\d{3}-\d\d-\d{4}" + _NUMBER_END),
     Identifier("ip", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),

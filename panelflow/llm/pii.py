@@ -17,10 +17,11 @@ _IDENTIFIER_OR_WORD = f"{WORD_START}(?:{_ANY_IDENTIFIER}|{NAME_WORD})"
 def replace_personal_data(docs: DataFrame, key: str, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Every row with surrogates in its ``text``, and ``n_replaced``, the number of mentions changed.
 
-    E-mail and IPv4 addresses, phone, card and national id numbers and secrets keep their format, case
-    and script. Each has one surrogate throughout ``docs``, which no other has and which is no real
-    value found there. Names keep script and gender, and have these guarantees within their document,
-    where a given name or surname on its own follows the full name.
+    E-mail, IPv4 and IPv6 addresses, phone, card, bank account and national id numbers and secrets keep
+    their format, case and script. Each has one surrogate throughout ``docs``, which no other has and
+    which is no real value found there; an IPv6 address has one for each way it is shortened. Names keep
+    script and gender, and have these guarantees within their document, where a given name or surname
+    on its own follows the full name.
 
     ``key`` must stay secret, or guesses at the originals can be tested; it is part of the query plan.
     Texts without personal data, null ones too, are unchanged and never shuffled. Rows are matched by
@@ -98,6 +99,7 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     typed = each.select("*", F.inline(F.array(F.coalesce(*readings, read_as("name", F.lit(""))))))
     identity = (
         F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(value, r"\D", ""))
+        .when(kind == "iban", F.regexp_replace(value, " ", ""))
         .when((kind == "secret") & ~value.rlike(r"^\p{XDigit}++$"), value)
         .otherwise(F.lower(value))
     )
@@ -136,6 +138,8 @@ def _in_shape_of_mention() -> Column:
     capitalised = F.array_join(F.transform(F.split(surrogate, "-"), lambda part: F.initcap(part)), "-")
     return (
         F.when(kind.isin(*NUMBER_KINDS), _interleaved(F.split(value, r"\d"), characters(surrogate)))
+        .when(kind == "iban", _interleaved(F.split(value, r"\S"), characters(surrogate)))
+        .when(kind == "ipv6", in_case_of(value, surrogate))
         .when(kind == "name", in_case_of(value, capitalised))
         .otherwise(F.array_join(F.zip_with(characters(value), characters(surrogate), in_case_of), ""))
     )

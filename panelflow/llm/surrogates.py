@@ -70,7 +70,9 @@ def _draw(extra: int, lexicon: Lexicon) -> Column:
         F.when(kind == "name", _name(extra, lexicon))
         .when(kind == "email", F.concat(_scrambled(mailbox), top_level_domain))
         .when(kind == "ip", _ip_address(any_width=extra > 0))
+        .when(kind == "ipv6", _ipv6_groups(any_width=extra > 0))
         .when(kind == "card", _card(scrambled))
+        .when(kind == "iban", _iban())
         .when(kind == "secret", scrambled)
         .otherwise(dialled)
     )
@@ -117,6 +119,30 @@ def _ip_address(any_width: bool) -> Column:
     return F.array_join(F.transform(F.split("identity", r"\."), octet), ".")
 
 
+def _ipv6_groups(any_width: bool) -> Column:
+    def group(original: Column, place: Column) -> Column:
+        width = F.least(F.length(original) * (4 if any_width else 1), F.lit(4))
+        return F.left(F.lower(F.hex(_below(F.lit(0xF000), place) + 0x1000)), width)
+
+    return F.array_join(F.transform(F.split("identity", ":"), group), ":")
+
+
+def _iban() -> Column:
+    """The same country, other letters and digits in the same places, and valid check digits."""
+
+    def stand_in(character: Column, place: Column) -> Column:
+        value = F.when(character <= "9", _below(F.lit(10), place)).otherwise(_below(F.lit(26), place) + 10)
+        return F.conv(value.cast("string"), 10, 36)
+
+    def read_on(remainder: Column, character: Column) -> Column:
+        return (remainder * F.when(character <= "9", 10).otherwise(100) + F.conv(character, 36, 10).cast("int")) % 97
+
+    country = F.left("identity", F.lit(2))
+    account = F.array_join(F.transform(characters(F.substr("identity", F.lit(5))), stand_in), "")
+    check = 98 - F.aggregate(characters(F.concat(account, country, F.lit("00"))), F.lit(0), read_on)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _card(scrambled: Column) -> Column:
     """The same network digit, and a check digit that is valid exactly if the original's is."""
     identity = F.col("identity")

@@ -12,11 +12,14 @@ from panelflow.llm.pii import replace_personal_data
 from tests.llm.samples import ODD_TEXTS, documents, prose, runs_python, stored, with_clashes
 
 CLEAN = [*ODD_TEXTS, "Version 2.0.1 of 2024-01-15 cost 1,299.00; see 1.2.3.4.5 or 999.1.1.1. The token: unknown"]
+CLEAN += ["std::vector, face::add, 2024:10:30:15, DE12 IS NOT AN ACCOUNT"]
 TEXTS = {
     "email": "Jo.Doe7@mail.example.com, jo.doe7@mail.example.com, иван@почта.рф",
     "elsewhere": "write to jo.doe7@mail.example.com.",
     "phone": "+1 (415) 555-0134, 415.555.0134, +49 30 5550 1234",
     "card": "4111 1111 1111 1111, 4111111111111111, 5111111111111112",
+    "iban": "DE89 3704 0044 0532 0130 00, DE89370400440532013000, GB82 WEST 1234 5698 7654 32",
+    "ipv6": "2001:db8:85a3::8a2e:370:7334, 2001:DB8:85A3::8A2E:370:7334, fe80::1, 2001:db8:0:1:2:3:4:5",
     "other": "10.200.3.44, 078-05-1120",
     "secret": 'TOKEN = "0123456789ABCDEF0123", api_key: aB3dE5gH7jK9',
     "names": "Mary Quill met Mr. Quill and John Vane. Later Vane told MARY.",
@@ -43,7 +46,7 @@ def replaced(spark):
     return dict(zip(TEXTS, rewritten(spark, TEXTS.values()), strict=True))
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "other", "secret"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "iban", "other", "secret"])
 def test_identifiers_change_but_keep_their_format(replaced, name):
     assert shape(replaced[name]) == shape(TEXTS[name])
     assert not any(mention in replaced[name] for mention in TEXTS[name].split(", "))
@@ -57,6 +60,20 @@ def test_surrogates_are_of_their_kind(replaced):
     assert re.fullmatch(r'TOKEN = "[0-9A-F]{20}", api_key: \w{12}', replaced["secret"])
 
 
+def test_bank_accounts_keep_their_country_and_get_valid_check_digits(replaced):
+    accounts = replaced["iban"].replace(" ", "").split(",")
+    assert accounts[0] == accounts[1] and [account[:2] for account in accounts] == ["DE", "DE", "GB"]
+    for account in accounts:
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+def test_ipv6_addresses_keep_their_first_group_and_their_widths(replaced):
+    before, after = ([*map(ipaddress.IPv6Address, texts["ipv6"].split(", "))] for texts in (TEXTS, replaced))
+    assert after[0] == after[1] and len({*before, *after}) == 6
+    assert [address.packed[:2] for address in after] == [address.packed[:2] for address in before]
+    assert re.sub(r"\w", "0", replaced["ipv6"]) == re.sub(r"\w", "0", TEXTS["ipv6"])
+
+
 def test_mentions_of_one_entity_stay_linked(replaced):
     capitalised, lower, _ = replaced["email"].split(", ")
     assert capitalised.lower() == lower and replaced["elsewhere"] == f"write to {lower}."
