@@ -1,10 +1,12 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mask and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-stages read texts whole however long they are, pass further columns through, treat repeated rows
-alike, and turn an empty table into an empty one.
+stages read texts whole however long they are, pass further columns through, and turn an empty table
+into an empty one. Repeated rows become one among the near duplicates; other stages treat them alike.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from panelflow import filesystem
 from panelflow.llm import bpe, decontamination, pii, quality, simhash
 from panelflow.llm.queries import multilingual_tokenizer, surrogate_key
 from panelflow.llm.tables import read_corpus_table
-from panelflow.session import new_folder
+from panelflow.session import RECOMMENDED_SETTINGS, new_folder
+from panelflow.sinks import versions
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             filesystem.discard(spark, f"{folder}/{number - 1}")
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays below ``out_dir``, in a table named after its stage.
+
+    Work starts after the last stage that is complete there, so a stop costs one stage at most. Changed
+    input therefore needs a new ``out_dir``.
+    """
+    paths = [f"{out_dir}/{name}" for name, _ in STAGES]
+    done = max((number for number, path in enumerate(paths, 1) if versions.has_version(spark, path)), default=0)
+    docs = versions.read_current(spark, paths[done - 1]) if done else read_corpus_table(spark, sf_dir, "documents")
+    for (_, stage), path in zip(STAGES[done:], paths[done:], strict=True):
+        docs = versions.replace_table(stage(spark, docs, sf_dir), path)
+    return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--outdir", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    print(f"{resume(spark, options.data, options.outdir).count()} documents in {options.outdir}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()

@@ -70,10 +70,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that repeat that id stay too, and so do rows without an id.
+    Rows that share an id stay or go together, and of those that also share their text only one stays.
+    Rows without an id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    groups = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
+    verdicts = groups.agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("rows"))
+    affected = materialize(verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
+    unique, repeated = without_documents(docs, affected), affected.where("stays").select("doc_id")
+    count = repeated.count()
+    if not count:
+        return unique
+    copies = docs.join(broadcast_if_few(repeated, count), docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return unique.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def hamming_links(leaves: DataFrame, max_distance: int, max_trie_leaves: int = MAX_TRIE_LEAVES) -> DataFrame:

@@ -7,6 +7,7 @@ import corpus_pipeline
 from panelflow.llm.queries import multilingual_tokenizer
 from panelflow.llm.tables import SCHEMAS, read_corpus_table
 from panelflow.session import materialize
+from panelflow.sinks.versions import read_current
 from tests.llm.samples import ODD_TEXTS, frame, prose, with_clashes
 
 ITEM = prose(500, 30, 100_000)
@@ -52,10 +53,25 @@ def test_each_stage_decides_and_keeps_the_columns(spark, corpus):
 def test_stages_take_empty_tables_and_repeated_odd_rows(spark, corpus, name, stage):
     odd = read_corpus_table(spark, corpus, "documents").where(F.col("doc_id") >= len(TEXTS) - len(ODD_TEXTS))
     assert stage(spark, odd.limit(0), corpus).collect() == []
-    kept = {"quality_rules": 0, "simhash_near_dedup": len(ODD_TEXTS) - 2}.get(name, len(ODD_TEXTS))
-    assert len(stage(spark, odd.union(odd), corpus).collect()) == 2 * kept
+    kept = {"quality_rules": 0, "simhash_near_dedup": len(ODD_TEXTS) - 2}.get(name, 2 * len(ODD_TEXTS))
+    assert len(stage(spark, odd.union(odd), corpus).collect()) == kept
 
 
 def test_run_chains_the_stages(spark, corpus):
     rows = sorted(corpus_pipeline.run(spark, corpus).collect())
     assert [(row.doc_id, row.round_trip) for row in rows] == [(at, True) for at in range(22)]
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, corpus, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 3, "stopped").isNull())
+
+    first, *_, last = corpus_pipeline.STAGES
+    arguments = ["--data", corpus, "--outdir", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], failing), last])
+    corpus_pipeline.main(arguments)
+    rows = sorted(read_current(spark, f"{tmp_path}/{last[0]}").collect())
+    assert [(row.doc_id, row.round_trip) for row in rows] == [(at, True) for at in range(25)]

@@ -1,6 +1,7 @@
 """Fingerprints, the trie join and the groups, against comparing all pairs."""
 
 import random
+from collections import Counter
 import re
 
 import numpy as np
@@ -74,9 +75,9 @@ def test_odd_rows_copies_and_columns(spark):
     assert sorted(simhash.near_duplicate_groups(docs.union(docs)).collect()) == sorted(expected * 2)
 
     nameless = docs.where("doc_id = 3").withColumn("doc_id", docs.doc_id + None)
-    kept = simhash.drop_near_duplicates(docs.union(nameless))
+    kept = simhash.drop_near_duplicates(docs.union(docs.where("doc_id % 2 = 1")).union(nameless))
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} == {None, *(label for *_, label in expected)}
+    assert Counter(row.doc_id for row in kept.collect()) == Counter({None, *(label for *_, label in expected)})
     assert simhash.near_duplicate_groups(docs.limit(0)).collect() == []
 
 
