@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.llm.packing import each_unpacked, packed
 from panelflow.llm.tables import with_position
 from panelflow.operators.joins import broadcast_if_few, splittable
 from panelflow.session import materialize
@@ -14,6 +15,8 @@ MAX_TURNS_PER_ROW = 1024
 
 _LANES = ("low", "high")
 _SNAPSHOT = ("length", *_LANES)
+_TURN = ["conv_id", "turn", "digest"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ def maximal_conversations(turns: DataFrame, max_turns_per_row: int = MAX_TURNS_P
     Conversations compare by the roles and texts of their turns, whatever their numbering. Of equal
     ones the smallest id stays. Turns are read as in ``format_conversations``.
     """
-    return _maximal(_numbered(_cleaned(turns), max_turns_per_row))
+    return _maximal(_in_parts(_cleaned(turns), max_turns_per_row), max_turns_per_row)
 
 
 def format_conversations(
@@ -48,19 +51,17 @@ def format_conversations(
     null role is ``unknown``, and turns without a number come last. Different turns with the same
     number all stay, in the order of their digests. Other columns are ignored.
     """
-    cleaned = _cleaned(turns)
-    numbered = _numbered(cleaned, max_turns_per_row)
-    overflow = materialize(numbered.where(F.col("part") > 0).select("conv_id", "turn", "digest", "part"))
-    overflow = broadcast_if_few(overflow, overflow.count())
-    in_parts = cleaned.join(overflow, ["conv_id", "turn", "digest"], "left").fillna(0, ["part"])
-
+    in_parts = _in_parts(_cleaned(turns), max_turns_per_row)
     last_part = F.floor((F.col("n_turns") - 1) / max_turns_per_row)
-    kept = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-    # Repeated rows are dropped before the shuffle. A set can't compare binary fields, so the digest is text.
-    turn = F.struct("turn", F.hex("digest").alias("digest"), "role", "text")
-    listed = in_parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    gathered = kept.join(listed, ["conv_id", "part"])
-    return gathered.withColumns(_rendered(F.col("turns"), template)).drop("turns")
+    kept = _maximal(in_parts, max_turns_per_row).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+
+    # The kept parts meet their turns in one aggregation, so texts are shuffled once, without repeated rows.
+    turn = F.struct("turn", "digest", "role", packed(F.col("text")).alias("text")).alias("turn")
+    both = in_parts.select(*_PART, turn).unionByName(kept, allowMissingColumns=True)
+    counts = (F.max(name).alias(name) for name in ("n_turns", "n_copies"))
+    gathered = both.groupBy(*_PART).agg(*counts, _in_order(F.col("turn"))).where(F.col("n_turns").isNotNull())
+    contents = gathered.withColumns({"role": F.col("turns.role"), "text": each_unpacked(F.col("turns.text"))})
+    return contents.withColumns(_rendered(F.arrays_zip("role", "text"), template)).drop("turns", "role")
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
@@ -70,40 +71,58 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).substr(1, 16).alias("digest"),
+        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32).alias("digest"),
     )
 
 
-def _numbered(cleaned: DataFrame, max_turns_per_row: int) -> DataFrame:
-    """Each distinct turn with the ``length`` of its conversation up to it, the whole length and its part."""
-    placed = with_position(cleaned.select("conv_id", "turn", "digest").distinct(), "conv_id", "turn", "digest")
-    extents = placed.groupBy("conv_id").agg(F.min("position").alias("first"), F.count("*").alias("n_turns"))
-    before = F.col("position") - F.col("first")
-    places = {"length": before + 1, "part": F.floor(before / max_turns_per_row)}
-    return materialize(placed.join(splittable(extents), "conv_id").withColumns(places).drop("position", "first"))
+def _in_parts(cleaned: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only the conversations that may need several have their turns ranked."""
+    long_ids = materialize(cleaned.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
+    count, in_one_part = long_ids.count(), cleaned.withColumn("part", F.lit(0).cast("long"))
+    if not count:
+        return in_one_part
+    long_ids = broadcast_if_few(long_ids, count)
+    long = cleaned.join(long_ids, "conv_id", "left_semi")
+    placed = with_position(long.select(*_TURN).distinct(), *_TURN)
+    firsts = splittable(placed.groupBy("conv_id").agg(F.min("position").alias("first")))
+    part = F.floor((F.col("position") - F.col("first")) / max_turns).alias("part")
+    parts = placed.join(firsts, "conv_id").select(*_TURN, part)
+    return in_one_part.join(long_ids, "conv_id", "left_anti").unionByName(long.join(parts, _TURN))
+
 
+def _in_order(turn: Column) -> Column:
+    """A group's distinct ``turns``, sorted."""
+    return F.sort_array(F.collect_set(turn)).alias("turns")
 
-def _prefix_hashes(numbered: DataFrame) -> DataFrame:
-    """Give each turn a 128-bit hash of its conversation so far, in two lanes.
+
+def _prefix_hashes(in_parts: DataFrame, max_turns: int) -> DataFrame:
+    """For each turn: the ``length`` and a 128-bit hash of its conversation so far, and if that ``is_whole``.
 
     The hash rolls on by an exclusive or with the hash of each turn and its place. That is associative,
     so every part of a long conversation is hashed apart, and the earlier parts' totals are added.
     """
-    steps = numbered.withColumns({lane: F.xxhash64(F.lit(lane), "length", "digest") for lane in _LANES})
-    totals = steps.groupBy("conv_id", "part").agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
+    turn = F.posexplode("turns.digest").alias("place", "digest")
+    listed = in_parts.groupBy(*_PART).agg(_in_order(F.struct("turn", "digest")))
+    steps = listed.select(*_PART, F.size("turns").alias("size"), turn)
+    length = (F.col("part") * max_turns + F.col("place") + 1).alias("length")
+    up_to_turn = Window.partitionBy(*_PART).orderBy("place")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(lane), length, "digest")).over(up_to_turn).alias(lane) for lane in _LANES]
+    within = materialize(steps.select(*_PART, length, *hashes, (F.col("place") + 1 == F.col("size")).alias("closes")))
+
     up_to_part = Window.partitionBy("conv_id").orderBy("part")
     earlier = [F.bit_xor(lane).over(up_to_part).bitwiseXOR(F.col(lane)).alias(f"{lane}_before") for lane in _LANES]
-    up_to_turn = Window.partitionBy("conv_id", "part").orderBy("length")
-    rolled = {lane: F.bit_xor(lane).over(up_to_turn).bitwiseXOR(F.col(f"{lane}_before")) for lane in _LANES}
-    return steps.join(totals.select("conv_id", "part", *earlier), ["conv_id", "part"]).withColumns(rolled)
+    totals = within.where(F.col("closes") & (F.col("length") >= max_turns))
+    chained = totals.select(*_PART, *earlier, F.lead("part").over(up_to_part).alias("next_part"))
+    rolled = [F.col(lane).bitwiseXOR(F.zeroifnull(f"{lane}_before")).alias(lane) for lane in _LANES]
+    is_whole = (F.col("closes") & F.col("next_part").isNull()).alias("is_whole")
+    return within.join(materialize(chained), _PART, "left").select("conv_id", "length", *rolled, is_whole)
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    hashed = materialize(_prefix_hashes(numbered).select("conv_id", "n_turns", *_SNAPSHOT))
-    is_whole = F.col("length") == F.col("n_turns")
-    wholes = hashed.where(is_whole).groupBy(*_SNAPSHOT)
+def _maximal(in_parts: DataFrame, max_turns: int) -> DataFrame:
+    hashed = _prefix_hashes(in_parts, max_turns)
+    wholes = hashed.where("is_whole").groupBy(*_SNAPSHOT)
     distinct_wholes = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    beginnings = hashed.where(~is_whole).select(*_SNAPSHOT).distinct()
+    beginnings = hashed.where(~F.col("is_whole")).select(*_SNAPSHOT).distinct()
     maximal = distinct_wholes.join(beginnings, list(_SNAPSHOT), "left_anti")
     return maximal.select("conv_id", F.col("length").alias("n_turns"), "n_copies")
 

@@ -42,6 +42,19 @@ def test_an_endless_conversation_continues_in_parts(spark):
     assert "".join(row.text for row in parts) == "".join(f"<user>{turn};" for turn in range(250))
 
 
+def test_snapshots_that_end_with_a_part_and_masses_of_repeated_rows(spark):
+    lengths = {1: 3, 2: 4, 3: 8, 4: 8}
+    rows = [(conv, turn, "user", str(turn)) for conv, length in lengths.items() for turn in range(length)]
+    rows += [(5, 0, "user", "again")] * 500 + [(6, turn, "tool", "") for turn in range(4)]
+    parts = sorted(format_conversations(frame(spark, rows, SCHEMA), SHORT, max_turns_per_row=4).collect())
+    assert [row[:5] for row in parts] == [
+        (3, 0, 8, 2, "<user>0;<user>1;<user>2;<user>3;"),
+        (3, 1, 8, 2, "<user>4;<user>5;<user>6;<user>7;"),
+        (5, 0, 1, 1, "<user>again;"),
+        (6, 0, 4, 1, "<tool>;" * 4),
+    ]
+
+
 def test_query_matches_its_sql(spark, data_dir):
     transcripts = queries.chat_transcripts(spark, data_dir).select("conv_id", "n_turns", "n_copies", "text")
     assert_same_rows(transcripts.toArrow(), sql_result("maximal_transcripts", data_dir))
