@@ -16,6 +16,7 @@ TASK_INPUT = "spark.panelflow.taskInputBytes"
 GROWTH = "A03010K03"
 NAMES = [
     "clean_monthly_panel",
+    "impute_missing_months",
 ]
 
 
