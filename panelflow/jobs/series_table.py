@@ -11,11 +11,11 @@ from panelflow.conventions import SERIES
 from panelflow.operators.cells import PRECEDENCE_SCHEMA, candidate_figures
 from panelflow.operators.indicators import label_series, select_measures
 from panelflow.operators.joins import narrowed_to
-from panelflow.operators.ordering import keep_last
+from panelflow.operators.ordering import keep_last, thin_busy_groups
 from panelflow.operators.reconcile import align_measures, reconcile
 from panelflow.operators.revisions import series_changes
 from panelflow.session import materialize
-from panelflow.sinks.table_store import Table, TableStore
+from panelflow.sinks.table_store import SHARD, Table, TableStore
 
 _MONTH = "reg_code STRING, energy_type STRING, sj_code STRING"
 
@@ -45,8 +45,11 @@ def storable_figures(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reconcile_touched(store: TableStore, figures: DataFrame, with_labels: bool = False) -> DataFrame:
     """Within a commit, store new figures and return the reconciled series they belong to."""
-    known = store.write_and_recall(FIGURES, keep_last(figures, FIGURES.key, [FIGURES.order]), SERIES)
-    return reconcile(align_measures(known, with_labels=with_labels, partition_by=SERIES))
+    arrived = store.sharded(FIGURES, thin_busy_groups(figures, FIGURES.key, [FIGURES.order], SERIES))
+    known = store.write_and_recall(FIGURES, keep_last(arrived, (*FIGURES.key, SHARD), [FIGURES.order]), SERIES)
+    # The store holds only a few versions of a cell, so even the busiest series is small by now.
+    keys = (*SERIES, SHARD)
+    return reconcile(align_measures(store.sharded(FIGURES, known), keys, with_labels), keys)
 
 
 def apply_fetches(store: TableStore, observations: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def refresh_monthly_series(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A new table first takes in the fetches from before the latest month.
     """
-    data, store = Dataset(spark, data_dir), TableStore(spark, out_dir or new_folder(spark, "series"))
+    data = Dataset(spark, data_dir)
+    store = TableStore(data.session, out_dir or new_folder(spark, "series"))
     if not store.commit_count():
         cut = data.observations.agg(F.unix_seconds(utc_month_start(F.max("fetched_at")))).first()[0]
         earlier = data.observations.where(F.col("fetched_at") < F.timestamp_seconds(F.lit(cut or 0)))

@@ -7,6 +7,7 @@ touches. A store has one writer at a time and any number of readers.
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,6 +22,9 @@ from panelflow import filesystem
 from panelflow.operators.joins import narrowed_to
 from panelflow.operators.ordering import keep_last
 
+# The column that marks rows as partitioned by ``TableStore.sharded``.
+SHARD = "bucket_shard"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -105,6 +109,15 @@ class TableStore:
         finally:
             self._open_commit = None
 
+    def sharded(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Partition rows by a new column ``SHARD``, which follows from the ``lookup`` and subdivides the buckets.
+
+        Steps that have it among their keys need no further shuffle, and neither does the ``write`` of their result.
+        """
+        buckets = (self._open_commit or self._last_commit()).buckets
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.withColumn(SHARD, self._bucket_of(table, math.ceil(2 * partitions / buckets))).repartition(SHARD)
+
     def write(
         self,
         table: Table,
@@ -122,7 +135,7 @@ class TableStore:
         stamps = {"commit_no": F.lit(self._open_commit.number), "withdrawn": F.lit(withdrawn)}
         columns = [F.col(column.name).cast(column.dataType) for column in table.stored_schema()]
         stamped = rows.withColumns(stamps).select(*columns, *([] if folder is None else [folder]))
-        written = self._add_folders(table, stamped, tier=0)
+        written = self._add_folders(table, stamped, tier=0, is_sharded=SHARD in rows.columns)
         if table.compacted:
             self._compact(table)
         return self._scan(table, written).drop("commit_no", "withdrawn")
@@ -169,16 +182,18 @@ class TableStore:
     def _tiers(self, table: Table) -> dict[str, list[list[str]]]:
         return (self._open_commit or self._last_commit()).tiers.setdefault(table.name, {})
 
-    def _bucket_of(self, table: Table) -> Column:
+    def _bucket_of(self, table: Table, parts: int = 1) -> Column:
         digest = F.xxhash64(*[F.col(name).cast("string") for name in table.lookup])
-        return F.pmod(digest, F.lit((self._open_commit or self._last_commit()).buckets)).alias("bucket")
+        return F.pmod(digest, F.lit((self._open_commit or self._last_commit()).buckets * parts)).alias("bucket")
 
-    def _add_folders(self, table: Table, rows: DataFrame, tier: int) -> list[str]:
+    def _add_folders(self, table: Table, rows: DataFrame, tier: int, is_sharded: bool = False) -> list[str]:
         """Write rows of the stored schema, whose further columns divide the files."""
         folder = f"{self._open_commit.number:09}-{uuid.uuid4().hex}"
         path, dividers = f"{self.root}/{table.name}/{folder}", rows.columns[len(table.stored_schema()) :]
         if table.lookup:
-            filed = rows.select("*", self._bucket_of(table)).hint("rebalance", "bucket")
+            filed = rows.select("*", self._bucket_of(table))
+            if not is_sharded:
+                filed = filed.hint("rebalance", "bucket")
             rows, dividers = filed.sortWithinPartitions("bucket", *table.lookup), ["bucket", *dividers]
         rows.write.partitionBy(*dividers).parquet(path)
 
