@@ -64,3 +64,10 @@ def test_a_refresh_files_figures_and_series_where_it_computes_them(spark, tables
     assert_matches_sql(QUERIES["refresh_monthly_series"](spark, tables), "refresh_monthly_series", tables)
     assert ["REBALANCE" in plan for plan in written_plans["figures"] + written_plans["monthly_series"]] == [False] * 4
     assert len(shuffle_keys(written_plans["monthly_series"][0])) == 1
+
+
+def test_duplicate_cells_take_one_scan_and_one_shuffle(spark, tables, explained):
+    duplicates = QUERIES["duplicate_cells"](spark, tables)
+    plan = explained(duplicates)
+    assert shuffle_keys(plan) == ["fetch_id, reg_code, energy_type, zb_code"] and plan.count("FileScan") == 1
+    assert_matches_sql(duplicates, "duplicate_cells", tables)
