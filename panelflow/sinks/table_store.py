@@ -32,7 +32,8 @@ class Table:
 
     With one, the row in force for a key is the greatest by ``order``: by default the last written.
     Rows are filed in buckets by a hash of the ``lookup`` columns, if there are any. A large log that
-    jobs never look up can opt out of being ``compacted``.
+    jobs never look up can opt out of being ``compacted``. ``group`` is a part of the key under which
+    there are few keys; such rows are shuffled together, which compresses them better.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     order: str = "commit_no"
     lookup: tuple[str, ...] = ()
     compacted: bool = True
+    group: tuple[str, ...] = ()
 
     def stored_schema(self) -> StructType:
         """The columns of the table's files."""
@@ -157,7 +159,7 @@ class TableStore:
         """Like ``read``, with the ``commit_no`` from 0 that wrote each row."""
         rows = self.versions(table, matching)
         if table.key and any(sum(map(len, tiers)) > 1 for tiers in self._tiers(table).values()):
-            rows = keep_last(rows, table.key, [table.order])
+            rows = keep_last(rows.repartition(*table.group) if table.group else rows, table.key, [table.order])
         return rows.where(~F.col("withdrawn"))
 
     def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from panelflow.streaming.runtime import start_committing
 
 _FIGURE = "reg_code STRING, energy_type STRING, zb_code STRING, sj_code STRING, value DOUBLE"
 
-LATEST_CELLS = Table("latest_cells", f"{_FIGURE}, {PRECEDENCE_SCHEMA}", key=CELL, order="precedence")
+LATEST_CELLS = Table("latest_cells", f"{_FIGURE}, {PRECEDENCE_SCHEMA}", key=CELL, order="precedence", group=SERIES)
 ZONE_SERIES = Table(
     "zone_series",
     "reg_code STRING, energy_type STRING, sj_code STRING, zone STRING, reg_name STRING, value DOUBLE",

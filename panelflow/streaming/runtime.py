@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow import filesystem
 from panelflow.operators.joins import absent_from
-from panelflow.session import new_folder
+from panelflow.session import new_folder, sized_for
 from panelflow.sinks.table_store import TableStore
 from panelflow.sinks.versions import new_version
-from panelflow.sources.tables import SCHEMAS, read_table
+from panelflow.sources.tables import SCHEMAS, read_table, table_path
 
 # What tells a table's rows apart, beginning with an id that is given on arrival.
 _ROW_KEYS = {"observations": ("fetch_id", "node_pos"), "responses": ("response_id",), "report_runs": ("run_id",)}
@@ -78,6 +78,7 @@ def replay(
     So calling this again, after a stop or with a grown table, feeds no row twice. To follow a folder
     where it lies, without a copy, give the job a ``read_stream`` of it instead.
     """
+    spark = sized_for(spark, *[table_path(data_dir, table) for table in tables])
     root = root or new_folder(spark, "stream")
     waiting_room = f"{root}/waiting-{uuid.uuid4().hex}"
     inboxes = {table: f"{root}/inbox/{table}" for table in tables}

@@ -71,3 +71,9 @@ def test_duplicate_cells_take_one_scan_and_one_shuffle(spark, tables, explained)
     plan = explained(duplicates)
     assert shuffle_keys(plan) == ["fetch_id, reg_code, energy_type, zb_code"] and plan.count("FileScan") == 1
     assert_matches_sql(duplicates, "duplicate_cells", tables)
+
+
+def test_streamed_cells_are_read_back_by_series(spark, tables, explained):
+    stored = QUERIES["stream_latest_observations"](spark, tables)
+    assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
+    assert_matches_sql(stored, "stream_latest_observations", tables)

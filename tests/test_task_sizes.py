@@ -18,6 +18,7 @@ NAMES = [
     "clean_monthly_panel",
     "impute_missing_months",
     "detect_level_breaks",
+    "stream_latest_observations",
 ]
 
 
