@@ -21,6 +21,7 @@ ZONE_SERIES = Table(
     "zone_series",
     "reg_code STRING, energy_type STRING, sj_code STRING, zone STRING, reg_name STRING, value DOUBLE",
     key=(*SERIES, "sj_code", "zone"),
+    group=SERIES,
 )
 READINGS = Table(
     "readings",

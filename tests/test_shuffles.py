@@ -77,3 +77,9 @@ def test_streamed_cells_are_read_back_by_series(spark, tables, explained):
     stored = QUERIES["stream_latest_observations"](spark, tables)
     assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
     assert_matches_sql(stored, "stream_latest_observations", tables)
+
+
+def test_streamed_zones_are_read_back_by_series(spark, tables, explained):
+    stored = QUERIES["stream_monthly_series"](spark, tables)
+    assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
+    assert_matches_sql(stored, "stream_monthly_series", tables)

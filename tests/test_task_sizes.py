@@ -19,6 +19,7 @@ NAMES = [
     "impute_missing_months",
     "detect_level_breaks",
     "stream_latest_observations",
+    "stream_monthly_series",
 ]
 
 
