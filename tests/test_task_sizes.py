@@ -20,6 +20,7 @@ NAMES = [
     "detect_level_breaks",
     "stream_latest_observations",
     "stream_monthly_series",
+    "coherent_tree_forecast",
 ]
 
 
