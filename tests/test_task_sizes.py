@@ -22,6 +22,7 @@ NAMES = [
     "stream_monthly_series",
     "coherent_tree_forecast",
     "latest_observations",
+    "spread_cumulative_gaps",
 ]
 
 
