@@ -14,13 +14,14 @@ CELLS = Table(
     " fetched_at TIMESTAMP, action STRING",
     key=CELL,
     lookup=SERIES,
+    group=SERIES,
 )
 MERGED = Table("merged", "response_id BIGINT")
 
 
 def start_cell_table(store: TableStore, observations: DataFrame) -> None:
     """Fill an empty store with the archive's latest figure for each cell."""
-    cells = latest_cells(candidate_figures(observations))
+    cells = latest_cells(candidate_figures(observations), by_series=True)
     with store.commit("archive"):
         store.write(CELLS, cells.select("*", "precedence.fetched_at", F.lit("kept").alias("action")))
 
@@ -37,7 +38,8 @@ def merge_responses(store: TableStore, responses: DataFrame) -> None:
     fetched = F.struct("value", "precedence.fetched_at")
     is_stale = F.col("precedence.fetched_at") < F.col("stored.fetched_at")
     action = F.when(F.col("stored").isNull(), "inserted").when(is_stale, "stale").otherwise("updated")
-    merged = source.join(target, list(CELL), "left").select(
+    # The stored cells compress so well that Spark would otherwise broadcast millions of them.
+    merged = source.join(target.hint("merge"), list(CELL), "left").select(
         *CELL, F.when(is_stale, F.col("stored")).otherwise(fetched).alias("figure"), action.alias("action")
     )
     with store.commit("merge"):

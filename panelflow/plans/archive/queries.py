@@ -46,7 +46,8 @@ def duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the responses into a stored table of cells, which starts from the archive."""
-    data, store = Dataset(spark, data_dir), TableStore(spark, out_dir or new_folder(spark, "cells"))
+    data = Dataset(spark, data_dir)
+    store = TableStore(data.session, out_dir or new_folder(spark, "cells"))
     if not store.commit_count():
         cell_table.start_cell_table(store, data.observations)
     cell_table.merge_responses(store, data.responses)

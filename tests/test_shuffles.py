@@ -83,3 +83,12 @@ def test_streamed_zones_are_read_back_by_series(spark, tables, explained):
     stored = QUERIES["stream_monthly_series"](spark, tables)
     assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
     assert_matches_sql(stored, "stream_monthly_series", tables)
+
+
+def test_merged_cells_travel_by_series(spark, tables, explained, written_plans):
+    stored = QUERIES["upsert_observations"](spark, tables)
+    start, merge = written_plans["cells"]
+    assert shuffle_keys(start)[:2] == ["bucket", "reg_code, energy_type"]
+    assert "SortMergeJoin" in merge
+    assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
+    assert_matches_sql(stored, "upsert_observations", tables)
