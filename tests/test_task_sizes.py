@@ -23,6 +23,7 @@ NAMES = [
     "coherent_tree_forecast",
     "latest_observations",
     "spread_cumulative_gaps",
+    "stream_revision_alerts",
 ]
 
 
