@@ -24,6 +24,7 @@ NAMES = [
     "latest_observations",
     "spread_cumulative_gaps",
     "stream_revision_alerts",
+    "published_growth_audit",
 ]
 
 
