@@ -78,7 +78,7 @@ def revision_history(candidates: DataFrame, busy_rows: int = 100_000) -> DataFra
     """Every version of each cell: its ``value``, when it was valid, and how many ``readings`` it had.
 
     A cell that is fetched all the time has too many readings for one task, so series with more than
-    ``busy_rows`` rows are taken day by day.
+    ``busy_rows`` rows are taken day by day. The others are shuffled once, as whole series.
     """
 
     def stretches(rows: DataFrame) -> DataFrame:
@@ -88,13 +88,13 @@ def revision_history(candidates: DataFrame, busy_rows: int = 100_000) -> DataFra
     busy = materialize(candidates.groupBy(*SERIES).count().where(F.col("count") > busy_rows))
     busy_count = busy.count()
     if not busy_count:
-        return _versions(stretches(candidates), CELL).select(*_VERSION_COLUMNS)
+        return _versions(stretches(candidates.repartition(*SERIES)), CELL).select(*_VERSION_COLUMNS)
 
     quiet, crowded = (
-        stretches(candidates.join(broadcast_if_few(busy, busy_count), list(SERIES), side))
-        for side in ("left_anti", "left_semi")
+        candidates.join(broadcast_if_few(busy, busy_count), list(SERIES), side) for side in ("left_anti", "left_semi")
     )
-    return _versions(quiet, CELL).select(*_VERSION_COLUMNS).union(_versions_day_by_day(crowded))
+    whole = _versions(stretches(quiet.repartition(*SERIES)), CELL)
+    return whole.select(*_VERSION_COLUMNS).union(_versions_day_by_day(stretches(crowded)))
 
 
 def series_as_of(figures: DataFrame, observations: DataFrame) -> DataFrame:

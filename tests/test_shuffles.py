@@ -92,3 +92,8 @@ def test_merged_cells_travel_by_series(spark, tables, explained, written_plans):
     assert "SortMergeJoin" in merge
     assert shuffle_keys(explained(stored)) == ["reg_code, energy_type"]
     assert_matches_sql(stored, "upsert_observations", tables)
+
+
+def test_the_history_of_quiet_series_takes_one_shuffle(spark, tables, written_plans):
+    assert_matches_sql(QUERIES["revision_history"](spark, tables), "revision_history", tables)
+    assert list(map(shuffle_keys, written_plans["history"])) == [["reg_code, energy_type"]]
