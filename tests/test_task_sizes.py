@@ -25,6 +25,7 @@ NAMES = [
     "spread_cumulative_gaps",
     "stream_revision_alerts",
     "published_growth_audit",
+    "forecast_monthly_series",
 ]
 
 
