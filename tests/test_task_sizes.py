@@ -26,6 +26,7 @@ NAMES = [
     "stream_revision_alerts",
     "published_growth_audit",
     "forecast_monthly_series",
+    "select_measures",
 ]
 
 
