@@ -75,11 +75,11 @@ def responses_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_response_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """File the responses in a folder per energy, load those folders, and return the load report."""
-    root = out_dir or new_folder(spark, "ingest")
-    write_response_folders(Dataset(spark, data_dir).responses, f"{root}/files")
-    store = TableStore(spark, root)
+    data, root = Dataset(spark, data_dir), out_dir or new_folder(spark, "ingest")
+    write_response_folders(data.responses, f"{root}/files")
+    store = TableStore(data.session, root)
     with store.commit("files"):
-        load_responses(store, read_response_folders(spark, f"{root}/files"))
+        load_responses(store, read_response_folders(data.session, f"{root}/files"))
     return load_report(store)
 
 

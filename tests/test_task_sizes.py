@@ -10,7 +10,7 @@ import pytest
 from panelflow.plans.dataset import Dataset
 from panelflow.registry import QUERIES
 from tests.builders import CUM, CUR, arrow_table, body, node, observation, response, write_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 TASK_INPUT = "spark.panelflow.taskInputBytes"
 GROWTH = "A03010K03"
@@ -98,3 +98,16 @@ def test_dividing_leaves_the_settings_of_the_caller_alone(spark, tables, quarter
     assert Dataset(session, tables).observations.rdd.getNumPartitions() == 4
     assert session.conf.getAll == before
     assert Dataset(spark, tables).observations.sparkSession is spark
+
+
+def test_no_task_loads_a_whole_share_of_the_filed_responses(spark, tmp_path):
+    rows = [response(number, body([node(CUR, "202001", number)])) for number in range(80)]
+    tables = write_tables(tmp_path / "tables")
+    stored = Path(tables, "responses.parquet")
+    pq.write_table(arrow_table("responses", rows), stored, row_group_size=5)
+
+    session = one_core_session(spark, stored.stat().st_size // 8)
+    report = QUERIES["ingest_response_files"](session, tables, str(tmp_path / "root"))
+    loads = [pq.read_metadata(part).num_rows for part in (tmp_path / "root" / "loaded").rglob("*.parquet")]
+    assert sum(loads) == 80 and max(loads) <= 40
+    assert_matches_sql(report, "ingest_response_files", tables)
