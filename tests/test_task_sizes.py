@@ -27,6 +27,7 @@ NAMES = [
     "published_growth_audit",
     "forecast_monthly_series",
     "select_measures",
+    "monthly_series",
 ]
 
 
