@@ -10,7 +10,7 @@ from panelflow.functions.months import utc_date
 from panelflow.functions.numbers import differ
 from panelflow.operators.cells import readings
 from panelflow.operators.joins import broadcast_if_few
-from panelflow.operators.ordering import exact_median, keep_last
+from panelflow.operators.ordering import exact_median, keep_last, thin_busy_groups
 from panelflow.operators.reconcile import align_measures, reconcile
 from panelflow.session import materialize
 
@@ -104,11 +104,11 @@ def series_as_of(figures: DataFrame, observations: DataFrame) -> DataFrame:
 
     cell_year = [*SERIES, "sj_code", "measure", "fetch_year"]
     dated = figures.withColumn("fetch_year", fetch_year).select(*cell_year, "precedence", "value")
-    yearly = keep_last(dated, cell_year, ["precedence"]).drop("precedence")
+    by_series = thin_busy_groups(dated, cell_year, ["precedence"], SERIES).repartition(*SERIES)
+    yearly = keep_last(by_series, cell_year, ["precedence"]).drop("precedence")
     # Cells are repeated per vintage only after the last shuffle.
     known = (
-        yearly.repartition(*SERIES)
-        .withColumns({"precedence": F.struct("fetch_year"), "vintage": vintages.scalar()})
+        yearly.withColumns({"precedence": F.struct("fetch_year"), "vintage": vintages.scalar()})
         .withColumn("vintage", F.explode_outer("vintage"))
         .where(F.col("vintage") >= F.col("fetch_year"))
     )

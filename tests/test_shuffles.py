@@ -97,3 +97,11 @@ def test_merged_cells_travel_by_series(spark, tables, explained, written_plans):
 def test_the_history_of_quiet_series_takes_one_shuffle(spark, tables, written_plans):
     assert_matches_sql(QUERIES["revision_history"](spark, tables), "revision_history", tables)
     assert list(map(shuffle_keys, written_plans["history"])) == [["reg_code, energy_type"]]
+
+
+def test_the_vintages_of_quiet_series_are_not_scattered_by_month(spark, tables, explained):
+    vintages = QUERIES["series_as_of"](spark, tables)
+    vintages.collect()
+    keys = shuffle_keys(explained(vintages))
+    assert "reg_code, energy_type" in keys and not any("sj_code" in key for key in keys)
+    assert_matches_sql(vintages, "series_as_of", tables)
