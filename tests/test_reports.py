@@ -5,6 +5,7 @@ import hashlib
 import io
 import shutil
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,6 +247,24 @@ def test_delivery_resumes_after_any_stop(inputs, tables, exported, tmp_path, mon
     assert report_files(tmp_path) == complete
 
 
+def test_waves_grow_and_use_every_core(spark, tmp_path, monkeypatch):
+    tables = write_tables(
+        tmp_path / "tables",
+        report_runs=[run(number, "甲") for number in range(24)],
+        responses=[response(number, body(), run_id=number) for number in range(24)],
+        region_codes=[(1, "01", "甲", None)],
+    )
+    waves = []
+
+    def record(wave, root):
+        waves.append((wave.runs.count(), wave.responses.count(), wave.responses.rdd.getNumPartitions()))
+        return SimpleNamespace(outputs=lambda: frame(delivery.MANIFEST.schema, []))
+
+    monkeypatch.setattr(delivery, "check_runs", record)
+    delivery.deliver_reports(Dataset(spark, tables).report_inputs, str(tmp_path / "root"), wave_outputs=3)
+    assert waves == [(size, size, spark.sparkContext.defaultParallelism) for size in (3, 5, 7, 9)]
+
+
 def test_the_newest_run_holds_a_place_whenever_it_is_published(inputs, tables, tmp_path):
     root = tmp_path / "root"
     earliest = inputs.runs.where("run_id = 2").withColumns(
