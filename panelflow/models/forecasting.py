@@ -1,6 +1,7 @@
 """Estimates for months to come and for months that were never reported."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from panelflow.operators.reconcile import by_month
 _MAX_LOG = 700.0
 
 
-def _with_months(rows: DataFrame, months: Column, *values: str) -> DataFrame:
-    """Let each row also stand in for the ``months`` it lists, in which its ``values`` are null."""
+def _with_months(rows: DataFrame, months: Column, *values: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Let each row also stand in for the ``months`` it lists, with its ``kept`` columns and null ``values``."""
     target = F.col("target")
     spread = rows.withColumn("targets", months).withColumn("target", F.explode("targets"))
     return spread.select(
         *SERIES,
+        *kept,
         target.alias("month_no"),
         F.floor(target / 12).alias("year"),
         (target % 12 + 1).alias("month"),
@@ -105,19 +107,16 @@ def impute_months(
     eligible = in_span & (F.count("known_gwh").over(within_series()) >= min_months)
     until_next = F.sequence(month_no, F.coalesce(F.lead(month_no).over(by_month()) - 1, month_no))
     spans = rows.withColumn("eligible", eligible).where("eligible")
-    months = _with_months(spans, until_next, "known_gwh", "actual_gwh")
-
     # Numbering only the known months lets one frame reach across a hole of any length.
-    nearby = within_series().orderBy("known_rank").rangeBetween(1 - reach, reach)
-    fitted = (
-        decompose(months.withColumn("log_gwh", F.log("known_gwh")))
-        .withColumns(
-            {
-                "known_rank": F.count("known_gwh").over(by_month()),
-                "naive_gwh": F.last("known_gwh", True).over(by_month()),
-            }
-        )
-        .withColumn("levels", F.collect_list("level").over(nearby))
+    ranked = spans.withColumn("known_rank", F.count("known_gwh").over(by_month()))
+    months = _with_months(ranked, until_next, "known_gwh", "actual_gwh", kept=["known_rank"])
+
+    by_rank = within_series().orderBy("known_rank")
+    fitted = decompose(months.withColumn("log_gwh", F.log("known_gwh"))).withColumns(
+        {
+            "levels": F.collect_list("level").over(by_rank.rangeBetween(1 - reach, reach)),
+            "naive_gwh": F.last("known_gwh", True).over(by_rank),
+        }
     )
     holes = fitted.where(~is_known).withColumn("levels", F.sort_array("levels"))
     return holes.select(

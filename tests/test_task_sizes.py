@@ -112,3 +112,8 @@ def test_no_task_loads_a_whole_share_of_the_filed_responses(spark, tmp_path):
     loads = [pq.read_metadata(part).num_rows for part in (tmp_path / "root" / "loaded").rglob("*.parquet")]
     assert sum(loads) == 80 and max(loads) <= 40
     assert_matches_sql(report, "ingest_response_files", tables)
+
+
+def test_the_tasks_that_sort_series_grow_in_number_with_the_archive(spark, tables, quarter):
+    sessions = [one_core_session(spark, task_bytes) for task_bytes in (4 * quarter, 2 * quarter, quarter)]
+    assert [Dataset(session, tables).usable.rdd.getNumPartitions() for session in sessions] == [1, 4, 8]
