@@ -62,7 +62,10 @@ def decompose(months: DataFrame) -> DataFrame:
     Rows whose ``log_gwh`` is null affect nothing and still get a trend and a season, so a level
     from nearby rows completes an estimate for them.
     """
-    season = F.zeroifnull(F.median("swing").over(within_series("month")))
+    # A window per calendar month would sort the series once more.
+    swings = [F.when(F.col("month") == month, F.col("swing")) for month in range(1, 13)]
+    seasons = F.array(*[F.median(swing).over(within_series()) for swing in swings])
+    season = F.zeroifnull(F.get(seasons, F.col("month") - 1))
     return (
         remove_growth(months)
         .withColumn("season", season)

@@ -3,7 +3,7 @@
 import pytest
 
 from panelflow.conventions import SERIES
-from panelflow.models import forecasting
+from panelflow.models import breaks, forecasting
 from tests.builders import usable_series
 
 
@@ -25,3 +25,8 @@ def sorts_of(capsys):
 
 def test_imputing_numbers_the_known_months_while_they_are_in_order(series, sorts_of):
     assert sorts_of(forecasting.impute_months(series)) <= 5
+
+
+def test_the_season_takes_no_sort_of_its_own(series, sorts_of):
+    assert sorts_of(breaks.level_breaks(series)) == 4
+    assert sorts_of(forecasting.impute_months(series)) == 4
