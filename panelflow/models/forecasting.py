@@ -60,10 +60,10 @@ def forecast_year(usable: DataFrame, year: int, min_months: int = 36, recent_mon
     months = _with_months(long_enough, listed, "history_gwh", "actual_gwh", "is_recent")
 
     level = F.median(F.when(F.col("is_recent"), F.col("level"))).over(within_series())
-    naive = F.max_by("history_gwh", F.when(is_history, month_no)).over(within_series("month"))
-    fitted = decompose(months.withColumn("log_gwh", F.log("history_gwh"))).withColumns(
-        {"level": level, "naive_gwh": naive}
-    )
+    # This is the order in which ``decompose`` begins, so the two share a sort.
+    naive = F.max_by("history_gwh", F.when(is_history, month_no)).over(within_series("month").orderBy("month_no"))
+    decomposed = decompose(months.withColumns({"log_gwh": F.log("history_gwh"), "naive_gwh": naive}))
+    fitted = decomposed.withColumn("level", level)
     return fitted.where(~is_history).select(
         *SERIES,
         month_code(month_no).alias("sj_code"),

@@ -30,3 +30,7 @@ def test_imputing_numbers_the_known_months_while_they_are_in_order(series, sorts
 def test_the_season_takes_no_sort_of_its_own(series, sorts_of):
     assert sorts_of(breaks.level_breaks(series)) == 4
     assert sorts_of(forecasting.impute_months(series)) == 4
+
+
+def test_the_naive_forecast_takes_no_sort_of_its_own(series, sorts_of):
+    assert sorts_of(forecasting.forecast_year(series, 2016)) == 3

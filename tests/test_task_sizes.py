@@ -117,3 +117,7 @@ def test_no_task_loads_a_whole_share_of_the_filed_responses(spark, tmp_path):
 def test_the_tasks_that_sort_series_grow_in_number_with_the_archive(spark, tables, quarter):
     sessions = [one_core_session(spark, task_bytes) for task_bytes in (4 * quarter, 2 * quarter, quarter)]
     assert [Dataset(session, tables).usable.rdd.getNumPartitions() for session in sessions] == [1, 4, 8]
+
+
+def test_the_tasks_that_sort_whole_regions_are_not_merged(spark, tables, quarter):
+    assert Dataset(one_core_session(spark, quarter), tables).usable_by_region.rdd.getNumPartitions() == 8
