@@ -121,3 +121,7 @@ def test_the_tasks_that_sort_series_grow_in_number_with_the_archive(spark, table
 
 def test_the_tasks_that_sort_whole_regions_are_not_merged(spark, tables, quarter):
     assert Dataset(one_core_session(spark, quarter), tables).usable_by_region.rdd.getNumPartitions() == 8
+
+
+def test_the_tasks_that_spread_gaps_are_not_merged(spark, tables, quarter):
+    assert QUERIES["spread_cumulative_gaps"](one_core_session(spark, quarter), tables).rdd.getNumPartitions() == 8
