@@ -147,22 +147,23 @@ class TableStore:
         arrived = self.write(table, rows)
         return self.versions(table, matching=arrived.select(*group)) if self._open_commit.number else arrived
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The table as it is now; later writes don't affect the result.
 
         ``matching`` keeps the rows that agree with one of its rows. For a keyed table its columns
         must be part of the key. If they include the ``lookup``, only their buckets are read.
+        Unless ``exact``, other keys may come along where that spares a large join.
         """
-        return self.in_force(table, matching).drop("commit_no", "withdrawn")
+        return self.in_force(table, matching, exact).drop("commit_no", "withdrawn")
 
-    def in_force(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def in_force(self, table: Table, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """Like ``read``, with the ``commit_no`` from 0 that wrote each row."""
-        rows = self.versions(table, matching)
+        rows = self.versions(table, matching, exact)
         if table.key and any(sum(map(len, tiers)) > 1 for tiers in self._tiers(table).values()):
             rows = keep_last(rows.repartition(*table.group) if table.group else rows, table.key, [table.order])
         return rows.where(~F.col("withdrawn"))
 
-    def versions(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def versions(self, table: Table, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """Like ``in_force`` with replaced rows included, for callers that reduce them anyway."""
         buckets = self._tiers(table)
         if buckets and matching is not None and table.lookup and set(table.lookup) <= set(matching.columns):
@@ -170,7 +171,7 @@ class TableStore:
             buckets = {name: buckets.get(name, []) for name in (f"bucket={row.bucket}" for row in touched)}
         folders = [folder for tiers in buckets.values() for tier in tiers for folder in tier]
         rows = self._scan(table, folders)
-        return narrowed_to(rows, matching) if folders and matching is not None else rows
+        return narrowed_to(rows, matching, exact) if folders and matching is not None else rows
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:09}"

@@ -11,6 +11,7 @@ from panelflow.operators.indicators import select_measures
 from panelflow.operators.regions import name_series
 from panelflow.operators.revisions import revision_factors
 from panelflow.operators.splits import split_region
+from panelflow.session import partition_for_windows
 from panelflow.sinks.table_store import Table, TableStore
 from panelflow.streaming.runtime import start_committing
 
@@ -80,7 +81,8 @@ def start_revision_alerts(
     """Keep ``ALERTS`` current: monthly figures that have moved more than ``threshold``.
 
     A late row can disqualify the reading that was first or last, so all readings are stored, and
-    the cells that a batch touches are judged again.
+    the cells that a batch touches are judged again. A large batch also judges the other cells of its
+    buckets, which changes nothing for them and spares a join.
     """
 
     def refresh(store: TableStore, numbers: DataFrame) -> None:
@@ -89,11 +91,11 @@ def start_revision_alerts(
             F.bitwise_not(F.min("node_pos")).alias("earliness"),
         )
         touched = store.write(READINGS, first_numbers).select(*ALERTS.key)
-        known = store.versions(READINGS, matching=touched)
+        known = partition_for_windows(store.versions(READINGS, matching=touched, exact=False), *ALERTS.key)
         factors = revision_factors(known.withColumn("node_pos", F.bitwise_not("earliness")))
 
         is_alert = F.coalesce(F.abs(F.col("factor") - 1) > threshold + 1e-9, F.lit(False))
-        standing = store.read(ALERTS, matching=touched).select(*ALERTS.key, F.lit(True).alias("was_alert"))
+        standing = store.read(ALERTS, matching=touched, exact=False).select(*ALERTS.key, F.lit(True).alias("was_alert"))
         changes = factors.join(standing, list(ALERTS.key), "left").where(is_alert | F.col("was_alert"))
         store.write(ALERTS, changes, withdrawn=~is_alert)
 

@@ -56,11 +56,16 @@ def start_committing(
 
 
 def _cut_into_deliveries(rows: DataFrame, path: str, deliveries: int) -> None:
-    """Write a table as consecutive ranges of its first column, an id given on arrival."""
-    arrival = F.col(rows.columns[0]).cast("double")
+    """Write a table as consecutive ranges of its first column, an id given on arrival.
+
+    Each range is written on its own, as a partitioned write would sort all rows only to route them.
+    """
+    row_id = F.col(rows.columns[0])
+    arrival = row_id.cast("double")
     first, last = rows.agg(F.min(arrival), F.max(arrival) + 1).first()
     delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    for number, low, high in rows.groupBy(delivery).agg(F.min(row_id), F.max(row_id)).collect():
+        rows.where(row_id.between(low, high)).write.parquet(f"{path}/delivery={number}")
 
 
 def replay(

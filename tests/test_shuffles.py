@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from panelflow.operators import ordering
+from panelflow.operators import joins, ordering
 from panelflow.registry import QUERIES
 from tests.builders import CUM, CUR, at, body, frame, node, observation, response, tuples, write_tables
 from tests.comparison import assert_matches_sql
@@ -105,3 +105,10 @@ def test_the_vintages_of_quiet_series_are_not_scattered_by_month(spark, tables,
     keys = shuffle_keys(explained(vintages))
     assert "reg_code, energy_type" in keys and not any("sj_code" in key for key in keys)
     assert_matches_sql(vintages, "series_as_of", tables)
+
+
+def test_many_touched_cells_are_judged_after_one_shuffle(spark, tables, written_plans, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(QUERIES["stream_revision_alerts"](spark, tables), "stream_revision_alerts", tables)
+    assert shuffle_keys(written_plans["alerts"][0]) == ["bucket", "reg_code, energy_type, sj_code"]
+    assert ["LeftSemi" in plan for plan in written_plans["alerts"]] == [False] * 3

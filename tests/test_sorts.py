@@ -1,10 +1,12 @@
 """A task holds its rows once per sort, so jobs sort as seldom as they can."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelflow.conventions import SERIES
 from panelflow.models import breaks, forecasting
-from tests.builders import usable_series
+from panelflow.streaming.runtime import replay, start_committing
+from tests.builders import CUR, observation, tuples, usable_series, write_tables
 
 
 @pytest.fixture
@@ -34,3 +36,15 @@ def test_the_season_takes_no_sort_of_its_own(series, sorts_of):
 
 def test_the_naive_forecast_takes_no_sort_of_its_own(series, sorts_of):
     assert sorts_of(forecasting.forecast_year(series, 2016)) == 3
+
+
+def test_a_replay_routes_rows_to_deliveries_without_a_partitioned_write(spark, tmp_path, monkeypatch):
+    rows = [observation(fetch_id, 0, CUR, "202001", 1) for fetch_id in (9, 1, 3, 7, 1)]
+    batches = []
+
+    def start(stream, root):
+        return start_committing(stream, root, lambda _, batch: batches.append(tuples(batch, "fetch_id")))
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    replay(spark, write_tables(tmp_path, observations=rows), ["observations"], start)
+    assert batches == [[(1,), (1,), (3,)], [(7,), (9,)]]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelflow.jobs import loading
+from panelflow.operators import joins
 from panelflow.plans.dataset import Dataset
 from panelflow.sinks.table_store import TableStore
 from panelflow.streaming import observations, responses
@@ -126,6 +127,16 @@ def test_an_alert_is_withdrawn_when_a_late_row_disqualifies_its_reading(spark, f
     assert tuples(feed.store.read(observations.ALERTS)) == []
 
 
+def test_a_large_batch_changes_only_the_alerts_that_it_touches(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    catalog = Dataset(spark, write_tables(tmp_path / "data")).catalog
+    start = partial(observations.start_revision_alerts, catalog=catalog)
+    doubled = [observation(fetch, month, CUR, f"20200{month}", 100 * fetch) for fetch in (1, 2) for month in (3, 4)]
+    feed.deliver(start, observations=[*doubled, observation(1, 5, CUR, "202005", 100)])
+    feed.deliver(start, observations=[observation(3, 0, CUR, "202003", 100)])
+    assert tuples(feed.store.read(observations.ALERTS), "sj_code", "factor") == [("202004", 2)]
+
+
 def test_each_response_is_ingested_once_even_if_a_batch_is_replayed(feed):
     good, bad = response(5, body([node(CUR, "202003", 1)])), response(6, "oops")
     feed.deliver(responses.start_ingest, responses=[good, bad, good])
