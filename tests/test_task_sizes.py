@@ -131,3 +131,7 @@ def test_no_task_forecasts_all_series(spark, tables, quarter):
     forecasts = QUERIES["forecast_monthly_series"](one_core_session(spark, quarter), tables)
     written = [pq.read_metadata(part.removeprefix("file://")).num_rows for part in forecasts.inputFiles()]
     assert sum(written) == 72 and max(written) <= 36
+
+
+def test_the_tasks_that_reconcile_are_not_merged(spark, tables, quarter):
+    assert QUERIES["monthly_series"](one_core_session(spark, quarter), tables).rdd.getNumPartitions() == 8
