@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from panelflow.conventions import SERIES
 from panelflow.models import breaks, forecasting
+from panelflow.operators.reconcile import spread_cumulative_gaps
 from panelflow.streaming.runtime import replay, start_committing
-from tests.builders import CUR, observation, tuples, usable_series, write_tables
+from tests.builders import CUR, frame, observation, tuples, usable_series, write_tables
 
 
 @pytest.fixture
@@ -38,6 +39,22 @@ def test_the_naive_forecast_takes_no_sort_of_its_own(series, sorts_of):
     assert sorts_of(forecasting.forecast_year(series, 2016)) == 3
 
 
+def test_spreading_gaps_takes_no_sort(spark, sorts_of):
+    figures = [(2020, 2, 10.0, None), (2020, 3, 0.0, 50.0), (2020, 5, 7.0, 60.0), (2020, 7, 9.0, 69.0)]
+    figures += [(2021, 1, None, 4.0), (2021, 3, -1.0, 189.0), (2021, 5, 1.0, 0.0)]
+    schema = "reg_code STRING, energy_type STRING, year INT, month INT, cur DOUBLE, cum DOUBLE"
+    shared = spread_cumulative_gaps(frame(schema, [("01", "wind", *row) for row in figures]).repartition(*SERIES))
+    assert sorts_of(shared) == 0
+    assert tuples(shared, "sj_code", "holes", "value") == [
+        ("202001", 2, 20),
+        ("202003", 2, 20),
+        ("202004", 1, 3),
+        ("202101", 1, 4),
+        ("202102", 2, pytest.approx(85)),
+        ("202103", 2, pytest.approx(100)),
+    ]
+
+
 def test_a_replay_routes_rows_to_deliveries_without_a_partitioned_write(spark, tmp_path, monkeypatch):
     rows = [observation(fetch_id, 0, CUR, "202001", 1) for fetch_id in (9, 1, 3, 7, 1)]
     batches = []
