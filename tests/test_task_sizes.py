@@ -1,11 +1,13 @@
 """A table that outgrows the cluster gets more tasks instead of larger ones, and the same results."""
 
 import random
+import shutil
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from panelflow.plans.dataset import Dataset
 from panelflow.registry import QUERIES
@@ -135,3 +137,32 @@ def test_no_task_forecasts_all_series(spark, tables, quarter):
 
 def test_the_tasks_that_reconcile_are_not_merged(spark, tables, quarter):
     assert QUERIES["monthly_series"](one_core_session(spark, quarter), tables).rdd.getNumPartitions() == 8
+
+
+@pytest.fixture(scope="module")
+def one_row_group(tables, tmp_path_factory):
+    """The same tables with the archive in a single row group, and a quarter of its bytes."""
+    folder = shutil.copytree(tables, tmp_path_factory.mktemp("undivided") / "tables")
+    archive = folder / "observations.parquet"
+    pq.write_table(pq.read_table(f"{tables}/observations.parquet"), archive)
+    return str(folder), archive.stat().st_size // 4 + 1
+
+
+def test_no_task_sorts_a_whole_large_row_group(spark, one_row_group):
+    folder, task_bytes = one_row_group
+    figures = Dataset(one_core_session(spark, task_bytes), folder).figures
+    loads = [task["count"] for task in figures.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) <= sum(loads) / 2
+
+
+def test_a_large_row_group_gives_the_same_results(spark, tables, one_row_group):
+    folder, task_bytes = one_row_group
+    for name in ("forecast_monthly_series", "spread_cumulative_gaps", "coerce_values"):
+        copied = QUERIES[name](one_core_session(spark, task_bytes), folder).toArrow()
+        assert copied.num_rows
+        assert_same_rows(copied, QUERIES[name](spark, tables).toArrow())
+
+
+def test_small_row_groups_are_read_where_they_lie(spark, tables, quarter):
+    archive = Dataset(one_core_session(spark, quarter), tables).observations
+    assert archive.inputFiles() == [Path(tables, "observations.parquet").as_uri()]
